@@ -1,0 +1,36 @@
+"""A sort key that keeps nearby positions together."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from shoalmesh.functions.numeric import as_column
+
+_BITS = 31
+_HALF_SPAN = 256.0
+_SPREADING_STEPS = (
+    (16, 0x0000FFFF0000FFFF),
+    (8, 0x00FF00FF00FF00FF),
+    (4, 0x0F0F0F0F0F0F0F0F),
+    (2, 0x3333333333333333),
+    (1, 0x5555555555555555),
+)
+
+
+def z_order(x: Column | str, y: Column | str) -> Column:
+    """A position's place on the Z-order curve, resolved to about 3 cm.
+
+    Cutting the curve into ranges of equal row count gives small cells where the mesh is fine and
+    large ones where it is coarse, so no cell size has to be chosen.
+    """
+    return _spread(_quantize(x)).bitwiseOR(F.shiftleft(_spread(_quantize(y)), 1))
+
+
+def _quantize(degrees: Column | str) -> Column:
+    steps = F.floor((as_column(degrees) + _HALF_SPAN) * (2**_BITS / (2 * _HALF_SPAN)))
+    return F.least(F.greatest(steps, F.lit(0)), F.lit(2**_BITS - 1))
+
+
+def _spread(bits: Column) -> Column:
+    for shift, mask in _SPREADING_STEPS:
+        bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(mask)
+    return bits
