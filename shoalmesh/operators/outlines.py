@@ -75,11 +75,12 @@ def _steps_from_start(stretches: DataFrame, depth: int = 0) -> DataFrame:
     rest = walked.where("span < total")
     ends = _steps_from_start(rest.where("node_id = head").select(stretches.columns), depth + 1)
     inner = (
-        rest.join(ends.toDF("head", "at_head"), "head")
+        rest.where("node_id NOT IN (head, tail)")
+        .join(ends.toDF("head", "at_head"), "head")
         .join(ends.toDF("tail", "at_tail"), "tail")
         .selectExpr("node_id", "at_head + if(at_tail > at_head, offset, -offset) AS steps")
     )
-    return materialize(placed.unionByName(inner))
+    return materialize(placed.unionByName(ends).unionByName(inner))
 
 
 def _walk(*columns: np.ndarray) -> np.ndarray:

@@ -194,8 +194,9 @@ def _clip_sql(points: str, depth: str, next_depth: str) -> str:
 BOX_MESH_AREA_SQL = f"""
     WITH {_NEAR_BOXES},
     rings AS (
-        SELECT box_id, face_id, xmax - xmin AS width, ymax - ymin AS height, unnest([1, 2, 3]) AS i,
-               unnest([xa, xb, xc]) - xmin AS x, unnest([ya, yb, yc]) - ymin AS y
+        SELECT box_id, face_id, greatest(xmin, west) AS x0, greatest(ymin, south) AS y0,
+               xmax - x0 AS width, ymax - y0 AS height, unnest([1, 2, 3]) AS i,
+               unnest([xa, xb, xc]) - x0 AS x, unnest([ya, yb, yc]) - y0 AS y
         FROM near WHERE turn <> 0),
     cut_west AS ({_clip_sql("rings", "x", "x2")}),
     cut_south AS ({_clip_sql("cut_west", "y", "y2")}),

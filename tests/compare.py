@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's or with expected rows."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -36,6 +38,20 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             assert found.equals(wanted), name
 
 
+def assert_rows(actual: DataFrame, expected) -> None:
+    """Like `assert_same_table`, with the expected rows as tuples."""
+    found = actual.toArrow()
+    named = [dict(zip(found.column_names, record, strict=True)) for record in expected]
+    assert_same_table(found, pa.Table.from_pylist(named, found.schema))
+
+
+def physical_plan(table: DataFrame) -> str:
+    """The text of `explain('formatted')`."""
+    with redirect_stdout(io.StringIO()) as text:
+        table.explain("formatted")
+    return text.getvalue()
+
+
 def rows(table: DataFrame, *columns: str) -> list[tuple]:
     """A table's rows as sorted tuples, with 'nan' standing for NaN so that they compare equal."""
     return in_order(table.select(*columns).collect() if columns else table.collect())
