@@ -7,13 +7,6 @@ from shoalmesh.functions.numeric import as_column
 
 _BITS = 31
 _HALF_SPAN = 256.0
-_SPREADING_STEPS = (
-    (16, 0x0000FFFF0000FFFF),
-    (8, 0x00FF00FF00FF00FF),
-    (4, 0x0F0F0F0F0F0F0F0F),
-    (2, 0x3333333333333333),
-    (1, 0x5555555555555555),
-)
 
 
 def z_order(x: Column | str, y: Column | str) -> Column:
@@ -22,7 +15,7 @@ def z_order(x: Column | str, y: Column | str) -> Column:
     Cutting the curve into ranges of equal row count gives small cells where the mesh is fine and
     large ones where it is coarse, so no cell size has to be chosen.
     """
-    return _spread(_quantize(x)).bitwiseOR(F.shiftleft(_spread(_quantize(y)), 1))
+    return _spread(_quantize(x)) + _spread(_quantize(y)) * 2
 
 
 def _quantize(degrees: Column | str) -> Column:
@@ -31,6 +24,5 @@ def _quantize(degrees: Column | str) -> Column:
 
 
 def _spread(bits: Column) -> Column:
-    for shift, mask in _SPREADING_STEPS:
-        bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(mask)
-    return bits
+    """Binary digits read in base 4, which leaves a free bit beside each for the other axis."""
+    return F.conv(F.bin(bits), 4, 10).cast("long")

@@ -1,7 +1,7 @@
 """Planar geometry of triangles whose corners are in the columns xa, ya, xb, yb, xc and yc.
 
 The formulas are written as SQL text, which reads like the mathematics and reaches the JVM in one
-call. Winding never matters unless a function says so.
+call. The tests against boxes and triangles need corners that are not clockwise.
 """
 
 from typing import NamedTuple
@@ -103,26 +103,25 @@ def meets_box(box: Box, triangle: Triangle = FACE) -> Column:
     both ways along its line, so it is tested as the segment it is.
     """
     corner_inside = " OR ".join(_in_box(corner, box) for corner in triangle)
-    depths = (_depth(side, triangle, _box_corners(box)) for side in triangle.sides())
-    return F.expr(f"{corner_inside} OR least({', '.join(depths)}) >= 0")
+    reaches_all_sides = " AND ".join(f"{_box_depth(*side, box)} >= 0" for side in triangle.sides())
+    return F.expr(f"if({corner_inside}, true, {reaches_all_sides})")
 
 
 def enters_box(box: Box, triangle: Triangle = FACE) -> Column:
     """Like `meets_box`, but the box must reach strictly inside every side."""
-    depths = (_depth(side, triangle, _box_corners(box)) for side in triangle.sides())
-    return F.expr(f"least({', '.join(depths)}) > 0")
+    return F.expr(" AND ".join(f"{_box_depth(*side, box)} > 0" for side in triangle.sides()))
 
 
-def interiors_overlap(one: Triangle, other: Triangle) -> Column:
-    """Whether two triangles with area cover common ground, rather than just touch.
+def reaches_into(other: Triangle, triangle: Triangle) -> Column:
+    """Whether every side of `triangle` has a corner of `other` strictly on its inner side.
 
-    They do unless a side of one has all of the other on or beyond it.
+    Two triangles with area cover common ground, rather than just touch, if this holds both ways.
     """
-    tests = [
-        f"{_depth((p, q), own, foreign)} > {_SLIVER_DEG} * sqrt{_dot(p, q, q)}"
-        for own, foreign in ((one, other), (other, one))
-        for p, q in own.sides()
-    ]
+    tests = (
+        f"greatest({', '.join(_cross(p, q, corner) for corner in other)})"
+        f" > {_SLIVER_DEG} * (abs({q.x} - {p.x}) + abs({q.y} - {p.y}))"
+        for p, q in triangle.sides()
+    )
     return F.expr(" AND ".join(tests))
 
 
@@ -141,14 +140,11 @@ def _opposite_areas(point: Corner, triangle: Triangle) -> list[str]:
     return [_cross(point, b, c), _cross(point, c, a), _cross(point, a, b)]
 
 
-def _depth(side: tuple[Corner, Corner], triangle: Triangle, points: tuple[Corner, ...]) -> str:
-    """How far the deepest point lies on the triangle's side of a line, times the side's length."""
-    offsets = ", ".join(_cross(*side, point) for point in points)
-    return f"if({_cross(*triangle)} < 0, -least({offsets}), greatest({offsets}))"
-
-
-def _box_corners(box: Box) -> tuple[Corner, ...]:
-    return tuple(Corner(x, y) for x in (box.xmin, box.xmax) for y in (box.ymin, box.ymax))
+def _box_depth(p: Corner, q: Corner, box: Box) -> str:
+    """The greatest `_cross(p, q, corner)` over a box's corners: how far it reaches left of pq."""
+    rise = f"({q.x} - {p.x}) * (if({q.x} > {p.x}, {box.ymax}, {box.ymin}) - {p.y})"
+    run = f"(if({q.y} > {p.y}, {box.xmin}, {box.xmax}) - {p.x}) * ({q.y} - {p.y})"
+    return f"({rise} - {run})"
 
 
 def _in_box(point: Corner, box: Box) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoalmesh.functions import triangles
 from shoalmesh.functions.curve import z_order
 from shoalmesh.functions.triangles import FACE
-from shoalmesh.operators.mesh import FACE_COLUMNS, with_corners
+from shoalmesh.operators.mesh import FACE_COLUMNS, counter_clockwise, with_corners
 from shoalmesh.operators.overlay import overlapping_pairs
 from shoalmesh.operators.topology import edges, is_boundary, with_duplicate_of
 from shoalmesh.plans.limits import task_count
@@ -38,16 +38,11 @@ def valid_triangles(faces: DataFrame, nodes: DataFrame) -> DataFrame:
     Of two overlapping faces, the one with more unshared sides is taken for the stray; then the
     smaller one; then the one with the higher id.
     """
-    swapped = {"node_b": "node_c", "xb": "xc", "yb": "yc"}
-    swapped |= {second: first for first, second in swapped.items()}
-    solid = materialize(
-        with_corners(with_duplicate_of(faces).where(F.isnull("duplicate_of")), nodes)
-        .withColumn("turn", triangles.turn())
-        .where("turn != 0")
-        .withColumns({own: F.expr(f"if(turn < 0, {other}, {own})") for own, other in swapped.items()})
-        .select(_COLUMNS)
-    )
-    unshared = edges(solid).where(is_boundary()).groupBy(F.col("first_face").alias("face_id")).count()
+    single = with_duplicate_of(faces).where(F.isnull("duplicate_of"))
+    solid = with_corners(single, nodes).where(triangles.turn() != 0).select(_COLUMNS)
+    solid = materialize(counter_clockwise(solid))
+    coast = edges(solid).where(is_boundary())
+    unshared = coast.groupBy(F.col("first_face").alias("face_id")).count()
     strayness = F.struct(
         F.coalesce("count", F.lit(0)).alias("unshared"),
         (-triangles.area()).alias("smallness"),

@@ -20,7 +20,7 @@ from shoalmesh.plans.tasks import map_arrays
 
 _COSTS = ("distance_m", "hops")
 _ARC = ["tile", "node_id", "neighbour", "length_m", *_COSTS]
-_VIEW_SCHEMA = "tile int, node_id long, distance_m double, hops double, was_told boolean"
+_VIEW_SCHEMA = "tile int, node_id long, owns boolean, distance_m double, hops double, told boolean"
 
 
 def boundary_distances(nodes: DataFrame, faces: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def boundary_distances(nodes: DataFrame, faces: DataFrame) -> DataFrame:
         # What a tile is told about a node comes as an arc from that node to itself.
         news = shared.withColumns({"neighbour": F.col("node_id"), "length_m": F.lit(0.0)})
         views.append(settle(arcs.union(news.select(_ARC)).where(F.col("tile").isin(outdated))))
-        answers = views[-1].where("was_told").select(shared.columns)
+        answers = views[-1].where("told").select(shared.columns)
         shared, outdated = _compare_views(shared.union(answers))
 
     best = (
@@ -71,20 +71,23 @@ def _tiled_arcs(nodes: DataFrame, faces: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _compare_views(views: DataFrame) -> tuple[DataFrame, list[int]]:
-    """The best costs of each node that tiles share, per tile, and the tiles that knew worse."""
+    """The best costs of each node that tiles share, per tile, and the tiles that must run again.
+
+    A tile must if it knew a worse cost for a node that it owns, which is one that its arcs leave.
+    """
     across_tiles = Window.partitionBy("node_id")
     best = {cost: F.min(cost).over(across_tiles) for cost in _COSTS}
     behind = (F.col("distance_m") > best["distance_m"]) | (F.col("hops") > best["hops"])
     compared = (
         views.repartition("node_id")
-        .groupBy("tile", "node_id")
+        .groupBy("tile", "node_id", "owns")
         .agg(*(F.min(cost).alias(cost) for cost in _COSTS))
         .withColumns({"behind": behind, "n_tiles": F.count("*").over(across_tiles), **best})
         .where(F.col("n_tiles") > 1)
     )
-    outdated = F.collect_set(F.when(F.col("behind"), F.col("tile")))
+    outdated = F.collect_set(F.when(F.col("owns") & F.col("behind"), F.col("tile")))
     shared, figures = materialize_observed(compared, outdated=outdated)
-    return shared.select("tile", "node_id", *_COSTS), list(figures["outdated"])
+    return shared.select("tile", "node_id", "owns", *_COSTS), list(figures["outdated"])
 
 
 def _relax(
@@ -98,8 +101,9 @@ def _relax(
     """The best costs of one tile's nodes, from its arcs and the costs known at their starts."""
     ids, places = np.unique(np.concatenate([node, neighbour]), return_inverse=True)
     start, end = places.reshape(2, -1)
+    owns = np.bincount(start, minlength=len(ids)) > 0
     # Arcs that leave the tile also lead back, or a path along its rim would need a pass per turn.
-    leaves = np.bincount(start, minlength=len(ids))[end] == 0
+    leaves = ~owns[end]
     tails, heads = np.concatenate([start, end[leaves]]), np.concatenate([end, start[leaves]])
     order = np.argsort(tails, kind="stable")
     tails, heads = tails[order], heads[order]
@@ -110,8 +114,8 @@ def _relax(
         cost = np.full(len(ids), np.inf)
         np.minimum.at(cost, start, known)
         costs.append(_spread_costs(cost, tails, heads, weights))
-    was_told = np.bincount(start[start == end], minlength=len(ids)) > 0
-    return [np.full(len(ids), tile[0]), ids, *costs, was_told]
+    told = np.bincount(start[start == end], minlength=len(ids)) > 0
+    return [np.full(len(ids), tile[0]), ids, owns, *costs, told]
 
 
 def _spread_costs(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalmesh.functions.geometry import make_line, make_point, make_polygon
-from shoalmesh.functions.triangles import FACE
+from shoalmesh.functions.triangles import FACE, turn
 
 CORNERS = ("a", "b", "c")
 VERTICES = ("node_a", "node_b", "node_c")
@@ -50,6 +50,19 @@ def with_corners(faces: DataFrame, nodes: DataFrame, scope: Sequence[str] = ())
     return at_vertices(faces, nodes, POSITION, scope=scope)
 
 
+def counter_clockwise(triangles: DataFrame) -> DataFrame:
+    """Faces with corner columns, with b and c swapped wherever the ring runs clockwise."""
+    pairs = [("xb", "xc"), ("yb", "yc"), ("node_b", "node_c")]
+    return triangles.withColumns(
+        {
+            own: F.when(turn() < 0, F.col(other)).otherwise(F.col(own))
+            for pair in pairs
+            for own, other in (pair, pair[::-1])
+            if own in triangles.columns
+        }
+    )
+
+
 def has_distinct_vertices() -> Column:
     """Whether a face names three different nodes."""
     return F.expr("node_a != node_b AND node_b != node_c AND node_c != node_a")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from shoalmesh.functions import triangles
 from shoalmesh.functions.boxes import BOUNDS, Box, enters, ordered
 from shoalmesh.functions.triangles import FACE, Corner, Triangle
-from shoalmesh.operators.mesh import FACE_COLUMNS, VERTICES
+from shoalmesh.operators.mesh import FACE_COLUMNS, VERTICES, counter_clockwise
 from shoalmesh.plans.grid import points_in_boxes, touching_boxes, touching_pairs
+from shoalmesh.plans.joins import not_null
 from shoalmesh.plans.scratch import materialize
 
 _BOX = Box.named("box_")
@@ -19,7 +20,7 @@ _BOX = Box.named("box_")
 
 def faces_holding(points: DataFrame, faces: DataFrame) -> DataFrame:
     """Each point (lon, lat) joined to every face with area that contains it, border included."""
-    solid = _with_bounds(materialize(faces.where(triangles.turn() != 0)))
+    solid = _with_bounds(faces.where(triangles.turn() != 0))
     held = points_in_boxes(points, solid).where(triangles.holds(Corner("lon", "lat")))
     return held.drop(*BOUNDS)
 
@@ -68,25 +69,27 @@ def box_coverage(boxes: DataFrame, faces: DataFrame) -> DataFrame:
 def overlapping_pairs(faces: DataFrame) -> DataFrame:
     """One row (face_lo, face_hi, n_shared) per pair of faces whose interiors share a point."""
     solid = faces.select(*FACE_COLUMNS, *FACE.column_names()).where(triangles.turn() != 0)
-    other_vertices = F.array(*(f"other_{vertex}" for vertex in VERTICES))
+    other, other_vertices = Triangle.named("other_"), [f"other_{vertex}" for vertex in VERTICES]
+    pair = F.struct(
+        F.least("face_id", "other_face_id").alias("face_lo"),
+        F.greatest("face_id", "other_face_id").alias("face_hi"),
+        F.size(F.array_intersect(F.array(*VERTICES), F.array(*other_vertices))).alias("n_shared"),
+    )
+    # As a filter, the second test would join the first in one method too long for the JVM to compile.
     return (
-        touching_pairs(_with_bounds(materialize(solid)), "face_id", "other_")
-        .where(enters(BOUNDS, Box.named("other_")))
-        .where(triangles.interiors_overlap(FACE, Triangle.named("other_")))
-        .select(
-            F.least("face_id", "other_face_id").alias("face_lo"),
-            F.greatest("face_id", "other_face_id").alias("face_hi"),
-            F.size(F.array_intersect(F.array(*VERTICES), other_vertices)).alias("n_shared"),
-        )
+        touching_pairs(_with_bounds(counter_clockwise(solid)), "face_id", "other_")
+        .where(triangles.reaches_into(other, FACE))
+        .select(F.inline(F.when(triangles.reaches_into(FACE, other), F.array(pair))))
     )
 
 
 def _with_bounds(faces: DataFrame) -> DataFrame:
-    return faces.select("*", *triangles.bounds().aliased())
+    stored = not_null(materialize(faces), faces.columns)
+    return stored.select("*", *triangles.bounds().aliased())
 
 
 def _near_boxes(rectangles: DataFrame, faces: DataFrame) -> DataFrame:
-    return touching_boxes(rectangles, _BOX, _with_bounds(materialize(faces)), BOUNDS)
+    return touching_boxes(rectangles, _BOX, _with_bounds(counter_clockwise(faces)), BOUNDS)
 
 
 def _shared_area_terms(pairs: DataFrame) -> DataFrame:

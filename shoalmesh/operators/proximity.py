@@ -13,6 +13,7 @@ from shoalmesh.functions.sphere import (
     unit_vector,
 )
 from shoalmesh.plans.grid import points_in_boxes
+from shoalmesh.plans.joins import not_null
 from shoalmesh.plans.limits import limit
 from shoalmesh.plans.ordering import numbered
 from shoalmesh.plans.scratch import materialize
@@ -20,7 +21,8 @@ from shoalmesh.plans.scratch import materialize
 # Each group of the search tree holds up to 2**5 nodes, or that many groups of the level below.
 _FAN_OUT_BITS = 5
 _AXES = ("x", "y", "z")
-# Allowance for rounding in distances on the unit sphere; about 6 micrometres.
+# Bounds are straight distances on the unit sphere. The slack, 6 micrometres, allows for rounding.
+_DIAMETER = 2.0
 _SLACK = 1e-12
 
 
@@ -43,7 +45,7 @@ def nearest(points: DataFrame, nodes: DataFrame, k: int, within_m: str | None =
     without it there is none. The result is exact however far a point lies from the mesh, and a
     position that occurs many times is searched once.
     """
-    reach = F.max(within_m) / EARTH_RADIUS_M if within_m else F.max(F.lit(2.0))
+    reach = F.max(within_m) / EARTH_RADIUS_M if within_m else F.max(F.lit(_DIAMETER))
     places = points.groupBy("lon", "lat").agg(reach.alias("bound"))
     by_distance = Window.partitionBy("place").orderBy("distance_m", "node_id")
     found = (
@@ -70,7 +72,7 @@ def _candidates(places: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
 
     Places and nodes are ranked together along a space-filling curve. Runs of ranks form groups
     with bounding boxes, level upon level, so group sizes are bounded whatever the density. Each
-    place takes a first distance bound from the group it was sorted into. It then descends one
+    place takes a first distance bound from the nodes it was sorted next to. It then descends one
     level per join, keeping only the groups that come within its bound, and tightening that bound.
     """
     entries = nodes.unionByName(places, allowMissingColumns=True)
@@ -79,39 +81,52 @@ def _candidates(places: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
         ["curve", "lon", "lat", "node_id"],
         "rank",
     )
-    ranked = ranked.withColumns(dict(zip(_AXES, unit_vector("lon", "lat"))))
+    ranked = not_null(ranked, ["lon", "lat"]).withColumns(
+        {"parent": _parent("rank"), **dict(zip(_AXES, unit_vector("lon", "lat")))}
+    )
     nodes = ranked.where(F.isnotnull("node_id"))
     n_levels = max(1, (max(n_entries - 1, 1).bit_length() - 1) // _FAN_OUT_BITS)
     groups = materialize(_groups(nodes, n_levels))
+    groups = not_null(groups, groups.columns).withColumn("parent", _parent("group"))
+    members = nodes.select(
+        "parent",
+        (F.col("rank") % k).alias("share"),
+        *_node_columns(),
+        *(F.col(axis).alias(f"node_{axis}") for axis in _AXES),
+    )
 
-    state = ["place", "lon", "lat", *_AXES, "bound"]
-    # A group with k nodes puts the k-th nearest no further away than its box's far corner.
-    promise = F.when(F.col("n_nodes") >= k, _norm("greatest({0} - min_{0}, max_{0} - {0})"))
-    in_reach = _norm("greatest(min_{0} - {0}, {0} - max_{0}, 0D)") <= F.col("bound") + _SLACK
+    place = ["place", "lon", "lat", *_AXES]
+    to_node = _norm("node_{0} - {0}")
+    # The nearest nodes of k disjoint shares are k different nodes. An empty share promises nothing.
+    nearest_per_share = (
+        F.min(F.when(F.col("share") == share, to_node).otherwise(_DIAMETER)) for share in range(k)
+    )
     frontier = (
         ranked.where(F.isnull("node_id"))
-        .withColumns({"place": F.col("rank"), "group": _parent("rank")})
-        .join(groups.where(F.col("level") == 1), "group", "left")
-        .withColumn("bound", F.least("bound", promise))
-        .select(*state, F.shiftright("group", n_levels * _FAN_OUT_BITS).alias("parent"))
+        .withColumnRenamed("rank", "place")
+        .join(members, "parent", "left")
+        .groupBy("parent", *place)
+        .agg(F.least(F.min("bound"), F.array_max(F.array(*nearest_per_share))).alias("bound"))
+        .withColumn("parent", F.shiftright("parent", n_levels * _FAN_OUT_BITS))
     )
+
+    # A group with k nodes puts the k-th nearest no further away than its box's far corner.
+    promise = F.when(F.col("n_nodes") >= k, _norm("greatest({0} - min_{0}, max_{0} - {0})"))
+    tightened = F.least("bound", F.min("promise").over(Window.partitionBy("place")))
+    in_reach = F.col("gap") <= F.col("bound") + _SLACK
     for level in range(n_levels, 0, -1):
-        children = groups.where(F.col("level") == level).withColumn("parent", _parent("group"))
+        children = groups.where(F.col("level") == level)
         if n_entries >> (level * _FAN_OUT_BITS) < limit(nodes.sparkSession, "broadcastRows"):
             children = F.broadcast(children)
         frontier = (
             frontier.join(children, "parent")
+            .withColumns({"gap": _norm("greatest(min_{0} - {0}, {0} - max_{0}, 0D)"), "promise": promise})
             .where(in_reach)
-            .withColumn("bound", F.least("bound", F.min(promise).over(Window.partitionBy("place"))))
+            .withColumn("bound", tightened)
             .where(in_reach)
-            .select(*state, F.col("group").alias("parent"))
+            .select(*place, "bound", F.col("group").alias("parent"))
         )
-    members = nodes.select(
-        _parent("rank").alias("parent"),
-        *_node_columns(),
-        *(F.col(axis).alias(f"node_{axis}") for axis in _AXES),
-    )
-    return frontier.join(members, "parent").where(_norm("node_{0} - {0}") <= F.col("bound") + _SLACK)
+    return frontier.join(members, "parent").withColumn("gap", to_node).where(in_reach)
 
 
 def _groups(nodes: DataFrame, n_levels: int) -> DataFrame:

@@ -16,7 +16,7 @@ from shoalmesh.functions.boxes import (
     is_reversed,
     ordered,
 )
-from shoalmesh.functions.geometry import make_envelope, make_point, point_bounds
+from shoalmesh.functions.geometry import make_envelope, point_bounds
 from shoalmesh.functions.numeric import parse_decimal
 from shoalmesh.plans.grid import points_in_boxes
 from shoalmesh.plans.scratch import materialize
@@ -24,20 +24,21 @@ from shoalmesh.regions import FULL_MESH, STANDARD_RANGES
 
 METHODS = ("tabular", "bbox", "intersects")
 
+_REACH = Box.named("reach_")
+
 
 def nodes_in_box(nodes: DataFrame, box: Box, method: str = "tabular") -> DataFrame:
     """The nodes that pass one of the three range tests. Bounds are pushed down to the scan.
 
     The geometric tests use the column `geom` if there is one.
     """
-    point = F.col("geom") if "geom" in nodes.columns else make_point("lon", "lat")
+    _check_method(method)
     if method == "tabular":
         return nodes.where(in_range("lon", "lat", box))
+    point = F.col("geom") if "geom" in nodes.columns else F.expr("struct(lon AS x, lat AS y)")
     if method == "bbox":
         return nodes.where(bbox_overlaps(point_bounds(point), box))
-    if method == "intersects":
-        return nodes.where(intersects_box(point, box))
-    raise ValueError(f"Unknown range method '{method}'; choose from {', '.join(METHODS)}.")
+    return nodes.where(intersects_box(point, box))
 
 
 def ranges_holding(ranges: Mapping[str, Box] = STANDARD_RANGES) -> dict[str, Column]:
@@ -82,19 +83,16 @@ def request_envelopes(requests: DataFrame) -> DataFrame:
     )
 
 
-def with_ordered_bounds(boxes: DataFrame) -> DataFrame:
-    """Boxes with the lesser bound first on each axis, and `reversed` telling if they were not."""
-    return boxes.withColumns({"reversed": is_reversed(BOUNDS), **ordered(BOUNDS)._asdict()})
-
-
 def box_nodes(boxes: DataFrame, nodes: DataFrame, method: str = "tabular") -> DataFrame:
     """One row (box_id, node_id) per box and node in it, under one of the three range tests."""
-    if method not in METHODS:
-        raise ValueError(f"Unknown range method '{method}'; choose from {', '.join(METHODS)}.")
+    _check_method(method)
     boxes, nodes = boxes.select("box_id", *BOUNDS), nodes.select("node_id", "lon", "lat")
-    boxes = boxes.where(~is_reversed(BOUNDS)) if method == "tabular" else with_ordered_bounds(boxes)
-    join = _bbox_matches if method == "bbox" else points_in_boxes
-    return join(nodes, materialize(boxes)).select("box_id", "node_id")
+    if method == "bbox":
+        return _bbox_matches(nodes, _envelopes(boxes)).select("box_id", "node_id")
+    if method == "tabular":
+        boxes = boxes.where(~is_reversed(BOUNDS))
+    rectangles = materialize(boxes.select("box_id", *ordered(BOUNDS).aliased()))
+    return points_in_boxes(nodes, rectangles).select("box_id", "node_id")
 
 
 def method_counts(boxes: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -102,9 +100,9 @@ def method_counts(boxes: DataFrame, nodes: DataFrame) -> DataFrame:
 
     A rectangle that is requested many times is counted once.
     """
-    boxes = materialize(with_ordered_bounds(boxes.select("box_id", "range_name", *BOUNDS)))
+    boxes = _envelopes(boxes.select("box_id", "range_name", *BOUNDS))
     counts = (
-        _bbox_matches(nodes.select("lon", "lat"), boxes.select(*BOUNDS).distinct())
+        _bbox_matches(nodes.select("lon", "lat"), boxes.select(*BOUNDS, *_REACH).distinct())
         .groupBy(*BOUNDS)
         .agg(F.count("*").alias("bbox"), F.count_if("inside").alias("intersects"))
     )
@@ -119,7 +117,7 @@ def method_counts(boxes: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def method_disagreements(boxes: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each box and node that some range tests match and others do not, with the cause."""
-    boxes = materialize(with_ordered_bounds(boxes.select("box_id", *BOUNDS)))
+    boxes = _envelopes(boxes.select("box_id", *BOUNDS))
     cause = F.when(F.col("inside"), "reversed_bounds").otherwise("float_margin")
     return (
         _bbox_matches(nodes.select("node_id", "lon", "lat"), boxes)
@@ -128,12 +126,21 @@ def method_disagreements(boxes: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _bbox_matches(nodes: DataFrame, boxes: DataFrame) -> DataFrame:
+def _check_method(method: str) -> None:
+    if method not in METHODS:
+        raise ValueError(f"Unknown range method '{method}'; choose from {', '.join(METHODS)}.")
+
+
+def _envelopes(boxes: DataFrame) -> DataFrame:
+    """Boxes with ordered bounds, whether they were `reversed`, and their single-precision reach."""
+    in_order = boxes.withColumns({"reversed": is_reversed(BOUNDS), **ordered(BOUNDS)._asdict()})
+    return materialize(in_order.select("*", *float32_reach(BOUNDS).aliased("reach_")))
+
+
+def _bbox_matches(nodes: DataFrame, envelopes: DataFrame) -> DataFrame:
     """The pairs that pass the bounding-box test, the widest one; `inside` marks exact matches."""
-    reach = Box.named("reach_")
-    widened = boxes.select("*", *float32_reach(BOUNDS).aliased("reach_"))
     return (
-        points_in_boxes(nodes, widened, box=reach)
-        .where(enters(Box("lon", "lat", "lon", "lat"), reach))
+        points_in_boxes(nodes, envelopes, box=_REACH)
+        .where(enters(Box("lon", "lat", "lon", "lat"), _REACH))
         .withColumn("inside", in_range("lon", "lat", BOUNDS))
     )

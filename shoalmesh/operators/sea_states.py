@@ -1,99 +1,118 @@
 """Typical sea states: k-means on standardised wave height and period.
 
 The start is a split into classes of equal size instead of random seeds, so runs are repeatable.
-Each pass is one scan that returns a row per state.
+Each scan assigns all values to their nearest centre and sums them up per state and cell of a
+fixed grid. Moving those few pieces between states costs no further scan and can only lower the
+error, so two or three scans do the work of dozens.
 """
 
-import math
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoalmesh.plans.scratch import materialize_observed
 
-Centre = tuple[float, float]
-
-_STATES = pa.schema(
-    {
-        "state_no": pa.int32(),
-        "centre_hs": pa.float64(),
-        "centre_tp": pa.float64(),
-        "n_values": pa.int64(),
-    }
-)
+_AXES = ("hs", "tp")
+# The grid has this many cells per standard deviation, and this many to either side of the mean.
+_CELLS_PER_UNIT = 8
+_CELLS_PER_SIDE = 48
 
 
 def typical_states(
-    values: DataFrame, height_classes: int = 3, period_classes: int = 2, tolerance: float = 0.03
+    values: DataFrame, height_classes: int = 3, period_classes: int = 2, tolerance: float = 0.02
 ) -> DataFrame:
     """`height_classes * period_classes` centres in ascending order, each with its value count.
 
-    Passes go on until every centre is within `tolerance` standard deviations of its values' mean.
+    Scans go on until every centre is within `tolerance` standard deviations of its values' mean.
     There are no rows if a column is constant or there are fewer different values than states.
     """
     spark, n_states = values.sparkSession, height_classes * period_classes
-    points, spread = materialize_observed(
-        values.select("hs", "tp").dropna(),
-        hs=F.stddev_pop("hs"),
-        tp=F.stddev_pop("tp"),
+    no_states = _state_table(spark, np.empty((0, 2)), np.empty(0))
+    stored, figures = materialize_observed(
+        values.select(*_AXES).dropna(),
+        mean=F.array(*map(F.avg, _AXES)),
+        spread=F.array(*map(F.stddev_pop, _AXES)),
         both_vary=F.expr("min(hs) < max(hs) AND min(tp) < max(tp)"),
     )
-    if not spread["both_vary"]:
-        return _state_table(spark, [], [])
-    scale = spread["hs"], spread["tp"]
-    centres = _class_means(points, height_classes, period_classes)
-    if len(centres) < n_states and points.distinct().limit(n_states).count() < n_states:
-        return _state_table(spark, [], [])
-
+    if not figures["both_vary"]:
+        return no_states
+    mean, spread = figures["mean"], figures["spread"]
+    points = stored.select([((F.col(a) - mean[i]) / spread[i]).alias(a) for i, a in enumerate(_AXES)])
+
+    states, positions, weights = _pieces(points, _class_of(points, height_classes, period_classes))
+    if len(set(states)) < n_states and points.distinct().limit(n_states).count() < n_states:
+        return no_states
     while True:
+        centres = _settle(states, positions, weights)
         while len(centres) < n_states:
-            remoteness = F.array_min(_squared_distances(centres, scale))
-            centres.append(tuple(points.orderBy(remoteness.desc(), "hs", "tp").first()))
-        centres.sort()
-        distances = _squared_distances(centres, scale)
-        means, counts = _group_means(points, F.array_position(distances, F.array_min(distances)))
-        shifts = (
-            math.hypot((mean[0] - centre[0]) / scale[0], (mean[1] - centre[1]) / scale[1])
-            for mean, centre in zip(means, centres)
-        )
-        if len(means) == n_states and max(shifts) <= tolerance:
-            return _state_table(spark, centres, counts)
-        centres = means
-
-
-def _class_means(points: DataFrame, height_classes: int, period_classes: int) -> list[Centre]:
+            remoteness = F.array_min(_squared_distances(centres))
+            centres = np.vstack([centres, points.orderBy(remoteness.desc(), *_AXES).first()])
+        centres = np.array(sorted(centres.tolist()))
+        distances = _squared_distances(centres)
+        nearest = F.array_position(distances, F.array_min(distances))
+        states, positions, weights = _pieces(points, nearest)
+        means, counts = _weighted_means(states, positions, weights)
+        if len(means) == n_states and np.linalg.norm(means - centres, axis=1).max() <= tolerance:
+            return _state_table(spark, centres * spread + mean, counts)
+
+
+def _class_of(points: DataFrame, height_classes: int, period_classes: int) -> Column:
+    """A value's class when all are split evenly by height, and each part evenly by period."""
+
     def cuts(name: str, n_classes: int) -> Column:
         return F.percentile_approx(name, [(i + 1) / n_classes for i in range(n_classes)])
 
-    def class_of(name: str, bounds: list[float]) -> str:
+    def place(name: str, bounds: list[float]) -> str:
         return " + ".join(f"int({name} > {bound!r}D)" for bound in bounds)
 
-    height_class = class_of("hs", points.agg(cuts("hs", height_classes)).first()[0])
+    height_class = place("hs", points.agg(cuts("hs", height_classes)).first()[0])
     period_cuts = points.groupBy(F.expr(height_class)).agg(cuts("tp", period_classes)).collect()
     cases = " ".join(
-        f"WHEN {index} THEN {index * period_classes} + {class_of('tp', bounds)}"
+        f"WHEN {index} THEN {index * period_classes} + {place('tp', bounds)}"
         for index, bounds in period_cuts
     )
-    return _group_means(points, F.expr(f"CASE {height_class} {cases} END"))[0]
+    return F.expr(f"CASE {height_class} {cases} END")
 
 
-def _group_means(points: DataFrame, group: Column) -> tuple[list[Centre], list[int]]:
-    rows = sorted(points.groupBy(group).agg(F.avg("hs"), F.avg("tp"), F.count("*")).collect())
-    return [(hs, tp) for _, hs, tp, _ in rows], [count for *_, count in rows]
+def _pieces(points: DataFrame, state: Column) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The state, mean position and count of the values per state and grid cell."""
+    reach = F.lit(_CELLS_PER_SIDE)
+    cells = (F.least(F.greatest(F.floor(F.col(a) * _CELLS_PER_UNIT), -reach), reach) for a in _AXES)
+    sums = points.groupBy(state, *cells).agg(*map(F.avg, _AXES), F.count("*"))
+    table = np.array(sorted(sums.collect()))
+    return table[:, 0], table[:, 3:5], table[:, 5]
 
 
-def _squared_distances(centres: list[Centre], scale: Centre) -> Column:
-    squares = (
-        f"pow((hs - {hs!r}D) / {scale[0]!r}D, 2) + pow((tp - {tp!r}D) / {scale[1]!r}D, 2)"
-        for hs, tp in centres
-    )
+def _settle(states: np.ndarray, positions: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The centres after moving pieces to their nearest state for as long as the error falls."""
+    error = np.inf
+    while True:
+        centres, _ = _weighted_means(states, positions, weights)
+        squares = ((positions[:, None] - centres) ** 2).sum(axis=2)
+        states, previous, error = squares.argmin(axis=1), error, weights @ squares.min(axis=1)
+        if not error < previous:
+            return centres
+
+
+def _weighted_means(
+    states: np.ndarray, positions: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    shares = (states == np.unique(states)[:, None]) * weights
+    counts = shares.sum(axis=1)
+    return shares @ positions / counts[:, None], counts
+
+
+def _squared_distances(centres: np.ndarray) -> Column:
+    squares = (f"pow(hs - {hs!r}D, 2) + pow(tp - {tp!r}D, 2)" for hs, tp in centres.tolist())
     return F.expr(f"array({', '.join(squares)})")
 
 
-def _state_table(spark: SparkSession, centres: list[Centre], counts: list[int]) -> DataFrame:
-    rows = [
-        dict(zip(_STATES.names, (number, *centre, count)))
-        for number, (centre, count) in enumerate(zip(centres, counts), start=1)
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, _STATES))
+def _state_table(spark: SparkSession, centres: np.ndarray, counts: np.ndarray) -> DataFrame:
+    columns = {
+        "state_no": np.arange(1, len(counts) + 1, dtype=np.int32),
+        "centre_hs": centres[:, 0],
+        "centre_tp": centres[:, 1],
+        "n_values": counts.astype(np.int64),
+    }
+    return spark.createDataFrame(pa.table(columns))

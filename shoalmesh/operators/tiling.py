@@ -1,11 +1,15 @@
 """Cutting and thinning the nodes for maps, storage and parallel work."""
 
+import math
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoalmesh.plans.limits import limit
+from shoalmesh.operators.mesh import NODE_COLUMNS
+from shoalmesh.plans.joins import not_null
+from shoalmesh.plans.limits import limit, task_count
 from shoalmesh.plans.ordering import numbered
 
 # An approximate percentile is off by at most this share of the rows, inverted.
@@ -59,21 +63,42 @@ def sample_per_cell(
 def balanced_tiles(nodes: DataFrame, depth: int = 6) -> DataFrame:
     """Every node's `tile_no` and `tile_size` after halving the mesh `depth` times.
 
-    Tile t is split at the exact median of its longer side into 2t and 2t + 1. The nodes are only
-    scanned, never shuffled: what is gathered is one cut per tile, and the cuts form an expression.
+    Tile t is split at the exact median of its longer side into 2t and 2t + 1. While tiles are too
+    large for one task, the nodes are only scanned: what is gathered is one cut per tile, and the
+    cuts form an expression. Smaller tiles are shuffled once and finished by window functions.
     """
+    spark, nodes = nodes.sparkSession, not_null(nodes, NODE_COLUMNS)
     cuts: dict[int, _Cut] = {}
     sizes = {1: nodes.count()}
-    for _ in range(depth):
+    depth_by_scans = min(depth, math.ceil(math.log2(task_count(spark, sizes[1]))))
+    for _ in range(depth_by_scans):
         halves = {tile: (size + 1) // 2 for tile, size in sizes.items() if size > 1}
-        if not halves:
-            break
         cuts |= _median_cuts(nodes.withColumn("tile", F.expr(_tile_sql(cuts))), halves)
         for tile, half in halves.items():
             sizes[2 * tile], sizes[2 * tile + 1] = half, sizes.pop(tile) - half
-    tiled = nodes.select("node_id", F.expr(_tile_sql(cuts)).alias("tile"))
-    size = _per_tile({tile: f"{size}L" for tile, size in sizes.items()})
-    return tiled.select("node_id", F.col("tile").alias("tile_no"), size.alias("tile_size"))
+
+    tiled = nodes.withColumn("tile", F.expr(_tile_sql(cuts))).withColumn("tile_no", F.col("tile"))
+    if depth_by_scans == depth:
+        tiled = tiled.join(_per_tile(spark, "tile_size", sizes), "tile")
+    for _ in range(depth - depth_by_scans):
+        tiled = _halve_in_task(tiled)
+    return tiled.select("node_id", "tile_no", "tile_size")
+
+
+def _halve_in_task(tiled: DataFrame) -> DataFrame:
+    tile = "PARTITION BY tile, tile_no"
+    width, height = (f"max({axis}) OVER ({tile}) - min({axis}) OVER ({tile})" for axis in ("lon", "lat"))
+    in_second = f"int(row_number() OVER ({tile} ORDER BY along, node_id) > (n + 1) div 2)"
+    return (
+        tiled.selectExpr("*", f"count(*) OVER ({tile}) AS n", f"if({width} >= {height}, lon, lat) AS along")
+        .withColumn("in_second", F.expr(in_second))
+        .selectExpr(
+            *NODE_COLUMNS,
+            "tile",
+            "if(n > 1, 2 * tile_no + in_second, tile_no) AS tile_no",
+            "(n + 1 - in_second) div 2 AS tile_size",
+        )
+    )
 
 
 def _median_cuts(nodes: DataFrame, halves: dict[int, int]) -> dict[int, _Cut]:
@@ -81,47 +106,48 @@ def _median_cuts(nodes: DataFrame, halves: dict[int, int]) -> dict[int, _Cut]:
 
     Approximate percentiles bracket the median, and only the nodes in the bracket are sorted.
     """
+    spark = nodes.sparkSession
     shares = [0.5 - 3 / _ACCURACY, 0.5 + 3 / _ACCURACY]
-    outlines = nodes.groupBy("tile").agg(
-        F.expr("if(max(lon) - min(lon) >= max(lat) - min(lat), 'lon', 'lat') AS axis"),
-        *(F.percentile_approx(axis, shares, _ACCURACY).alias(axis) for axis in ("lon", "lat")),
-    )
-    tiles = {row.tile: row for row in outlines.collect() if row.tile in halves}
-    # -1 below the bracket, 0 in it and 1 above.
-    sides = {
-        tile: "if({0} < {1!r}D, -1, if({0} > {2!r}D, 1, 0))".format(row.axis, *row[row.axis])
-        for tile, row in tiles.items()
-    }
-    axes = {tile: row.axis for tile, row in tiles.items()}
-    placed = nodes.select(
-        "tile", _per_tile(axes).alias("coordinate"), "node_id", _per_tile(sides).alias("side")
+    brackets = (
+        nodes.groupBy("tile")
+        .agg(
+            F.expr("max(lon) - min(lon) >= max(lat) - min(lat) AS wide"),
+            *(F.percentile_approx(axis, shares, _ACCURACY).alias(axis) for axis in ("lon", "lat")),
+        )
+        .selectExpr("tile", "wide", "if(wide, lon, lat)[0] AS low", "if(wide, lon, lat)[1] AS high")
+        .toArrow()
     )
-    counts = {(t, side): n for t, side, n in placed.groupBy("tile", "side").count().collect()}
-
-    bracket, order = placed.where("side = 0").drop("side"), ["coordinate", "node_id"]
-    wanted = {tile: halves[tile] - counts.get((tile, -1), 0) for tile in tiles}
-    if max(counts[tile, 0] for tile in tiles) <= limit(nodes.sparkSession, "taskRows"):
-        rank = F.row_number().over(Window.partitionBy("tile").orderBy(*order))
-        ranked = bracket.withColumn("rank", rank)
+    placed = nodes.join(F.broadcast(spark.createDataFrame(brackets)), "tile")
+    placed = placed.withColumn("along", F.expr("if(wide, lon, lat)")).where("along <= high")
+    counts = placed.groupBy("tile").agg(F.expr("count_if(along < low)"), F.count("*")).collect()
+    ranks = {tile: halves[tile] - n_below for tile, n_below, _ in counts if tile in halves}
+    n_inside = {tile: n_up_to - n_below for tile, n_below, n_up_to in counts}
+
+    inside = placed.where("along >= low").select("tile", "wide", "along", "node_id")
+    if max(n_inside.values()) <= limit(spark, "taskRows"):
+        in_order = Window.partitionBy("tile").orderBy("along", "node_id")
+        ranked = inside.withColumn("rank", F.row_number().over(in_order))
     else:
-        ranked, _ = numbered(bracket, ["tile", *order], "rank")
-        for tile in tiles:
-            wanted[tile] += sum(counts[other, 0] for other in tiles if other < tile) - 1
-    medians = ranked.where(F.col("rank") == _per_tile({t: f"{n}L" for t, n in wanted.items()}))
-    return {row.tile: _Cut(axes[row.tile], row.coordinate, row.node_id) for row in medians.collect()}
+        ranked, _ = numbered(inside, ["tile", "along", "node_id"], "rank")
+        for tile in ranks:
+            ranks[tile] += sum(n for other, n in n_inside.items() if other < tile) - 1
+    return {
+        row.tile: _Cut("lon" if row.wide else "lat", row.along, row.node_id)
+        for row in ranked.join(_per_tile(spark, "rank", ranks), ["tile", "rank"]).collect()
+    }
 
 
 def _tile_sql(cuts: dict[int, _Cut], tile: int = 1) -> str:
     if tile not in cuts:
         return f"{tile}L"
     axis, coordinate, node_id = cuts[tile]
-    in_first = f"{axis} < {coordinate!r}D OR ({axis} = {coordinate!r}D AND node_id <= {node_id}L)"
+    in_first = f"if({axis} = {coordinate!r}D, node_id <= {node_id}L, {axis} < {coordinate!r}D)"
     return f"if({in_first}, {_tile_sql(cuts, 2 * tile)}, {_tile_sql(cuts, 2 * tile + 1)})"
 
 
-def _per_tile(choices: dict[int, str]) -> Column:
-    cases = " ".join(f"WHEN {tile} THEN {choice}" for tile, choice in choices.items())
-    return F.expr(f"CASE tile {cases} END")
+def _per_tile(spark: SparkSession, name: str, numbers: dict[int, int]) -> DataFrame:
+    table = pa.table({"tile": list(numbers), name: list(numbers.values())})
+    return F.broadcast(spark.createDataFrame(table))
 
 
 def _cell(per_degree: int) -> list[Column]:

@@ -5,14 +5,20 @@ from a pier to the whole world. So a histogram of box sizes picks a short ladder
 and each box is *hosted* by the grid that fits it. Points and smaller boxes are *guests* on the
 hosts' grids. A pair meets in exactly one cell, so nothing has to be deduplicated afterwards.
 
-Boxes must be ordered and are given by column names. Inputs are read more than once and may be
-broadcast after a row count, so pass stored tables with narrow rows and distinct column names.
+The histogram also bounds the rows on every grid. Grids with few hosts, like those of the handful
+of huge boxes, are broadcast. Only the others shuffle their guests, with hot cells salted.
+
+Boxes must be ordered and are given by column names. Inputs are read more than once, so pass
+stored tables, with rows of fixed width and distinct column names.
 """
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable
+from functools import reduce
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoalmesh.functions.boxes import BOUNDS, Box, boxes_touch, in_range
@@ -27,38 +33,40 @@ _MAP_EDGE = 512
 _MAX_REFINEMENT = 5
 # Every grid costs one more copy of the guests. To save one, a grid may list this many cells for
 # each box in the join, and some for free.
-_CELLS_PER_BOX = 2
-_FREE_CELLS = 20_000
-
-_CELL = ["_grid", "_cell_x", "_cell_y"]
+_CELLS_PER_BOX_AMONG_BOXES = 2
+_CELLS_PER_BOX_AMONG_POINTS = 8
+_FREE_CELLS = 10_000
+# A cell's key keeps this many bits of its column and row. Cells that share a key are then so far
+# apart that nothing in them can touch, and the join has a single integer to sort or hash.
+_KEY_BITS = 29
 
 
 def points_in_boxes(
     points: DataFrame, boxes: DataFrame, x: str = "lon", y: str = "lat", box: Box = BOUNDS
 ) -> DataFrame:
     """Every point joined to every box that holds it, sides included."""
-    (sizes,) = _size_histograms((boxes, box))
-    ladder = _Ladder(sizes)
-    grids = ladder.grids(sizes)
-    hosts, n_hosts = ladder.as_hosts(boxes, box, sizes)
-    guests = points.withColumn("_grid", F.explode(_int_array(grids))).withColumns(
-        {"_cell_x": _cell(x), "_cell_y": _cell(y)}
-    )
-    if n_hosts <= limit(points.sparkSession, "broadcastRows"):
-        pairs = guests.join(F.broadcast(hosts), _CELL)
+    (sized,) = _with_size_histograms((boxes, box))
+    hosts = _Ladder(sized.sizes, _CELLS_PER_BOX_AMONG_POINTS).hosts(sized)
+
+    def visits(grids: list[int]) -> DataFrame:
+        on_grids = points.withColumn("_grid", F.expr(f"explode({_int_array_sql(grids)})"))
+        return on_grids.withColumn("_cell", _key(_cell(x), _cell(y))).drop("_grid")
+
+    spark, grids = points.sparkSession, list(hosts.bounds)
+    if hosts.bounds.total() <= limit(spark, "broadcastRows"):
+        met = visits(grids).join(F.broadcast(hosts.on(grids)), "_cell")
     else:
-        pairs = sized_join(guests, points.count() * len(grids), hosts, n_hosts, _CELL)
-    return pairs.where(in_range(x, y, box)).drop(*_CELL)
+        met = _meet(spark, hosts, _Listing(visits, Counter(dict.fromkeys(grids, points.count()))))
+    return met.where(in_range(x, y, box)).select(*points.columns, *boxes.columns)
 
 
 def touching_boxes(left: DataFrame, left_box: Box, right: DataFrame, right_box: Box) -> DataFrame:
     """Every left row joined to every right row whose box overlaps or touches its own."""
-    left_sizes, right_sizes = _size_histograms((left, left_box), (right, right_box))
-    ladder = _Ladder(left_sizes + right_sizes)
-    lefts, rights = (left, left_box, left_sizes), (right, right_box, right_sizes)
+    lefts, rights = _with_size_histograms((left, left_box), (right, right_box))
+    ladder = _Ladder(lefts.sizes + rights.sizes, _CELLS_PER_BOX_AMONG_BOXES)
     left_hosting = ladder.pairs(lefts, rights, same_grid=True)
     right_hosting = ladder.pairs(rights, lefts, same_grid=False)
-    return left_hosting.unionByName(right_hosting).drop(*_CELL)
+    return left_hosting.unionByName(right_hosting).select(*left.columns, *right.columns)
 
 
 def touching_pairs(table: DataFrame, row_id: str, other: str) -> DataFrame:
@@ -66,23 +74,35 @@ def touching_pairs(table: DataFrame, row_id: str, other: str) -> DataFrame:
 
     Boxes are in the columns xmin to ymax. The second row's columns get the prefix `other`.
     """
-    (sizes,) = _size_histograms((table, BOUNDS))
-    ladder = _Ladder(sizes)
-    others, other_box = table.toDF(*(other + name for name in table.columns)), Box.named(other)
-    pairs = ladder.pairs((table, BOUNDS, sizes), (others, other_box, sizes), same_grid=True)
-    met_once = ladder.home(other_box) < F.col("_grid")
-    return pairs.where(met_once | (F.col(row_id) < F.col(other + row_id))).drop(*_CELL)
+    (firsts,) = _with_size_histograms((table, BOUNDS))
+    renamed = table.toDF(*(other + name for name in table.columns))
+    seconds = _Boxes(renamed, Box.named(other), firsts.sizes)
+    pairs = _Ladder(firsts.sizes, _CELLS_PER_BOX_AMONG_BOXES).pairs(firsts, seconds, same_grid=True)
+    once = F.col("_away") | (F.col(row_id) < F.col(other + row_id))
+    return pairs.where(once).select(*table.columns, *renamed.columns)
 
 
-_Side = tuple[DataFrame, Box, Counter]
+class _Boxes(NamedTuple):
+    """A table of boxes and their number per size class."""
+
+    table: DataFrame
+    box: Box
+    sizes: Counter
+
+
+class _Listing(NamedTuple):
+    """One side of the join: its rows per `_cell` of given grids, and a bound on them per grid."""
+
+    on: Callable[[list[int]], DataFrame]
+    bounds: Counter
 
 
 class _Ladder:
     """The choice of a home grid for each size class."""
 
-    def __init__(self, sizes: Mapping[int, int]):
-        budget = _FREE_CELLS + _CELLS_PER_BOX * sum(sizes.values())
-        self._home: dict[int, int] = {}
+    def __init__(self, sizes: Counter, cells_per_box: int):
+        budget = _FREE_CELLS + cells_per_box * sizes.total()
+        self._homes: dict[int, int] = {}
         sharing: list[int] = []
         for size in sorted(sizes, reverse=True):
             grid = size + 1
@@ -90,68 +110,102 @@ class _Ladder:
             if sharing and (n_cells > budget or sharing[0] - grid > _MAX_REFINEMENT):
                 sharing = []
             sharing.append(size)
-            self._home.update(dict.fromkeys(sharing, grid))
+            self._homes.update(dict.fromkeys(sharing, grid))
 
-    def grids(self, sizes: Iterable[int]) -> list[int]:
-        """The grids that host the given size classes."""
-        return sorted({self._home[size] for size in sizes})
+    def hosts(self, boxes: _Boxes) -> _Listing:
+        """Each box in the cells of its home grid."""
 
-    def home(self, box: Box) -> Column:
-        """The grid that hosts a box."""
-        classes = range(_FINEST_CLASS, max(self._home, default=_FINEST_CLASS) + 1)
-        homes = _int_array(self._home.get(size, size) for size in classes)
-        return F.get(homes, _size_class(box) - _FINEST_CLASS)
+        def on(grids: list[int]) -> DataFrame:
+            listed = self._on_grids(boxes, grids, lambda home, grid: grid == home)
+            return _per_cell(listed, boxes.box, "_host_past").drop("_away")
 
-    def as_hosts(self, table: DataFrame, box: Box, sizes: Counter) -> tuple[DataFrame, int]:
-        """One row per box and cell of its home grid, and a bound on their number."""
-        n_rows = sum(count * _max_cells(size, self._home[size]) for size, count in sizes.items())
-        return _per_cell(table.withColumn("_grid", self.home(box)), box), n_rows
+        bounds = Counter()
+        for size, count in boxes.sizes.items():
+            bounds[self._homes[size]] += count * _max_cells(size, self._homes[size])
+        return _Listing(on, bounds)
 
-    def pairs(self, hosting: _Side, visiting: _Side, same_grid: bool) -> DataFrame:
+    def pairs(self, hosting: _Boxes, visiting: _Boxes, same_grid: bool) -> DataFrame:
         """Touching pairs whose guest is at home on a finer grid than its host, or the same one."""
-        (_, host_box, host_sizes), (table, box, sizes) = hosting, visiting
-        grids, step = self.grids(host_sizes), 0 if same_grid else 1
-        visits = (
-            table.withColumn("_home", self.home(box))
-            .withColumn("_grid", F.explode(_int_array(grids)))
-            .where(F.col("_grid") >= F.col("_home") + step)
-            .drop("_home")
-        )
-        n_guests = sum(
-            count * _max_cells(size, grid)
-            for size, count in sizes.items()
-            for grid in grids
-            if grid >= self._home[size] + step
+
+        def is_visited(home: int, grid: int) -> bool:
+            return grid > home or (same_grid and grid == home)
+
+        def on(grids: list[int]) -> DataFrame:
+            listed = self._on_grids(visiting, grids, is_visited)
+            return _per_cell(listed, visiting.box, "_guest_past")
+
+        hosts, bounds = self.hosts(hosting), Counter()
+        for size, count in visiting.sizes.items():
+            for grid in hosts.bounds:
+                bounds[grid] += is_visited(self._homes[size], grid) * count * _max_cells(size, grid)
+        # Only in the first cell that two boxes share does one of them begin on each axis.
+        first_shared = F.expr("_host_past & _guest_past = 0")
+        met = _meet(hosting.table.sparkSession, hosts, _Listing(on, bounds))
+        return met.where(first_shared & boxes_touch(hosting.box, visiting.box))
+
+    def _on_grids(
+        self, boxes: _Boxes, grids: list[int], is_listed: Callable[[int, int], bool]
+    ) -> DataFrame:
+        """Each box once per `_grid` that `is_listed` for its home; `_away` if that is another."""
+        classes = range(_FINEST_CLASS, max(self._homes, default=_FINEST_CLASS) + 1)
+        homes = [self._homes.get(size, size) for size in classes]
+        listed = ", ".join(_int_array_sql(g for g in grids if is_listed(home, g)) for home in homes)
+        return (
+            boxes.table.withColumn("_class", _size_class(boxes.box) - _FINEST_CLASS)
+            .withColumn("_grid", F.expr(f"explode_outer(array({listed})[_class])"))
+            .where("_grid IS NOT NULL")
+            .withColumn("_away", F.expr(f"_grid != {_int_array_sql(homes)}[_class]"))
+            .drop("_class")
         )
-        # Of the cells that two boxes share, the one with their overlap's south-west corner counts.
-        first_x = F.col("_cell_x") == _cell(f"greatest({host_box.xmin}, {box.xmin})")
-        first_y = F.col("_cell_y") == _cell(f"greatest({host_box.ymin}, {box.ymin})")
-        met = sized_join(_per_cell(visits, box), n_guests, *self.as_hosts(*hosting), _CELL)
-        return met.where(boxes_touch(host_box, box) & first_x & first_y)
 
 
-def _size_histograms(*sides: tuple[DataFrame, Box]) -> list[Counter]:
-    """Per table, the number of boxes in each of the at most 37 size classes."""
-    first, *rest = (
+def _meet(spark: SparkSession, hosts: _Listing, guests: _Listing) -> DataFrame:
+    """Hosts and guests joined on their cell, with the sparsest grids broadcast if that pays."""
+
+    def join(grids: list[int]) -> DataFrame:
+        n_hosts, n_guests = (sum(side.bounds[grid] for grid in grids) for side in (hosts, guests))
+        return sized_join(guests.on(grids), n_guests, hosts.on(grids), n_hosts, ["_cell"])
+
+    grids = sorted(hosts.bounds, key=hosts.bounds.get)
+    running_totals = accumulate(hosts.bounds[grid] for grid in grids)
+    n_sparse = sum(total <= limit(spark, "broadcastRows") for total in running_totals)
+    if 0 < n_sparse < len(grids) and guests.bounds.total() > limit(spark, "taskRows"):
+        return join(grids[:n_sparse]).unionByName(join(grids[n_sparse:]))
+    return join(grids)
+
+
+def _with_size_histograms(*sides: tuple[DataFrame, Box]) -> list[_Boxes]:
+    """Count each table's boxes in the at most 37 size classes, in one job."""
+    classes = (
         table.select(F.lit(index).alias("side"), _size_class(box).alias("size"))
         for index, (table, box) in enumerate(sides)
     )
-    for more in rest:
-        first = first.unionByName(more)
-    histograms = [Counter() for _ in sides]
-    for side, size, count in first.groupBy("side", "size").count().collect():
-        histograms[side][size] = count
-    return histograms
+    counted = [_Boxes(table, box, Counter()) for table, box in sides]
+    histogram = reduce(DataFrame.union, classes).groupBy("side", "size").count()
+    for side, size, count in histogram.collect():
+        counted[side].sizes[size] = count
+    return counted
 
 
 def _max_cells(size: int, grid: int) -> int:
     return (2 ** max(size - grid, 0) + 1) ** 2
 
 
-def _per_cell(table: DataFrame, box: Box) -> DataFrame:
-    columns = F.explode(F.sequence(_cell(box.xmin), _cell(box.xmax)))
-    rows = F.explode(F.sequence(_cell(box.ymin), _cell(box.ymax)))
-    return table.withColumn("_cell_x", columns).withColumn("_cell_y", rows)
+def _per_cell(table: DataFrame, box: Box, past: str) -> DataFrame:
+    """One row per cell. Bits 1 and 2 of `past` mark those past the box's first column and row."""
+    span = Box.named("_cell_")
+    return (
+        table.withColumns({name: F.expr(_cell(bound)) for name, bound in zip(span, box)})
+        .withColumn("_column", F.explode(F.sequence(span.xmin, span.xmax)))
+        .withColumn("_row", F.explode(F.sequence(span.ymin, span.ymax)))
+        .withColumns(
+            {
+                "_cell": _key("_column", "_row"),
+                past: F.expr(f"int(_column > {span.xmin}) + 2 * int(_row > {span.ymin})"),
+            }
+        )
+        .drop("_grid", "_column", "_row", *span)
+    )
 
 
 def _size_class(box: Box) -> Column:
@@ -160,14 +214,20 @@ def _size_class(box: Box) -> Column:
     return F.expr(f"int(ceil(log2({size})))")
 
 
-def _cell(coordinate: str) -> Column:
+def _key(column: str, row: str) -> Column:
+    mask = 2**_KEY_BITS - 1
+    grid = f"shiftleft(bigint(_grid), {2 * _KEY_BITS})"
+    return F.expr(f"{grid} | shiftleft({column} & {mask}, {_KEY_BITS}) | ({row} & {mask})")
+
+
+def _cell(coordinate: str) -> str:
     finest = f"floor({_on_map(coordinate)} * {2**-_FINEST_CLASS})"
-    return F.expr(f"shiftright({finest}, _grid + {-_FINEST_CLASS})")
+    return f"shiftright({finest}, _grid + {-_FINEST_CLASS})"
 
 
 def _on_map(coordinate: str) -> str:
     return f"least(greatest({coordinate}, -{_MAP_EDGE}D), {_MAP_EDGE}D)"
 
 
-def _int_array(values: Iterable[int]) -> Column:
-    return F.expr(f"cast(array({', '.join(map(str, values))}) AS array<int>)")
+def _int_array_sql(values: Iterable[int]) -> str:
+    return f"cast(array({', '.join(map(str, values))}) AS array<int>)"

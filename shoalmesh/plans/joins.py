@@ -5,7 +5,7 @@ bytes only. Both mislead it on grid cells, where one key can stand for a large p
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,15 @@ from shoalmesh.plans.scratch import materialize_counted
 _SAMPLED_PER_TASK = 100
 
 
+def not_null(table: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The rows without a null in the named columns, for use just before a geometric join.
+
+    Spark takes every stored column for nullable. Past this filter it leaves out the null checks,
+    which keeps a long join condition under the size at which the JVM stops compiling it.
+    """
+    return table.where(" AND ".join(f"{name} IS NOT NULL" for name in names))
+
+
 def sized_join(
     left: DataFrame, n_left: int, right: DataFrame, n_right: int, keys: Sequence[str]
 ) -> DataFrame:
