@@ -1,28 +1,50 @@
 """A sort key that keeps nearby positions together."""
 
+from itertools import product
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shoalmesh.functions.numeric import as_column
-
-_BITS = 31
-_HALF_SPAN = 256.0
+_BITS = 30
+_BITS_PER_STEP = 3
+_HALF_SPAN_DEG = 256
 
 
-def z_order(x: Column | str, y: Column | str) -> Column:
-    """A position's place on the Z-order curve, resolved to about 3 cm.
+def hilbert_index(x: str, y: str) -> Column:
+    """A position's place on the Hilbert curve, resolved to about 5 cm; x and y are given as SQL.
 
-    Cutting the curve into ranges of equal row count gives small cells where the mesh is fine and
-    large ones where it is coarse, so no cell size has to be chosen.
+    The curve has no jumps, so any stretch of it is a compact area. Stretches with equal row counts
+    are small where the mesh is fine and large where it is coarse: no cell size has to be chosen.
     """
-    return _spread(_quantize(x)) + _spread(_quantize(y)) * 2
-
-
-def _quantize(degrees: Column | str) -> Column:
-    steps = F.floor((as_column(degrees) + _HALF_SPAN) * (2**_BITS / (2 * _HALF_SPAN)))
-    return F.least(F.greatest(steps, F.lit(0)), F.lit(2**_BITS - 1))
-
-
-def _spread(bits: Column) -> Column:
-    """Binary digits read in base 4, which leaves a free bit beside each for the other axis."""
-    return F.conv(F.bin(bits), 4, 10).cast("long")
+    side = 2**_BITS_PER_STEP
+    steps = ",".join(str(_step(*key)) for key in product(range(4), range(side), range(side)))
+    shifts = ", ".join(map(str, range(_BITS - _BITS_PER_STEP, -1, -_BITS_PER_STEP)))
+    column, row = (f"(shiftright(p.{axis}, shift) & {side - 1})" for axis in "xy")
+    # The running value holds the index so far, above two bits for the curve's orientation.
+    key = f"int(so_far & 3) * {side**2} + {column} * {side} + {row}"
+    descend = (
+        f"shiftleft(so_far & -4, {2 * _BITS_PER_STEP})"
+        f" | cast(split('{steps}', ',') AS array<bigint>)[{key}]"
+    )
+    index = f"shiftright(aggregate(array({shifts}), 0L, (so_far, shift) -> {descend}), 2)"
+    position = f"struct({_quantized(x)} AS x, {_quantized(y)} AS y)"
+    return F.expr(f"transform(array({position}), p -> {index})[0]")
+
+
+def _quantized(degrees: str) -> str:
+    steps = f"floor(({degrees} + {_HALF_SPAN_DEG}) * {2**_BITS // (2 * _HALF_SPAN_DEG)})"
+    return f"int(least(greatest({steps}, 0), {2**_BITS - 1}))"
+
+
+def _step(orientation: int, column: int, row: int) -> int:
+    """The next digits of the index, and the orientation after them, for a few bits of each axis."""
+    mirrored, transposed = divmod(orientation, 2)
+    digits = 0
+    for bit in reversed(range(_BITS_PER_STEP)):
+        east, north = (column >> bit & 1) ^ mirrored, (row >> bit & 1) ^ mirrored
+        if transposed:
+            east, north = north, east
+        digits = 4 * digits + (3 * east ^ north)
+        if not north:
+            mirrored, transposed = mirrored ^ east, transposed ^ 1
+    return 4 * digits + 2 * mirrored + transposed

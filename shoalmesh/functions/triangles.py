@@ -45,6 +45,9 @@ class Triangle(NamedTuple):
 
 FACE = Triangle.named()
 
+# The x and y of a face's centre, as SQL.
+CENTRE = ("(xa + xb + xc) / 3", "(ya + yb + yc) / 3")
+
 
 def turn(triangle: Triangle = FACE) -> Column:
     """Twice the signed area: positive if counter-clockwise, zero if flat."""

@@ -18,8 +18,10 @@ from shoalmesh.operators.fields import (
     values_in_region,
     without_fill_values,
 )
+from shoalmesh.operators.mesh import require_single_mesh
+from shoalmesh.plans.joins import narrowed
 from shoalmesh.plans.layout import for_lookups
-from shoalmesh.plans.scratch import materialize_counted, staging
+from shoalmesh.plans.scratch import materialize_observed, staging
 from shoalmesh.sources.formats import write_parquet
 from shoalmesh.sources.store import TableStore, Transaction
 
@@ -30,6 +32,7 @@ def load_fields(store: TableStore, raw: DataFrame, nodes: DataFrame, times: Data
     Latest revisions with an unknown node, an unknown time step or a bad hs go to
     quarantined_fields. Stores and returns field_load_report: counts per month and status.
     """
+    require_single_mesh(nodes)
     status = (
         F.when(F.isnull("known_node"), "unknown_node")
         .when(F.isnull("time_utc"), "unknown_time")
@@ -38,23 +41,26 @@ def load_fields(store: TableStore, raw: DataFrame, nodes: DataFrame, times: Data
     )
     was_rerun = (F.min("revision") < F.max("revision")).alias("was_rerun")
     with staging(store.spark), store.transaction() as changes:
-        latest, n_latest = materialize_counted(
+        latest, counts = materialize_observed(
             latest_revisions(raw, was_rerun)
             .join(nodes.select("node_id", F.lit(True).alias("known_node")), "node_id", "left")
             .join(times, "time_id", "left")
-            .select(*raw.columns, "time_utc", "was_rerun", status.alias("status"))
+            .select(*raw.columns, "time_utc", "was_rerun", status.alias("status")),
+            rows=F.count("*"),
+            reruns=F.count_if("was_rerun"),
         )
         sound = without_fill_values(latest.where("status = 'loaded'").drop("was_rerun", "status"))
-        loaded = changes.replace("wave_fields", for_lookups(sound, n_latest, "time_utc", "node_id"))
+        in_order = for_lookups(sound, counts["rows"], "time_utc", "node_id")
+        loaded = changes.replace("wave_fields", in_order)
         faulty = latest.where("status != 'loaded'").drop("was_rerun")
         quarantined = changes.replace("quarantined_fields", faulty)
 
         reruns = latest.where("was_rerun").selectExpr(*FIELD_KEY, "time_utc", "revision AS newest")
         superseded = (
-            raw.join(reruns, FIELD_KEY)
-            .where("revision < newest")
-            .select(*FIELD_KEY, "revision", "time_utc", "tp")
+            narrowed(raw.select(*FIELD_KEY, "revision", "tp"), reruns, counts["reruns"], FIELD_KEY)
             .distinct()
+            .join(reruns, FIELD_KEY)
+            .where("revision < newest")
         )
         rows = (
             _report_rows(loaded, F.lit("loaded"))

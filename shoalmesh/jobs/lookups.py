@@ -5,25 +5,42 @@ from pyspark.sql import functions as F
 
 from shoalmesh.functions.boxes import Box, bbox_overlaps
 from shoalmesh.functions.geometry import polygon_bounds
+from shoalmesh.functions.triangles import CENTRE
 from shoalmesh.operators.estimation import node_histogram
-from shoalmesh.operators.mesh import VERTICES, corners_to_polygon, node_points, with_corners
+from shoalmesh.operators.mesh import (
+    VERTICES,
+    corners_to_polygon,
+    node_points,
+    row_key,
+    with_corners,
+)
 from shoalmesh.operators.ranges import nodes_in_box, per_range, range_counts
 from shoalmesh.plans.layout import by_location
+from shoalmesh.plans.scratch import materialize_counted, staging
 from shoalmesh.sources.formats import write_parquet
-from shoalmesh.sources.store import TableStore
+from shoalmesh.sources.store import TableStore, Transaction
 
 
-def cluster_nodes(nodes: DataFrame, output_folder: str) -> DataFrame:
-    """Write and return the table nodes, with geometry, so that a small box touches few files."""
+def cluster_nodes(changes: Transaction, nodes: DataFrame) -> DataFrame:
+    """Replace the table nodes, with geometry, laid out so that a small box touches few files."""
     clustered = by_location(nodes, nodes.count(), "lon", "lat", "node_id")
-    return write_parquet(node_points(clustered), output_folder, "nodes")
+    return changes.replace("nodes", node_points(clustered))
 
 
-def cluster_faces(faces: DataFrame, nodes: DataFrame, output_folder: str) -> DataFrame:
-    """Write and return the table mesh_faces, with polygons, in order of their centres' location."""
-    centre = F.expr("(xa + xb + xc) / 3"), F.expr("(ya + yb + yc) / 3")
-    clustered = by_location(with_corners(faces, nodes), faces.count(), *centre, "face_id")
-    return write_parquet(corners_to_polygon(clustered), output_folder, "mesh_faces")
+def cluster_faces(changes: Transaction, faces: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Replace the table mesh_faces, with polygons, laid out by the location of their centres."""
+    with staging(changes.spark):
+        triangles, n_faces = materialize_counted(with_corners(faces, nodes))
+        clustered = by_location(triangles, n_faces, *CENTRE, "face_id")
+        return changes.replace("mesh_faces", corners_to_polygon(clustered))
+
+
+def cluster_store(store: TableStore) -> None:
+    """Lay out a store's loaded mesh by location instead of by id. No row changes."""
+    with store.transaction() as changes:
+        nodes, faces = (changes.read(name).drop("geom") for name in ("nodes", "mesh_faces"))
+        cluster_nodes(changes, nodes)
+        cluster_faces(changes, faces, nodes)
 
 
 def faces_in_window(polygons: DataFrame, window: Box) -> DataFrame:
@@ -46,7 +63,7 @@ def region_with_face_counts(store: TableStore, box: Box, method: str = "tabular"
     """The loaded nodes in a box, each with the number `n_faces` of loaded faces that use it."""
     tables = store.snapshot()
     nodes, faces = tables.read("nodes"), tables.read("mesh_faces")
-    keys = [key for key in ("mesh_id", "node_id") if key in nodes.columns]
+    keys = row_key(nodes, "node_id")
     usage = (
         faces_in_window(faces, box)
         .withColumn("node_id", F.explode(F.array_distinct(F.array(*VERTICES))))

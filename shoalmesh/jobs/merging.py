@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalmesh.operators.editing import rebuilt_polygons
-from shoalmesh.operators.mesh import FACE_COLUMNS, VERTICES, corners_to_polygon, node_points
+from shoalmesh.operators.mesh import (
+    FACE_COLUMNS,
+    VERTICES,
+    corners_to_polygon,
+    node_points,
+    require_single_mesh,
+)
 from shoalmesh.operators.reports import stacked
 from shoalmesh.operators.validation import accepted, rejected, screen_faces, screen_nodes
 from shoalmesh.plans.scratch import materialize
@@ -20,6 +26,7 @@ from shoalmesh.sources.store import TableStore, Transaction
 def merge_delivery(store: TableStore, nodes: DataFrame, faces: DataFrame) -> DataFrame:
     """Merge staged nodes and faces, keeping all polygons true. Returns (tbl, outcome, n)."""
     with store.transaction() as changes:
+        require_single_mesh(changes.read("nodes"))
         changed_nodes = merge_nodes(changes, nodes)
         refreshed = refresh_polygons(changes, changed_nodes.where(F.col("outcome") == "updated"))
         changed_faces = merge_faces(changes, faces, changes.read("nodes"))
@@ -30,7 +37,7 @@ def merge_delivery(store: TableStore, nodes: DataFrame, faces: DataFrame) -> Dat
 
 def merge_nodes(changes: Transaction, staged: DataFrame) -> DataFrame:
     """Add or move the sound staged nodes, geometry included. The others go to rejected_nodes."""
-    screened = materialize(screen_nodes(staged))
+    screened = screen_nodes(staged)
     changes.replace("rejected_nodes", rejected(screened, staged.columns))
     return changes.merge(
         "nodes",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalmesh.functions import triangles
-from shoalmesh.functions.curve import z_order
+from shoalmesh.functions.curve import hilbert_index
 from shoalmesh.functions.triangles import FACE
 from shoalmesh.operators.mesh import FACE_COLUMNS, counter_clockwise, with_corners
 from shoalmesh.operators.overlay import overlapping_pairs
@@ -64,7 +64,7 @@ def coarsen(faces: DataFrame, spacing_deg: float) -> DataFrame:
 
     The remaining faces and nodes keep their ids.
     """
-    centre = z_order(F.expr("(xa + xb + xc) / 3"), F.expr("(ya + yb + yc) / 3"))
+    centre = hilbert_index(*triangles.CENTRE)
     faces, n_faces = materialize_counted(faces.select(_COLUMNS))
     while True:
         n_tiles, n_before = task_count(faces.sparkSession, n_faces), n_faces

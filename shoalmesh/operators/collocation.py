@@ -9,10 +9,11 @@ from shoalmesh.functions.instants import MICROS_PER_HOUR, epoch_hour, nearest_ep
 from shoalmesh.functions.numeric import is_measured
 from shoalmesh.functions.sphere import WORLD
 from shoalmesh.functions.triangles import Corner
-from shoalmesh.operators.fields import FIELD_KEY, valid_values_at
+from shoalmesh.operators.fields import FIELD_KEY, with_values
 from shoalmesh.operators.mesh import CORNERS, VERTICES, with_corners
 from shoalmesh.operators.overlay import faces_holding
 from shoalmesh.operators.proximity import nearest
+from shoalmesh.plans.joins import lookup
 from shoalmesh.plans.scratch import materialize
 
 _MIN_PAIRS_FOR_CORRELATION = 3
@@ -43,8 +44,8 @@ def interpolate(
         )
     )
     past_hour = F.pmod(F.unix_micros("observed_at"), F.lit(MICROS_PER_HOUR)) / MICROS_PER_HOUR
-    terms = materialize(
-        timed.join(sites, ["lon", "lat"])
+    terms = (
+        lookup(timed, sites, ["lon", "lat"], "inner")
         .withColumns({"hour_before": epoch_hour("observed_at"), "past_hour": past_hour})
         .selectExpr(
             "*", "stack(2, hour_before, 1 - past_hour, hour_before + 1, past_hour) AS (hour, in_time)"
@@ -61,7 +62,7 @@ def interpolate(
         )
     )
     return (
-        terms.join(valid_values_at(fields, terms), FIELD_KEY)
+        with_values(terms, fields)
         .groupBy("obs_id", "face_id", "n_terms")
         .agg(F.expr("sum(in_time * in_space * hs) AS model_hs"), F.count("*").alias("n_found"))
         .where("n_found = n_terms")
@@ -82,12 +83,9 @@ def nearest_pairs(
         .withColumn("hour", nearest_epoch_hour("observed_at"))
         .join(_step_hours(times), "hour")
     )
-    matched = materialize(
-        nearest(points, nodes, 1, within_m="radius_m").select(
-            "obs_id", "platform", "observed_at", "hs_obs", *FIELD_KEY
-        )
-    )
-    return matched.join(valid_values_at(fields, matched), FIELD_KEY)
+    matched = nearest(points, nodes, 1, within_m="radius_m")
+    kept = "obs_id", "platform", "observed_at", "hs_obs", *FIELD_KEY
+    return with_values(matched.select(*kept), fields)
 
 
 def skill(pairs: DataFrame, by: str = "platform") -> DataFrame:

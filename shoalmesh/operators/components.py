@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shoalmesh.operators.mesh import has_distinct_vertices
 from shoalmesh.operators.topology import EDGE, both_ways
+from shoalmesh.plans.joins import lookup
 from shoalmesh.plans.limits import task_count
 from shoalmesh.plans.scratch import materialize, materialize_counted
 from shoalmesh.plans.tasks import dense_index, map_arrays
@@ -36,7 +37,7 @@ def water_bodies(nodes: DataFrame, faces: DataFrame) -> DataFrame:
     )
     labels = materialize(connected_components(links))
     sizes = labels.groupBy("component_id").agg(F.count("*").alias("component_size"))
-    return nodes.join(labels.join(sizes, "component_id"), "node_id", "left").select(
+    return nodes.join(lookup(labels, sizes, ["component_id"]), "node_id", "left").select(
         "node_id",
         F.coalesce("component_id", "node_id").alias("component_id"),
         F.coalesce("component_size", F.lit(1)).alias("component_size"),

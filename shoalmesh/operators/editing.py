@@ -16,6 +16,7 @@ from shoalmesh.operators.mesh import (
     corners_to_polygon,
     has_distinct_vertices,
 )
+from shoalmesh.plans.joins import lookup
 from shoalmesh.plans.ordering import numbered
 from shoalmesh.plans.scratch import materialize
 
@@ -45,7 +46,7 @@ def weld(nodes: DataFrame, faces: DataFrame) -> tuple[Mesh, DataFrame]:
         .where(F.col("n_nodes") > 1)
     )
     removed = materialize(
-        nodes.join(crowded, ["lon", "lat"])
+        lookup(nodes, crowded, ["lon", "lat"], "inner")
         .where(F.col("node_id") != F.col("survivor_id"))
         .select("node_id", "survivor_id")
     )

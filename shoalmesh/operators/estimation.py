@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoalmesh.functions.boxes import BOUNDS, Box, extent, is_reversed
 from shoalmesh.plans.grid import touching_boxes
+from shoalmesh.plans.joins import lookup
 from shoalmesh.plans.ordering import numbered
 from shoalmesh.plans.scratch import materialize
 
@@ -49,7 +50,7 @@ def estimate_counts(boxes: DataFrame, histogram: DataFrame) -> DataFrame:
         .groupBy(*BOUNDS)
         .agg(F.sum(F.col("n_nodes") * _share("x") * _share("y")).alias("est_nodes"))
     )
-    return boxes.join(estimates, list(BOUNDS), "left").select("box_id", "est_nodes").fillna(0.0)
+    return lookup(boxes, estimates, BOUNDS).select("box_id", "est_nodes").fillna(0.0)
 
 
 def _share(axis: str) -> Column:

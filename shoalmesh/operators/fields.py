@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from shoalmesh.functions.boxes import Box, in_range
 from shoalmesh.functions.numeric import is_measured, measured
+from shoalmesh.plans.joins import narrowed
+from shoalmesh.plans.scratch import materialize_counted
 
 FIELD_KEY = ["node_id", "time_id"]
 MEASURES = ("hs", "tp", "dir_deg", "wind_speed")
@@ -47,13 +49,14 @@ def timed_values(fields: DataFrame, times: DataFrame) -> DataFrame:
     return valid_values(fields).join(times.select("time_id", "time_utc"), "time_id")
 
 
-def valid_values_at(fields: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The valid values whose node_id, or node_id and time_id, occur in `wanted`.
+def with_values(wanted: DataFrame, fields: DataFrame) -> DataFrame:
+    """Rows with a node_id, and perhaps a time_id, joined to the valid values there.
 
-    The archive is narrowed before revisions are resolved, so only the wanted rows are aggregated.
+    If they are few, the archive is narrowed to them before revisions are resolved.
     """
     keys = [key for key in FIELD_KEY if key in wanted.columns]
-    return valid_values(fields.join(wanted.select(*keys), keys, "left_semi"))
+    wanted, n_wanted = materialize_counted(wanted)
+    return valid_values(narrowed(fields, wanted, n_wanted, keys)).join(wanted, keys)
 
 
 def values_in_region(
@@ -65,10 +68,11 @@ def values_in_region(
     """
     steps = times.where((F.col("time_utc") >= start) & (F.col("time_utc") < end))
     first_id, last_id = steps.agg(F.min("time_id"), F.max("time_id")).first()
-    located = (
-        fields.where(F.col("time_id").between(F.lit(first_id), F.lit(last_id)))
-        .select(*FIELD_KEY, "revision", "hs", "tp", "dir_deg")
-        .join(nodes.where(in_range("lon", "lat", box)).select("node_id", "lon", "lat"), "node_id")
-        .join(steps.select("time_id", "time_utc"), "time_id")
+    in_period = fields.where(F.col("time_id").between(F.lit(first_id), F.lit(last_id)))
+    in_box = nodes.where(in_range("lon", "lat", box)).select("node_id", "lon", "lat")
+    return (
+        with_values(in_box, in_period)
+        .drop("time_utc")
+        .join(steps, "time_id")
+        .select(*FIELD_KEY, "lon", "lat", "time_utc", "hs", "tp", "dir_deg")
     )
-    return valid_values(located).select(*FIELD_KEY, "lon", "lat", "time_utc", "hs", "tp", "dir_deg")

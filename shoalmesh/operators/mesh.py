@@ -1,9 +1,9 @@
 """Faces joined to their nodes, and the geometry columns of the stored tables.
 
-Where one table holds several meshes, `scope` names the columns that tell them apart.
+Tables that hold several meshes have a column mesh_id, which is then part of every key.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -26,28 +26,34 @@ class Mesh(NamedTuple):
     faces: DataFrame
 
 
+def row_key(table: DataFrame, row_id: str) -> list[str]:
+    """The columns that identify a node or face: its id, after mesh_id if the table has one."""
+    return ["mesh_id", row_id] if "mesh_id" in table.columns else [row_id]
+
+
+def require_single_mesh(table: DataFrame) -> None:
+    """Refuse a table of several meshes where ids alone must identify its rows."""
+    if "mesh_id" in table.columns:
+        raise ValueError("This job works on one mesh, but the table has a column mesh_id.")
+
+
 def at_vertices(
-    faces: DataFrame,
-    nodes: DataFrame,
-    columns: Mapping[str, str],
-    how: str = "inner",
-    scope: Sequence[str] = (),
+    faces: DataFrame, nodes: DataFrame, columns: Mapping[str, str], how: str = "inner"
 ) -> DataFrame:
     """Look up node columns for each vertex: {"lon": "x"} adds xa, xb and xc.
 
     All three joins read the same node exchange, so nodes are shuffled or broadcast only once.
     """
+    looked_up, names = nodes.select(*row_key(nodes, "node_id"), *columns), faces.columns
     for vertex, corner in zip(VERTICES, CORNERS):
-        looked_up = (F.col(name).alias(prefix + corner) for name, prefix in columns.items())
-        side = nodes.select(*scope, F.col("node_id").alias(vertex), *looked_up)
-        added = side.columns[len(scope) + 1 :]
-        faces = faces.join(side, [*scope, vertex], how).select(*faces.columns, *added)
-    return faces
+        keys, added = row_key(nodes, vertex), [prefix + corner for prefix in columns.values()]
+        faces, names = faces.join(looked_up.toDF(*keys, *added), keys, how), names + added
+    return faces.select(names)
 
 
-def with_corners(faces: DataFrame, nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def with_corners(faces: DataFrame, nodes: DataFrame) -> DataFrame:
     """Faces with their corners' coordinates xa to yc. A face with an unknown vertex is dropped."""
-    return at_vertices(faces, nodes, POSITION, scope=scope)
+    return at_vertices(faces, nodes, POSITION)
 
 
 def counter_clockwise(triangles: DataFrame) -> DataFrame:
@@ -78,8 +84,3 @@ def corners_to_polygon(triangles: DataFrame) -> DataFrame:
     a, b, c = (F.struct(F.col(x).alias("x"), F.col(y).alias("y")) for x, y in FACE)
     polygon = make_polygon(make_line(a, b, c, a))
     return triangles.withColumn("geom", polygon).drop(*FACE.column_names())
-
-
-def face_polygons(faces: DataFrame, nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Faces with their polygon `geom`. A face with an unknown vertex is dropped."""
-    return corners_to_polygon(with_corners(faces, nodes, scope))

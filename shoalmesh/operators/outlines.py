@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shoalmesh.operators.components import connected_components
 from shoalmesh.operators.topology import EDGE, both_ways, edges, is_boundary
+from shoalmesh.plans.joins import lookup
 from shoalmesh.plans.limits import task_count
 from shoalmesh.plans.scratch import materialize, materialize_counted
 from shoalmesh.plans.tasks import map_arrays
@@ -35,7 +36,7 @@ def trace_outlines(faces: DataFrame) -> DataFrame:
     outlines = members.groupBy("outline_id").agg(
         F.count("*").alias("outline_size"), F.every(F.col("degree") == 2).alias("is_ring")
     )
-    members = members.join(outlines, "outline_id")
+    members = lookup(members, outlines, ["outline_id"])
 
     # Without the edge from its least node to that node's higher neighbour, a ring is a path.
     paths = (

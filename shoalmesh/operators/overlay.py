@@ -12,7 +12,7 @@ from shoalmesh.functions.boxes import BOUNDS, Box, enters, ordered
 from shoalmesh.functions.triangles import FACE, Corner, Triangle
 from shoalmesh.operators.mesh import FACE_COLUMNS, VERTICES, counter_clockwise
 from shoalmesh.plans.grid import points_in_boxes, touching_boxes, touching_pairs
-from shoalmesh.plans.joins import not_null
+from shoalmesh.plans.joins import lookup, not_null
 from shoalmesh.plans.scratch import materialize
 
 _BOX = Box.named("box_")
@@ -36,7 +36,7 @@ def locate(points: DataFrame, faces: DataFrame) -> DataFrame:
         .groupBy("lon", "lat")
         .agg(F.min("face_id").alias("face_id"), F.count("*").alias("n_faces"))
     )
-    return points.join(found, ["lon", "lat"], "left").fillna(0, ["n_faces"])
+    return lookup(points, found, ["lon", "lat"]).fillna(0, ["n_faces"])
 
 
 def box_faces(boxes: DataFrame, faces: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def box_coverage(boxes: DataFrame, faces: DataFrame) -> DataFrame:
     pairs = _near_boxes(rectangles, solid).where(enters(BOUNDS, _BOX) & triangles.enters_box(_BOX))
     covered = _shared_area_terms(pairs).groupBy(*_BOX).agg(F.sum("term").alias("covered"))
     mesh_area = F.greatest("covered", F.lit(0.0))
-    return boxes.join(covered, list(_BOX), "left").select(
+    return lookup(boxes, covered, _BOX).select(
         "box_id",
         box_area.alias("box_area"),
         mesh_area.alias("mesh_area"),

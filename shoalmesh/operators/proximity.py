@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoalmesh.functions.boxes import BOUNDS
-from shoalmesh.functions.curve import z_order
+from shoalmesh.functions.curve import hilbert_index
 from shoalmesh.functions.sphere import (
     EARTH_RADIUS_M,
     circle_boxes,
@@ -77,7 +77,7 @@ def _candidates(places: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
     """
     entries = nodes.unionByName(places, allowMissingColumns=True)
     ranked, n_entries = numbered(
-        entries.withColumn("curve", z_order("lon", "lat")),
+        entries.withColumn("curve", hilbert_index("lon", "lat")),
         ["curve", "lon", "lat", "node_id"],
         "rank",
     )

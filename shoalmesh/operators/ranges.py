@@ -19,26 +19,31 @@ from shoalmesh.functions.boxes import (
 from shoalmesh.functions.geometry import make_envelope, point_bounds
 from shoalmesh.functions.numeric import parse_decimal
 from shoalmesh.plans.grid import points_in_boxes
+from shoalmesh.plans.joins import lookup
 from shoalmesh.plans.scratch import materialize
 from shoalmesh.regions import FULL_MESH, STANDARD_RANGES
 
 METHODS = ("tabular", "bbox", "intersects")
+# The method under which a count without any test is reported.
+FULL_TABLE = "full_table"
 
 _REACH = Box.named("reach_")
 
 
 def nodes_in_box(nodes: DataFrame, box: Box, method: str = "tabular") -> DataFrame:
-    """The nodes that pass one of the three range tests. Bounds are pushed down to the scan.
+    """The nodes that pass one of the three range tests. Bounds are pushed down to the scan."""
+    return nodes.where(range_test(nodes, box, method))
 
-    The geometric tests use the column `geom` if there is one.
-    """
+
+def range_test(nodes: DataFrame, box: Box, method: str) -> Column:
+    """One of the three range tests on a node table. The geometric ones use `geom` if it has one."""
     _check_method(method)
     if method == "tabular":
-        return nodes.where(in_range("lon", "lat", box))
+        return in_range("lon", "lat", box)
     point = F.col("geom") if "geom" in nodes.columns else F.expr("struct(lon AS x, lat AS y)")
     if method == "bbox":
-        return nodes.where(bbox_overlaps(point_bounds(point), box))
-    return nodes.where(intersects_box(point, box))
+        return bbox_overlaps(point_bounds(point), box)
+    return intersects_box(point, box)
 
 
 def ranges_holding(ranges: Mapping[str, Box] = STANDARD_RANGES) -> dict[str, Column]:
@@ -56,11 +61,21 @@ def per_range(table: DataFrame, ranges: Mapping[str, Box] = STANDARD_RANGES) ->
 
 def range_counts(nodes: DataFrame, ranges: Mapping[str, Box] = STANDARD_RANGES) -> DataFrame:
     """The node count (rng, n) of each range and of the full mesh, in name order, from one scan."""
-    counts = (
-        F.struct(F.lit(name).alias("rng"), F.count_if(holds).alias("n"))
-        for name, holds in sorted(ranges_holding(ranges).items())
-    )
-    return nodes.agg(F.array(*counts).alias("counts")).select(F.inline("counts")).orderBy("rng")
+    tests = {(name,): holds for name, holds in ranges_holding(ranges).items()}
+    return _count_each(nodes, tests).toDF("rng", "n").orderBy("rng")
+
+
+def range_counts_by_method(
+    nodes: DataFrame, ranges: Mapping[str, Box] = STANDARD_RANGES
+) -> DataFrame:
+    """Each range's node count under each range test, and the full mesh's, from one scan."""
+    tests = {
+        (name, method): range_test(nodes, box, method)
+        for name, box in ranges.items()
+        for method in METHODS
+    }
+    tests[FULL_MESH, FULL_TABLE] = F.lit(True)
+    return _count_each(nodes, tests).toDF("range_name", "method", "n_nodes")
 
 
 def parsed_requests(requests: DataFrame) -> DataFrame:
@@ -107,7 +122,7 @@ def method_counts(boxes: DataFrame, nodes: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("bbox"), F.count_if("inside").alias("intersects"))
     )
     return (
-        boxes.join(counts, list(BOUNDS), "left")
+        lookup(boxes, counts, BOUNDS)
         .fillna(0, ["bbox", "intersects"])
         .withColumn("tabular", F.when(F.col("reversed"), 0).otherwise(F.col("intersects")))
         .unpivot(["box_id", "range_name"], list(METHODS), "method", "n_nodes")
@@ -126,6 +141,12 @@ def method_disagreements(boxes: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
+def _count_each(table: DataFrame, tests: Mapping[tuple[str, ...], Column]) -> DataFrame:
+    """One row per test: its labels and the number of rows that pass it."""
+    counts = (F.struct(*map(F.lit, labels), F.count_if(test)) for labels, test in tests.items())
+    return table.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+
+
 def _check_method(method: str) -> None:
     if method not in METHODS:
         raise ValueError(f"Unknown range method '{method}'; choose from {', '.join(METHODS)}.")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shoalmesh.functions import triangles
 from shoalmesh.functions.sphere import distance_m
 from shoalmesh.operators.mesh import VERTICES, has_distinct_vertices, with_corners
+from shoalmesh.plans.joins import lookup
 
 EDGE = ["node_lo", "node_hi"]
 
@@ -44,10 +45,9 @@ def edge_kind() -> Column:
 
 
 def with_lengths(edge_table: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Edges with their ends' positions (lon_lo to lat_hi) and great-circle `length_m`."""
+    """Edges with their great-circle `length_m`, and each node column as <name>_lo and <name>_hi."""
     for end in ("lo", "hi"):
-        positions = nodes.select("node_id", "lon", "lat")
-        named = positions.toDF(f"node_{end}", f"lon_{end}", f"lat_{end}")
+        named = nodes.toDF(*(f"{name.removesuffix('_id')}_{end}" for name in nodes.columns))
         edge_table = edge_table.join(named, f"node_{end}")
     return edge_table.withColumn("length_m", distance_m("lon_lo", "lat_lo", "lon_hi", "lat_hi"))
 
@@ -90,7 +90,7 @@ def with_duplicate_of(faces: DataFrame) -> DataFrame:
         .where(F.col("_n") > 1)
     )
     duplicate_of = F.nullif(F.col("_first"), F.col("face_id")).alias("duplicate_of")
-    return keyed.join(doubled, list(keys), "left").select(*faces.columns, duplicate_of)
+    return lookup(keyed, doubled, list(keys)).select(*faces.columns, duplicate_of)
 
 
 def node_measures(nodes: DataFrame, faces: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from shoalmesh.functions.geometry import SRID
 from shoalmesh.functions.numeric import is_finite
-from shoalmesh.operators.mesh import CORNERS, POSITION, VERTICES, at_vertices
+from shoalmesh.operators.mesh import CORNERS, POSITION, VERTICES, at_vertices, row_key
+from shoalmesh.plans.joins import lookup
 
 _MIN_RING_POINTS = 4
 
@@ -41,9 +42,9 @@ def repeated_keys(table: DataFrame, key: str) -> DataFrame:
 def dangling_vertices(faces: DataFrame, nodes: DataFrame) -> DataFrame:
     """One row (face_id, vertex, node_id) per vertex that names no node."""
     vertices = faces.unpivot("face_id", list(VERTICES), "vertex", "node_id")
-    known = nodes.select("node_id").distinct()
-    dangling = vertices.where(F.isnotnull("node_id")).join(known, "node_id", "left_anti")
-    return dangling.select(*vertices.columns)
+    named = vertices.select("node_id").dropna()
+    unknown = named.distinct().join(nodes.select("node_id").distinct(), "node_id", "left_anti")
+    return lookup(vertices, unknown, ["node_id"], "inner").select(*vertices.columns)
 
 
 def polygon_faults() -> dict[str, Column]:
@@ -69,38 +70,38 @@ def polygon_problems(polygons: DataFrame, row_id: str) -> DataFrame:
     )
 
 
-def screen_keys(
-    table: DataFrame,
-    row_id: str,
-    faults: Mapping[str, Column] | None = None,
-    scope: Sequence[str] = (),
-) -> DataFrame:
+def screen_keys(table: DataFrame, row_id: str, **faults: Column) -> DataFrame:
     """Screen rows for a null id, an id that any other row has too, and further named `faults`."""
-    keys = [*scope, row_id]
+    keys = row_key(table, row_id)
     repeated = table.groupBy(*keys).agg((F.count("*") > 1).alias("_repeated")).where("_repeated")
-    faults = {"null_key": F.isnull(row_id), "repeated_key": F.col("_repeated"), **(faults or {})}
+    faults = {"null_key": F.isnull(row_id), "repeated_key": F.col("_repeated"), **faults}
     reason = F.nullif(F.concat_ws(",", *_named(faults)), F.lit(""))
-    return table.join(repeated, keys, "left").select(*table.columns, reason.alias("reason"))
+    return lookup(table, repeated, keys).select(*table.columns, reason.alias("reason"))
 
 
-def screen_nodes(staged: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def screen_nodes(staged: DataFrame) -> DataFrame:
     """Screen staged nodes: each needs an id of its own and a finite position."""
-    faults = {"bad_coordinate": ~(is_finite("lon") & is_finite("lat"))}
-    return screen_keys(staged, "node_id", faults, scope)
+    return screen_keys(staged, "node_id", bad_coordinate=~(is_finite("lon") & is_finite("lat")))
 
 
-def screen_faces(staged: DataFrame, nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def screen_faces(staged: DataFrame, nodes: DataFrame) -> DataFrame:
     """Screen staged faces: each needs an id of its own and three vertices among `nodes`.
 
     `nodes` must have unique ids and no null position. The corners' coordinates are added.
     """
-    keyed = screen_keys(staged, "face_id", scope=scope)
-    located = at_vertices(keyed, nodes, POSITION, "left", scope)
+    located = at_vertices(screen_keys(staged, "face_id"), nodes, POSITION, "left")
     with_unknown = F.concat_ws(",", "reason", F.lit("unknown_vertex"))
     reason = F.when(has_all_corners(), F.col("reason")).otherwise(with_unknown)
     return located.withColumn("reason", reason)
 
 
+def screen_times(staged: DataFrame) -> DataFrame:
+    """Screen time steps: each needs an id and an instant of its own."""
+    by_instant = screen_keys(staged, "time_utc").withColumnRenamed("reason", "_instant_fault")
+    screened = screen_keys(by_instant, "time_id", bad_instant=F.isnotnull("_instant_fault"))
+    return screened.drop("_instant_fault")
+
+
 def has_all_corners() -> Column:
     """Whether an outer lookup of a face's vertices found all three."""
     xa, xb, xc = (F.isnotnull(f"x{corner}") for corner in CORNERS)

@@ -13,24 +13,46 @@ from shoalmesh.operators.fields import HIGH_WAVES_M
 from shoalmesh.operators.mesh import (
     CORNERS,
     POSITION,
+    VERTICES,
     at_vertices,
     has_distinct_vertices,
     with_corners,
 )
 from shoalmesh.operators.topology import EDGE, face_sides
-from shoalmesh.plans.scratch import materialize
+from shoalmesh.plans.joins import sized_join
+from shoalmesh.plans.scratch import materialize, materialize_counted
 
 CONTOUR_LEVELS_M = (1, 2, 3, 4, 6)
 
 
 def face_heights(faces: DataFrame, values: DataFrame) -> DataFrame:
-    """Each face at each time_id where all its vertices have a value, as hs_a, hs_b and hs_c."""
-    values = materialize(values.select("node_id", "time_id", "hs"))
-    at_a, at_b, at_c = (values.toDF(f"node_{at}", "time_id", f"hs_{at}") for at in CORNERS)
+    """Each face at each time_id where all its vertices have a value, as hs_a, hs_b and hs_c.
+
+    A face takes its candidate time steps from the vertex with the shortest series, so a node with
+    a long one is not repeated for every face around it.
+    """
+    values, n_values = materialize_counted(values.select("node_id", "time_id", "hs"))
+    lengths = materialize(values.groupBy("node_id").count())
+
+    def turned(names: Sequence[str], by: str) -> Column:
+        first, second, third = names
+        return F.expr(f"CASE pmod({by}, 3) WHEN 0 THEN {first} WHEN 1 THEN {second} ELSE {third} END")
+
+    anchored, n_faces = materialize_counted(
+        at_vertices(faces, lengths, {"count": "n_"})
+        .withColumn("anchor", F.expr("if(n_a <= least(n_b, n_c), 0, if(n_b <= n_c, 1, 2))"))
+        .withColumns({f"node_{i}": turned(VERTICES, f"anchor + {i}") for i in range(3)})
+    )
+    at_0, at_1, at_2 = (values.toDF(f"node_{i}", "time_id", f"hs_{i}") for i in range(3))
+    heights = (
+        turned(["hs_0", "hs_1", "hs_2"], f"{i} - anchor").alias(f"hs_{corner}")
+        for i, corner in enumerate(CORNERS)
+    )
     return (
-        faces.join(at_a.hint("merge"), "node_a")
-        .join(at_b.hint("merge"), ["node_b", "time_id"])
-        .join(at_c.hint("merge"), ["node_c", "time_id"])
+        sized_join(anchored, n_faces, at_0, n_values, ["node_0"])
+        .join(at_1.hint("merge"), ["node_1", "time_id"])
+        .join(at_2.hint("merge"), ["node_2", "time_id"])
+        .select(*faces.columns, "time_id", *heights)
     )
 
 

@@ -1,7 +1,7 @@
-"""Many-to-many equi-joins whose strategy follows checked sizes instead of estimates.
+"""Equi-joins whose strategy follows checked sizes instead of estimates.
 
-Spark's estimates ignore how much `explode` multiplies rows, and its skew handling looks at input
-bytes only. Both mislead it on grid cells, where one key can stand for a large part of the map.
+Adaptive execution splits a hot key only in a join of two plain shuffles, and only by input bytes.
+These helpers cover the other cases: joins with an aggregate, and many-to-many joins on grid cells.
 """
 
 import sys
@@ -26,6 +26,29 @@ def not_null(table: DataFrame, names: Iterable[str]) -> DataFrame:
     return table.where(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
+def lookup(table: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a table, which may have hot keys, to an aggregate with one row of fixed width per key.
+
+    Joined directly, the aggregate would share a stage with the join and pin each key to one task.
+    Once written, it is broadcast if its count allows, and otherwise hot keys can be split.
+    """
+    per_key, n_keys = materialize_counted(per_key)
+    if n_keys <= limit(table.sparkSession, "broadcastRows"):
+        per_key = F.broadcast(per_key)
+    return table.join(per_key, list(keys), how)
+
+
+def narrowed(table: DataFrame, wanted: DataFrame, n_wanted: int, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are wanted, if that takes no shuffle; otherwise the whole table.
+
+    It goes before an aggregation whose result is joined to `wanted`. A shuffle at this point would
+    send all copies of a hot key to one task before they are combined.
+    """
+    if n_wanted > limit(table.sparkSession, "broadcastRows"):
+        return table
+    return table.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")
+
+
 def sized_join(
     left: DataFrame, n_left: int, right: DataFrame, n_right: int, keys: Sequence[str]
 ) -> DataFrame:

@@ -6,13 +6,15 @@ layout has kept apart. Files are cut by row count, which evens out dense and spa
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-from shoalmesh.functions.curve import z_order
+from shoalmesh.functions.curve import hilbert_index
 from shoalmesh.plans.limits import limit
 
-# Even a small table is cut into this many files, or a lookup would have nothing to skip.
-_MIN_FILES = 16
+# Even a small table is cut into this many files, or a lookup would have little to skip. A box has
+# a whole rim of partly needed files where a period has two, so it takes more of them.
+_MIN_FILES_BY_KEY = 16
+_MIN_FILES_BY_LOCATION = 64
 
 
 def in_key_order(table: DataFrame, *keys: str) -> DataFrame:
@@ -22,13 +24,15 @@ def in_key_order(table: DataFrame, *keys: str) -> DataFrame:
 
 def for_lookups(table: DataFrame, n_rows: int, *keys: str) -> DataFrame:
     """About `n_rows` rows in key order, cut into enough files for range lookups to skip most."""
-    n_files = max(_MIN_FILES, math.ceil(n_rows / limit(table.sparkSession, "fileRows")))
-    return table.repartitionByRange(n_files, *keys).sortWithinPartitions(*keys)
+    return _cut_into_files(table, n_rows, _MIN_FILES_BY_KEY, *keys)
 
 
-def by_location(
-    table: DataFrame, n_rows: int, x: Column | str, y: Column | str, row_id: str
-) -> DataFrame:
+def by_location(table: DataFrame, n_rows: int, x: str, y: str, row_id: str) -> DataFrame:
     """About `n_rows` rows with neighbours together. The id splits a crowd at one position."""
-    located = table.withColumn("_curve", z_order(x, y))
-    return for_lookups(located, n_rows, "_curve", row_id).drop("_curve")
+    located = table.withColumn("_curve", hilbert_index(x, y))
+    return _cut_into_files(located, n_rows, _MIN_FILES_BY_LOCATION, "_curve", row_id).drop("_curve")
+
+
+def _cut_into_files(table: DataFrame, n_rows: int, min_files: int, *keys: str) -> DataFrame:
+    n_files = max(min_files, math.ceil(n_rows / limit(table.sparkSession, "fileRows")))
+    return table.repartitionByRange(n_files, *keys).sortWithinPartitions(*keys)

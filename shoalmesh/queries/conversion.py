@@ -42,7 +42,7 @@ def resume_file_conversion(
     The second run is abandoned after writing its output and then repeated, as a recovery drill.
     """
     deliveries = read_input(spark, data_dir, "mesh_files")
-    inbox, store = work_folder(spark, "inbox"), TableStore(spark, work_folder(spark, "store"))
+    inbox, store = work_folder(spark, "inbox"), TableStore.temporary(spark)
     is_early = F.col("delivered_at") < second_run_from
 
     write_delivery_folder(deliveries.where(is_early), inbox)

@@ -20,6 +20,7 @@ from shoalmesh.queries.shared_sql import (
 )
 from shoalmesh.regions import EXAMPLE_REGION, FULL_MESH, STANDARD_RANGES
 from shoalmesh.sources.inputs import read_input, read_inputs
+from shoalmesh.sources.store import TableStore
 
 MAP_WINDOW = STANDARD_RANGES["B_small"]
 
@@ -77,6 +78,20 @@ STANDARD_RANGE_REPORT_SQL = f"""
 """
 
 
+def range_method_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the nodes of the standard ranges under each range test, and those of the full mesh."""
+    return ranges.range_counts_by_method(read_input(spark, data_dir, "mesh_nodes"))
+
+
+RANGE_METHOD_COUNTS_SQL = f"""
+    WITH {RANGES}
+    SELECT range_name, method, count(node_id) FILTER (method = 'bbox' OR {IN_BOX}) AS n_nodes
+    FROM (SELECT *, unnest(if(isinf(xmin), ['full_table'], ['tabular', 'bbox', 'intersects']))
+                    AS method FROM ranges)
+    LEFT JOIN mesh_nodes ON {_IN_WIDENED_BOX} GROUP BY range_name, method
+"""
+
+
 def parse_range_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each request's text bounds into an envelope, and flag malformed and reversed ones."""
     parsed = ranges.request_envelopes(read_input(spark, data_dir, "range_boxes"))
@@ -215,7 +230,8 @@ BOX_MESH_AREA_SQL = f"""
 def cluster_nodes_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the nodes by location, then look up each standard range in the stored table."""
     nodes = read_input(spark, data_dir, "mesh_nodes")
-    stored = lookups.cluster_nodes(nodes, work_folder(spark, "clustered")).select(*NODE_COLUMNS)
+    with TableStore.temporary(spark).transaction() as changes:
+        stored = lookups.cluster_nodes(changes, nodes).select(*NODE_COLUMNS)
     found = {name: ranges.nodes_in_box(stored, box) for name, box in STANDARD_RANGES.items()}
     return stacked({**found, FULL_MESH: stored}, "range_name")
 
@@ -230,7 +246,8 @@ def cluster_faces_by_location(
 ) -> DataFrame:
     """Store the faces by location, then fetch the bounding boxes of those a map window needs."""
     faces, nodes = read_inputs(spark, data_dir, "mesh_faces", "mesh_nodes")
-    stored = lookups.cluster_faces(faces, nodes, work_folder(spark, "clustered"))
+    with TableStore.temporary(spark).transaction() as changes:
+        stored = lookups.cluster_faces(changes, faces, nodes)
     return lookups.faces_in_window(stored, window).select("face_id", "geom.bbox.*")
 
 

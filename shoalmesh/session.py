@@ -12,6 +12,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when the aggregation after it then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     # Mesh tables compress so well that a few megabytes are already work for several cores.
     "spark.sql.files.openCostInBytes": str(128 * 1024),
     # Recording a Python call site per expression triples the time to build geometric plans.

@@ -8,6 +8,7 @@ stopped midway never shows, and running it again is always safe. There is one wr
 import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoalmesh.plans.layout import in_key_order
-from shoalmesh.plans.scratch import materialize_observed
+from shoalmesh.plans.scratch import materialize_observed, work_folder
 from shoalmesh.sources.filesystem import Folder
 from shoalmesh.sources.formats import write_parquet
 
@@ -62,6 +63,15 @@ class Transaction(Snapshot):
         """Add `rows` to a table, creating it if absent. Returns the added rows as stored."""
         return self._write(name, rows, keep=self._tables[name]["files"] if name in self else [])
 
+    def append_new(self, name: str, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add one row for each value of `keys` that the table lacks. Returns the added rows."""
+        keys, columns = list(keys), incoming.columns
+        new = incoming.dropDuplicates(keys)
+        if name in self:
+            low, high = incoming.agg(F.min(keys[0]), F.max(keys[0])).first()
+            new = new.join(self._in_span(name, keys[0], low, high), keys, "left_anti")
+        return self.append(name, new.select(*columns).sortWithinPartitions(*keys))
+
     def merge(
         self,
         name: str,
@@ -119,16 +129,19 @@ class Transaction(Snapshot):
     def _matching(
         self, name: str, incoming: DataFrame, keys: list[str]
     ) -> tuple[DataFrame, DataFrame]:
-        """The incoming rows, computed once, and the stored rows with their keys and `_file`.
-
-        The span of the leading key is pushed to the scan, so a batch that is local in that key
-        reads little of a large table.
-        """
+        """The incoming rows, computed once, and the stored rows that have their keys."""
         incoming, span = materialize_observed(incoming, low=F.min(keys[0]), high=F.max(keys[0]))
-        in_span = F.col(keys[0]).between(F.lit(span["low"]), F.lit(span["high"]))
-        stored = self.read(name).withColumn("_file", F.col("_metadata.file_name")).where(in_span)
+        stored = self._in_span(name, keys[0], **span)
         return incoming, stored.join(incoming.select(*keys), keys, "left_semi")
 
+    def _in_span(self, name: str, leading_key: str, low: Any, high: Any) -> DataFrame:
+        """The stored rows within a batch's span of the leading key, each with its `_file`.
+
+        The span is pushed to the scan, so a batch that is local in that key reads little.
+        """
+        stored = self.read(name).withColumn("_file", F.col("_metadata.file_name"))
+        return stored.where(F.col(leading_key).between(F.lit(low), F.lit(high)))
+
     def _rewrite(
         self,
         name: str,
@@ -163,6 +176,11 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
 
+    @classmethod
+    def temporary(cls, spark: SparkSession) -> "TableStore":
+        """An empty store in a new work folder."""
+        return cls(spark, work_folder(spark, "store"))
+
     def snapshot(self) -> Snapshot:
         """All tables as published now, consistent with each other."""
         return Snapshot(self.spark, self.root)

@@ -45,10 +45,7 @@ def _apply_chunks(changes: Transaction, chunks: DataFrame) -> None:
     faces = assemble_faces(chunks)
     faces = changes.merge("mesh_faces", faces, ["mesh_id", "face_id"], later_chunk_wins)
 
-    unusable = rejected_chunks(chunks)
-    if "quarantined_chunks" in changes:
-        unusable = unusable.join(changes.read("quarantined_chunks"), CHUNK_KEY, "left_anti")
-    changes.append("quarantined_chunks", unusable)
+    changes.append_new("quarantined_chunks", rejected_chunks(chunks), CHUNK_KEY)
 
     is_new = F.col("outcome") == "inserted"
     ids = (

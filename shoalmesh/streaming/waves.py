@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoalmesh.functions.instants import utc_date
 from shoalmesh.functions.numeric import is_measured
 from shoalmesh.jobs.archive import merge_fields
-from shoalmesh.operators.fields import FIELD_KEY, without_fill_values
+from shoalmesh.operators.fields import without_fill_values
 from shoalmesh.operators.ranges import per_range
 from shoalmesh.sources.store import TableStore, Transaction
 from shoalmesh.streaming.sink import add_heights, start_into_store
@@ -27,15 +27,20 @@ def monitor_ranges(
     store: TableStore,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep totals of hs per UTC day, standard range and revision. Copies count once."""
+    """Keep totals of hs per UTC day, standard range and revision. Copies count once.
+
+    Copies may lie any time apart, and the archive has too many keys for a stream's state. So the
+    rows that have been counted are kept in the table counted_values, and looked up by period.
+    """
+    identity = ["time_id", "node_id", "revision"]
+    days = times.select("time_id", utc_date("time_utc").alias("day_utc"))
 
     def apply_batch(changes: Transaction, batch: DataFrame) -> None:
-        days = times.select("time_id", utc_date("time_utc").alias("day_utc"))
-        rows = per_range(batch.join(nodes, "node_id").join(days, "time_id"))
+        new = changes.append_new("counted_values", batch, identity)
+        rows = per_range(new.join(nodes, "node_id").join(days, "time_id"))
         add_heights(changes, "range_days", rows, ["day_utc", "range_name", "revision"], "hs")
 
-    identity = [*FIELD_KEY, "revision"]
-    values = fields.where(is_measured("hs")).select(*identity, "hs").dropDuplicates(identity)
+    values = fields.where(is_measured("hs")).select(*identity, "hs")
     return start_into_store(values, store, apply_batch, interval)
 
 

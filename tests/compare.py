@@ -4,6 +4,7 @@ import io
 import math
 from contextlib import redirect_stdout
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import numpy as np
@@ -52,6 +53,11 @@ def physical_plan(table: DataFrame) -> str:
     return text.getvalue()
 
 
+def local_files(stored: DataFrame) -> list[str]:
+    """The paths of a stored table's files, in name order."""
+    return sorted(unquote(urlparse(file).path) for file in stored.inputFiles())
+
+
 def rows(table: DataFrame, *columns: str) -> list[tuple]:
     """A table's rows as sorted tuples, with 'nan' standing for NaN so that they compare equal."""
     return in_order(table.select(*columns).collect() if columns else table.collect())
