@@ -29,6 +29,10 @@ class Box(NamedTuple):
         """The box held in the columns `<prefix>xmin` to `<prefix>ymax`."""
         return cls(*(prefix + bound for bound in cls._fields))
 
+    def is_constant(self) -> bool:
+        """Whether all bounds are numbers."""
+        return all(isinstance(bound, (int, float)) for bound in self)
+
     def columns(self) -> "Box":
         """The same box with every bound as a column."""
         return Box(*map(as_column, self))
@@ -43,8 +47,9 @@ BOUNDS = Box.named()
 
 def ordered(box: Box) -> Box:
     """The same rectangle with the lesser bound first on each axis."""
-    x1, y1, x2, y2 = box.columns()
-    return Box(F.least(x1, x2), F.least(y1, y2), F.greatest(x1, x2), F.greatest(y1, y2))
+    x1, y1, x2, y2 = box if box.is_constant() else box.columns()
+    least, greatest = (min, max) if box.is_constant() else (F.least, F.greatest)
+    return Box(least(x1, x2), least(y1, y2), greatest(x1, x2), greatest(y1, y2))
 
 
 def is_reversed(box: Box) -> Column:
@@ -93,12 +98,18 @@ def float32_reach(box: Box) -> Box:
     A coordinate rounds down to at most a widened upper bound exactly when it lies below the next
     32-bit float. So all rounding moves to the box, and the geometry is compared as it is stored.
     """
-    xmin, ymin, xmax, ymax = box.columns()
+    xmin, ymin, xmax, ymax = box if box.is_constant() else box.columns()
+    return Box(-_reach(-xmin), -_reach(-ymin), _reach(xmax), _reach(ymax))
 
-    def reach(bound: Column) -> Column:
-        return _next_float32(_ceil_float32(bound))
 
-    return Box(-reach(-xmin), -reach(-ymin), reach(xmax), reach(ymax))
+def _reach(bound: Column | float) -> Column | float:
+    """The 32-bit float after the one that an upper bound is widened to."""
+    if isinstance(bound, Column):
+        return _next_float32(_ceil_float32(bound))
+    with np.errstate(over="ignore"):
+        nearest = np.float32(bound)
+        widened = nearest if float(nearest) >= bound else np.nextafter(nearest, np.inf)
+        return float(np.nextafter(widened, np.inf))
 
 
 def _nearest_float32(value: Column) -> Column:

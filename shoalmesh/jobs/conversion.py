@@ -46,7 +46,9 @@ def convert_folder(
     return outcomes
 
 
-def export_times(decoded: DataFrame, output_folder: str, axis: TimeAxis = HINDCAST_AXIS) -> DataFrame:
+def export_times(
+    decoded: DataFrame, output_folder: str, axis: TimeAxis = HINDCAST_AXIS
+) -> DataFrame:
     """Write the table times and its summary times_report, and return the stored steps.
 
     Unless one of the decoded time files holds the time variable, nothing is written or returned.

@@ -48,7 +48,8 @@ def interpolate(
         lookup(timed, sites, ["lon", "lat"], "inner")
         .withColumns({"hour_before": epoch_hour("observed_at"), "past_hour": past_hour})
         .selectExpr(
-            "*", "stack(2, hour_before, 1 - past_hour, hour_before + 1, past_hour) AS (hour, in_time)"
+            "*",
+            "stack(2, hour_before, 1 - past_hour, hour_before + 1, past_hour) AS (hour, in_time)",
         )
         .where("in_time > 0")
         .join(_step_hours(times), "hour")

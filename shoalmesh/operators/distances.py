@@ -52,9 +52,8 @@ def _tiled_arcs(nodes: DataFrame, faces: DataFrame) -> tuple[DataFrame, int]:
     """Each edge from both ends, in the tile of the end it leaves, with that end's known costs."""
     on_curve = nodes.select("node_id", "lon", "lat", hilbert_index("lon", "lat").alias("curve"))
     start = F.when(is_boundary(), 0.0).otherwise(math.inf).alias("start")
-    measured, n_edges = materialize_counted(
-        with_lengths(edges(faces), on_curve).select(*EDGE, "length_m", "curve_lo", "curve_hi", start)
-    )
+    kept = *EDGE, "length_m", "curve_lo", "curve_hi", start
+    measured, n_edges = materialize_counted(with_lengths(edges(faces), on_curve).select(*kept))
     n_tiles = task_count(nodes.sparkSession, 2 * n_edges)
     curve = F.expr("if(node_id < neighbour, curve_lo, curve_hi)")
     arcs = (
@@ -121,7 +120,8 @@ def _spread_costs(
     improved = np.flatnonzero(np.isfinite(cost))
     while improved.size:
         counts = first_arc[improved + 1] - first_arc[improved]
-        arcs = np.repeat(first_arc[improved + 1] - counts.cumsum(), counts) + np.arange(counts.sum())
+        shifts = first_arc[improved + 1] - counts.cumsum()
+        arcs = np.arange(counts.sum()) + np.repeat(shifts, counts)
         offers = cost[tails[arcs]] + weights[arcs]
         better = offers < cost[heads[arcs]]
         np.minimum.at(cost, heads[arcs[better]], offers[better])

@@ -13,7 +13,9 @@ from shoalmesh.plans.limits import task_count
 from shoalmesh.plans.scratch import materialize, materialize_counted
 from shoalmesh.plans.tasks import map_arrays
 
-_WALK_SCHEMA = "path_id long, total long, node_id long, head long, tail long, offset long, span long"
+_WALK_SCHEMA = (
+    "path_id long, total long, node_id long, head long, tail long, offset long, span long"
+)
 
 
 def trace_outlines(faces: DataFrame) -> DataFrame:

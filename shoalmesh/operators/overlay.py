@@ -75,7 +75,7 @@ def overlapping_pairs(faces: DataFrame) -> DataFrame:
         F.greatest("face_id", "other_face_id").alias("face_hi"),
         F.size(F.array_intersect(F.array(*VERTICES), F.array(*other_vertices))).alias("n_shared"),
     )
-    # As a filter, the second test would join the first in one method too long for the JVM to compile.
+    # As a filter, the second test would share one method with the first, too long to compile.
     return (
         touching_pairs(_with_bounds(counter_clockwise(solid)), "face_id", "other_")
         .where(triangles.reaches_into(other, FACE))
@@ -126,7 +126,9 @@ def _shared_area_terms(pairs: DataFrame) -> DataFrame:
         .where("x_from != x_to")
         .withColumns({"low": F.least(*heights), "high": F.greatest(*heights)})
         .selectExpr(
-            "*", "least(greatest(low, 0D), roof) AS bottom", "least(greatest(high, 0D), roof) AS top"
+            "*",
+            "least(greatest(low, 0D), roof) AS bottom",
+            "least(greatest(high, 0D), roof) AS top",
         )
         .selectExpr(*_BOX, f"winding * (x_from - x_to) * {mean_height} AS term")
     )

@@ -112,6 +112,7 @@ def _candidates(places: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
 
     # A group with k nodes puts the k-th nearest no further away than its box's far corner.
     promise = F.when(F.col("n_nodes") >= k, _norm("greatest({0} - min_{0}, max_{0} - {0})"))
+    to_box = _norm("greatest(min_{0} - {0}, {0} - max_{0}, 0D)")
     tightened = F.least("bound", F.min("promise").over(Window.partitionBy("place")))
     in_reach = F.col("gap") <= F.col("bound") + _SLACK
     for level in range(n_levels, 0, -1):
@@ -120,7 +121,7 @@ def _candidates(places: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
             children = F.broadcast(children)
         frontier = (
             frontier.join(children, "parent")
-            .withColumns({"gap": _norm("greatest(min_{0} - {0}, {0} - max_{0}, 0D)"), "promise": promise})
+            .withColumns({"gap": to_box, "promise": promise})
             .where(in_reach)
             .withColumn("bound", tightened)
             .where(in_reach)

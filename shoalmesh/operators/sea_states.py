@@ -38,7 +38,9 @@ def typical_states(
     if not figures["both_vary"]:
         return no_states
     mean, spread = figures["mean"], figures["spread"]
-    points = stored.select([((F.col(a) - mean[i]) / spread[i]).alias(a) for i, a in enumerate(_AXES)])
+    points = stored.select(
+        [((F.col(a) - mean[i]) / spread[i]).alias(a) for i, a in enumerate(_AXES)]
+    )
 
     states, positions, weights = _pieces(points, _class_of(points, height_classes, period_classes))
     if len(set(states)) < n_states and points.distinct().limit(n_states).count() < n_states:

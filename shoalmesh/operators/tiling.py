@@ -32,7 +32,9 @@ def density_pyramid(nodes: DataFrame, max_zoom: int = 10) -> DataFrame:
     finest = nodes.groupBy(*_cell(2**max_zoom)).agg(
         F.count("*").alias("n"), F.sum("lon").alias("lon"), F.sum("lat").alias("lat")
     )
-    parents = (F.expr(f"shiftright(cell_{axis}, {max_zoom} - zoom) AS cell_{axis}") for axis in "xy")
+    parents = (
+        F.expr(f"shiftright(cell_{axis}, {max_zoom} - zoom) AS cell_{axis}") for axis in "xy"
+    )
     return (
         finest.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))))
         .groupBy("zoom", *parents)
@@ -52,7 +54,8 @@ def sample_per_cell(
     A node's lot is a hash of its id and the seed, so row order does not matter. Spark keeps only
     the best lots of each task before it shuffles, so a crowded cell costs no more than others.
     """
-    celled, cell = nodes.select("node_id", "lon", "lat", *_cell(cells_per_degree)), ["cell_x", "cell_y"]
+    cell = ["cell_x", "cell_y"]
+    celled = nodes.select(*NODE_COLUMNS, *_cell(cells_per_degree))
     lots = Window.partitionBy(*cell).orderBy(F.xxhash64(F.lit(seed), "node_id"), "node_id")
     drawn = celled.withColumn("lot", F.row_number().over(lots)).where(F.col("lot") <= per_cell)
     weight = F.col("count") / F.least("count", F.lit(per_cell))
@@ -87,10 +90,13 @@ def balanced_tiles(nodes: DataFrame, depth: int = 6) -> DataFrame:
 
 def _halve_in_task(tiled: DataFrame) -> DataFrame:
     tile = "PARTITION BY tile, tile_no"
-    width, height = (f"max({axis}) OVER ({tile}) - min({axis}) OVER ({tile})" for axis in ("lon", "lat"))
+    width, height = (
+        f"max({axis}) OVER ({tile}) - min({axis}) OVER ({tile})" for axis in ("lon", "lat")
+    )
     in_second = f"int(row_number() OVER ({tile} ORDER BY along, node_id) > (n + 1) div 2)"
     return (
-        tiled.selectExpr("*", f"count(*) OVER ({tile}) AS n", f"if({width} >= {height}, lon, lat) AS along")
+        tiled.withColumn("n", F.expr(f"count(*) OVER ({tile})"))
+        .withColumn("along", F.expr(f"if({width} >= {height}, lon, lat)"))
         .withColumn("in_second", F.expr(in_second))
         .selectExpr(
             *NODE_COLUMNS,

@@ -97,7 +97,9 @@ def sea_state_table(values: DataFrame, nodes: DataFrame) -> DataFrame:
     return counts.withColumn("cell_share", F.col("n_values") / cell_total)
 
 
-def highest_nodes(values: DataFrame, nodes: DataFrame, times: DataFrame, top: int = 10) -> DataFrame:
+def highest_nodes(
+    values: DataFrame, nodes: DataFrame, times: DataFrame, top: int = 10
+) -> DataFrame:
     """The `top` nodes of each time step by hs, ties to the lower id.
 
     Spark keeps only each task's best rows per step before it shuffles, so a step that covers the
@@ -114,7 +116,7 @@ def highest_nodes(values: DataFrame, nodes: DataFrame, times: DataFrame, top: in
 
 
 def _slotted(values: DataFrame) -> DataFrame:
-    """Single values in the slot of their time block, and each block's totals in a slot of theirs."""
+    """Single values in the slot of their time block, and the blocks' totals in a slot of theirs."""
     at = F.unix_micros("time_utc")
     block_start = F.shiftleft(_block(at), _BLOCK_BITS)
     slots = F.stack(F.lit(2), _block(at), at, F.lit(_TOTALS_SLOT), block_start)

@@ -13,6 +13,7 @@ from shoalmesh.functions.instants import epoch_hour, month_label, utc_date, utc_
 from shoalmesh.functions.numeric import is_measured
 from shoalmesh.operators.fields import HIGH_WAVES_M
 from shoalmesh.plans.ordering import exact_percentiles
+from shoalmesh.plans.scratch import materialize
 
 PERCENTILES = {"hs_p50": 0.5, "hs_p90": 0.9, "hs_p99": 0.99}
 
@@ -25,7 +26,7 @@ _PERCENTILE_ACCURACY = 2_000
 
 
 def monthly_climate(values: DataFrame) -> DataFrame:
-    """Per node and UTC calendar month: mean and peak height, and mean period, wind and direction."""
+    """Per node and UTC calendar month: mean and peak height; mean period, wind and direction."""
     east, north = F.avg(F.sin(F.radians("dir_deg"))), F.avg(F.cos(F.radians("dir_deg")))
     direction = F.round(F.pmod(F.round(F.degrees(F.atan2(east, north)), 3), F.lit(360.0)), 3)
     return values.groupBy("node_id", F.month(utc_date("time_utc")).alias("month_no")).agg(
@@ -41,8 +42,8 @@ def monthly_climate(values: DataFrame) -> DataFrame:
 def height_percentiles(values: DataFrame, high_m: float = HIGH_WAVES_M) -> DataFrame:
     """Per node: the exact median and upper percentiles of hs, and the share of high waves."""
     also = {"n_values": F.count("*"), "share_high": F.avg((F.col("hs") >= high_m).cast("int"))}
-    heights = values.select("node_id", "time_id", "hs")
-    return exact_percentiles(heights, ["node_id"], "hs", PERCENTILES, also, "time_id").select(
+    heights = materialize(values.select("node_id", "hs"))
+    return exact_percentiles(heights, ["node_id"], "hs", PERCENTILES, also).select(
         "node_id", "n_values", *PERCENTILES, "share_high"
     )
 

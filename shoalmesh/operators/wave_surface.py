@@ -36,7 +36,9 @@ def face_heights(faces: DataFrame, values: DataFrame) -> DataFrame:
 
     def turned(names: Sequence[str], by: str) -> Column:
         first, second, third = names
-        return F.expr(f"CASE pmod({by}, 3) WHEN 0 THEN {first} WHEN 1 THEN {second} ELSE {third} END")
+        return F.expr(
+            f"CASE pmod({by}, 3) WHEN 0 THEN {first} WHEN 1 THEN {second} ELSE {third} END"
+        )
 
     anchored, n_faces = materialize_counted(
         at_vertices(faces, lengths, {"count": "n_"})
@@ -59,7 +61,7 @@ def face_heights(faces: DataFrame, values: DataFrame) -> DataFrame:
 def surface_means(
     values: DataFrame, faces: DataFrame, nodes: DataFrame, high_m: float = HIGH_WAVES_M
 ) -> DataFrame:
-    """Per time step, the area-weighted mean height and the area where all three corners are high."""
+    """Per time step, the area-weighted mean height and the area of faces that are high all over."""
     solid = with_corners(faces, nodes).withColumn("area", triangles.area()).where("area > 0")
     all_high = F.least("hs_a", "hs_b", "hs_c") >= high_m
     return (
@@ -75,7 +77,10 @@ def surface_means(
 
 
 def contour_segments(
-    values: DataFrame, faces: DataFrame, nodes: DataFrame, levels: Sequence[float] = CONTOUR_LEVELS_M
+    values: DataFrame,
+    faces: DataFrame,
+    nodes: DataFrame,
+    levels: Sequence[float] = CONTOUR_LEVELS_M,
 ) -> DataFrame:
     """Per time step, face and level, the segment along which the surface crosses that level.
 
@@ -135,7 +140,9 @@ def peak_raster(
     )
 
 
-def footprints(values: DataFrame, faces: DataFrame, nodes: DataFrame, high_m: float = 3) -> DataFrame:
+def footprints(
+    values: DataFrame, faces: DataFrame, nodes: DataFrame, high_m: float = 3
+) -> DataFrame:
     """Per time step, the connected patches of high nodes with their size, peak and extent."""
     high = materialize(
         values.where(F.col("hs") >= high_m)

@@ -26,7 +26,9 @@ def not_null(table: DataFrame, names: Iterable[str]) -> DataFrame:
     return table.where(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
-def lookup(table: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    table: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join a table, which may have hot keys, to an aggregate with one row of fixed width per key.
 
     Joined directly, the aggregate would share a stage with the join and pin each key to one task.

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoalmesh.plans.limits import limit
 from shoalmesh.plans.scratch import materialize
 
 # Spark's increasing ids hold the partition above these bits and the row's place in it below.
@@ -37,20 +38,35 @@ def exact_percentiles(
     value: str,
     shares: Mapping[str, float],
     also: Mapping[str, Column] | None = None,
-    tiebreak: str | None = None,
 ) -> DataFrame:
     """Per group, one exact, linearly interpolated percentile of `value` for each of `shares`.
 
-    Spark's own `percentile` holds a group's values in one task's memory. Here the table is range
-    sorted, so that a large group spans many tasks, and the few ranks that matter are fetched by a
-    join. Null values are ignored and null keys form groups. `also` names further aggregates.
-    `tiebreak` is a column that tells a group's rows apart; without one, rows are labelled first.
+    Null values are ignored and null keys form groups. `also` names further aggregates. The table
+    is read twice. Spark's own `percentile` holds a group's values in one task's memory, so it is
+    used only after a count has shown that every group is small enough for that.
     """
     also = also or {}
-    if tiebreak is None:
-        tiebreak = "_row"
-        table = materialize(table.withColumn(tiebreak, F.monotonically_increasing_id()))
-    ranked, _ = numbered(table, [*keys, value, tiebreak], "_rank")
+    largest = table.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if largest > limit(table.sparkSession, "taskRows"):
+        return _percentiles_by_rank(table, keys, value, shares, also)
+    percentiles = F.percentile(value, list(shares.values()))
+    return table.groupBy(*keys).agg(
+        *(percentiles[index].alias(name) for index, name in enumerate(shares)),
+        *(aggregate.alias(name) for name, aggregate in also.items()),
+    )
+
+
+def _percentiles_by_rank(
+    table: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    shares: Mapping[str, float],
+    also: Mapping[str, Column],
+) -> DataFrame:
+    """Range sort the table, so that a large group spans many tasks, and fetch the ranks needed."""
+    # A label per row lets the sort split even a run of equal values.
+    table = materialize(table.withColumn("_row", F.monotonically_increasing_id()))
+    ranked, _ = numbered(table, [*keys, value, "_row"], "_rank")
     groups = ranked.groupBy(*keys).agg(
         F.count(value).alias("_n"),
         F.min(F.when(F.isnotnull(value), F.col("_rank"))).alias("_first"),

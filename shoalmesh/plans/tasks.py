@@ -8,7 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def map_arrays(table: DataFrame, step: Callable[..., Sequence[np.ndarray]], schema: str) -> DataFrame:
+def map_arrays(
+    table: DataFrame, step: Callable[..., Sequence[np.ndarray]], schema: str
+) -> DataFrame:
     """Call `step` once per non-empty partition, with one array per column, in column order.
 
     It returns one array per column of `schema`. Null doubles arrive as NaN. The caller bounds the

@@ -66,7 +66,8 @@ CHECK_NOT_NULL_SQL = " UNION ALL ".join(
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the repeated ids and instants, telling exact copies from conflicting rows."""
-    nodes, faces, times = read_inputs(spark, data_dir, "nodes_staging", "faces_staging", "time_steps")
+    nodes, faces = read_inputs(spark, data_dir, "nodes_staging", "faces_staging")
+    times = read_input(spark, data_dir, "time_steps")
     times = times.withColumn("time_utc", F.unix_micros("time_utc"))
 
     def repeats(table: DataFrame, *keys: str) -> DataFrame:

@@ -31,7 +31,8 @@ def export_time_axis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def files_to_region_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert and load all deliveries, then list their nodes in the example region."""
-    return convert_load_query(spark, _delivery_folder(spark, data_dir), work_folder(spark, "meshes"))
+    inbox, output = _delivery_folder(spark, data_dir), work_folder(spark, "meshes")
+    return convert_load_query(spark, inbox, output)
 
 
 def resume_file_conversion(

@@ -71,7 +71,9 @@ def sample_nodes_for_map(spark: SparkSession, data_dir: str, seed: int = 0) -> D
     return tiling.sample_per_cell(read_input(spark, data_dir, "mesh_nodes"), seed=seed)
 
 
-def simplify_mesh_for_map(spark: SparkSession, data_dir: str, spacing_deg: float = 0.5) -> DataFrame:
+def simplify_mesh_for_map(
+    spark: SparkSession, data_dir: str, spacing_deg: float = 0.5
+) -> DataFrame:
     """Store a coarse, valid mesh with the same coasts, and list its faces with their corners."""
     mesh = read_mesh(spark, data_dir)
     return exports.export_overview(mesh, spacing_deg, work_folder(spark, "overview")).faces

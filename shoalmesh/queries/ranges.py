@@ -58,7 +58,7 @@ REGION_NODES_BBOX_SQL = f"""
 def region_nodes_intersects(
     spark: SparkSession, data_dir: str, box: Box = EXAMPLE_REGION
 ) -> DataFrame:
-    """List the nodes whose point lies exactly in a rectangle, whichever way its corners are given."""
+    """List the nodes whose point lies exactly in a rectangle, given by corners in any order."""
     return ranges.nodes_in_box(read_input(spark, data_dir, "mesh_nodes"), box, "intersects")
 
 
@@ -163,7 +163,8 @@ _SIDE_MEETS_BOX = " OR ".join(
     f"""(least(x{p}, x{q}) <= xmax AND greatest(x{p}, x{q}) >= xmin
          AND least(y{p}, y{q}) <= ymax AND greatest(y{p}, y{q}) >= ymin AND abs("""
     + " + ".join(
-        f"sign((x{q} - x{p}) * ({y} - y{p}) - ({x} - x{p}) * (y{q} - y{p}))" for x, y in _BOX_CORNERS
+        f"sign((x{q} - x{p}) * ({y} - y{p}) - ({x} - x{p}) * (y{q} - y{p}))"
+        for x, y in _BOX_CORNERS
     )
     + ") < 4)"
     for p, q in ("ab", "bc", "ca")

@@ -11,7 +11,7 @@ def measured(column: str) -> str:
 def float32_down(value: str) -> str:
     """The greatest 32-bit float that is not above the value."""
     near = f"({value})::FLOAT"
-    return f"(CASE WHEN {near}::DOUBLE > {value} THEN nextafter({near}, '-inf'::FLOAT) ELSE {near} END)"
+    return f"if({near}::DOUBLE > {value}, nextafter({near}, '-inf'::FLOAT), {near})"
 
 
 def float32_up(value: str) -> str:
@@ -56,7 +56,7 @@ def zone_members(points: str, point_id: str) -> str:
 def _parsed(bound: str) -> str:
     number = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"TRY_CAST({bound} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({bound}, '{number}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({bound}, '{number}') AND isfinite({value}), {value}, NULL)"
 
 
 IN_REGION = "lon BETWEEN 113.650220 AND 114.659994 AND lat BETWEEN 22.030046 AND 22.699814"

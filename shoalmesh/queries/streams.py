@@ -88,7 +88,8 @@ STREAM_ZONE_OBSERVATIONS_SQL = f"""
         WHERE observed_at IS NOT NULL AND isfinite(lon) AND isfinite(lat)
           AND isfinite(hs_obs) AND hs_obs >= 0),
     {zone_members("readings", "obs_id")}
-    SELECT zone_id, to_timestamp((floor(epoch(observed_at) / 10800) - back) * 10800) AS window_start,
+    SELECT zone_id,
+           to_timestamp((floor(epoch(observed_at) / 10800) - back) * 10800) AS window_start,
            count(*) AS n_obs, avg(hs_obs) AS mean_hs, max(hs_obs) AS max_hs
     FROM members JOIN (SELECT *, unnest([0, 1]) AS back FROM readings) USING (obs_id) GROUP BY ALL
 """
@@ -108,7 +109,8 @@ STREAM_HIGH_WAVE_SPELLS_SQL = """
         FROM (SELECT DISTINCT * FROM observations)
         WHERE observed_at IS NOT NULL AND isfinite(hs_obs) AND hs_obs >= 2.5),
     numbered AS (
-        SELECT *, count(*) FILTER (begins) OVER (PARTITION BY platform ORDER BY observed_at) AS spell
+        SELECT *,
+               count(*) FILTER (begins) OVER (PARTITION BY platform ORDER BY observed_at) AS spell
         FROM marked)
     SELECT platform, min(observed_at) AS start_utc, max(observed_at) AS end_utc,
            count(*) AS n_obs, max(hs_obs) AS peak_hs

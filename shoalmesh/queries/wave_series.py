@@ -31,7 +31,7 @@ MONTHLY_WAVE_CLIMATE_SQL = f"""
 
 
 def node_wave_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each node's exact median and upper percentiles of height, and its share of high waves."""
+    """Give each node's exact median and upper height percentiles, and its share of high waves."""
     return wave_series.height_percentiles(valid_values(read_input(spark, data_dir, "wave_fields")))
 
 

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -47,6 +48,18 @@ class Snapshot:
             raise KeyError(f"No table '{name}' has been published in {self.root}.")
         return self._read_files(name, self._tables[name]["files"])
 
+    def unused_files(self) -> DataFrame:
+        """The path and length of data files that are replaced, or left by a stopped job.
+
+        The store never removes files, since a reader of an earlier snapshot may still need them.
+        """
+        options = {"recursiveFileLookup": True, "pathGlobFilter": "part-*"}
+        on_disk = self.spark.read.format("binaryFile").options(**options).load(self.root)
+        names = [_file_name(file) for table in self._tables.values() for file in table["files"]]
+        in_use = self.spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
+        named = on_disk.withColumn("name", F.substring_index("path", "/", -1))
+        return named.join(in_use, "name", "left_anti").select("path", "length")
+
     def _read_files(self, name: str, files: Iterable[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(self._tables[name]["schema"]))
         return reader.parquet(*(f"{self.root}/{name}/{file}" for file in files))
@@ -152,7 +165,7 @@ class Transaction(Snapshot):
     ) -> None:
         """Swap the named files for new ones that hold `rows` in place of those with equal keys."""
         file_names, files = set(file_names), self._tables[name]["files"]
-        touched = {file for file in files if file.rpartition("/")[2] in file_names}
+        touched = {file for file in files if _file_name(file) in file_names}
         if touched:
             gone = (rows if replaced is None else replaced).select(*keys)
             rows = rows.unionByName(self._read_files(name, touched).join(gone, keys, "left_anti"))
@@ -199,3 +212,8 @@ class TableStore:
         changes = self.begin()
         yield changes
         changes.commit()
+
+
+def _file_name(file: str) -> str:
+    """A data file's own name, which Spark makes unique across all writes."""
+    return file.rpartition("/")[2]

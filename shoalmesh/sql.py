@@ -21,7 +21,9 @@ _FUNCTIONS = {
     f"intersects_box(point {_POINT}, box {_ENVELOPE})": """
         point.x >= box.xmin AND point.x <= box.xmax AND
         point.y >= box.ymin AND point.y <= box.ymax""",
-    "next_float32(x double)": "double(float(x + greatest(abs(x) * 1.25 / pow(2, 24), pow(2, -149))))",
+    "next_float32(x double)": (
+        "double(float(x + greatest(abs(x) * 1.25 / pow(2, 24), pow(2, -149))))"
+    ),
     "float32_reach(x double)": "next_float32(if(float(x) >= x, float(x), next_float32(float(x))))",
     f"bbox_overlaps(point {_POINT}, box {_ENVELOPE})": """
         point.x > -float32_reach(-box.xmin) AND point.x < float32_reach(box.xmax) AND

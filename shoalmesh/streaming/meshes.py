@@ -9,7 +9,9 @@ from shoalmesh.sources.store import TableStore, Transaction
 from shoalmesh.streaming.sink import start_into_store
 
 
-def ingest_chunks(chunks: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
+def ingest_chunks(
+    chunks: DataFrame, store: TableStore, interval: str | None = None
+) -> StreamingQuery:
     """Keep the tables nodes and mesh_faces current, the greatest start_pos winning.
 
     Unusable chunks go to quarantined_chunks. Each batch also logs what it added to assembly_log,
@@ -19,7 +21,8 @@ def ingest_chunks(chunks: DataFrame, store: TableStore, interval: str | None = N
 
 
 def assembly_progress(store: TableStore) -> DataFrame:
-    """Per mesh seen: its nodes and faces so far, how many are missing below the greatest id."""
+    """Per mesh seen: its nodes and faces so far, and how many are missing below the last id."""
+    gapless = "n_nodes > 0 AND n_faces > 0 AND missing_nodes = 0 AND missing_faces = 0"
     return (
         store.read("assembly_log")
         .groupBy("mesh_id")
@@ -32,8 +35,8 @@ def assembly_progress(store: TableStore) -> DataFrame:
             "faces_n AS n_faces",
             "nodes_last - nodes_n AS missing_nodes",
             "faces_last - faces_n AS missing_faces",
-            "least(nodes_n, faces_n) > 0 AND nodes_last = nodes_n AND faces_last = faces_n AS gapless",
         )
+        .withColumn("gapless", F.expr(gapless))
     )
 
 
@@ -53,5 +56,7 @@ def _apply_chunks(changes: Transaction, chunks: DataFrame) -> None:
         .union(nodes.where(is_new).selectExpr("mesh_id", "'nodes'", "node_id"))
         .union(faces.where(is_new).selectExpr("mesh_id", "'faces'", "face_id"))
     )
-    added = ids.groupBy("mesh_id", "kind").agg(F.count("id").alias("n_new"), F.max("id").alias("last_id"))
+    added = ids.groupBy("mesh_id", "kind").agg(
+        F.count("id").alias("n_new"), F.max("id").alias("last_id")
+    )
     changes.append("assembly_log", added)

@@ -12,7 +12,9 @@ from shoalmesh.sources.store import TableStore, Transaction
 from shoalmesh.streaming.sink import add_heights, start_into_store
 
 
-def maintain_fields(fields: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
+def maintain_fields(
+    fields: DataFrame, store: TableStore, interval: str | None = None
+) -> StreamingQuery:
     """Keep wave_fields at the highest revision of every value, with null for fill values.
 
     The stored table is the only state, so a rerun may come any time after the value it replaces.

@@ -121,7 +121,9 @@ def _files(random) -> list[tuple]:
     flipped = bytearray(sound)
     flipped[sound.index(np.float64(114.1).tobytes())] ^= 1
     many = random.uniform([113.0, 21.5], [115.0, 23.0], (7000, 2))
-    odd_faces = [[1.9, 2, 3, 4], [1, 1, 2, NAN], [0, 2, 3, NAN], [NAN, 2, 5, NAN], [1e30, INF, 1, 1]]
+    odd_faces = [
+        [1.9, 2, 3, 4], [1, 1, 2, NAN], [0, 2, 3, NAN], [NAN, 2, 5, NAN], [1e30, INF, 1, 1]
+    ]
     node_files = [
         sound,
         node_file(many[:, :1], many[:, 1], random.integers(1, 7001, (5000, 3))),
@@ -154,7 +156,10 @@ def _chunks(random) -> list[tuple]:
 
     chunks = []
     for mesh_id, n_chunks in zip(_ids(random, 5), (40, 12, 6, 1, 1)):
-        starts = {_sometimes(random, 4 * i, [4 * i + 1, 2**40, 2**20 - 1, 2**20], 0.3) for i in range(n_chunks)}
+        starts = {
+            _sometimes(random, 4 * i, [4 * i + 1, 2**40, 2**20 - 1, 2**20], 0.3)
+            for i in range(n_chunks)
+        }
         for start in starts:
             length = _sometimes(random, 4, [0, 2, 15], 0.3)
             lon = _sometimes(random, entries(length, [None, NAN]), [None, [1.0]])
@@ -175,8 +180,12 @@ def _boxes(random, nodes) -> list[tuple]:
         (_, x, y), size = _pick(random, nodes), 10 ** random.uniform(-4, 0.8)
         x = _sometimes(random, x, [x + 1e-7, x - size / 2], 0.6)
         box = (x, y, x + size, y + size * random.random())
-        bounds.append(_sometimes(random, box, [box[2:] + box[:2], (x, y, x, y), (x, 0, x, 80)], 0.3))
-    malformed = [None, "", "NaN", "Infinity", "1e999", "114,2", "1d", "0x1p3", "\t1", "1\n", "１", "."]
+        bounds.append(
+            _sometimes(random, box, [box[2:] + box[:2], (x, y, x, y), (x, 0, x, 80)], 0.3)
+        )
+    malformed = [
+        None, "", "NaN", "Infinity", "1e999", "114,2", "1d", "0x1p3", "\t1", "1\n", "１", "."
+    ]
     periods = [None, None, at(0), at(0.5), at(-1), at(3), at(-700), at(-9000)]
     return _with_ids(
         random,
@@ -262,12 +271,16 @@ def _observations(random, nodes) -> list[tuple]:
     records = []
     for index in range(450):
         _, x, y = _pick(random, nodes[: len(nodes) * 2 // 3 + 20])
-        position = _sometimes(random, (x + random.normal(0, 0.02), y + random.normal(0, 0.02)), [(x, y)])
+        position = _sometimes(
+            random, (x + random.normal(0, 0.02), y + random.normal(0, 0.02)), [(x, y)]
+        )
         moored = index % 3 == 0
         hours = random.uniform(-400, 400) if moored else random.uniform(-1.6, 1.6)
         records.append(
             (
-                "buoy" if moored else _pick(random, ["ship", "Ship", "ship ", "", f"pass {index // 20}"]),
+                "buoy" if moored else _pick(
+                    random, ["ship", "Ship", "ship ", "", f"pass {index // 20}"]
+                ),
                 _sometimes(random, at(hours), [None, at(0), at(-0.5), at(-1), at(4), at(6)], 0.3),
                 *((114.2, 22.31) if moored else _sometimes(random, position, far + unusable, 0.2)),
                 _sometimes(random, 10 ** random.uniform(3, 5), [*_BAD_MEASURES, 3e7], 0.2),

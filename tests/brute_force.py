@@ -61,7 +61,9 @@ def groups(members, adjacent) -> list[list]:
 
 def components(nodes, faces) -> list[tuple]:
     found = groups((node[0] for node in nodes), neighbours(edge_counts(faces)))
-    return [(node, first, len(group)) for group in found for first in [min(group)] for node in group]
+    return [
+        (node, first, len(group)) for group in found for first in [min(group)] for node in group
+    ]
 
 
 def outlines(faces) -> list[tuple]:

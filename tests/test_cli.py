@@ -64,7 +64,9 @@ def test_a_refused_delivery_ends_with_an_error_code(spark, awkward_dir, tmp_path
 def test_a_stream_catches_up_and_ends(spark, run, tmp_path):
     table(spark, "wave_fields", [(1, 1, 1, 1.0), (1, 1, 2, 2.0)]).write.parquet(f"{tmp_path}/inbox")
 
-    assert rows(run("stream", "fields", tmp_path / "inbox", tmp_path / "store")) == [("wave_fields", 1)]
+    assert rows(run("stream", "fields", tmp_path / "inbox", tmp_path / "store")) == [
+        ("wave_fields", 1)
+    ]
 
 
 def test_a_query_prints_the_nodes_of_any_box(spark, awkward_dir, capsys):

@@ -12,7 +12,15 @@ from pyspark.errors import PySparkException
 
 from shoalmesh.jobs import conversion
 from shoalmesh.jobs.end_to_end import convert_load_query
-from shoalmesh.operators.arrays import FACES, LAT, LON, REQUIRED_VARIABLES, TIME, assemble_faces, assemble_nodes
+from shoalmesh.operators.arrays import (
+    FACES,
+    LAT,
+    LON,
+    REQUIRED_VARIABLES,
+    TIME,
+    assemble_faces,
+    assemble_nodes,
+)
 from shoalmesh.operators.time_axis import TimeAxis, time_steps
 from shoalmesh.queries import checks
 from shoalmesh.queries import conversion as queries
@@ -99,7 +107,8 @@ def test_region_nodes_of_delivered_files(spark, data_dir):
 
 
 def test_hindcast_axis_has_464591_hourly_steps(spark, given_tables):
-    steps = queries.export_time_axis(spark, str(given_tables / "sf0.001")).toArrow().sort_by("time_id")
+    steps = queries.export_time_axis(spark, str(given_tables / "sf0.001"))
+    steps = steps.toArrow().sort_by("time_id")
 
     assert steps["time_id"].to_pylist() == list(range(1, 464_592))
     assert steps["epoch_ms"].to_pylist() == list(range(0, 464_591 * 3_600_000, 3_600_000))
@@ -109,14 +118,18 @@ def test_hindcast_axis_has_464591_hourly_steps(spark, given_tables):
 def test_an_axis_ends_on_its_last_whole_step(spark):
     steps = time_steps(spark, TimeAxis(-10, 25, 10))
 
-    assert rows(steps.selectExpr("time_id", "unix_millis(time_utc)")) == [(1, -10), (2, 0), (3, 10), (4, 20)]
+    assert rows(steps.selectExpr("time_id", "unix_millis(time_utc)")) == [
+        (1, -10), (2, 0), (3, 10), (4, 20)
+    ]
     assert time_steps(spark, TimeAxis(10, 0, 5)).isEmpty()
     with pytest.raises(ValueError, match="positive"):
         time_steps(spark, TimeAxis(0, 10, 0))
 
 
 def test_no_axis_is_written_without_a_time_variable(spark, tmp_path):
-    deliveries = table(spark, "mesh_files", [(1, at(0), time_file(), archive(Time=[1])), (2, at(0))])
+    deliveries = table(
+        spark, "mesh_files", [(1, at(0), time_file(), archive(Time=[1])), (2, at(0))]
+    )
 
     steps = conversion.export_times(decode_arrays(file_table(deliveries)), str(tmp_path))
 
@@ -130,9 +143,13 @@ def test_conversion_writes_tables_and_report_and_replaces_them_on_a_rerun(spark,
     output = tmp_path / "new folder" / "out"
 
     for name, files in (("first", {1: TRIANGLE}), ("second batch", second)):
-        conversion.convert_folder(spark, deliver(spark, tmp_path / name, files), str(output), axis=None)
+        conversion.convert_folder(
+            spark, deliver(spark, tmp_path / name, files), str(output), axis=None
+        )
 
-    assert rows(spark.read.parquet(f"{output}/nodes")) == [(7, 1, 1, 4), (7, 2, "nan", 5), (7, 3, 3.25, 6)]
+    assert rows(spark.read.parquet(f"{output}/nodes")) == [
+        (7, 1, 1, 4), (7, 2, "nan", 5), (7, 3, 3.25, 6)
+    ]
     assert rows(spark.read.parquet(f"{output}/mesh_faces")) == [(7, 1, 1, 2, 3), (7, 2, None, 0, 9)]
     assert rows(spark.read.text(f"{output}/report")) == [
         ("mesh 7: ok, 3 nodes, 2 faces, lon [1.0000, 3.2500], lat [4.0000, 6.0000]",),
@@ -170,7 +187,9 @@ def test_matlab_files_go_to_the_library_for_their_version(monkeypatch):
     # Both libraries and both file headers are stand-ins made up for this test.
     h5py = SimpleNamespace(File=lambda *_: nullcontext({LON: [1.0, 2.0], "#refs#": {}}))
     scipy_io = SimpleNamespace(loadmat=lambda _: {TIME: np.array([object()]), "__header__": b""})
-    for name, module in (("h5py", h5py), ("scipy", SimpleNamespace(io=scipy_io)), ("scipy.io", scipy_io)):
+    for name, module in (
+        ("h5py", h5py), ("scipy", SimpleNamespace(io=scipy_io)), ("scipy.io", scipy_io)
+    ):
         monkeypatch.setitem(sys.modules, name, module)
 
     newer = decode_mat(b"MATLAB 7.3".ljust(512) + b"\x89HDF\r\n\x1a\n")
@@ -182,17 +201,22 @@ def test_matlab_files_go_to_the_library_for_their_version(monkeypatch):
 
 def test_array_chunks_are_bounded_and_damaged_files_are_listed(spark, tmp_path):
     # The cut-off and the empty file are damaged on purpose.
-    inbox = deliver(spark, tmp_path / "inbox", {1: archive(v=[[1, 2, 3], [4, NAN, 6]]), 2: TRIANGLE[:99], 3: b""})
+    files = {1: archive(v=[[1, 2, 3], [4, NAN, 6]]), 2: TRIANGLE[:99], 3: b""}
+    inbox = deliver(spark, tmp_path / "inbox", files)
 
     catalogue = conversion.ingest_arrays(spark, inbox, str(tmp_path), chunk_length=4)
 
     chunks = spark.read.parquet(f"{tmp_path}/array_chunks")
-    assert rows(chunks.selectExpr("start_pos", "size(entries)", "entries[1]")) == [(0, 4, 2), (4, 2, 6)]
+    assert rows(chunks.selectExpr("start_pos", "size(entries)", "entries[1]")) == [
+        (0, 4, 2), (4, 2, 6)
+    ]
     assert rows(catalogue) == [(1, "v", 2, 3, 1, 1, 6)]
     assert rows(spark.read.parquet(f"{tmp_path}/unreadable_files"), "mesh_id") == [(2,), (3,)]
 
 
-def test_recorded_deliveries_are_not_opened_again_and_a_stopped_run_never_shows(spark, tmp_path, store):
+def test_recorded_deliveries_are_not_opened_again_and_a_stopped_run_never_shows(
+    spark, tmp_path, store
+):
     inbox = deliver(spark, tmp_path / "inbox", {1: TRIANGLE, 2: b"not an archive"})
     conversion.convert_new_deliveries(store, inbox)
     for handled in (tmp_path / "inbox").glob("*/node_file.npz"):
@@ -208,7 +232,9 @@ def test_recorded_deliveries_are_not_opened_again_and_a_stopped_run_never_shows(
 
 
 def test_the_whole_run_can_restart_between_stages_and_lists_what_it_skips(spark, tmp_path):
-    inbox = deliver(spark, tmp_path / "inbox", {1: TRIANGLE, 2: None, 3: node_file([114.0], [math.inf])})
+    inbox = deliver(
+        spark, tmp_path / "inbox", {1: TRIANGLE, 2: None, 3: node_file([114.0], [math.inf])}
+    )
     conversion.convert_folder(spark, inbox, f"{tmp_path}/converted")
 
     answer = convert_load_query(spark, inbox, str(tmp_path))
@@ -222,7 +248,9 @@ def test_the_whole_run_can_restart_between_stages_and_lists_what_it_skips(spark,
 @pytest.mark.parametrize("length", [1, 3, 10])
 def test_node_ids_do_not_depend_on_where_arrays_are_cut(spark, length):
     lon = [float(value) for value in range(10)]
-    chunks = [(1, "nodes", at, lon[at : at + length], lon[at : at + length]) for at in range(0, 10, length)]
+    chunks = [
+        (1, "nodes", i, lon[i : i + length], lon[i : i + length]) for i in range(0, 10, length)
+    ]
 
     nodes = assemble_nodes(table(spark, "mesh_chunks", reversed(chunks)))
 

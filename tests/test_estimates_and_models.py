@@ -44,8 +44,10 @@ def test_a_mesh_larger_than_its_histogram_is_estimated_within_bounds(spark):
     # A third of the nodes form a lattice, a third crowd towards a point, and a third coincide.
     nodes = spark.range(450_000).selectExpr(
         "id AS node_id",
-        "CASE id % 3 WHEN 0 THEN (id div 3) % 400 / 40 WHEN 1 THEN 5 + pow(rand(1) * 2, 3) ELSE 2 END AS lon",
-        "CASE id % 3 WHEN 0 THEN (id div 1200) / 40 WHEN 1 THEN 5 - pow(rand(2) * 2, 3) ELSE 2 END AS lat",
+        "CASE id % 3 WHEN 0 THEN (id div 3) % 400 / 40"
+        " WHEN 1 THEN 5 + pow(rand(1) * 2, 3) ELSE 2 END AS lon",
+        "CASE id % 3 WHEN 0 THEN (id div 1200) / 40"
+        " WHEN 1 THEN 5 - pow(rand(2) * 2, 3) ELSE 2 END AS lat",
     )
     lon, lat = (column.to_numpy() for column in nodes.select("lon", "lat").toArrow().columns)
     random = np.random.default_rng(3)
@@ -101,7 +103,9 @@ def test_map_sample_draws_twenty_per_cell_and_keeps_the_counts(spark, data_dir):
 
 
 def test_map_sample_is_unbiased_and_depends_on_the_seed_alone(spark):
-    nodes = spark.range(20_000).selectExpr("id AS node_id", "double(id div 200) AS lon", "0D AS lat")
+    nodes = spark.range(20_000).selectExpr(
+        "id AS node_id", "double(id div 200) AS lon", "0D AS lat"
+    )
 
     sample = rows(sample_per_cell(nodes), "node_id")
 
@@ -189,12 +193,18 @@ def test_modes_of_the_archive_are_orthonormal_and_explain_what_they_claim(spark,
         SELECT node_id, time_id, hs - avg(hs) OVER (PARTITION BY node_id) AS anomaly
         FROM timed SEMI JOIN mesh_nodes USING (node_id)"""
     node, time, anomaly = (column.to_numpy() for column in run_sql(data_dir, sql).columns)
-    (node_ids, node), (time_ids, time) = (np.unique(ids, return_inverse=True) for ids in (node, time))
+    (node_ids, node), (time_ids, time) = (
+        np.unique(ids, return_inverse=True) for ids in (node, time)
+    )
 
     modes = wave_series.wave_variability_modes(spark, data_dir)
 
-    patterns = as_matrix(rows(modes.where("part = 'pattern'"), "node_id", "mode_no", "value"), node_ids)
-    series = as_matrix(rows(modes.where("part = 'series'"), "time_id", "mode_no", "value"), time_ids)
+    patterns = as_matrix(
+        rows(modes.where("part = 'pattern'"), "node_id", "mode_no", "value"), node_ids
+    )
+    series = as_matrix(
+        rows(modes.where("part = 'series'"), "time_id", "mode_no", "value"), time_ids
+    )
     shares = [share for _, share in rows(modes.select("mode_no", "explained_share").distinct())]
     projection = np.zeros_like(series)
     np.add.at(projection, time, anomaly[:, None] * patterns[node])
@@ -210,7 +220,9 @@ def test_a_correction_learnt_on_earlier_pairs_lowers_the_error_of_later_ones(spa
         (at(hour), hs, 1.3 * hs - 0.4 + random.normal(0, 0.05))
         for hour, hs in enumerate(random.uniform(0.5, 5, 400), start=-200)
     ]
-    pairs = table(spark, "observed_at timestamp, hs double, hs_obs double", [*records, (at(999), 0.0, 0.0)])
+    pairs = table(
+        spark, "observed_at timestamp, hs double, hs_obs double", [*records, (at(999), 0.0, 0.0)]
+    )
 
     corrected = train_and_evaluate(pairs, NEW_YEAR, str(tmp_path))
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shoalmesh.functions import geometry, instants, numeric, text
-from shoalmesh.functions.boxes import Box, bbox_overlaps
+from shoalmesh.functions.boxes import Box, bbox_overlaps, float32_reach
 from shoalmesh.functions.curve import hilbert_index
 from shoalmesh.functions.sphere import distance_m
 from tests.builders import INF, NAN, at, table
@@ -37,12 +37,25 @@ def test_bounding_box_test_widens_both_sides_to_single_precision(spark, bounds):
     for bound in [*bounds, 0.0, 1.0, -1.0, 128.0, -128.0, 2.0**-126, 1e-50, 114.65022, 1e39, -1e39]:
         low, high = widened(bound)
         steps = widened(math.nextafter(low, -INF))[0], widened(math.nextafter(high, INF))[1]
-        near = [math.nextafter(x, side) for x in (bound, low, high, *steps) for side in (-INF, x, INF)]
+        near = [
+            math.nextafter(x, side) for x in (bound, low, high, *steps) for side in (-INF, x, INF)
+        ]
         cases += [(bound, x) for x in near if math.isfinite(x)]
     test = bbox_overlaps(Box("x", 0.0, "x", 0.0), Box("bound", 0.0, "bound", 0.0))
 
     assert evaluate(spark, "bound double, x double", cases, test) == [
-        widened(x)[0] <= widened(bound)[1] and widened(bound)[0] <= widened(x)[1] for bound, x in cases
+        widened(x)[0] <= widened(bound)[1] and widened(bound)[0] <= widened(x)[
+            1
+        ] for bound, x in cases
+    ]
+
+
+def test_constant_boxes_are_widened_like_columns(spark):
+    bounds = [0.0, 1.0, -1.0, 114.25, 114.65022, -22.030046, 1e-50, 2.0**-126, 1e39, -1e39]
+    reach = F.struct(*float32_reach(Box(*["bound"] * 4)))
+
+    assert evaluate(spark, "bound double", bounds, reach) == [
+        float32_reach(Box(*[bound] * 4)) for bound in bounds
     ]
 
 
@@ -55,7 +68,9 @@ def test_ratios_round_exactly_with_halves_away_from_zero(spark, pairs):
         exact = Fraction(dividend, divisor)
         return math.copysign(math.floor(abs(exact) * 1000 + Fraction(1, 2)) / 1000, exact)
 
-    found = evaluate(spark, "a long, b long", pairs, numeric.rounded_ratio(F.col("a"), F.col("b"), 3))
+    found = evaluate(
+        spark, "a long, b long", pairs, numeric.rounded_ratio(F.col("a"), F.col("b"), 3)
+    )
 
     assert found == [expected(*pair) if pair[1] else None for pair in pairs]
 
@@ -70,7 +85,9 @@ def test_only_plain_finite_decimals_parse(spark):
 
 
 def test_truncation_gives_null_for_what_no_integer_can_hold(spark):
-    cases = {2.9: 2, -2.9: -2, -(2.0**63): -(2**63), 2.0**63: None, -1e19: None, NAN: None, INF: None}
+    cases = {
+        2.9: 2, -2.9: -2, -(2.0**63): -(2**63), 2.0**63: None, -1e19: None, NAN: None, INF: None
+    }
 
     found = evaluate(spark, "v double", cases, numeric.truncate_to_long(F.col("v")))
 
@@ -132,7 +149,9 @@ def test_calendar_fields_are_utc_in_any_session(spark):
         instants.elapsed_ms(F.lit(at(0)), "t"),
     )
 
-    assert evaluate(spark, "t timestamp", [at(0), at(-1 / 3.6e9), at(0.5), at(-hour - 0.75)], fields) == [
+    assert evaluate(
+        spark, "t timestamp", [at(0), at(-1 / 3.6e9), at(0.5), at(-hour - 0.75)], fields
+    ) == [
         ("2015-01", 0, 0, 0),
         ("2014-12", -1, 0, -0.001),
         ("2015-01", 0, 1, 1_800_000),

@@ -84,7 +84,9 @@ def test_zones_hold_their_ring_and_follow_the_even_odd_rule(spark):
 
 
 def test_neighbourhoods_reach_across_the_date_line_and_the_pole(spark):
-    nodes = [(1, -179.999, 0.0), (2, 180.002, 0.0), (3, 179.0, 0.0), (4, -170.0, 89.999), (5, 7.0, 8.0)]
+    nodes = [
+        (1, -179.999, 0.0), (2, 180.002, 0.0), (3, 179.0, 0.0), (4, -170.0, 89.999), (5, 7.0, 8.0)
+    ]
     points = [(1, 179.999, 0.0, 500.0), (2, 10.0, 89.999, 500.0), (3, 7.0, 8.0, 0.0)]
     nodes = table(spark, "mesh_nodes", nodes)
     points = table(spark, "id long, lon double, lat double, radius_m double", points)
@@ -115,7 +117,9 @@ def test_welding_writes_the_repaired_mesh_and_is_final(spark, seamed, tmp_path):
     twice = exports.export_welded(once, f"{tmp_path}/twice")
 
     assert rows(spark.read.parquet(f"{tmp_path}/once/removed_nodes")) == [(40, 20)]
-    assert rows(once.nodes, "node_id") == rows(twice.nodes, "node_id") == [(10,), (20,), (30,), (50,)]
+    assert rows(once.nodes, "node_id") == rows(twice.nodes, "node_id") == [
+        (10,), (20,), (30,), (50,)
+    ]
     assert rows(once.faces) == [(5, 10, 20, 30, False), (6, 20, 50, 30, True)]
     assert rows(twice.faces) == [(5, 10, 20, 30, False), (6, 20, 50, 30, False)]
 

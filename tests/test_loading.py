@@ -31,7 +31,9 @@ def stop(_):
 
 @pytest.fixture
 def dirty_delivery(spark):
-    nodes = [(3, 0.0, 1.0), (1, 0.0, 0.0), (2, 2.0, 0.0), (4, NAN, 0.0), (5, 1.0, 1.0), (5, 1.0, 1.0)]
+    nodes = [
+        (3, 0.0, 1.0), (1, 0.0, 0.0), (2, 2.0, 0.0), (4, NAN, 0.0), (5, 1.0, 1.0), (5, 1.0, 1.0)
+    ]
     faces = [(9, 1, 3, 2), (8, 1, 2, 4), (None, 1, 2, 3), (7, 1, 2, 3), (7, 1, 2, None)]
     return (
         table(spark, "nodes_staging", [*nodes, (None, None, 0.0)]),
@@ -40,14 +42,18 @@ def dirty_delivery(spark):
     )
 
 
-def test_a_load_stores_geometry_in_id_order_and_rejects_rows_with_reasons(spark, store, dirty_delivery):
+def test_a_load_stores_geometry_in_id_order_and_rejects_rows_with_reasons(
+    spark, store, dirty_delivery
+):
     report = loading.load_mesh(store, *dirty_delivery)
 
     stored = contents(store)
     assert rows(report) == [("mesh_faces", 1, 4), ("nodes", 3, 4), ("times", 1, 0)]
     assert pq.read_table(local_files(store.read("nodes")))["node_id"].to_pylist() == [1, 2, 3]
     assert stored["nodes"][1] == (2, 2, 0, (2, 0, 4326))
-    assert stored["mesh_faces"] == [(9, 1, 3, 2, ([(0, 0), (0, 1), (2, 0), (0, 0)], (0, 0, 2, 1), 4326))]
+    assert stored["mesh_faces"] == [
+        (9, 1, 3, 2, ([(0, 0), (0, 1), (2, 0), (0, 0)], (0, 0, 2, 1), 4326))
+    ]
     assert [row[-1] for row in stored["rejected_nodes"]] == [
         "null_key,bad_coordinate",
         "bad_coordinate",
@@ -80,7 +86,9 @@ def test_a_stopped_load_keeps_the_old_tables_and_a_rerun_replaces_them(
     assert set(shared.iterdir()) <= scratch_before
 
 
-def test_a_strict_load_names_the_broken_constraints_and_changes_nothing(spark, store, dirty_delivery):
+def test_a_strict_load_names_the_broken_constraints_and_changes_nothing(
+    spark, store, dirty_delivery
+):
     loading.load_strict(store, *square(spark))
     before = contents(store)
     doubled_instant = table(spark, "time_steps", [(1, at(0)), (2, at(0))])
@@ -96,7 +104,8 @@ def test_a_strict_load_names_the_broken_constraints_and_changes_nothing(spark, s
 def test_a_sound_strict_load_replaces_both_tables(spark, store):
     loading.load_strict(store, *square(spark))
 
-    nodes, faces = table(spark, "mesh_nodes", [(8, 1.0, 2.0)]), table(spark, "mesh_faces", [(5, 8, 8, 8)])
+    nodes = table(spark, "mesh_nodes", [(8, 1.0, 2.0)])
+    faces = table(spark, "mesh_faces", [(5, 8, 8, 8)])
     audit = loading.load_strict(store, nodes, faces)
 
     assert audit == {"nodes": {None: 1}, "mesh_faces": {None: 1}}
@@ -130,7 +139,9 @@ def test_instants_pass_through_csv_as_whole_utc_seconds(spark, store, tmp_path):
 
     loaded = loading.load_time_csv(store, str(tmp_path))
 
-    lines = {line for file in tmp_path.glob("times/*.csv") for line in file.read_text().splitlines()}
+    lines = {
+        line for file in tmp_path.glob("times/*.csv") for line in file.read_text().splitlines()
+    }
     assert {"time_id,time_utc", "0,2015-01-01 00:00:00+00", "1,2015-03-08 02:30:00+00"} < lines
     assert loaded.sort("time_id").toArrow()["time_utc"].to_pylist() == [at(0), *map(at, hours[1:])]
 
@@ -174,7 +185,9 @@ def test_the_archive_holds_clean_latest_values_and_quarantines_the_rest(spark, s
 
 
 def test_copies_and_late_old_revisions_leave_the_archive_as_it_is(spark, store):
-    batches = [[(1, 1, 2, 2.0)], [(1, 1, 1, 1.0), (1, 1, 2, 2.0)], [(1, 1, 3, None), (2, 1, 1, 5.0)]]
+    batches = [
+        [(1, 1, 2, 2.0)], [(1, 1, 1, 1.0), (1, 1, 2, 2.0)], [(1, 1, 3, None), (2, 1, 1, 5.0)]
+    ]
     outcomes = []
     for batch in [*batches, batches[-1]]:
         with store.transaction() as changes:

@@ -27,7 +27,7 @@ def many_partitions(spark):
 
 
 @pytest.fixture(params=[("200000", "1000000"), ("0", "1000000"), ("1500", "40")], ids=str)
-def any_join_strategy(spark, request):
+def any_strategy(spark, request):
     names = "spark.shoalmesh.broadcastRows", "spark.shoalmesh.taskRows"
     with session_settings(spark, dict(zip(names, request.param))):
         yield
@@ -46,7 +46,7 @@ def touch(a: tuple, b: tuple) -> bool:
     return a[1] <= b[3] and b[1] <= a[3] and a[2] <= b[4] and b[2] <= a[4]
 
 
-@pytest.mark.usefixtures("any_join_strategy")
+@pytest.mark.usefixtures("any_strategy")
 def test_grid_joins_find_every_pair_once(spark):
     left, right = random_boxes(1), random_boxes(2)
     lefts, rights = table(spark, BOX_SCHEMA, left), table(spark, BOX_SCHEMA, right)
@@ -88,19 +88,23 @@ def test_only_tables_within_the_limit_are_broadcast(spark, n_rows, is_broadcast)
 
 @pytest.mark.usefixtures("many_partitions")
 def test_numbers_run_without_gaps_across_partitions(spark):
-    ranked, count = numbered(spark.range(5000).select(F.xxhash64("id").alias("key")), ["key"], "rank")
+    ranked, count = numbered(
+        spark.range(5000).select(F.xxhash64("id").alias("key")), ["key"], "rank"
+    )
 
     assert len(ranked.inputFiles()) > 1
     assert [rank for _, rank in rows(ranked)] == list(range(count)) == list(range(5000))
 
 
-@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.usefixtures("many_partitions", "any_strategy")
 def test_percentiles_interpolate_in_groups_that_span_partitions(spark):
     crowd = np.random.default_rng(0).integers(0, 50, 3000).astype(float).tolist() + [7.0] * 2000
     groups = {"hot": crowd, "four": [1.0, 2.0, 3.0, 10.0, None], None: [5.0], "empty": [None]}
     values = table(spark, "key string, v double", [(k, v) for k, vs in groups.items() for v in vs])
 
-    found = exact_percentiles(values, ["key"], "v", {"half": 0.5, "most": 0.99}, {"n": F.count("*")})
+    found = exact_percentiles(
+        values, ["key"], "v", {"half": 0.5, "most": 0.99}, {"n": F.count("*")}
+    )
 
     assert_rows(
         found,

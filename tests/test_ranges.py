@@ -57,7 +57,9 @@ def share_read(stored, **spans: tuple) -> float:
         for group in map(metadata.row_group, range(metadata.num_row_groups)):
             columns = map(group.column, range(group.num_columns))
             bounds = {c.path_in_schema.rpartition(".")[2]: c.statistics for c in columns}
-            if all(bounds[c].min <= high and low <= bounds[c].max for c, (low, high) in spans.items()):
+            if all(
+                bounds[c].min <= high and low <= bounds[c].max for c, (low, high) in spans.items()
+            ):
                 n_read += group.num_rows
     return n_read / stored.count()
 
@@ -97,7 +99,9 @@ def test_a_node_counts_in_every_range_that_holds_it(spark, nodes, tmp_path):
     assert rows(written.groupBy("range_name").count()) == report
 
 
-@pytest.mark.parametrize("function, method", [("intersects_box", "intersects"), ("bbox_overlaps", "bbox")])
+@pytest.mark.parametrize(
+    "function, method", [("intersects_box", "intersects"), ("bbox_overlaps", "bbox")]
+)
 def test_sql_functions_agree_with_the_expressions(spark, store, nodes, function, method):
     sql.register_functions(spark)
     sql.register_views(store)
@@ -166,10 +170,13 @@ def test_timing_reports_come_in_range_and_method_order(spark):
         ("A_tiny", "bbox"): [4000, 6000],
         ("A_tiny", "tabular"): [1000, 2000, 3000, 10000],
     }
-    records = [(*key, 1, at(0), at(us / 3.6e9)) for key, times in microseconds.items() for us in times]
+    records = [
+        (*key, 1, at(0), at(us / 3.6e9)) for key, times in microseconds.items() for us in times
+    ]
     runs = table(spark, "query_timings", records)
 
-    summary, comparison = timings.summarize_runs(runs).collect(), timings.compare_methods(runs).collect()
+    summary = timings.summarize_runs(runs).collect()
+    comparison = timings.compare_methods(runs).collect()
 
     assert [row[:2] for row in summary] == list(reversed(microseconds))
     assert summary[0][3:] == (2.5, 4)

@@ -60,6 +60,7 @@ def test_a_merge_rewrites_only_the_files_it_touches(spark, store):
     assert rows(changed) == [(2, "B", "updated"), (9, "i", "inserted")]
     assert rows(store.read("a")) == [(1, "a"), (2, "B"), (3, "c"), (4, "d"), (9, "i")]
     assert files.issuperset(untouched) and files.isdisjoint(touched)
+    assert store.snapshot().unused_files().count() == len(touched)
 
 
 def test_only_unseen_keys_are_appended_and_empty_batches_change_nothing(spark, store):

@@ -26,9 +26,10 @@ def feed(spark, tmp_path, monkeypatch):
     def run(start, name, first, second):
         for records, stop in ((first, stop_before_commit), (second, stop_after_commit)):
             deliver_backlog(table(spark, name, records).coalesce(1), inbox, min_files=1)
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+            with monkeypatch.context() as patch:
                 patch.setattr(Transaction, "commit", stop)
-                start(read_arrivals(spark, inbox, name)).awaitTermination()
+                with pytest.raises(StreamingQueryException, match="stopped"):
+                    start(read_arrivals(spark, inbox, name)).awaitTermination()
             start(read_arrivals(spark, inbox, name)).awaitTermination()
 
     return run
