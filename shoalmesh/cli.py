@@ -16,14 +16,15 @@ from shoalmesh.jobs.end_to_end import convert_load_query
 from shoalmesh.jobs.range_timing import time_range_counts
 from shoalmesh.operators import timings
 from shoalmesh.operators.mesh import Mesh
-from shoalmesh.operators.ranges import METHODS
+from shoalmesh.operators.ranges import METHODS, scan_costs
 from shoalmesh.operators.reports import table_counts
 from shoalmesh.operators.time_axis import HINDCAST_AXIS, TimeAxis
 from shoalmesh.operators.zones import Zones
 from shoalmesh.queries.catalog import QUERIES
-from shoalmesh.regions import EXAMPLE_REGION
+from shoalmesh.regions import EXAMPLE_REGION, STANDARD_RANGES
 from shoalmesh.session import build_session
 from shoalmesh.sources.decoders import DECODERS
+from shoalmesh.sources.deliveries import read_delivery
 from shoalmesh.sources.inputs import read_input, read_inputs
 from shoalmesh.sources.store import TableStore
 from shoalmesh.streaming import meshes, observations, waves
@@ -65,6 +66,14 @@ def _convert(
     return conversion.convert_folder(spark, source, output, decoder, TimeAxis(*axis), strict)
 
 
+def _convert_files(
+    spark: SparkSession, node_file: str, time_file: str, output: str, file_format: str, axis: list
+) -> DataFrame:
+    """Convert one node file and its time file to Parquet, as mesh 1."""
+    files = read_delivery(spark, node_file, time_file, mesh_id=1)
+    return conversion.convert_files(files, output, DECODERS[file_format], TimeAxis(*axis))
+
+
 def _convert_new(spark: SparkSession, source: str, store: str, file_format: str) -> DataFrame:
     """Add the nodes of deliveries that no earlier run has handled."""
     conversion.convert_new_deliveries(TableStore(spark, store), source, DECODERS[file_format])
@@ -92,7 +101,7 @@ def _merge(spark: SparkSession, source: str, store: str) -> DataFrame:
 
 
 def _nodes(spark: SparkSession, store: str, box: list[float] | None, method: str) -> DataFrame:
-    """List the loaded nodes in a box."""
+    """List the loaded nodes in a box, by default the example region."""
     return lookups.region_with_face_counts(TableStore(spark, store), _box(box), method)
 
 
@@ -109,6 +118,18 @@ def _cluster(spark: SparkSession, store: str) -> DataFrame:
     return _counts(TableStore(spark, store))
 
 
+def _scan_costs(spark: SparkSession, store: str, box: list[float] | None) -> DataFrame:
+    """Show how much of the loaded node table a box reads, or else each standard range."""
+    ranges = {"box": Box(*box)} if box else STANDARD_RANGES
+    return scan_costs(TableStore(spark, store).read("nodes"), ranges)
+
+
+def _compact(spark: SparkSession, store: str, table: str, keys: list[str]) -> DataFrame:
+    """Rewrite a table in key order, and list the files that the store no longer uses."""
+    TableStore(spark, store).compact(table, *keys)
+    return TableStore(spark, store).snapshot().unused_files()
+
+
 def _export_layers(spark: SparkSession, store: str, output: str) -> DataFrame:
     """Export the loaded mesh as CSV layers with well-known text."""
     tables = TableStore(spark, store).snapshot()
@@ -190,6 +211,7 @@ def _instant(text: str) -> datetime:
 
 _COMMANDS = {
     "convert": _convert,
+    "convert-files": _convert_files,
     "convert-new": _convert_new,
     "load": _load,
     "load-staged": _load_staged,
@@ -197,6 +219,8 @@ _COMMANDS = {
     "nodes": _nodes,
     "run": _run,
     "cluster": _cluster,
+    "scan-costs": _scan_costs,
+    "compact": _compact,
     "export-layers": _export_layers,
     "load-fields": _load_fields,
     "extract-fields": _extract_fields,
@@ -210,7 +234,11 @@ _COMMANDS = {
 _POSITIONAL = {
     "source": {"help": "the input folder"},
     "output": {"help": "the output folder"},
+    "node_file": {"help": "the file with the coordinates and the face matrix"},
+    "time_file": {"help": "the file with the time variable"},
     "store": {"help": "the folder of the table store"},
+    "table": {"help": "the name of a table in the store"},
+    "keys": {"nargs": "+", "help": "the columns to sort by"},
     "start": {"type": _instant, "help": "the first instant, in ISO form; UTC unless it says"},
     "end": {"type": _instant, "help": "the instant before which the period ends"},
     "statement": {"help": "the SQL text"},
@@ -221,7 +249,7 @@ _OPTIONAL = {
     "file_format": {"choices": DECODERS, "default": "npz"},
     "axis": {"nargs": 3, "type": int, "default": HINDCAST_AXIS, "metavar": TimeAxis._fields},
     "strict": {"action": "store_true", "help": "stop on a fault instead of working around it"},
-    "box": {"nargs": 4, "type": float, "metavar": Box._fields, "help": "default: example region"},
+    "box": {"nargs": 4, "type": float, "metavar": Box._fields, "help": "a box of your own"},
     "mesh_id": {"type": int, "help": "load only this mesh, ready for merges and wave values"},
     "method": {"choices": METHODS, "default": "tabular"},
     "runs": {"type": int, "default": 50, "help": "timed runs per range and method"},

@@ -63,6 +63,11 @@ def extent(x: Column | str, y: Column | str) -> Box:
     return Box(F.min(x), F.min(y), F.max(x), F.max(y))
 
 
+def enclosing(box: Box) -> Box:
+    """Aggregates for the smallest box around a group's ordered boxes."""
+    return Box(F.min(box.xmin), F.min(box.ymin), F.max(box.xmax), F.max(box.ymax))
+
+
 def in_range(x: Column | str, y: Column | str, box: Box) -> Column:
     """The tabular test: both coordinates lie between the bounds as given, ends included."""
     xmin, ymin, xmax, ymax = box.columns()

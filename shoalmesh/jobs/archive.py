@@ -21,7 +21,7 @@ from shoalmesh.operators.fields import (
 from shoalmesh.operators.mesh import require_single_mesh
 from shoalmesh.plans.joins import narrowed
 from shoalmesh.plans.layout import for_lookups
-from shoalmesh.plans.scratch import materialize_observed, staging
+from shoalmesh.plans.scratch import materialize_counted, staging
 from shoalmesh.sources.formats import write_parquet
 from shoalmesh.sources.store import TableStore, Transaction
 
@@ -39,33 +39,23 @@ def load_fields(store: TableStore, raw: DataFrame, nodes: DataFrame, times: Data
         .when(~is_measured("hs"), "bad_hs")
         .otherwise("loaded")
     )
-    was_rerun = (F.min("revision") < F.max("revision")).alias("was_rerun")
+    oldest = F.min("revision").alias("first_revision"), F.min_by("tp", "revision").alias("first_tp")
+    columns = [*raw.columns, "time_utc"]
     with staging(store.spark), store.transaction() as changes:
-        latest, counts = materialize_observed(
-            latest_revisions(raw, was_rerun)
+        latest, n_latest = materialize_counted(
+            latest_revisions(raw, *oldest)
             .join(nodes.select("node_id", F.lit(True).alias("known_node")), "node_id", "left")
             .join(times, "time_id", "left")
-            .select(*raw.columns, "time_utc", "was_rerun", status.alias("status")),
-            rows=F.count("*"),
-            reruns=F.count_if("was_rerun"),
+            .withColumn("status", status)
         )
-        sound = without_fill_values(latest.where("status = 'loaded'").drop("was_rerun", "status"))
-        in_order = for_lookups(sound, counts["rows"], "time_utc", "node_id")
-        loaded = changes.replace("wave_fields", in_order)
-        faulty = latest.where("status != 'loaded'").drop("was_rerun")
+        sound = without_fill_values(latest.where("status = 'loaded'").select(columns))
+        loaded = changes.replace("wave_fields", for_lookups(sound, n_latest, "time_utc", "node_id"))
+        faulty = latest.where("status != 'loaded'").select(*columns, "status")
         quarantined = changes.replace("quarantined_fields", faulty)
-
-        reruns = latest.where("was_rerun").selectExpr(*FIELD_KEY, "time_utc", "revision AS newest")
-        superseded = (
-            narrowed(raw.select(*FIELD_KEY, "revision", "tp"), reruns, counts["reruns"], FIELD_KEY)
-            .distinct()
-            .join(reruns, FIELD_KEY)
-            .where("revision < newest")
-        )
         rows = (
             _report_rows(loaded, F.lit("loaded"))
             .union(_report_rows(quarantined, F.col("status")))
-            .union(_report_rows(superseded, F.lit("superseded")))
+            .union(_report_rows(_superseded(raw, latest), F.lit("superseded")))
         )
         return changes.replace("field_load_report", _monthly_counts(rows))
 
@@ -94,6 +84,28 @@ def extract_fields(
     return write_parquet(extract, output_folder, "field_extract")
 
 
+def _superseded(raw: DataFrame, latest: DataFrame) -> DataFrame:
+    """The node_id, time_utc and tp of each revision that a higher one has replaced.
+
+    First revisions are already known from `latest`. Only those in between are looked up in the raw
+    rows, which leaves the bulk of them out of the shuffle.
+    """
+    reruns = latest.where("first_revision < revision")
+    spans = reruns.where("first_revision + 1 < revision").selectExpr(
+        *FIELD_KEY, "time_utc", "first_revision", "revision AS last_revision"
+    )
+    lowest, n_spans = spans.agg(F.min("first_revision"), F.count("*")).first()
+    later = raw.where(F.col("revision") > F.lit(lowest)).select(*FIELD_KEY, "revision", "tp")
+    between = (
+        narrowed(later, spans, n_spans, FIELD_KEY)
+        .distinct()
+        .join(spans, FIELD_KEY)
+        .where("first_revision < revision AND revision < last_revision")
+    )
+    firsts = reruns.selectExpr("node_id", "time_utc", "first_tp AS tp")
+    return firsts.unionByName(between.select(firsts.columns))
+
+
 def _report_rows(table: DataFrame, status: Column) -> DataFrame:
     month = utc_month_start("time_utc").alias("month")
     return table.select(month, status.alias("status"), "node_id", "tp")

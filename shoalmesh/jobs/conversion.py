@@ -27,14 +27,26 @@ def convert_folder(
     axis: TimeAxis | None = HINDCAST_AXIS,
     strict: bool = False,
 ) -> DataFrame:
-    """Convert a delivery folder, and return each delivery's status, counts and extent.
+    """Convert all deliveries in a delivery folder; see `convert_files`."""
+    files = read_delivery_folder(spark, input_folder)
+    return convert_files(files, output_folder, decoder, axis, strict)
+
+
+def convert_files(
+    files: DataFrame,
+    output_folder: str,
+    decoder: Decoder = decode_npz,
+    axis: TimeAxis | None = HINDCAST_AXIS,
+    strict: bool = False,
+) -> DataFrame:
+    """Convert the deliveries of a file table, and return each one's status, counts and extent.
 
     Writes nodes, mesh_faces, deliveries and a text report, replacing earlier output, and also
     times unless `axis` is None. A bad delivery is reported and skipped. With `strict`, a
     quadrilateral fails the job instead of losing its fourth vertex.
     """
-    with staging(spark):
-        decoded = materialize(decode_arrays(read_delivery_folder(spark, input_folder), decoder))
+    with staging(files.sparkSession):
+        decoded = materialize(decode_arrays(files, decoder))
         status = materialize(arrays.delivery_status(decoded))
         sound = decoded.join(status.where(F.col("status") == "ok"), "mesh_id", "left_semi")
         faces = write_parquet(arrays.faces_from_arrays(sound, strict), output_folder, "mesh_faces")

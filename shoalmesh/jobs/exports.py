@@ -7,7 +7,7 @@ from shoalmesh.functions.boxes import Box
 from shoalmesh.functions.geometry import SRID
 from shoalmesh.functions.text import wkt_point, wkt_polygon, wkt_position
 from shoalmesh.operators.coarsening import coarsen, valid_triangles
-from shoalmesh.operators.editing import submesh, weld
+from shoalmesh.operators.editing import renumber_by_location, submesh, weld
 from shoalmesh.operators.mesh import Mesh, at_vertices
 from shoalmesh.plans.scratch import materialize, staging
 from shoalmesh.sources.formats import read_csv, write_csv, write_parquet
@@ -41,6 +41,12 @@ def export_submesh(mesh: Mesh, box: Box, output_folder: str) -> Mesh:
         return _write_mesh(submesh(*mesh, box), output_folder)
 
 
+def export_renumbered(mesh: Mesh, output_folder: str) -> Mesh:
+    """Write and return the mesh with ids that follow location, each beside its old id."""
+    with staging(mesh.nodes.sparkSession):
+        return _write_mesh(renumber_by_location(*mesh), output_folder)
+
+
 def export_welded(mesh: Mesh, output_folder: str) -> Mesh:
     """Write and return the mesh with its seams closed; removed_nodes maps the merged ids."""
     with staging(mesh.nodes.sparkSession):

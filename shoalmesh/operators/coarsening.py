@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalmesh.functions import triangles
-from shoalmesh.functions.curve import hilbert_index
 from shoalmesh.functions.triangles import FACE
 from shoalmesh.operators.mesh import FACE_COLUMNS, counter_clockwise, with_corners
 from shoalmesh.operators.overlay import overlapping_pairs
-from shoalmesh.operators.topology import edges, is_boundary, with_duplicate_of
+from shoalmesh.operators.topology import EDGE, face_sides, is_boundary, with_duplicate_of
+from shoalmesh.plans.curve import with_hilbert_index
 from shoalmesh.plans.limits import task_count
 from shoalmesh.plans.scratch import materialize, materialize_counted
 from shoalmesh.plans.tasks import map_arrays
@@ -41,22 +41,33 @@ def valid_triangles(faces: DataFrame, nodes: DataFrame) -> DataFrame:
     single = with_duplicate_of(faces).where(F.isnull("duplicate_of"))
     solid = with_corners(single, nodes).where(triangles.turn() != 0).select(_COLUMNS)
     solid = materialize(counter_clockwise(solid))
-    coast = edges(solid).where(is_boundary())
-    unshared = coast.groupBy(F.col("first_face").alias("face_id")).count()
+    # Overlaps are rare. Once they are written Spark knows that, and joins them without a shuffle.
+    overlaps = materialize(
+        materialize(overlapping_pairs(solid))
+        .withColumn("face_id", F.explode(F.array("face_lo", "face_hi")))
+        .join(solid, "face_id")
+    )
+    contested = face_sides(overlaps).select(*EDGE)
+    unshared = (
+        face_sides(solid)
+        .join(contested, EDGE, "left_semi")
+        .groupBy(*EDGE)
+        .agg(F.count("*").alias("n_faces"), F.min("face_id").alias("face_id"))
+        .where(is_boundary())
+        .groupBy("face_id")
+        .count()
+    )
     strayness = F.struct(
         F.coalesce("count", F.lit(0)).alias("unshared"),
         (-triangles.area()).alias("smallness"),
         "face_id",
     )
     strays = (
-        overlapping_pairs(solid)
-        .withColumn("face_id", F.explode(F.array("face_lo", "face_hi")))
-        .join(solid, "face_id")
-        .join(unshared, "face_id", "left")
+        overlaps.join(unshared, "face_id", "left")
         .groupBy("face_lo", "face_hi")
         .agg(F.max(strayness)["face_id"].alias("face_id"))
     )
-    return solid.join(strays, "face_id", "left_anti")
+    return solid.join(materialize(strays), "face_id", "left_anti")
 
 
 def coarsen(faces: DataFrame, spacing_deg: float) -> DataFrame:
@@ -64,11 +75,15 @@ def coarsen(faces: DataFrame, spacing_deg: float) -> DataFrame:
 
     The remaining faces and nodes keep their ids.
     """
-    centre = hilbert_index(*triangles.CENTRE)
     faces, n_faces = materialize_counted(faces.select(_COLUMNS))
     while True:
         n_tiles, n_before = task_count(faces.sparkSession, n_faces), n_faces
-        tiles = faces.repartitionByRange(n_tiles, centre, "face_id").sortWithinPartitions("face_id")
+        tiles = (
+            with_hilbert_index(faces, "curve", *triangles.CENTRE)
+            .repartitionByRange(n_tiles, "curve", "face_id")
+            .select(_COLUMNS)
+            .sortWithinPartitions("face_id")
+        )
         thinned = map_arrays(tiles, partial(_thin_tile, spacing_deg), _SCHEMA)
         faces, n_faces = materialize_counted(thinned)
         if n_tiles == 1 or n_faces >= _WORTH_ANOTHER_SWEEP * n_before:

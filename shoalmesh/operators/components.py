@@ -10,9 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoalmesh.operators.mesh import has_distinct_vertices
 from shoalmesh.operators.topology import EDGE, both_ways
-from shoalmesh.plans.joins import lookup
 from shoalmesh.plans.limits import task_count
 from shoalmesh.plans.scratch import materialize, materialize_counted
 from shoalmesh.plans.tasks import dense_index, map_arrays
@@ -25,29 +23,16 @@ def connected_components(links: DataFrame, scope: str | None = None) -> DataFram
     graphs, such as time steps; it is returned too.
     """
     graph = (F.col(scope) if scope else F.lit(0)).cast("long").alias("scope")
-    labels = _least_connected(links.select(graph, *EDGE)).withColumnRenamed("root", "component_id")
+    arcs = links.select(graph, *EDGE).toDF("scope", "node_id", "neighbour")
+    labels = _least_connected(arcs).withColumnRenamed("root", "component_id")
     return labels.withColumnRenamed("scope", scope) if scope else labels.drop("scope")
 
 
-def water_bodies(nodes: DataFrame, faces: DataFrame) -> DataFrame:
-    """Every node with its component's id and size. A node without edges is its own component."""
-    # Two sides already connect a triangle.
-    links = faces.where(has_distinct_vertices()).selectExpr(
-        "stack(2, node_a, node_b, node_a, node_c) AS (node_lo, node_hi)"
-    )
-    labels = materialize(connected_components(links))
-    sizes = labels.groupBy("component_id").agg(F.count("*").alias("component_size"))
-    return nodes.join(lookup(labels, sizes, ["component_id"]), "node_id", "left").select(
-        "node_id",
-        F.coalesce("component_id", "node_id").alias("component_id"),
-        F.coalesce("component_size", F.lit(1)).alias("component_size"),
-    )
-
-
-def _least_connected(links: DataFrame) -> DataFrame:
-    links, n_links = materialize_counted(links)
-    n_tasks = task_count(links.sparkSession, 2 * n_links)
-    arcs = both_ways(links).repartitionByRange(n_tasks, "scope", "node_id", "neighbour")
+def _least_connected(arcs: DataFrame) -> DataFrame:
+    """Each node of the arcs (scope, node_id, neighbour) with its component's least id as `root`."""
+    arcs, n_arcs = materialize_counted(arcs)
+    n_tasks = task_count(arcs.sparkSession, n_arcs)
+    arcs = arcs.repartitionByRange(n_tasks, "scope", "node_id", "neighbour")
     pieces = materialize(map_arrays(arcs, _local_roots, "scope long, node_id long, root long"))
     if n_tasks == 1:
         return pieces
@@ -55,7 +40,8 @@ def _least_connected(links: DataFrame) -> DataFrame:
     # A node has at most one row per task. Where its roots differ, their pieces belong together.
     least = F.min("root").over(Window.partitionBy("scope", "node_id"))
     between = pieces.select("scope", least.alias("node_lo"), F.col("root").alias("node_hi"))
-    merged = _least_connected(between.where("node_lo != node_hi").distinct())
+    # Sent both ways, all links of a piece come together, so each pass is sure to shrink the graph.
+    merged = _least_connected(both_ways(between.where("node_lo != node_hi").distinct()))
     return (
         pieces.groupBy("scope", "node_id")
         .agg(F.min("root").alias("root"))

@@ -12,8 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoalmesh.functions.curve import hilbert_index
 from shoalmesh.operators.topology import EDGE, both_ways, edges, is_boundary, with_lengths
+from shoalmesh.plans.curve import with_hilbert_index
 from shoalmesh.plans.limits import task_count
 from shoalmesh.plans.scratch import materialize, materialize_counted, materialize_observed
 from shoalmesh.plans.tasks import map_arrays
@@ -50,7 +50,7 @@ def boundary_distances(nodes: DataFrame, faces: DataFrame) -> DataFrame:
 
 def _tiled_arcs(nodes: DataFrame, faces: DataFrame) -> tuple[DataFrame, int]:
     """Each edge from both ends, in the tile of the end it leaves, with that end's known costs."""
-    on_curve = nodes.select("node_id", "lon", "lat", hilbert_index("lon", "lat").alias("curve"))
+    on_curve = with_hilbert_index(nodes.select("node_id", "lon", "lat"), "curve")
     start = F.when(is_boundary(), 0.0).otherwise(math.inf).alias("start")
     kept = *EDGE, "length_m", "curve_lo", "curve_hi", start
     measured, n_edges = materialize_counted(with_lengths(edges(faces), on_curve).select(*kept))

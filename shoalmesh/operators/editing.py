@@ -16,6 +16,7 @@ from shoalmesh.operators.mesh import (
     corners_to_polygon,
     has_distinct_vertices,
 )
+from shoalmesh.plans.curve import with_hilbert_index
 from shoalmesh.plans.joins import lookup
 from shoalmesh.plans.ordering import numbered
 from shoalmesh.plans.scratch import materialize
@@ -26,12 +27,20 @@ def submesh(nodes: DataFrame, faces: DataFrame, box: Box) -> Mesh:
 
     The old ids stay as source_node_id and source_face_id.
     """
-    kept = _renumbered(nodes.select(*NODE_COLUMNS).where(in_range("lon", "lat", box)), "node_id")
-    numbers = kept.selectExpr("source_node_id AS node_id", "node_id AS number")
-    inside = at_vertices(faces.select(*FACE_COLUMNS), numbers, {"number": "new_"}).selectExpr(
-        "face_id", *(f"new_{corner} AS node_{corner}" for corner in CORNERS)
-    )
-    return Mesh(kept, _renumbered(inside, "face_id"))
+    inside = nodes.select(*NODE_COLUMNS).where(in_range("lon", "lat", box))
+    kept = _renumbered(inside, "node_id")
+    return Mesh(kept, _renumbered(_on_new_numbers(faces, kept), "face_id"))
+
+
+def renumber_by_location(nodes: DataFrame, faces: DataFrame) -> Mesh:
+    """The same mesh with ids from 1 that follow a Hilbert curve, and the old ids as in `submesh`.
+
+    Nearby nodes and faces then have nearby ids. So any table in id order, the wave archive too, is
+    laid out by location, and the graph jobs need the fewest passes.
+    """
+    located = with_hilbert_index(nodes.select(*NODE_COLUMNS), "curve")
+    new_nodes = _renumbered(located, "node_id", "curve").drop("curve")
+    return Mesh(new_nodes, _renumbered(_on_new_numbers(faces, new_nodes), "face_id", "node_a"))
 
 
 def weld(nodes: DataFrame, faces: DataFrame) -> tuple[Mesh, DataFrame]:
@@ -89,7 +98,15 @@ def rebuilt_polygons(polygons: DataFrame, moved_nodes: DataFrame) -> DataFrame:
     )
 
 
-def _renumbered(table: DataFrame, row_id: str) -> DataFrame:
-    ranked, _ = numbered(table, [row_id], "_rank")
+def _on_new_numbers(faces: DataFrame, renumbered_nodes: DataFrame) -> DataFrame:
+    """The faces among the given nodes, with their vertices' new ids."""
+    numbers = renumbered_nodes.selectExpr("source_node_id AS node_id", "node_id AS number")
+    return at_vertices(faces.select(*FACE_COLUMNS), numbers, {"number": "new_"}).selectExpr(
+        "face_id", *(f"new_{corner} AS node_{corner}" for corner in CORNERS)
+    )
+
+
+def _renumbered(table: DataFrame, row_id: str, *order: str) -> DataFrame:
+    ranked, _ = numbered(table, [*order, row_id], "_rank")
     others = (name for name in table.columns if name != row_id)
     return ranked.selectExpr(f"_rank + 1 AS {row_id}", f"{row_id} AS source_{row_id}", *others)

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalmesh.functions.boxes import Box, in_range
+from shoalmesh.functions.instants import utc_date
 from shoalmesh.functions.numeric import is_measured, measured
 from shoalmesh.plans.joins import narrowed
-from shoalmesh.plans.scratch import materialize_counted
+from shoalmesh.plans.scratch import materialize_observed
 
 FIELD_KEY = ["node_id", "time_id"]
 MEASURES = ("hs", "tp", "dir_deg", "wind_speed")
@@ -49,14 +50,41 @@ def timed_values(fields: DataFrame, times: DataFrame) -> DataFrame:
     return valid_values(fields).join(times.select("time_id", "time_utc"), "time_id")
 
 
+def rerun_changes(fields: DataFrame) -> DataFrame:
+    """What reruns did to hs, per latest revision and the UTC day on which that was written.
+
+    Each value with several revisions is compared with its first. `n_repaired` counts those that
+    became usable and `n_spoiled` those that ceased to be. Changes are of those that stayed usable.
+    """
+    oldest = F.min("revision").alias("first_revision"), F.min_by("hs", "revision").alias("first_hs")
+    was_usable, is_usable = is_measured("first_hs"), is_measured("hs")
+    change = measured("hs") - measured("first_hs")
+    return (
+        latest_revisions(fields, *oldest)
+        .where("first_revision < revision")
+        .groupBy("revision", utc_date("written_at").alias("written_on"))
+        .agg(
+            F.count("*").alias("n_values"),
+            F.count_if(is_usable & ~was_usable).alias("n_repaired"),
+            F.count_if(was_usable & ~is_usable).alias("n_spoiled"),
+            F.avg(change).alias("mean_change_m"),
+            F.max(F.abs(change)).alias("max_change_m"),
+        )
+    )
+
+
 def with_values(wanted: DataFrame, fields: DataFrame) -> DataFrame:
     """Rows with a node_id, and perhaps a time_id, joined to the valid values there.
 
-    If they are few, the archive is narrowed to them before revisions are resolved.
+    The scan skips ids outside their span, and if they are few enough, the archive is narrowed to
+    them before revisions are resolved.
     """
     keys = [key for key in FIELD_KEY if key in wanted.columns]
-    wanted, n_wanted = materialize_counted(wanted)
-    return valid_values(narrowed(fields, wanted, n_wanted, keys)).join(wanted, keys)
+    spans = {key: F.array(F.min(key), F.max(key)) for key in keys}
+    wanted, figures = materialize_observed(wanted, n_rows=F.count("*"), **spans)
+    for key in keys:
+        fields = fields.where(F.col(key).between(*map(F.lit, figures[key])))
+    return valid_values(narrowed(fields, wanted, figures["n_rows"], keys)).join(wanted, keys)
 
 
 def values_in_region(

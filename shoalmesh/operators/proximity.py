@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoalmesh.functions.boxes import BOUNDS
-from shoalmesh.functions.curve import hilbert_index
 from shoalmesh.functions.sphere import (
     EARTH_RADIUS_M,
     circle_boxes,
@@ -12,6 +11,7 @@ from shoalmesh.functions.sphere import (
     on_world_map,
     unit_vector,
 )
+from shoalmesh.plans.curve import with_hilbert_index
 from shoalmesh.plans.grid import points_in_boxes
 from shoalmesh.plans.joins import not_null
 from shoalmesh.plans.limits import limit
@@ -75,12 +75,8 @@ def _candidates(places: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
     place takes a first distance bound from the nodes it was sorted next to. It then descends one
     level per join, keeping only the groups that come within its bound, and tightening that bound.
     """
-    entries = nodes.unionByName(places, allowMissingColumns=True)
-    ranked, n_entries = numbered(
-        entries.withColumn("curve", hilbert_index("lon", "lat")),
-        ["curve", "lon", "lat", "node_id"],
-        "rank",
-    )
+    entries = with_hilbert_index(nodes.unionByName(places, allowMissingColumns=True), "curve")
+    ranked, n_entries = numbered(entries, ["curve", "lon", "lat", "node_id"], "rank")
     ranked = not_null(ranked, ["lon", "lat"]).withColumns(
         {"parent": _parent("rank"), **dict(zip(_AXES, unit_vector("lon", "lat")))}
     )

@@ -9,7 +9,9 @@ from shoalmesh.functions.boxes import (
     BOUNDS,
     Box,
     bbox_overlaps,
+    boxes_touch,
     enters,
+    extent,
     float32_reach,
     in_range,
     intersects_box,
@@ -18,9 +20,10 @@ from shoalmesh.functions.boxes import (
 )
 from shoalmesh.functions.geometry import make_envelope, point_bounds
 from shoalmesh.functions.numeric import parse_decimal
+from shoalmesh.operators.mesh import NODE_COLUMNS
 from shoalmesh.plans.grid import points_in_boxes
-from shoalmesh.plans.joins import lookup
-from shoalmesh.plans.scratch import materialize
+from shoalmesh.plans.joins import join_counted, lookup
+from shoalmesh.plans.scratch import materialize, materialize_counted
 from shoalmesh.regions import FULL_MESH, STANDARD_RANGES
 
 METHODS = ("tabular", "bbox", "intersects")
@@ -78,6 +81,33 @@ def range_counts_by_method(
     return _count_each(nodes, tests).toDF("range_name", "method", "n_nodes")
 
 
+def scan_costs(stored_nodes: DataFrame, ranges: Mapping[str, Box] = STANDARD_RANGES) -> DataFrame:
+    """What looking up each range in a stored node table costs, beside the nodes that it finds.
+
+    A file counts as read, with all its rows and bytes, unless its bounds miss the range.
+    """
+    found = F.array(*(F.count_if(in_range("lon", "lat", box)) for box in ranges.values()))
+    files = (
+        stored_nodes.select("lon", "lat", "_metadata.file_path", "_metadata.file_size")
+        .groupBy("file_path", "file_size")
+        .agg(F.count("*").alias("n_rows"), found.alias("found"), *extent("lon", "lat").aliased())
+    )
+
+    def costs(index: int, name: str) -> Column:
+        is_read = boxes_touch(BOUNDS, ranges[name])
+        return F.struct(
+            F.lit(name).alias("range_name"),
+            F.count("*").alias("n_files"),
+            F.count_if(is_read).alias("files_read"),
+            F.sum(F.when(is_read, F.col("file_size"))).alias("bytes_read"),
+            F.sum(F.when(is_read, F.col("n_rows"))).alias("rows_read"),
+            F.sum(F.col("found")[index]).alias("n_nodes"),
+        )
+
+    all_costs = F.array(*(costs(index, name) for index, name in enumerate(ranges)))
+    return files.agg(all_costs.alias("costs")).select(F.inline("costs")).fillna(0)
+
+
 def parsed_requests(requests: DataFrame) -> DataFrame:
     """Requests with their text bounds as doubles, in the given order; null where malformed."""
     return requests.withColumns({bound: parse_decimal(bound) for bound in BOUNDS})
@@ -101,7 +131,7 @@ def request_envelopes(requests: DataFrame) -> DataFrame:
 def box_nodes(boxes: DataFrame, nodes: DataFrame, method: str = "tabular") -> DataFrame:
     """One row (box_id, node_id) per box and node in it, under one of the three range tests."""
     _check_method(method)
-    boxes, nodes = boxes.select("box_id", *BOUNDS), nodes.select("node_id", "lon", "lat")
+    boxes, nodes = boxes.select("box_id", *BOUNDS), nodes.select(*NODE_COLUMNS)
     if method == "bbox":
         return _bbox_matches(nodes, _envelopes(boxes)).select("box_id", "node_id")
     if method == "tabular":
@@ -131,14 +161,19 @@ def method_counts(boxes: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def method_disagreements(boxes: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each box and node that some range tests match and others do not, with the cause."""
-    boxes = _envelopes(boxes.select("box_id", *BOUNDS))
+    """Each box and node that some range tests match and others do not, with the cause.
+
+    A rectangle that is requested many times is compared with its nodes once.
+    """
+    boxes, rectangle = _envelopes(boxes.select("box_id", *BOUNDS)), [*BOUNDS, "reversed"]
     cause = F.when(F.col("inside"), "reversed_bounds").otherwise("float_margin")
-    return (
-        _bbox_matches(nodes.select("node_id", "lon", "lat"), boxes)
+    disputed, n_disputed = materialize_counted(
+        _bbox_matches(nodes.select(*NODE_COLUMNS), boxes.drop("box_id").distinct())
         .where(F.col("reversed") | ~F.col("inside"))
-        .select("box_id", "node_id", "lon", "lat", cause.alias("cause"))
+        .select(*rectangle, *NODE_COLUMNS, cause.alias("cause"))
     )
+    per_box = join_counted(boxes.drop(*_REACH), disputed, n_disputed, rectangle)
+    return per_box.select("box_id", *NODE_COLUMNS, "cause")
 
 
 def _count_each(table: DataFrame, tests: Mapping[tuple[str, ...], Column]) -> DataFrame:

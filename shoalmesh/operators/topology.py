@@ -93,29 +93,37 @@ def with_duplicate_of(faces: DataFrame) -> DataFrame:
     return lookup(keyed, doubled, list(keys)).select(*faces.columns, duplicate_of)
 
 
-def node_measures(nodes: DataFrame, faces: DataFrame) -> DataFrame:
-    """Every node's face and neighbour counts, mean edge length, and third of its faces' area.
-
-    All four come from the edges: each of a node's faces shows up on exactly two of them.
-    """
+def measured_edges(nodes: DataFrame, faces: DataFrame) -> DataFrame:
+    """One row per edge, with its `length_m` and the number and summed `area` of its faces."""
 
     def corner(end: str, axis: str) -> Column:
         cases = f"WHEN node_a THEN {axis}a WHEN node_b THEN {axis}b ELSE {axis}c"
         return F.expr(f"CASE {end} {cases} END")
 
     length = distance_m(*(corner(end, axis) for end in EDGE for axis in "xy"))
-    per_edge = (
+    return (
         face_sides(with_corners(faces, nodes).withColumn("area", triangles.area()))
         .groupBy(*EDGE)
-        .agg(F.count("*").alias("n"), F.sum("area").alias("area"), F.max(length).alias("length"))
+        .agg(
+            F.count("*").alias("n_faces"),
+            F.sum("area").alias("area"),
+            F.max(length).alias("length_m"),
+        )
     )
+
+
+def node_measures(nodes: DataFrame, faces: DataFrame) -> DataFrame:
+    """Every node's face and neighbour counts, mean edge length, and third of its faces' area.
+
+    All four come from the edges: each of a node's faces shows up on exactly two of them.
+    """
     per_node = (
-        both_ways(per_edge)
+        both_ways(measured_edges(nodes, faces))
         .groupBy("node_id")
         .agg(
-            F.expr("sum(n) div 2").alias("n_faces"),
+            F.expr("sum(n_faces) div 2").alias("n_faces"),
             F.count("*").alias("n_neighbours"),
-            F.avg("length").alias("mean_edge_m"),
+            F.avg("length_m").alias("mean_edge_m"),
             (F.sum("area") / 6).alias("dual_area"),
         )
     )

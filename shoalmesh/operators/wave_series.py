@@ -18,6 +18,9 @@ from shoalmesh.plans.scratch import materialize
 PERCENTILES = {"hs_p50": 0.5, "hs_p90": 0.9, "hs_p99": 0.99}
 
 _EULER_GAMMA = 0.5772156649
+# Deep-water wave power is rho g^2 / (64 pi) times hs squared times the energy period, which is
+# taken to be 0.9 peak periods. This is that factor for sea water, in kW per metre of crest.
+_POWER_FACTOR = 1025 * 9.81**2 / (64 * math.pi) * 0.9 / 1000
 # Directions whose mean unit vector is shorter than this cancel out.
 _MIN_RESULTANT = 1e-6
 # A distinct count from 2**14 registers has a standard error of 0.8%.
@@ -68,6 +71,50 @@ def storms(values: DataFrame, high_m: float = HIGH_WAVES_M, min_hours: int = 3)
     )
 
 
+def calm_windows(values: DataFrame, calm_m: float = 1.5, min_hours: int = 6) -> DataFrame:
+    """Per node, the chances for work at sea: unbroken runs of `min_hours` or more below `calm_m`.
+
+    `workable_share` is the part of the node's values that lie in such windows.
+    """
+    place = F.row_number().over(Window.partitionBy("node_id").orderBy("calm", "time_utc"))
+    window_hours = F.when(F.col("calm") & (F.col("count") >= min_hours), F.col("count"))
+    return (
+        values.withColumn("calm", F.col("hs") < calm_m)
+        .withColumn("run", epoch_hour("time_utc") - place)
+        .groupBy("node_id", "calm", "run")
+        .count()
+        .groupBy("node_id")
+        .agg(
+            F.sum("count").alias("n_values"),
+            F.count(window_hours).alias("n_windows"),
+            F.max(window_hours).alias("longest_hours"),
+            (F.sum(window_hours.otherwise(0)) / F.sum("count")).alias("workable_share"),
+        )
+    )
+
+
+def energy_resource(values: DataFrame) -> DataFrame:
+    """Per node, the mean and peak wave power in kW per metre, from the values that have a period.
+
+    `monthly_variability` is the gap between its best and worst calendar month, over that mean.
+    """
+    power = _POWER_FACTOR * F.col("hs") * F.col("hs") * F.col("tp")
+    mean, of_month = F.sum("total") / F.sum("n"), F.col("total") / F.col("n")
+    return (
+        values.where(F.isnotnull("tp"))
+        .groupBy("node_id", F.month(utc_date("time_utc")))
+        .agg(F.count("*").alias("n"), F.sum(power).alias("total"), F.max(power).alias("peak"))
+        .groupBy("node_id")
+        .agg(
+            F.sum("n").alias("n_values"),
+            F.count("*").alias("n_months"),
+            mean.alias("mean_kw_per_m"),
+            F.max("peak").alias("max_kw_per_m"),
+            F.try_divide(F.max(of_month) - F.min(of_month), mean).alias("monthly_variability"),
+        )
+    )
+
+
 def gaps(values: DataFrame) -> DataFrame:
     """Each stretch of hours without a value between two values of a node."""
     previous = F.lag("time_utc").over(Window.partitionBy("node_id").orderBy("time_utc"))

@@ -1,4 +1,4 @@
-"""Wave height as a surface over the triangles: means, contours, rasters and footprints."""
+"""Wave height as a surface over the triangles: means, contours and rasters."""
 
 from collections.abc import Sequence
 
@@ -6,33 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalmesh.functions import triangles
-from shoalmesh.functions.boxes import BOUNDS, extent, in_range
-from shoalmesh.functions.triangles import Corner
-from shoalmesh.operators.components import connected_components
+from shoalmesh.functions.boxes import BOUNDS, in_range
+from shoalmesh.functions.triangles import FACE, Corner
 from shoalmesh.operators.fields import HIGH_WAVES_M
-from shoalmesh.operators.mesh import (
-    CORNERS,
-    POSITION,
-    VERTICES,
-    at_vertices,
-    has_distinct_vertices,
-    with_corners,
-)
-from shoalmesh.operators.topology import EDGE, face_sides
+from shoalmesh.operators.mesh import CORNERS, POSITION, VERTICES, at_vertices, has_distinct_vertices
 from shoalmesh.plans.joins import sized_join
 from shoalmesh.plans.scratch import materialize, materialize_counted
 
 CONTOUR_LEVELS_M = (1, 2, 3, 4, 6)
 
 
-def face_heights(faces: DataFrame, values: DataFrame) -> DataFrame:
+def face_heights(values: DataFrame, faces: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each face at each time_id where all its vertices have a value, as hs_a, hs_b and hs_c.
 
-    A face takes its candidate time steps from the vertex with the shortest series, so a node with
-    a long one is not repeated for every face around it.
+    Faces come with their corner columns and `area`. A face takes its candidate times from the
+    vertex with the shortest series, so a long series is not repeated for every face around it.
     """
-    values, n_values = materialize_counted(values.select("node_id", "time_id", "hs"))
-    lengths = materialize(values.groupBy("node_id").count())
 
     def turned(names: Sequence[str], by: str) -> Column:
         first, second, third = names
@@ -40,21 +29,22 @@ def face_heights(faces: DataFrame, values: DataFrame) -> DataFrame:
             f"CASE pmod({by}, 3) WHEN 0 THEN {first} WHEN 1 THEN {second} ELSE {third} END"
         )
 
+    values, n_values = materialize_counted(values.select("node_id", "time_id", "hs"))
+    with_lengths = materialize(nodes.join(values.groupBy("node_id").count(), "node_id"))
     anchored, n_faces = materialize_counted(
-        at_vertices(faces, lengths, {"count": "n_"})
+        at_vertices(faces, with_lengths, {**POSITION, "count": "n_"})
+        .withColumn("area", triangles.area())
         .withColumn("anchor", F.expr("if(n_a <= least(n_b, n_c), 0, if(n_b <= n_c, 1, 2))"))
         .withColumns({f"node_{i}": turned(VERTICES, f"anchor + {i}") for i in range(3)})
     )
-    at_0, at_1, at_2 = (values.toDF(f"node_{i}", "time_id", f"hs_{i}") for i in range(3))
-    heights = (
-        turned(["hs_0", "hs_1", "hs_2"], f"{i} - anchor").alias(f"hs_{corner}")
-        for i, corner in enumerate(CORNERS)
-    )
+    in_turn = [f"hs_{i}" for i in range(3)]
+    at_0, at_1, at_2 = (values.toDF(f"node_{i}", "time_id", hs) for i, hs in enumerate(in_turn))
+    heights = (turned(in_turn, f"{i} - anchor").alias(f"hs_{at}") for i, at in enumerate(CORNERS))
     return (
         sized_join(anchored, n_faces, at_0, n_values, ["node_0"])
         .join(at_1.hint("merge"), ["node_1", "time_id"])
         .join(at_2.hint("merge"), ["node_2", "time_id"])
-        .select(*faces.columns, "time_id", *heights)
+        .select(*faces.columns, *FACE.column_names(), "area", "time_id", *heights)
     )
 
 
@@ -62,10 +52,10 @@ def surface_means(
     values: DataFrame, faces: DataFrame, nodes: DataFrame, high_m: float = HIGH_WAVES_M
 ) -> DataFrame:
     """Per time step, the area-weighted mean height and the area of faces that are high all over."""
-    solid = with_corners(faces, nodes).withColumn("area", triangles.area()).where("area > 0")
     all_high = F.least("hs_a", "hs_b", "hs_c") >= high_m
     return (
-        face_heights(solid, values)
+        face_heights(values, faces, nodes)
+        .where("area > 0")
         .groupBy("time_id")
         .agg(
             F.count("*").alias("n_faces"),
@@ -95,11 +85,11 @@ def contour_segments(
         return F.expr(f"if({crossed}, {crossing(axis, p, q)}, {crossing(axis, 'b', 'c')})")
 
     cut_faces = (
-        face_heights(faces.where(has_distinct_vertices()), values)
+        face_heights(values, faces.where(has_distinct_vertices()), nodes)
         .withColumn("level_m", F.explode(F.lit(list(levels))))
         .where("least(hs_a, hs_b, hs_c) < level_m AND level_m <= greatest(hs_a, hs_b, hs_c)")
     )
-    return with_corners(cut_faces, nodes).select(
+    return cut_faces.select(
         "time_id",
         "face_id",
         "level_m",
@@ -138,26 +128,3 @@ def peak_raster(
         .groupBy("grid_x", "grid_y")
         .agg(F.min("face_id").alias("face_id"), F.min_by(height, "face_id").alias("peak_hs"))
     )
-
-
-def footprints(
-    values: DataFrame, faces: DataFrame, nodes: DataFrame, high_m: float = 3
-) -> DataFrame:
-    """Per time step, the connected patches of high nodes with their size, peak and extent."""
-    high = materialize(
-        values.where(F.col("hs") >= high_m)
-        .join(nodes, "node_id")
-        .select("time_id", "node_id", "hs", "lon", "lat")
-    )
-    low_end, high_end = (high.select("time_id", F.col("node_id").alias(end)) for end in EDGE)
-    links = face_sides(faces).select(*EDGE).distinct().join(low_end, "node_lo")
-    links = links.join(high_end, ["time_id", "node_hi"], "left_semi")
-    return (
-        high.join(connected_components(links, "time_id"), ["time_id", "node_id"], "left")
-        .groupBy("time_id", F.coalesce("component_id", "node_id").alias("footprint_id"))
-        .agg(
-            F.count("*").alias("n_nodes"),
-            F.max("hs").alias("peak_hs"),
-            *extent("lon", "lat").aliased(),
-        )
-    )

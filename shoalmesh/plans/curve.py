@@ -2,7 +2,7 @@
 
 from itertools import product
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _BITS = 30
@@ -10,25 +10,26 @@ _BITS_PER_STEP = 3
 _HALF_SPAN_DEG = 256
 
 
-def hilbert_index(x: str, y: str) -> Column:
-    """A position's place on the Hilbert curve, resolved to about 5 cm; x and y are given as SQL.
+def with_hilbert_index(table: DataFrame, name: str, x: str = "lon", y: str = "lat") -> DataFrame:
+    """Add each position's place on the Hilbert curve, resolved to about 5 cm; x and y are SQL.
 
     The curve has no jumps, so any stretch of it is a compact area. Stretches with equal row counts
     are small where the mesh is fine and large where it is coarse: no cell size has to be chosen.
+    Each step is a projection of its own, because Spark generates no code for a fold over an array.
     """
     side = 2**_BITS_PER_STEP
-    steps = ",".join(str(_step(*key)) for key in product(range(4), range(side), range(side)))
-    shifts = ", ".join(map(str, range(_BITS - _BITS_PER_STEP, -1, -_BITS_PER_STEP)))
-    column, row = (f"(shiftright(p.{axis}, shift) & {side - 1})" for axis in "xy")
+    entries = ",".join(str(_step(*key)) for key in product(range(4), range(side), range(side)))
+    steps = f"cast(split('{entries}', ',') AS array<bigint>)"
     # The running value holds the index so far, above two bits for the curve's orientation.
-    key = f"int(so_far & 3) * {side**2} + {column} * {side} + {row}"
-    descend = (
-        f"shiftleft(so_far & -4, {2 * _BITS_PER_STEP})"
-        f" | cast(split('{steps}', ',') AS array<bigint>)[{key}]"
+    indexed = table.selectExpr(
+        "*", f"{_quantized(x)} AS _column", f"{_quantized(y)} AS _row", "0L AS _so_far"
     )
-    index = f"shiftright(aggregate(array({shifts}), 0L, (so_far, shift) -> {descend}), 2)"
-    position = f"struct({_quantized(x)} AS x, {_quantized(y)} AS y)"
-    return F.expr(f"transform(array({position}), p -> {index})[0]")
+    for shift in range(_BITS - _BITS_PER_STEP, -1, -_BITS_PER_STEP):
+        column, row = (f"(shiftright({at}, {shift}) & {side - 1})" for at in ("_column", "_row"))
+        key = f"int(_so_far & 3) * {side**2} + {column} * {side} + {row}"
+        descended = f"shiftleft(_so_far & -4, {2 * _BITS_PER_STEP}) | {steps}[{key}]"
+        indexed = indexed.withColumn("_so_far", F.expr(descended))
+    return indexed.select(*table.columns, F.shiftright("_so_far", 2).alias(name))
 
 
 def _quantized(degrees: str) -> str:

@@ -56,7 +56,11 @@ def points_in_boxes(
     if hosts.bounds.total() <= limit(spark, "broadcastRows"):
         met = visits(grids).join(F.broadcast(hosts.on(grids)), "_cell")
     else:
-        met = _meet(spark, hosts, _Listing(visits, Counter(dict.fromkeys(grids, points.count()))))
+        n_points, n_boxes = points.count(), sized.sizes.total()
+        if n_points < n_boxes and n_points * len(grids) > limit(spark, "broadcastRows"):
+            # Copies of the points are now the cheaper thing to shuffle, so use more grids.
+            hosts = _Ladder(sized.sizes, n_points / n_boxes).hosts(sized)
+        met = _meet(spark, hosts, _Listing(visits, Counter(dict.fromkeys(hosts.bounds, n_points))))
     return met.where(in_range(x, y, box)).select(*points.columns, *boxes.columns)
 
 
@@ -100,7 +104,7 @@ class _Listing(NamedTuple):
 class _Ladder:
     """The choice of a home grid for each size class."""
 
-    def __init__(self, sizes: Counter, cells_per_box: int):
+    def __init__(self, sizes: Counter, cells_per_box: float):
         budget = _FREE_CELLS + cells_per_box * sizes.total()
         self._homes: dict[int, int] = {}
         sharing: list[int] = []

@@ -15,6 +15,8 @@ from shoalmesh.plans.scratch import materialize_counted
 
 # A key that would fill one task shows up about this often in the sample.
 _SAMPLED_PER_TASK = 100
+# With this many keys to each 64-bit word, a Bloom filter still stops 60% of all other keys.
+_KEYS_PER_WORD = 32
 
 
 def not_null(table: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -41,14 +43,23 @@ def lookup(
 
 
 def narrowed(table: DataFrame, wanted: DataFrame, n_wanted: int, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys are wanted, if that takes no shuffle; otherwise the whole table.
+    """All rows whose keys are wanted, and as few others as can be managed without a shuffle.
 
     It goes before an aggregation whose result is joined to `wanted`. A shuffle at this point would
-    send all copies of a hot key to one task before they are combined.
+    send all copies of a hot key to one task before they are combined. So the keys are broadcast if
+    they are few, and as a Bloom filter of that many rows if they are more. The key columns must
+    have the same types in both tables.
     """
-    if n_wanted > limit(table.sparkSession, "broadcastRows"):
+    max_rows = limit(table.sparkSession, "broadcastRows")
+    if n_wanted <= max_rows:
+        return table.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")
+    if n_wanted > max_rows * _KEYS_PER_WORD:
         return table
-    return table.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")
+    word, code = F.pmod(F.xxhash64(*keys), F.lit(max_rows)), f"hash({', '.join(keys)})"
+    bits = F.expr(f"shiftleft(1L, {code} & 63) | shiftleft(1L, shiftright({code}, 6) & 63)")
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_be_wanted = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return table.join(F.broadcast(bloom), may_be_wanted, "left_semi")
 
 
 def sized_join(

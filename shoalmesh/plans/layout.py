@@ -8,7 +8,7 @@ import math
 
 from pyspark.sql import DataFrame
 
-from shoalmesh.functions.curve import hilbert_index
+from shoalmesh.plans.curve import with_hilbert_index
 from shoalmesh.plans.limits import limit
 
 # Even a small table is cut into this many files, or a lookup would have little to skip. A box has
@@ -29,7 +29,7 @@ def for_lookups(table: DataFrame, n_rows: int, *keys: str) -> DataFrame:
 
 def by_location(table: DataFrame, n_rows: int, x: str, y: str, row_id: str) -> DataFrame:
     """About `n_rows` rows with neighbours together. The id splits a crowd at one position."""
-    located = table.withColumn("_curve", hilbert_index(x, y))
+    located = with_hilbert_index(table, "_curve", x, y)
     return _cut_into_files(located, n_rows, _MIN_FILES_BY_LOCATION, "_curve", row_id).drop("_curve")
 
 

@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from typing import Any
 from uuid import uuid4
 
@@ -17,6 +18,12 @@ from pyspark.sql import functions as F
 from shoalmesh.sources.filesystem import ScratchFolder
 from shoalmesh.sources.formats import write_parquet
 
+# These tables are mostly ids and doubles that are read once, so dictionaries would not pay off.
+_WRITE_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 _staging_path: ContextVar[str | None] = ContextVar("staging_path", default=None)
 
 
@@ -34,11 +41,8 @@ def shared_root(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new shared folder. It lasts as long as the enclosing `staging`, or the application."""
-    if parent := _staging_path.get():
-        return f"{parent}/{purpose}-{uuid4().hex}"
-    folder = ScratchFolder(spark, shared_root(spark), purpose)
-    folder.remove_at_exit()
-    return folder.path
+    parent = _staging_path.get() or _application_folder(spark, shared_root(spark))
+    return f"{parent}/{purpose}-{uuid4().hex}"
 
 
 @contextmanager
@@ -55,7 +59,7 @@ def staging(spark: SparkSession) -> Iterator[str]:
 
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once and continue from the written copy."""
-    return write_parquet(table, work_folder(table.sparkSession, "step"), "rows")
+    return write_parquet(table, work_folder(table.sparkSession, "step"), "rows", **_WRITE_OPTIONS)
 
 
 def materialize_observed(table: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -69,3 +73,10 @@ def materialize_counted(table: DataFrame) -> tuple[DataFrame, int]:
     """Like `materialize`, also counting the rows as they are written."""
     stored, figures = materialize_observed(table, n_rows=F.count("*"))
     return stored, figures["n_rows"]
+
+
+@cache
+def _application_folder(spark: SparkSession, root: str) -> str:
+    folder = ScratchFolder(spark, root, "work")
+    folder.remove_at_exit()
+    return folder.path

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoalmesh.functions.boxes import Box
 from shoalmesh.jobs import exports
-from shoalmesh.operators import topology
-from shoalmesh.operators.components import water_bodies
+from shoalmesh.operators import topology, water_bodies
 from shoalmesh.operators.distances import boundary_distances
 from shoalmesh.operators.mesh import with_corners
 from shoalmesh.operators.outlines import trace_outlines
@@ -112,7 +111,12 @@ OVERLAPPING_FACES_SQL = f"""
 
 def mesh_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every node its connected body of water, which exposes cut-off lagoons."""
-    return water_bodies(*read_mesh(spark, data_dir))
+    return water_bodies.label_nodes(*read_mesh(spark, data_dir))
+
+
+def water_body_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe each connected body of water: its size, area, coastlines and extent."""
+    return water_bodies.summarize(*read_mesh(spark, data_dir))
 
 
 def boundary_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,6 +150,12 @@ EXTRACT_REGION_SUBMESH_SQL = f"""
 """
 
 
+def renumber_mesh_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the mesh with new ids that follow location, and list its nodes with their old ids."""
+    mesh = read_mesh(spark, data_dir)
+    return exports.export_renumbered(mesh, work_folder(spark, "renumbered")).nodes
+
+
 def weld_coincident_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mesh with nodes at one position merged, and list its remaining faces."""
     return exports.export_welded(read_mesh(spark, data_dir), work_folder(spark, "welded")).faces

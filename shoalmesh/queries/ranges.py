@@ -242,6 +242,14 @@ CLUSTER_NODES_BY_LOCATION_SQL = f"""
 """
 
 
+def range_scan_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the files, bytes and rows that each standard range reads before and after clustering."""
+    nodes = read_input(spark, data_dir, "mesh_nodes")
+    with TableStore.temporary(spark).transaction() as changes:
+        layouts = {"as_given": nodes, "by_location": lookups.cluster_nodes(changes, nodes)}
+    return stacked({name: ranges.scan_costs(stored) for name, stored in layouts.items()}, "layout")
+
+
 def cluster_faces_by_location(
     spark: SparkSession, data_dir: str, window: Box = MAP_WINDOW
 ) -> DataFrame:

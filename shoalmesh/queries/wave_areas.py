@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoalmesh.functions.boxes import Box
 from shoalmesh.jobs.archive import extract_fields
-from shoalmesh.operators import wave_areas, wave_surface
+from shoalmesh.operators import storm_areas, wave_areas, wave_surface
 from shoalmesh.operators.fields import (
     latest_revisions,
     timed_values,
@@ -167,7 +167,12 @@ PEAK_WAVE_RASTER_SQL = f"""
 
 def storm_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the connected patches of waves of three metres or more at every time step."""
-    return wave_surface.footprints(*_surface(spark, data_dir))
+    return storm_areas.footprints(*_surface(spark, data_dir))
+
+
+def storm_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow those patches from hour to hour, and give each storm's duration, size and peak."""
+    return storm_areas.tracks(*_surface(spark, data_dir), read_input(spark, data_dir, "time_steps"))
 
 
 def fill_missing_waves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoalmesh.operators import wave_series
-from shoalmesh.operators.fields import timed_values, valid_values
+from shoalmesh.operators.fields import rerun_changes, timed_values, valid_values
 from shoalmesh.operators.sea_states import typical_states
 from shoalmesh.operators.variability import leading_modes
-from shoalmesh.queries.shared_sql import VALUES, utc
+from shoalmesh.queries.shared_sql import VALUES, measured, utc
 from shoalmesh.sources.inputs import read_input, read_inputs
 
 
@@ -65,6 +65,68 @@ STORM_EVENTS_SQL = f"""
 """
 
 
+def calm_weather_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each node's windows for work at sea: six or more hours in a row below 1.5 metres."""
+    return wave_series.calm_windows(_timed_values(spark, data_dir))
+
+
+CALM_WEATHER_WINDOWS_SQL = f"""
+    WITH {VALUES},
+    marked AS (
+        SELECT *, epoch(time_utc) - lag(epoch(time_utc)) OVER (
+            PARTITION BY node_id ORDER BY time_utc) IS DISTINCT FROM 3600 AS begins
+        FROM timed WHERE hs < 1.5),
+    windows AS (
+        SELECT node_id, count(*) AS hours
+        FROM (SELECT *, sum(begins::INT) OVER (PARTITION BY node_id ORDER BY time_utc) AS calm
+              FROM marked)
+        GROUP BY node_id, calm HAVING hours >= 6)
+    SELECT node_id, n_values, count(hours) AS n_windows, max(hours) AS longest_hours,
+           coalesce(sum(hours), 0) / n_values AS workable_share
+    FROM (SELECT node_id, count(*) AS n_values FROM timed GROUP BY ALL)
+    LEFT JOIN windows USING (node_id) GROUP BY node_id, n_values
+"""
+
+
+def wave_energy_resource(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each node's mean and peak wave power, and how much it varies between the months."""
+    return wave_series.energy_resource(_timed_values(spark, data_dir))
+
+
+WAVE_ENERGY_RESOURCE_SQL = f"""
+    WITH {VALUES},
+    powers AS (
+        SELECT node_id, month({utc("time_utc")}) AS month_no,
+               1025 * 9.81::DOUBLE ** 2 * hs ** 2 * 0.9 * tp / (64000 * pi()) AS kw
+        FROM timed WHERE tp IS NOT NULL)
+    SELECT node_id, count(*) AS n_values, count(DISTINCT month_no) AS n_months,
+           avg(kw) AS mean_kw_per_m, max(kw) AS max_kw_per_m,
+           (max(of_month) - min(of_month)) / nullif(avg(kw), 0) AS monthly_variability
+    FROM (SELECT *, avg(kw) OVER (PARTITION BY node_id, month_no) AS of_month FROM powers)
+    GROUP BY node_id
+"""
+
+
+def rerun_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how many wave heights each day's reruns repaired or spoiled, and how far they moved."""
+    return rerun_changes(read_input(spark, data_dir, "wave_fields"))
+
+
+RERUN_IMPACT_SQL = f"""
+    WITH {VALUES},
+    firsts AS (
+        SELECT node_id, time_id, revision AS first_revision, {measured("hs")} AS old_hs
+        FROM wave_fields
+        QUALIFY row_number() OVER (PARTITION BY node_id, time_id ORDER BY revision) = 1)
+    SELECT revision, {utc("written_at")}::DATE AS written_on, count(*) AS n_values,
+           count(new_hs) FILTER (old_hs IS NULL) AS n_repaired,
+           count(old_hs) FILTER (new_hs IS NULL) AS n_spoiled,
+           avg(new_hs - old_hs) AS mean_change_m, max(abs(new_hs - old_hs)) AS max_change_m
+    FROM (SELECT *, {measured("hs")} AS new_hs FROM latest) JOIN firsts USING (node_id, time_id)
+    WHERE first_revision < revision GROUP BY ALL
+"""
+
+
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stretches of each node's series that have no usable value."""
     return wave_series.gaps(_timed_values(spark, data_dir))

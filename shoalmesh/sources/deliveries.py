@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shoalmesh.plans.limits import task_count
 from shoalmesh.sources.decoders import Decoder, decode_npz
-from shoalmesh.sources.filesystem import Folder
+from shoalmesh.sources.filesystem import Folder, full_address
 
 FILE_KINDS = ("node_file", "time_file")
 
@@ -50,7 +50,7 @@ def file_table(deliveries: DataFrame, kinds: Iterable[str] = FILE_KINDS) -> Data
 
 def write_delivery_folder(deliveries: DataFrame, folder: str, extension: str = "npz") -> None:
     """Add deliveries held in binary columns to a delivery folder; executors write the files."""
-    write = partial(_write_files, Folder(deliveries.sparkSession, folder).uri)
+    write = partial(_write_files, full_address(deliveries.sparkSession, folder))
     name = F.format_string("%d/%s.%s", "mesh_id", "file_kind", F.lit(extension))
     files = file_table(deliveries).withColumn("file_name", F.when(F.isnotnull("source"), name))
     files.mapInArrow(write, _MANIFEST_SCHEMA).write.mode("append").parquet(f"{folder}/{_MANIFEST}")
@@ -68,6 +68,13 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     return file_table(named.groupBy("mesh_id").agg(*per_kind))
 
 
+def read_delivery(spark: SparkSession, node_file: str, time_file: str, mesh_id: int) -> DataFrame:
+    """The file table of a single delivery, from the paths of its files, whatever their names."""
+    addresses = (F.lit(full_address(spark, path)) for path in (node_file, time_file))
+    delivery = spark.range(mesh_id, mesh_id + 1, numPartitions=1).select("id", *addresses)
+    return file_table(delivery.toDF("mesh_id", *FILE_KINDS))
+
+
 def decode_arrays(
     files: DataFrame, decoder: Decoder = decode_npz, chunk_length: int | None = CHUNK_LENGTH
 ) -> DataFrame:

@@ -5,6 +5,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """The absolute address of a file or folder, with scheme, as executors need it."""
+    return Folder(spark, path).uri
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system: local, HDFS or an object store."""
 

@@ -17,11 +17,11 @@ _CSV_OPTIONS = {
 }
 
 
-def write_parquet(table: DataFrame, folder: str, name: str) -> DataFrame:
+def write_parquet(table: DataFrame, folder: str, name: str, **options: str) -> DataFrame:
     """Write `<folder>/<name>`, creating the folder if need be, and return the stored rows."""
     spark, path = table.sparkSession, f"{folder}/{name}"
     with session_settings(spark, _PARQUET_SETTINGS):
-        table.write.mode("overwrite").parquet(path)
+        table.write.mode("overwrite").options(**options).parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
 

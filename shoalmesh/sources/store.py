@@ -202,6 +202,11 @@ class TableStore:
         """One table as published now."""
         return self.snapshot().read(name)
 
+    def compact(self, name: str, *keys: str) -> None:
+        """Rewrite a table in key order, after many merges have left it in small, mixed files."""
+        with self.transaction() as changes:
+            changes.replace(name, in_key_order(changes.read(name), *keys))
+
     def begin(self) -> Transaction:
         """Start a set of changes, to be published by its `commit`."""
         return Transaction(self.spark, self.root)

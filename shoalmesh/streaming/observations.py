@@ -33,8 +33,8 @@ def watch_zones(
         )
         add_heights(changes, "zone_windows", rows, ["day_utc", "zone_id", "window_start"], "hs_obs")
 
-    placed = observations.where(is_finite("lon") & is_finite("lat"))
-    return start_into_store(_new_readings(placed, "lon", "lat"), store, apply_batch, interval)
+    placed = _new_readings(observations.where(is_finite("lon") & is_finite("lat")), "lon", "lat")
+    return start_into_store(placed, store, apply_batch, interval, stateful=True)
 
 
 def zone_windows(store: TableStore) -> DataFrame:
@@ -61,8 +61,8 @@ def track_spells(
     def apply_batch(changes: Transaction, batch: DataFrame) -> None:
         changes.merge_groups("spells", as_spells(batch), ["platform"], join)
 
-    high = observations.where(F.col("hs_obs") >= high_m)
-    return start_into_store(_new_readings(high, "platform"), store, apply_batch, interval)
+    high = _new_readings(observations.where(F.col("hs_obs") >= high_m), "platform")
+    return start_into_store(high, store, apply_batch, interval, stateful=True)
 
 
 def _new_readings(observations: DataFrame, *columns: str) -> DataFrame:

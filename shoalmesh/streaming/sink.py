@@ -27,22 +27,27 @@ def start_into_store(
     store: TableStore,
     apply_batch: Callable[[Transaction, DataFrame], None],
     interval: str | None = None,
+    stateful: bool = False,
 ) -> StreamingQuery:
     """Run a stream every `interval`, such as '1 minute', or without one until it has caught up.
 
     A batch's changes and its number are published in one commit. After a stop, Spark hands over
     the last batch again, and it is applied only if that commit never happened. The stream's
     checkpoint lives in the store, which therefore belongs to this one stream.
+
+    Each batch of a `stateful` stream is first computed in full, exactly once, even if it is then
+    skipped. Otherwise the stream's state would lack it.
     """
     spark = store.spark
 
     def apply_once(batch: DataFrame, number: int) -> None:
         with staging(spark) as folder:
-            # Even a batch that is skipped must be computed, or the stream's state would lack it.
-            batch.write.parquet(f"{folder}/batch")
+            if stateful:
+                batch.write.parquet(f"{folder}/batch")
+                batch = spark.read.schema(batch.schema).parquet(f"{folder}/batch")
             changes = store.begin()
             if number > changes.marks.get(_LAST_BATCH, -1):
-                apply_batch(changes, spark.read.schema(batch.schema).parquet(f"{folder}/batch"))
+                apply_batch(changes, batch)
                 changes.marks[_LAST_BATCH] = number
                 changes.commit()
 

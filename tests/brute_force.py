@@ -5,6 +5,7 @@ import io
 import math
 import zipfile
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import numpy as np
 
@@ -21,6 +22,15 @@ def metres(p, q) -> float:
     return 2 * 6371008.8 * math.asin(math.sqrt(min(abs(half), 1)))
 
 
+def area(a, b, c) -> float:
+    return abs(np.linalg.det(np.subtract([b, c], a))) / 2
+
+
+def extent(positions) -> tuple:
+    xs, ys = zip(*positions)
+    return min(xs), min(ys), max(xs), max(ys)
+
+
 def latest(fields) -> dict:
     """The measures of the highest revision per (node_id, time_id)."""
     return {record[:2]: record[3:7] for record in sorted(fields, key=lambda record: record[2])}
@@ -91,17 +101,59 @@ def boundary_costs(faces, weight) -> dict:
     return costs
 
 
-def footprints(fields, faces, nodes) -> list[tuple]:
+def water_bodies(nodes, faces) -> list[tuple]:
     position = {node: (lon, lat) for node, lon, lat in nodes}
-    adjacent, high, records = neighbours(edge_counts(faces)), defaultdict(dict), []
+    adjacent, coast, records = neighbours(edge_counts(faces)), boundary_edges(faces), []
+    for body in map(set, groups(adjacent, adjacent)):
+        corners = (face[1:] for face in faces if len(body.intersection(face[1:])) == 3)
+        areas = [area(*map(position.get, triangle)) for triangle in corners]
+        own_coast = [edge for edge in coast if edge[0] in body]
+        along = neighbours(own_coast)
+        counts = len(body), len(areas), len(groups(along, along))
+        coast_m = sum(metres(position[p], position[q]) for p, q in own_coast)
+        records.append((min(body), *counts, sum(areas), coast_m, *extent(map(position.get, body))))
+    return records
+
+
+def high_patches(fields, faces, position) -> list[tuple[int, dict]]:
+    """The time id of each connected patch of high waves, and its nodes' heights."""
+    adjacent, high = neighbours(edge_counts(faces)), defaultdict(dict)
     for (node, time), (hs, *_) in latest(fields).items():
         if usable(hs) and hs >= 3 and node in position:
             high[time][node] = hs
-    for time, heights in high.items():
-        for group in groups(heights, adjacent):
-            xs, ys = zip(*map(position.get, group))
-            peak = max(map(heights.get, group))
-            records.append((time, min(group), len(group), peak, min(xs), min(ys), max(xs), max(ys)))
+    return [
+        (time, {node: heights[node] for node in group})
+        for time, heights in high.items()
+        for group in groups(heights, adjacent)
+    ]
+
+
+def footprints(fields, faces, nodes) -> list[tuple]:
+    position = {node: (lon, lat) for node, lon, lat in nodes}
+    return [
+        (time, min(patch), len(patch), max(patch.values()), *extent(map(position.get, patch)))
+        for time, patch in high_patches(fields, faces, position)
+    ]
+
+
+def storm_tracks(fields, faces, nodes, times) -> list[tuple]:
+    position, instant = {node: (lon, lat) for node, lon, lat in nodes}, dict(times)
+    patches = {
+        (instant[time], min(patch)): patch
+        for time, patch in high_patches(fields, faces, position)
+        if time in instant
+    }
+    patch_at = {(key[0], node): key for key, patch in patches.items() for node in patch}
+    links = [
+        (key, following)
+        for (when, node), key in patch_at.items()
+        if (following := patch_at.get((when + timedelta(hours=1), node)))
+    ]
+    records = []
+    for track in groups(patches, neighbours(links)):
+        members, heights = zip(*(value for key in track for value in patches[key].items()))
+        sizes = len(track), len(members), max(heights)
+        records.append((*min(track), max(track)[0], *sizes, *extent(map(position.get, members))))
     return records
 
 

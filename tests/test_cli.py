@@ -56,6 +56,21 @@ def test_from_delivered_files_to_wave_values(spark, run, tmp_path):
     assert compared.where("tabular_ms > 0").count() == 5
 
 
+def test_one_delivery_converts_from_files_of_any_name(run, tmp_path):
+    grid, clock, converted, store = (tmp_path / name for name in ("a.npz", "b.npz", "out", "store"))
+    grid.write_bytes(node_file([-1.0, 1.0, 0.0], [0.0, 0.0, 5.0]))
+    clock.write_bytes(time_file())
+
+    run("convert-files", grid, clock, converted, "--axis", 0, 9, 3)
+    loaded = run("load", converted, store)
+    replaced = run("compact", store, "nodes", "lat", "lon")
+    costs = run("scan-costs", store, "--box", -2, -1, 2, 1)
+
+    assert rows(loaded) == [("mesh_faces", 1, 0), ("nodes", 3, 0), ("times", 4, 0)]
+    assert replaced.count() == 1
+    assert rows(costs, "files_read", "rows_read", "n_nodes") == [(1, 3, 2)]
+
+
 def test_a_refused_delivery_ends_with_an_error_code(spark, awkward_dir, tmp_path, capsys):
     assert main(["load-staged", awkward_dir, str(tmp_path), "--strict"]) == 1
     assert "repeated_key" in capsys.readouterr().err

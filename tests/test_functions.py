@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from shoalmesh.functions import geometry, instants, numeric, text
 from shoalmesh.functions.boxes import Box, bbox_overlaps, float32_reach
-from shoalmesh.functions.curve import hilbert_index
 from shoalmesh.functions.sphere import distance_m
 from tests.builders import INF, NAN, at, table
 
@@ -166,14 +165,3 @@ def test_distances_are_great_circle_metres(spark):
     found = evaluate(spark, "a double, b double, c double, d double", pairs, distance_m(*"abcd"))
 
     assert found == [0, pytest.approx(degree), pytest.approx(180 * degree)]
-
-
-@pytest.mark.parametrize("corner, cell", [(-256.0, 32.0), (114.0, 2.0**-21), (-8.0, 2.0**-3)])
-def test_the_curve_steps_from_each_cell_to_a_neighbour(spark, corner, cell):
-    cells = [(x, y) for x in range(16) for y in range(16)]
-    positions = [(corner + x * cell, corner + y * cell) for x, y in cells]
-
-    indexes = evaluate(spark, "x double, y double", positions, hilbert_index("x", "y"))
-
-    path = [place for _, place in sorted(zip(indexes, cells))]
-    assert {math.dist(p, q) for p, q in zip(path, path[1:])} == {1}

@@ -1,5 +1,8 @@
 """Hand-computed cases on borders, corners and shapes without area."""
 
+import math
+from itertools import pairwise
+
 import pytest
 
 from shoalmesh.functions.boxes import Box
@@ -131,6 +134,22 @@ def test_a_submesh_keeps_its_source_ids(seamed, tmp_path):
     assert rows(part.faces) == [(1, 7, 1, 2, 3)]
 
 
+def test_renumbering_keeps_the_mesh_and_gives_neighbours_consecutive_ids(spark, tmp_path):
+    nodes, faces = lattice(8, 8)
+    nodes.append((-(2**40), 3.0, 3.0))
+    faces.append((2**40, 1, 1, 2))
+    mesh = Mesh(table(spark, "mesh_nodes", nodes), table(spark, "mesh_faces", faces))
+
+    new_nodes, new_faces = map(rows, exports.export_renumbered(mesh, str(tmp_path)))
+
+    source = {new: old for new, old, _, _ in new_nodes}
+    assert list(source) == list(range(1, len(nodes) + 1))
+    assert [face[0] for face in new_faces] == list(range(1, len(faces) + 1))
+    assert sorted(node[1:] for node in new_nodes) == sorted(nodes)
+    assert sorted((old, *map(source.get, corners)) for _, old, *corners in new_faces) == faces
+    assert max(math.dist(p[2:], q[2:]) for p, q in pairwise(new_nodes)) == 1
+
+
 def test_layers_carry_attributes_geometry_and_coordinate_system(seamed, tmp_path):
     exports.export_layers(seamed, str(tmp_path))
 

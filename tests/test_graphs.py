@@ -43,7 +43,27 @@ def check_filling(spark, data_dir):
     assert_rows(wave_areas.fill_missing_waves(spark, data_dir), brute_force.filled_holes(*tables))
 
 
-CHECKS = [check_components, check_outlines, check_distances, check_footprints, check_filling]
+def check_water_bodies(spark, data_dir):
+    nodes, faces = (read_records(data_dir, name) for name in ("mesh_nodes", "mesh_faces"))
+    assert_rows(mesh.water_body_summary(spark, data_dir), brute_force.water_bodies(nodes, faces))
+
+
+def check_tracks(spark, data_dir):
+    names = "wave_fields", "mesh_faces", "mesh_nodes", "time_steps"
+    expected = brute_force.storm_tracks(*(read_records(data_dir, name) for name in names))
+    assert any(start < end for start, _, end, *_ in expected)
+    assert_rows(wave_areas.storm_tracks(spark, data_dir), expected)
+
+
+CHECKS = [
+    check_components,
+    check_outlines,
+    check_distances,
+    check_footprints,
+    check_filling,
+    check_water_bodies,
+    check_tracks,
+]
 
 
 @pytest.mark.parametrize("check", CHECKS)

@@ -184,6 +184,18 @@ def test_the_archive_holds_clean_latest_values_and_quarantines_the_rest(spark, s
     ]
 
 
+def test_every_superseded_revision_is_counted_once(spark, store):
+    periods = {-2: 5.0, 1: None, 4: 6.0, 7: 7.0, 9: 8.0}
+    raw = [(1, 1, revision, 1.0, tp) for revision, tp in periods.items()]
+    raw += [(2, 1, 4, 1.0, -9999.0), (2, 1, 9, 1.0, 4.0)]
+    nodes = table(spark, "mesh_nodes", [(1, 0.0, 0.0), (2, 1.0, 0.0)])
+    times = table(spark, "time_steps", [(1, at(0))])
+
+    report = archive.load_fields(store, table(spark, "wave_fields", raw * 2), nodes, times)
+
+    assert rows(report) == [("2015-01", "loaded", 2, 2, 2), ("2015-01", "superseded", 5, 2, 3)]
+
+
 def test_copies_and_late_old_revisions_leave_the_archive_as_it_is(spark, store):
     batches = [
         [(1, 1, 2, 2.0)], [(1, 1, 1, 1.0), (1, 1, 2, 2.0)], [(1, 1, 3, None), (2, 1, 1, 5.0)]

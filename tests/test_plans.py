@@ -1,5 +1,6 @@
 """Ranking, joins, layouts and intermediate tables."""
 
+import math
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoalmesh.functions.boxes import BOUNDS, Box
+from shoalmesh.plans.curve import with_hilbert_index
 from shoalmesh.plans.grid import points_in_boxes, touching_boxes, touching_pairs
-from shoalmesh.plans.joins import lookup, salted_join, sized_join
+from shoalmesh.plans.joins import lookup, narrowed, salted_join, sized_join
 from shoalmesh.plans.ordering import exact_percentiles, max_before, numbered
 from shoalmesh.plans.scratch import materialize, shared_root, staging
 from shoalmesh.session import session_settings
@@ -86,6 +88,18 @@ def test_only_tables_within_the_limit_are_broadcast(spark, n_rows, is_broadcast)
             assert ("Broadcast" in physical_plan(joined)) == is_broadcast
 
 
+@pytest.mark.usefixtures("large_scale_strategies")
+@pytest.mark.parametrize("n_wanted, most_kept", [(20, 20), (200, 1200), (1000, 10_000)])
+def test_narrowing_keeps_every_wanted_row_and_few_others(spark, n_wanted, most_kept):
+    facts = spark.range(10_000).selectExpr("id % 100 AS a", "id div 100 AS b")
+    wanted = facts.where(f"(a + 100 * b) % 7 = 0 AND a + 100 * b < {7 * n_wanted}")
+
+    kept = rows(narrowed(facts, wanted, n_wanted, ["a", "b"]))
+
+    assert set(rows(wanted)) <= set(kept)
+    assert n_wanted <= len(kept) <= most_kept
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_numbers_run_without_gaps_across_partitions(spark):
     ranked, count = numbered(
@@ -117,6 +131,18 @@ def test_percentiles_interpolate_in_groups_that_span_partitions(spark):
     )
 
 
+@pytest.mark.parametrize("corner, cell", [(-256.0, 32.0), (114.0, 2.0**-21), (-8.0, 2.0**-3)])
+def test_the_curve_steps_from_each_cell_to_a_neighbour(spark, corner, cell):
+    cells = [(x, y) for x in range(16) for y in range(16)]
+    positions = [(corner + x * cell, corner + y * cell) for x, y in cells]
+
+    indexed = with_hilbert_index(table(spark, "lon double, lat double", positions), "curve")
+
+    indexes = [curve for _, _, curve in rows(indexed)]
+    path = [place for _, place in sorted(zip(indexes, cells))]
+    assert {math.dist(p, q) for p, q in zip(path, path[1:])} == {1}
+
+
 def test_a_running_maximum_carries_over_blocks(spark):
     records = [(1, 0, 9), (1, 5, 3), (1, 2**30, 4), (1, 2**30 + 1, 20), (1, 2**50, 1), (2, 7, 1)]
     values = table(spark, "key long, position long, v long", records)

@@ -22,7 +22,11 @@ def test_query_matches_its_sql(spark, data_dir, name):
     "name",
     [
         "box_method_counts",
+        "box_method_disagreements",
         "box_face_join",
+        "interpolate_at_observations",
+        "wave_height_contours",
+        "load_wave_fields",
         "overlapping_faces",
         "nodes_in_zones",
         "nearest_nodes",

@@ -12,6 +12,7 @@ from shoalmesh.operators import ranges, timings
 from shoalmesh.operators.mesh import node_points
 from shoalmesh.operators.reports import table_footprint
 from shoalmesh.queries.checks import node_table_footprint
+from shoalmesh.queries.ranges import range_scan_costs
 from shoalmesh.regions import STANDARD_RANGES
 from shoalmesh.sources.formats import write_parquet
 from shoalmesh.sources.inputs import read_input, read_inputs, read_mesh
@@ -135,6 +136,29 @@ def test_a_small_box_skips_most_of_the_clustered_tables(spark, store, given_tabl
     assert share_read(stored_faces, **reach) < 0.4
 
 
+def test_scan_costs_count_the_files_whose_bounds_reach_a_range(spark, tmp_path):
+    files = [[(1, 0.0, 0.0), (2, 4.0, 4.0)], [(3, 2.0, 2.0)], [(4, 9.0, 9.0)]]
+    for records in files:
+        table(spark, "mesh_nodes", records).coalesce(1).write.mode("append").parquet(str(tmp_path))
+    boxes = {"some": Box(1, 1, 2, 2), "all": Box(0, 0, 9, 9), "none": Box(5, 5, 6, 6)}
+
+    costs = ranges.scan_costs(spark.read.parquet(str(tmp_path)), boxes)
+
+    n_bytes = sum(file.stat().st_size for file in tmp_path.glob("*.parquet"))
+    expected = [("all", 3, 3, 4, 4), ("none", 3, 0, 0, 0), ("some", 3, 2, 3, 1)]
+    assert rows(costs.drop("bytes_read")) == expected
+    assert rows(costs, "range_name", "bytes_read")[:2] == [("all", n_bytes), ("none", 0)]
+
+
+def test_clustering_lowers_the_scan_cost_and_finds_the_same_nodes(spark, data_dir):
+    report = range_scan_costs(spark, data_dir).collect()
+
+    costs = {(row.range_name, row.layout): row for row in report}
+    counts = dict(ranges.range_counts(read_input(spark, data_dir, "mesh_nodes")).collect())
+    assert all(row.rows_read >= row.n_nodes == counts[row.range_name] for row in costs.values())
+    assert costs["A_tiny", "by_location"].rows_read < costs["A_tiny", "as_given"].rows_read / 2
+
+
 def test_a_period_skips_most_of_the_archive(spark, store, given_tables):
     names = "wave_fields", "mesh_nodes", "time_steps"
     archive.load_fields(store, *read_inputs(spark, str(given_tables / "sf0.01"), *names))

@@ -73,3 +73,15 @@ def test_only_unseen_keys_are_appended_and_empty_batches_change_nothing(spark, s
 
     assert rows(added) == [(2, "b")]
     assert rows(store.read("a")) == [(1, "a"), (2, "b")]
+
+
+def test_compaction_leaves_the_same_rows_in_fewer_files(spark, store):
+    for key in (3, 1, 2):
+        with store.transaction() as changes:
+            changes.merge("a", pairs(spark, (key, "v")), ["id"])
+
+    store.compact("a", "id")
+
+    assert [row.id for row in store.read("a").collect()] == [1, 2, 3]
+    assert len(store.read("a").inputFiles()) == 1
+    assert store.snapshot().unused_files().count() == 3
