@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalmesh.operators.components import connected_components
-from shoalmesh.operators.topology import both_ways, face_sides
+from shoalmesh.operators.neighbours import adjacent_values
+from shoalmesh.operators.topology import EDGE, both_ways, edges
 from shoalmesh.plans.limits import limit, task_count
 from shoalmesh.plans.scratch import materialize, materialize_counted
 from shoalmesh.plans.tasks import dense_index, map_arrays
@@ -32,13 +33,10 @@ def fill_holes(field: DataFrame, faces: DataFrame) -> DataFrame:
     """
     spark = field.sparkSession
     field = materialize(field.select(*_HOLE, "hs"))
-    holes = field.where(F.isnull("hs")).select(*_HOLE)
-    links, n_links = materialize_counted(
-        holes.join(both_ways(face_sides(faces)), "node_id")
-        .select(*_HOLE, "neighbour")
-        .distinct()
-        .join(field.withColumnRenamed("node_id", "neighbour"), ["time_id", "neighbour"])
-    )
+    holes = materialize(field.where(F.isnull("hs")).select(*_HOLE))
+    arcs = both_ways(materialize(edges(faces).select(*EDGE)))
+    around = field.withColumnRenamed("node_id", "neighbour")
+    links, n_links = materialize_counted(adjacent_values(arcs, holes, around))
     between_holes = links.where("hs IS NULL AND node_id < neighbour").selectExpr(
         "time_id", "node_id AS node_lo", "neighbour AS node_hi"
     )

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from shoalmesh.functions.boxes import BOUNDS, enclosing, extent
 from shoalmesh.functions.instants import epoch_hour
 from shoalmesh.operators.components import connected_components
-from shoalmesh.operators.topology import EDGE, face_sides
+from shoalmesh.operators.neighbours import adjacent_values
+from shoalmesh.operators.topology import EDGE, edges
 from shoalmesh.plans.ordering import numbered
 from shoalmesh.plans.scratch import materialize
 
@@ -70,9 +71,11 @@ def _members(values: DataFrame, faces: DataFrame, nodes: DataFrame, high_m: floa
         .join(nodes, "node_id")
         .select("time_id", "node_id", "hs", "lon", "lat")
     )
-    low_end, high_end = (high.select("time_id", F.col("node_id").alias(end)) for end in EDGE)
-    links = face_sides(faces).select(*EDGE).distinct().join(low_end, "node_lo")
-    links = links.join(high_end, ["time_id", "node_hi"], "left_semi")
+    arcs = materialize(edges(faces).select(*EDGE)).toDF("node_id", "neighbour")
+    ends = high.select("time_id", "node_id")
+    links = adjacent_values(arcs, ends, ends.toDF("time_id", "neighbour")).selectExpr(
+        "time_id", "node_id AS node_lo", "neighbour AS node_hi"
+    )
     labelled = high.join(connected_components(links, "time_id"), ["time_id", "node_id"], "left")
     return labelled.selectExpr(*high.columns, "coalesce(component_id, node_id) AS footprint_id")
 

@@ -1,79 +1,34 @@
-"""Statistics of valid wave values over boxes, zones, map cells and whole time steps."""
+"""Statistics of valid wave values over zones, map cells and whole time steps."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoalmesh.functions.boxes import BOUNDS, is_reversed
 from shoalmesh.functions.instants import utc_date
-from shoalmesh.operators.zones import Zones
-from shoalmesh.plans.grid import points_in_boxes
-from shoalmesh.plans.scratch import materialize
+from shoalmesh.operators.zones import Zones, distinct_shapes
 
-# Time is summed up in blocks of 2**40 microseconds, about 305 hours. That is near the square root
-# of a multi-year hourly series, which balances the number of blocks against their length.
-_BLOCK_BITS = 40
-# The slot of a node's block totals; no instant has this block number.
-_TOTALS_SLOT = 2**62
-_EARLIEST, _LATEST = -(2**63), 2**63 - 1
 
-
-def request_statistics(boxes: DataFrame, nodes: DataFrame, values: DataFrame) -> DataFrame:
-    """For each box, the count, mean and maximum of hs at its nodes over its own period.
-
-    Equal requests are answered once. A request reads single values only in the first and last
-    time block of its period, and block totals in between, so a long series is not rescanned for
-    every box that covers its node.
-    """
-    ask = [*BOUNDS, "from_us", "to_us"]
-    boxes = materialize(
-        boxes.select(
-            "box_id",
-            *BOUNDS,
-            F.coalesce(F.unix_micros("time_from"), F.lit(_EARLIEST)).alias("from_us"),
-            F.coalesce(F.unix_micros("time_to"), F.lit(_LATEST)).alias("to_us"),
-        )
-    )
-    answerable = boxes.where(~is_reversed(BOUNDS) & (F.col("from_us") <= F.col("to_us")))
-    requests = answerable.groupBy(*ask).agg(F.min("box_id").alias("request"))
-
-    first, last = _block("from_us"), _block("to_us")
-    slots = F.array(
-        F.when(last - first > 1, F.lit(_TOTALS_SLOT)),
-        F.when(F.col("from_us") > _EARLIEST, first),
-        F.when((F.col("to_us") < _LATEST) & (last > first), last),
-    )
-    lookups = points_in_boxes(nodes.select("node_id", "lon", "lat"), requests).select(
-        "request", "node_id", "from_us", "to_us", F.explode(slots).alias("slot")
-    )
-    in_period = F.when(
-        F.col("slot") == _TOTALS_SLOT, (_block("at_us") > first) & (_block("at_us") < last)
-    ).otherwise(F.col("at_us").between(F.col("from_us"), F.col("to_us")))
-    answers = (
-        lookups.join(_slotted(values).hint("merge"), ["node_id", "slot"])
-        .where(in_period)
-        .groupBy("request")
-        .agg(F.count_distinct("node_id").alias("n_nodes"), *_combined_heights())
-    )
-    return (
-        boxes.join(requests.join(answers, "request"), ask, "left")
-        .select("box_id", "n_nodes", "n_values", "mean_hs", "max_hs")
-        .fillna(0, ["n_nodes", "n_values"])
-    )
-
-
-def zone_days(zones: Zones, nodes: DataFrame, values: DataFrame) -> DataFrame:
+def zone_days(zones: DataFrame, nodes: DataFrame, values: DataFrame) -> DataFrame:
     """Per zone and UTC day: the count, mean and maximum of hs, and the node of that maximum.
 
-    Values are summed up per node and day before they are repeated for overlapping zones.
+    Values are summed up per node and day before they are repeated for overlapping zones, and a
+    polygon that many zones share is worked out once.
     """
-    days = values.groupBy("node_id", utc_date("time_utc").alias("day_utc")).agg(*_height_totals())
-    members = zones.holding(nodes.select("node_id", "lon", "lat")).select("zone_id", "node_id")
-    peak_node = F.min(F.struct(-F.col("peak"), "node_id"))["node_id"]
-    return (
-        days.join(members, "node_id")
-        .groupBy("zone_id", "day_utc")
-        .agg(F.count("*").alias("n_nodes"), *_combined_heights(), peak_node.alias("peak_node_id"))
+    shapes, shape_of_zone = distinct_shapes(zones)
+    members = Zones(shapes).holding(nodes.select("node_id", "lon", "lat"))
+    per_shape = (
+        values.groupBy("node_id", utc_date("time_utc").alias("day_utc"))
+        .agg(F.count("*").alias("n"), F.sum("hs").alias("total"), F.max("hs").alias("peak"))
+        .join(members.selectExpr("zone_id AS shape_id", "node_id"), "node_id")
+        .groupBy("shape_id", "day_utc")
+        .agg(
+            F.count("*").alias("n_nodes"),
+            F.sum("n").alias("n_values"),
+            (F.sum("total") / F.sum("n")).alias("mean_hs"),
+            F.max("peak").alias("max_hs"),
+            F.min(F.struct(-F.col("peak"), "node_id"))["node_id"].alias("peak_node_id"),
+        )
     )
+    return shape_of_zone.join(per_shape, "shape_id").drop("shape_id")
 
 
 def sea_state_table(values: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -113,28 +68,3 @@ def highest_nodes(
         .join(times, "time_id")
         .select("time_id", "place", "time_utc", "node_id", "lon", "lat", "hs")
     )
-
-
-def _slotted(values: DataFrame) -> DataFrame:
-    """Single values in the slot of their time block, and the blocks' totals in a slot of theirs."""
-    at = F.unix_micros("time_utc")
-    block_start = F.shiftleft(_block(at), _BLOCK_BITS)
-    slots = F.stack(F.lit(2), _block(at), at, F.lit(_TOTALS_SLOT), block_start)
-    slotted = values.select("node_id", "hs", slots.alias("slot", "at_us"))
-    return slotted.groupBy("node_id", "slot", "at_us").agg(*_height_totals())
-
-
-def _block(micros: Column | str) -> Column:
-    return F.shiftright(micros, _BLOCK_BITS)
-
-
-def _height_totals() -> list[Column]:
-    return [F.count("*").alias("n"), F.sum("hs").alias("total"), F.max("hs").alias("peak")]
-
-
-def _combined_heights() -> list[Column]:
-    return [
-        F.sum("n").alias("n_values"),
-        (F.sum("total") / F.sum("n")).alias("mean_hs"),
-        F.max("peak").alias("max_hs"),
-    ]

@@ -56,6 +56,15 @@ class Zones:
         )
 
 
+def distinct_shapes(zones: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One zone for each different polygon, and every zone_id with that zone's id as `shape_id`."""
+    polygon = ["geom_kind", "srid", "ring"]
+    shapes = materialize(zones.groupBy(*polygon).agg(F.min("zone_id").alias("zone_id")))
+    # Rings have no fixed width, so they are never broadcast.
+    named = shapes.withColumnRenamed("zone_id", "shape_id").hint("merge")
+    return shapes, materialize(zones.join(named, polygon).select("zone_id", "shape_id"))
+
+
 def _sides_per_band(rings: DataFrame) -> DataFrame:
     """One row per side and band it reaches, with the side's lower end as (x1, y1)."""
     n_sides = F.size("ring") - 1

@@ -15,6 +15,7 @@ from shoalmesh.operators.fields import (
 )
 from shoalmesh.operators.gap_filling import fill_holes
 from shoalmesh.operators.ranges import usable_boxes
+from shoalmesh.operators.requests import request_statistics
 from shoalmesh.plans.scratch import work_folder
 from shoalmesh.queries.shared_sql import BOXES, IN_BOX, IN_REGION, TRIANGLES, VALUES, WEIGHTS, utc
 from shoalmesh.regions import EXAMPLE_REGION
@@ -54,7 +55,7 @@ def box_period_wave_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give wave height statistics for every requested box over its own period."""
     requests, nodes = read_inputs(spark, data_dir, "range_boxes", "mesh_nodes")
     values = timed_values(*read_inputs(spark, data_dir, "wave_fields", "time_steps"))
-    return wave_areas.request_statistics(usable_boxes(requests), nodes, values)
+    return request_statistics(usable_boxes(requests), nodes, values)
 
 
 BOX_PERIOD_WAVE_STATS_SQL = f"""

@@ -22,7 +22,7 @@ def zone_daily_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the wave height per zone and UTC day."""
     zones, nodes = read_inputs(spark, data_dir, "sea_zones", "mesh_nodes")
     values = timed_values(*read_inputs(spark, data_dir, "wave_fields", "time_steps"))
-    return zone_days(Zones(zones), nodes, values)
+    return zone_days(zones, nodes, values)
 
 
 ZONE_DAILY_WAVES_SQL = f"""
