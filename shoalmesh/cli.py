@@ -143,6 +143,12 @@ def _load_fields(spark: SparkSession, source: str, store: str) -> DataFrame:
     return archive.load_fields(target, raw, target.read("nodes"), target.read("times"))
 
 
+def _update_fields(spark: SparkSession, source: str, store: str) -> DataFrame:
+    """Validate further wave_fields, reruns included, and merge them into the stored ones."""
+    target, raw = TableStore(spark, store), read_input(spark, source, "wave_fields")
+    return archive.update_fields(target, raw, target.read("nodes"), target.read("times"))
+
+
 def _extract_fields(
     spark: SparkSession, store: str, output: str, start: datetime, end: datetime, box: list | None
 ) -> DataFrame:
@@ -186,11 +192,15 @@ def _stream(
     return _counts(target)
 
 
-def _query(spark: SparkSession, name: str, source: str, box: list[float] | None) -> DataFrame:
+def _query(
+    spark: SparkSession, name: str, source: str, box: list[float] | None, output_dir: str | None
+) -> DataFrame:
     """Run a ready-made query on a folder of input tables."""
-    if box and "box" not in inspect.signature(QUERIES[name]).parameters:
-        raise SystemExit(f"The query {name} takes no box.")
-    return QUERIES[name](spark, source, **({"box": Box(*box)} if box else {}))
+    options = {"box": box and Box(*box), "output_dir": output_dir}
+    given = {option: value for option, value in options.items() if value}
+    if unknown := given.keys() - inspect.signature(QUERIES[name]).parameters.keys():
+        raise SystemExit(f"The query {name} takes no {' and no '.join(sorted(unknown))}.")
+    return QUERIES[name](spark, source, **given)
 
 
 def _box(bounds: list[float] | None) -> Box:
@@ -223,6 +233,7 @@ _COMMANDS = {
     "compact": _compact,
     "export-layers": _export_layers,
     "load-fields": _load_fields,
+    "update-fields": _update_fields,
     "extract-fields": _extract_fields,
     "time-ranges": _time_ranges,
     "sql": _sql,
@@ -250,6 +261,7 @@ _OPTIONAL = {
     "axis": {"nargs": 3, "type": int, "default": HINDCAST_AXIS, "metavar": TimeAxis._fields},
     "strict": {"action": "store_true", "help": "stop on a fault instead of working around it"},
     "box": {"nargs": 4, "type": float, "metavar": Box._fields, "help": "a box of your own"},
+    "output_dir": {"metavar": "FOLDER", "help": "keep the tables that the query writes here"},
     "mesh_id": {"type": int, "help": "load only this mesh, ready for merges and wave values"},
     "method": {"choices": METHODS, "default": "tabular"},
     "runs": {"type": int, "default": 50, "help": "timed runs per range and method"},

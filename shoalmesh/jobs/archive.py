@@ -21,10 +21,12 @@ from shoalmesh.operators.fields import (
 from shoalmesh.operators.mesh import require_single_mesh
 from shoalmesh.plans.joins import narrowed
 from shoalmesh.plans.layout import for_lookups
-from shoalmesh.plans.scratch import materialize_counted, staging
+from shoalmesh.plans.scratch import materialize, materialize_counted, staging
 from shoalmesh.sources.formats import write_parquet
 from shoalmesh.sources.store import TableStore, Transaction
 
+_ARCHIVE_KEY = ["time_id", "node_id"]
+
 
 def load_fields(store: TableStore, raw: DataFrame, nodes: DataFrame, times: DataFrame) -> DataFrame:
     """Replace the archive by the valid latest revisions, with their time_utc.
@@ -32,22 +34,11 @@ def load_fields(store: TableStore, raw: DataFrame, nodes: DataFrame, times: Data
     Latest revisions with an unknown node, an unknown time step or a bad hs go to
     quarantined_fields. Stores and returns field_load_report: counts per month and status.
     """
-    require_single_mesh(nodes)
-    status = (
-        F.when(F.isnull("known_node"), "unknown_node")
-        .when(F.isnull("time_utc"), "unknown_time")
-        .when(~is_measured("hs"), "bad_hs")
-        .otherwise("loaded")
-    )
     oldest = F.min("revision").alias("first_revision"), F.min_by("tp", "revision").alias("first_tp")
     columns = [*raw.columns, "time_utc"]
     with staging(store.spark), store.transaction() as changes:
-        latest, n_latest = materialize_counted(
-            latest_revisions(raw, *oldest)
-            .join(nodes.select("node_id", F.lit(True).alias("known_node")), "node_id", "left")
-            .join(times, "time_id", "left")
-            .withColumn("status", status)
-        )
+        judged = _with_status(latest_revisions(raw, *oldest), nodes, times)
+        latest, n_latest = materialize_counted(judged)
         sound = without_fill_values(latest.where("status = 'loaded'").select(columns))
         loaded = changes.replace("wave_fields", for_lookups(sound, n_latest, "time_utc", "node_id"))
         faulty = latest.where("status != 'loaded'").select(*columns, "status")
@@ -60,12 +51,35 @@ def load_fields(store: TableStore, raw: DataFrame, nodes: DataFrame, times: Data
         return changes.replace("field_load_report", _monthly_counts(rows))
 
 
+def update_fields(
+    store: TableStore, raw: DataFrame, nodes: DataFrame, times: DataFrame
+) -> DataFrame:
+    """Validate further raw rows and merge them into a loaded archive. Returns (outcome, n).
+
+    Faulty rows are added to quarantined_fields. A rerun with a bad hs leaves a null hs in place of
+    the stored value, and an older revision never stands in for one that is in quarantine.
+    """
+    with store.transaction() as changes:
+        quarantined = changes.read("quarantined_fields").select(raw.columns)
+        rivals = quarantined.join(raw.select(*FIELD_KEY).distinct(), FIELD_KEY, "left_semi")
+        latest = materialize(_with_status(latest_revisions(raw.unionByName(rivals)), nodes, times))
+        faulty = latest.where("status != 'loaded'")
+        changes.append_new("quarantined_fields", faulty, [*_ARCHIVE_KEY, "revision"])
+        changed = changes.merge(
+            "wave_fields",
+            without_fill_values(latest.where("status IN ('loaded', 'bad_hs')").drop("status")),
+            _ARCHIVE_KEY,
+            lambda matched: matched.where("coalesce(revision > stored.revision, hs IS NOT NULL)"),
+        )
+    return changed.groupBy("outcome").agg(F.count("*").alias("n"))
+
+
 def merge_fields(changes: Transaction, raw: DataFrame) -> DataFrame:
-    """Merge raw rows into the archive, the highest revision winning. Returns the changed rows."""
+    """Merge raw rows as they are, the highest revision winning. Returns the changed rows."""
     return changes.merge(
         "wave_fields",
         latest_revisions(raw),
-        ["time_id", "node_id"],
+        _ARCHIVE_KEY,
         lambda matched: matched.where("stored IS NULL OR revision > stored.revision"),
     )
 
@@ -84,6 +98,22 @@ def extract_fields(
     return write_parquet(extract, output_folder, "field_extract")
 
 
+def _with_status(latest: DataFrame, nodes: DataFrame, times: DataFrame) -> DataFrame:
+    """Latest revisions with their time_utc, and as `status` their first fault or 'loaded'."""
+    require_single_mesh(nodes)
+    status = (
+        F.when(F.isnull("known_node"), "unknown_node")
+        .when(F.isnull("time_utc"), "unknown_time")
+        .when(~is_measured("hs"), "bad_hs")
+        .otherwise("loaded")
+    )
+    return (
+        latest.join(nodes.select("node_id", F.lit(True).alias("known_node")), "node_id", "left")
+        .join(times, "time_id", "left")
+        .select(*latest.columns, "time_utc", status.alias("status"))
+    )
+
+
 def _superseded(raw: DataFrame, latest: DataFrame) -> DataFrame:
     """The node_id, time_utc and tp of each revision that a higher one has replaced.
 

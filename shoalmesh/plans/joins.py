@@ -4,10 +4,12 @@ Adaptive execution splits a hot key only in a join of two plain shuffles, and on
 These helpers cover the other cases: joins with an aggregate, and many-to-many joins on grid cells.
 """
 
+import operator
 import sys
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalmesh.plans.limits import limit
@@ -17,6 +19,8 @@ from shoalmesh.plans.scratch import materialize_counted
 _SAMPLED_PER_TASK = 100
 # With this many keys to each 64-bit word, a Bloom filter still stops 60% of all other keys.
 _KEYS_PER_WORD = 32
+# A span of keys is cut into about this many ranges; a longer filter would be slow to evaluate.
+_MAX_KEY_RANGES = 32
 
 
 def not_null(table: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -47,12 +51,13 @@ def narrowed(table: DataFrame, wanted: DataFrame, n_wanted: int, keys: Sequence[
 
     It goes before an aggregation whose result is joined to `wanted`. A shuffle at this point would
     send all copies of a hot key to one task before they are combined. So the keys are broadcast if
-    they are few, and as a Bloom filter of that many rows if they are more. The key columns must
-    have the same types in both tables.
+    they are few, and as a Bloom filter of that many rows if they are more.
     """
     max_rows = limit(table.sparkSession, "broadcastRows")
+    # Equal keys have equal hashes only if their types are the same.
+    wanted = wanted.select([F.col(key).try_cast(table.schema[key].dataType) for key in keys])
     if n_wanted <= max_rows:
-        return table.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")
+        return table.join(F.broadcast(wanted), list(keys), "left_semi")
     if n_wanted > max_rows * _KEYS_PER_WORD:
         return table
     word, code = F.pmod(F.xxhash64(*keys), F.lit(max_rows)), f"hash({', '.join(keys)})"
@@ -62,6 +67,17 @@ def narrowed(table: DataFrame, wanted: DataFrame, n_wanted: int, keys: Sequence[
     return table.join(F.broadcast(bloom), may_be_wanted, "left_semi")
 
 
+def key_ranges(wanted: DataFrame, key: str, low: int, high: int) -> Column:
+    """A filter that a scan can skip files by, and that keeps each integer `key` of `wanted`.
+
+    `low` and `high` are the least and greatest of them. Unlike that one span, a few ranges leave
+    out the gaps, such as the years between the newest output and a rerun of an old storm.
+    """
+    stretch = F.expr(f"{key} div {(high - low) // _MAX_KEY_RANGES + 1}")
+    ranges = wanted.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    return reduce(operator.or_, (F.col(key).between(first, last) for _, first, last in ranges))
+
+
 def sized_join(
     left: DataFrame, n_left: int, right: DataFrame, n_right: int, keys: Sequence[str]
 ) -> DataFrame:

@@ -45,6 +45,11 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{parent}/{purpose}-{uuid4().hex}"
 
 
+def destination(spark: SparkSession, chosen: str | None) -> str:
+    """The folder that the caller has chosen for a job's output, or else a new work folder."""
+    return chosen or work_folder(spark, "output")
+
+
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[str]:
     """A new shared folder for all intermediate tables of a block, removed when the block ends."""

@@ -1,6 +1,6 @@
 """Ready-made queries: functions of a session and a folder of input tables that return a DataFrame.
 
-Queries that write do so in a fresh work folder and return what they read back. Call the jobs
-directly to choose where output goes. A constant `<NAME>_SQL` beside a query states the same
-result in plain DuckDB SQL, and the tests compare the two.
+Queries that write return what they read back. Their tables and reports go to `output_dir`, or
+without one to a work folder that is removed when the application ends. A constant `<NAME>_SQL`
+beside a query states the same result in plain DuckDB SQL, and the tests compare the two.
 """

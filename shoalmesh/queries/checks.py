@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoalmesh.operators import arrays, reports, validation
 from shoalmesh.operators.mesh import node_points
-from shoalmesh.plans.scratch import work_folder
+from shoalmesh.plans.scratch import destination
 from shoalmesh.sources.deliveries import decode_arrays, file_table
 from shoalmesh.sources.formats import write_parquet
 from shoalmesh.sources.inputs import read_input, read_inputs
@@ -173,8 +173,10 @@ TABLE_PROFILE_SQL = " UNION ALL ".join(
 )
 
 
-def node_table_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+def node_table_footprint(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the nodes with their geometry, and give that table's row count and size on disk."""
-    folder = work_folder(spark, "footprint")
+    folder = destination(spark, output_dir)
     write_parquet(node_points(read_input(spark, data_dir, "mesh_nodes")), folder, "nodes")
     return reports.table_footprint(spark, f"{folder}/nodes")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoalmesh.jobs import conversion
 from shoalmesh.jobs.end_to_end import convert_load_query
-from shoalmesh.plans.scratch import work_folder
+from shoalmesh.plans.scratch import destination, work_folder
 from shoalmesh.sources.deliveries import decode_arrays, file_table, write_delivery_folder
 from shoalmesh.sources.inputs import read_input
 from shoalmesh.sources.store import TableStore
@@ -15,23 +15,29 @@ from shoalmesh.sources.store import TableStore
 SECOND_RUN_FROM = datetime(2024, 3, 1, tzinfo=UTC)
 
 
-def convert_mesh_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def convert_mesh_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Convert every delivery to node and face tables, and give its status, size and extent."""
-    inbox, output = _delivery_folder(spark, data_dir), work_folder(spark, "converted")
+    inbox, output = _delivery_folder(spark, data_dir), destination(spark, output_dir)
     return conversion.convert_folder(spark, inbox, output, axis=None)
 
 
-def export_time_axis(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_time_axis(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store and list the hindcast's hourly steps, provided that a time file was delivered."""
     time_files = file_table(read_input(spark, data_dir, "mesh_files"), ["time_file"])
     variables = decode_arrays(time_files, chunk_length=None)
-    steps = conversion.export_times(variables, work_folder(spark, "converted"))
+    steps = conversion.export_times(variables, destination(spark, output_dir))
     return steps.select("time_id", F.unix_millis("time_utc").alias("epoch_ms"), "time_utc")
 
 
-def files_to_region_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def files_to_region_nodes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Convert and load all deliveries, then list their nodes in the example region."""
-    inbox, output = _delivery_folder(spark, data_dir), work_folder(spark, "meshes")
+    inbox, output = _delivery_folder(spark, data_dir), destination(spark, output_dir)
     return convert_load_query(spark, inbox, output)
 
 
@@ -43,7 +49,7 @@ def resume_file_conversion(
     The second run is abandoned after writing its output and then repeated, as a recovery drill.
     """
     deliveries = read_input(spark, data_dir, "mesh_files")
-    inbox, store = work_folder(spark, "inbox"), TableStore.temporary(spark)
+    inbox, store = work_folder(spark, "inbox"), TableStore(spark)
     is_early = F.col("delivered_at") < second_run_from
 
     write_delivery_folder(deliveries.where(is_early), inbox)
@@ -54,16 +60,20 @@ def resume_file_conversion(
     return conversion.conversion_record(store)
 
 
-def ingest_file_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_file_arrays(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store every array of the node files in chunks, and give each one's shape and value range."""
-    inbox, output = _delivery_folder(spark, data_dir), work_folder(spark, "arrays")
+    inbox, output = _delivery_folder(spark, data_dir), destination(spark, output_dir)
     return conversion.ingest_arrays(spark, inbox, output)
 
 
-def nodes_from_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+def nodes_from_chunks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store and list the nodes of chunked coordinate arrays, numbered by their position."""
     chunks = read_input(spark, data_dir, "mesh_chunks")
-    return conversion.convert_node_chunks(chunks, work_folder(spark, "converted"))
+    return conversion.convert_node_chunks(chunks, destination(spark, output_dir))
 
 
 NODES_FROM_CHUNKS_SQL = """
@@ -75,10 +85,12 @@ NODES_FROM_CHUNKS_SQL = """
 """
 
 
-def faces_from_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+def faces_from_chunks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store and list the triangles of a chunked face matrix, flagging cut quadrilaterals."""
     chunks = read_input(spark, data_dir, "mesh_chunks")
-    return conversion.convert_face_chunks(chunks, work_folder(spark, "converted"))
+    return conversion.convert_face_chunks(chunks, destination(spark, output_dir))
 
 
 FACES_FROM_CHUNKS_SQL = """

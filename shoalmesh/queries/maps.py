@@ -5,14 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from shoalmesh.jobs import exports
 from shoalmesh.operators import tiling
 from shoalmesh.operators.reports import stacked
-from shoalmesh.plans.scratch import work_folder
+from shoalmesh.plans.scratch import destination
 from shoalmesh.queries.shared_sql import TRIANGLES
 from shoalmesh.sources.inputs import read_input, read_mesh
 
 
-def export_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_map_layers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export nodes and faces as well-known-text layers, and list the features as read back."""
-    layers = exports.export_layers(read_mesh(spark, data_dir), work_folder(spark, "layers"))
+    layers = exports.export_layers(read_mesh(spark, data_dir), destination(spark, output_dir))
     features = {
         "nodes": layers.nodes.selectExpr("node_id AS feature_id", "wkt"),
         "mesh_faces": layers.faces.selectExpr("face_id AS feature_id", "wkt"),
@@ -72,8 +74,8 @@ def sample_nodes_for_map(spark: SparkSession, data_dir: str, seed: int = 0) -> D
 
 
 def simplify_mesh_for_map(
-    spark: SparkSession, data_dir: str, spacing_deg: float = 0.5
+    spark: SparkSession, data_dir: str, spacing_deg: float = 0.5, output_dir: str | None = None
 ) -> DataFrame:
     """Store a coarse, valid mesh with the same coasts, and list its faces with their corners."""
     mesh = read_mesh(spark, data_dir)
-    return exports.export_overview(mesh, spacing_deg, work_folder(spark, "overview")).faces
+    return exports.export_overview(mesh, spacing_deg, destination(spark, output_dir)).faces

@@ -9,7 +9,7 @@ from shoalmesh.operators.distances import boundary_distances
 from shoalmesh.operators.mesh import with_corners
 from shoalmesh.operators.outlines import trace_outlines
 from shoalmesh.operators.overlay import overlapping_pairs
-from shoalmesh.plans.scratch import work_folder
+from shoalmesh.plans.scratch import destination
 from shoalmesh.queries.shared_sql import EDGES, IN_REGION, TRIANGLES, distance_m
 from shoalmesh.regions import EXAMPLE_REGION
 from shoalmesh.sources.inputs import read_input, read_mesh
@@ -130,11 +130,11 @@ def distance_to_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_region_submesh(
-    spark: SparkSession, data_dir: str, box: Box = EXAMPLE_REGION
+    spark: SparkSession, data_dir: str, box: Box = EXAMPLE_REGION, output_dir: str | None = None
 ) -> DataFrame:
     """Store the part of the mesh in a box as a renumbered mesh of its own, and list its faces."""
     mesh = read_mesh(spark, data_dir)
-    return exports.export_submesh(mesh, box, work_folder(spark, "submesh")).faces
+    return exports.export_submesh(mesh, box, destination(spark, output_dir)).faces
 
 
 EXTRACT_REGION_SUBMESH_SQL = f"""
@@ -150,15 +150,19 @@ EXTRACT_REGION_SUBMESH_SQL = f"""
 """
 
 
-def renumber_mesh_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def renumber_mesh_by_location(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the mesh with new ids that follow location, and list its nodes with their old ids."""
     mesh = read_mesh(spark, data_dir)
-    return exports.export_renumbered(mesh, work_folder(spark, "renumbered")).nodes
+    return exports.export_renumbered(mesh, destination(spark, output_dir)).nodes
 
 
-def weld_coincident_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def weld_coincident_nodes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the mesh with nodes at one position merged, and list its remaining faces."""
-    return exports.export_welded(read_mesh(spark, data_dir), work_folder(spark, "welded")).faces
+    return exports.export_welded(read_mesh(spark, data_dir), destination(spark, output_dir)).faces
 
 
 WELD_COINCIDENT_NODES_SQL = """

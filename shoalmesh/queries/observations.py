@@ -9,7 +9,7 @@ from shoalmesh.jobs.correction import train_and_evaluate
 from shoalmesh.operators import collocation, overlay, proximity
 from shoalmesh.operators.collocation import placed_observations
 from shoalmesh.operators.mesh import with_corners
-from shoalmesh.plans.scratch import work_folder
+from shoalmesh.plans.scratch import destination
 from shoalmesh.queries.shared_sql import PLACED, TRIANGLES, VALUES, WEIGHTS, distance_m, measured
 from shoalmesh.sources.inputs import read_inputs
 
@@ -119,10 +119,13 @@ MODEL_SKILL_BY_PLATFORM_SQL = f"""
 
 
 def learn_wave_correction(
-    spark: SparkSession, data_dir: str, training_ends: datetime = TRAINING_ENDS
+    spark: SparkSession,
+    data_dir: str,
+    training_ends: datetime = TRAINING_ENDS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Learn a height correction from earlier observations, and apply it at the later ones."""
-    pairs, folder = _nearest_pairs(spark, data_dir), work_folder(spark, "correction")
+    pairs, folder = _nearest_pairs(spark, data_dir), destination(spark, output_dir)
     corrected = train_and_evaluate(pairs, training_ends, folder)
     return corrected.selectExpr("obs_id", "hs AS model_hs", "corrected_hs")
 

@@ -8,7 +8,7 @@ from shoalmesh.operators import overlay, ranges
 from shoalmesh.operators.estimation import estimate_counts
 from shoalmesh.operators.mesh import NODE_COLUMNS, with_corners
 from shoalmesh.operators.reports import stacked
-from shoalmesh.plans.scratch import work_folder
+from shoalmesh.plans.scratch import destination
 from shoalmesh.queries.shared_sql import (
     BOXES,
     IN_BOX,
@@ -65,10 +65,12 @@ def region_nodes_intersects(
 REGION_NODES_INTERSECTS_SQL = REGION_NODES_SQL
 
 
-def standard_range_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def standard_range_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the node ids of the standard ranges and the full mesh, and count them in name order."""
     nodes = read_input(spark, data_dir, "mesh_nodes")
-    return lookups.report_standard_ranges(nodes, work_folder(spark, "ranges"))
+    return lookups.report_standard_ranges(nodes, destination(spark, output_dir))
 
 
 STANDARD_RANGE_REPORT_SQL = f"""
@@ -228,10 +230,12 @@ BOX_MESH_AREA_SQL = f"""
 """
 
 
-def cluster_nodes_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_nodes_by_location(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the nodes by location, then look up each standard range in the stored table."""
     nodes = read_input(spark, data_dir, "mesh_nodes")
-    with TableStore.temporary(spark).transaction() as changes:
+    with TableStore(spark, output_dir).transaction() as changes:
         stored = lookups.cluster_nodes(changes, nodes).select(*NODE_COLUMNS)
     found = {name: ranges.nodes_in_box(stored, box) for name, box in STANDARD_RANGES.items()}
     return stacked({**found, FULL_MESH: stored}, "range_name")
@@ -242,22 +246,24 @@ CLUSTER_NODES_BY_LOCATION_SQL = f"""
 """
 
 
-def range_scan_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+def range_scan_costs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Show the files, bytes and rows that each standard range reads before and after clustering."""
     nodes = read_input(spark, data_dir, "mesh_nodes")
-    with TableStore.temporary(spark).transaction() as changes:
+    with TableStore(spark, output_dir).transaction() as changes:
         layouts = {"as_given": nodes, "by_location": lookups.cluster_nodes(changes, nodes)}
     return stacked({name: ranges.scan_costs(stored) for name, stored in layouts.items()}, "layout")
 
 
 def cluster_faces_by_location(
-    spark: SparkSession, data_dir: str, window: Box = MAP_WINDOW
+    spark: SparkSession, data_dir: str, box: Box = MAP_WINDOW, output_dir: str | None = None
 ) -> DataFrame:
     """Store the faces by location, then fetch the bounding boxes of those a map window needs."""
     faces, nodes = read_inputs(spark, data_dir, "mesh_faces", "mesh_nodes")
-    with TableStore.temporary(spark).transaction() as changes:
+    with TableStore(spark, output_dir).transaction() as changes:
         stored = lookups.cluster_faces(changes, faces, nodes)
-    return lookups.faces_in_window(stored, window).select("face_id", "geom.bbox.*")
+    return lookups.faces_in_window(stored, box).select("face_id", "geom.bbox.*")
 
 
 CLUSTER_FACES_BY_LOCATION_SQL = f"""
@@ -268,10 +274,12 @@ CLUSTER_FACES_BY_LOCATION_SQL = f"""
 """
 
 
-def estimate_box_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_box_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store a histogram of the nodes, and estimate every requested box's node count from it."""
     nodes = read_input(spark, data_dir, "mesh_nodes")
-    histogram = lookups.store_histogram(nodes, work_folder(spark, "statistics"))
+    histogram = lookups.store_histogram(nodes, destination(spark, output_dir))
     return estimate_counts(_boxes(spark, data_dir), histogram)
 
 

@@ -123,4 +123,4 @@ def _backlog(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame,
     inbox = work_folder(spark, "arrivals")
     n_files = deliver_backlog(read_input(spark, data_dir, table), inbox, _MIN_FILES)
     stream = read_arrivals(spark, inbox, table, math.ceil(n_files / _N_BATCHES))
-    return stream, TableStore.temporary(spark)
+    return stream, TableStore(spark)

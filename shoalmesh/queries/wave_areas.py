@@ -16,7 +16,7 @@ from shoalmesh.operators.fields import (
 from shoalmesh.operators.gap_filling import fill_holes
 from shoalmesh.operators.ranges import usable_boxes
 from shoalmesh.operators.requests import request_statistics
-from shoalmesh.plans.scratch import work_folder
+from shoalmesh.plans.scratch import destination
 from shoalmesh.queries.shared_sql import BOXES, IN_BOX, IN_REGION, TRIANGLES, VALUES, WEIGHTS, utc
 from shoalmesh.regions import EXAMPLE_REGION
 from shoalmesh.sources.inputs import read_input, read_inputs
@@ -38,10 +38,11 @@ def region_period_fields(
     box: Box = EXAMPLE_REGION,
     start: datetime = EXAMPLE_START,
     end: datetime = EXAMPLE_END,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Store and list the valid wave values in a box, from `start` up to but excluding `end`."""
     tables = read_inputs(spark, data_dir, "wave_fields", "mesh_nodes", "time_steps")
-    return extract_fields(*tables, box, start, end, work_folder(spark, "extract"))
+    return extract_fields(*tables, box, start, end, destination(spark, output_dir))
 
 
 REGION_PERIOD_FIELDS_SQL = f"""

@@ -8,7 +8,6 @@ stopped midway never shows, and running it again is always safe. There is one wr
 import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from typing import Any
 from uuid import uuid4
 
 import pyarrow as pa
@@ -16,12 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoalmesh.plans.joins import key_ranges, narrowed
 from shoalmesh.plans.layout import in_key_order
-from shoalmesh.plans.scratch import materialize_observed, work_folder
+from shoalmesh.plans.scratch import destination, materialize_observed
 from shoalmesh.sources.filesystem import Folder
 from shoalmesh.sources.formats import write_parquet
 
 _MANIFESTS = "_manifests"
+# Scanning this many files is quicker than working out which of them a batch needs.
+_FEW_FILES = 32
 
 
 class Snapshot:
@@ -81,8 +83,8 @@ class Transaction(Snapshot):
         keys, columns = list(keys), incoming.columns
         new = incoming.dropDuplicates(keys)
         if name in self:
-            low, high = incoming.agg(F.min(keys[0]), F.max(keys[0])).first()
-            new = new.join(self._in_span(name, keys[0], low, high), keys, "left_anti")
+            new, candidates = self._candidates(name, new, keys)
+            new = new.join(candidates, keys, "left_anti")
         return self.append(name, new.select(*columns).sortWithinPartitions(*keys))
 
     def merge(
@@ -103,8 +105,8 @@ class Transaction(Snapshot):
             written = self.replace(name, in_key_order(incoming, *keys))
             return written.withColumn("outcome", F.lit("inserted"))
 
-        incoming, matches = self._matching(name, incoming, keys)
-        stored = matches.select(*keys, F.struct(*columns).alias("stored"), "_file")
+        incoming, candidates = self._candidates(name, incoming, keys)
+        stored = candidates.select(*keys, F.struct(*columns).alias("stored"), "_file")
         changes, figures = materialize_observed(
             resolve(incoming.join(stored, keys, "left")).select(*columns, "_file"),
             n_rows=F.count("*"),
@@ -127,10 +129,13 @@ class Transaction(Snapshot):
         if name not in self:
             self.replace(name, in_key_order(combine(incoming), *keys))
             return
-        incoming, matches = self._matching(name, incoming, keys)
-        matches, figures = materialize_observed(matches, files=F.collect_set("_file"))
+        incoming, candidates = self._candidates(name, incoming, keys)
+        group_keys = incoming.select(*keys).distinct()
+        matches, figures = materialize_observed(
+            candidates.join(group_keys, keys, "left_semi"), files=F.collect_set("_file")
+        )
         groups = combine(matches.drop("_file").unionByName(incoming))
-        self._rewrite(name, figures["files"], keys, groups, replaced=incoming)
+        self._rewrite(name, figures["files"], keys, groups, replaced=group_keys)
 
     def commit(self) -> None:
         """Publish all changes. Raises FileExistsError if another writer has published meanwhile."""
@@ -139,21 +144,26 @@ class Transaction(Snapshot):
         self._manifests.publish_text(f"{version:012d}.json", json.dumps(manifest))
         self.version = version
 
-    def _matching(
+    def _candidates(
         self, name: str, incoming: DataFrame, keys: list[str]
     ) -> tuple[DataFrame, DataFrame]:
-        """The incoming rows, computed once, and the stored rows that have their keys."""
-        incoming, span = materialize_observed(incoming, low=F.min(keys[0]), high=F.max(keys[0]))
-        stored = self._in_span(name, keys[0], **span)
-        return incoming, stored.join(incoming.select(*keys), keys, "left_semi")
-
-    def _in_span(self, name: str, leading_key: str, low: Any, high: Any) -> DataFrame:
-        """The stored rows within a batch's span of the leading key, each with its `_file`.
+        """The incoming rows, computed once, and the stored rows that may have their keys.
 
-        The span is pushed to the scan, so a batch that is local in that key reads little.
+        Stored rows come with their `_file`. The scan skips whatever lies outside the batch's
+        ranges of the leading key, and the rest is narrowed before any shuffle. So the cost of a
+        merge follows the batch rather than the table.
         """
-        stored = self.read(name).withColumn("_file", F.col("_metadata.file_name"))
-        return stored.where(F.col(leading_key).between(F.lit(low), F.lit(high)))
+        lead = keys[0]
+        incoming, figures = materialize_observed(
+            incoming, n_rows=F.count("*"), low=F.min(lead), high=F.max(lead)
+        )
+        low, high = figures["low"], figures["high"]
+        if isinstance(low, int) and len(self._tables[name]["files"]) > _FEW_FILES:
+            in_reach = key_ranges(incoming, lead, low, high)
+        else:
+            in_reach = F.col(lead).between(F.lit(low), F.lit(high))
+        stored = self.read(name).withColumn("_file", F.col("_metadata.file_name")).where(in_reach)
+        return incoming, narrowed(stored, incoming, figures["n_rows"], keys)
 
     def _rewrite(
         self,
@@ -184,15 +194,13 @@ class Transaction(Snapshot):
 
 
 class TableStore:
-    """Named tables under one folder, which is created when first written."""
+    """Named tables under one folder, which is created when first written.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    Without a `root`, the store lies in a new work folder and lasts only as long as that.
+    """
 
-    @classmethod
-    def temporary(cls, spark: SparkSession) -> "TableStore":
-        """An empty store in a new work folder."""
-        return cls(spark, work_folder(spark, "store"))
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark, self.root = spark, destination(spark, root)
 
     def snapshot(self) -> Snapshot:
         """All tables as published now, consistent with each other."""

@@ -43,6 +43,7 @@ def test_from_delivered_files_to_wave_values(spark, run, tmp_path):
     found = run("nodes", store, *box, "--method", "bbox")
     layers = run("export-layers", store, tmp_path / "layers")
     run("load-fields", tmp_path, store)
+    updated = run("update-fields", tmp_path, store)
     extract = run("extract-fields", store, tmp_path, "2015-01-01", "2015-01-01T01:00", *box)
     highest = run("sql", store, "SELECT max(geom.bbox.ymax) AS top FROM mesh_faces")
     compared = run("time-ranges", store, "--runs", 1)
@@ -51,6 +52,7 @@ def test_from_delivered_files_to_wave_values(spark, run, tmp_path):
     assert merged.count() == 4
     assert rows(found) == [(1, -1, 0, 1), (2, 1, 0, 2)]
     assert rows(layers) == [("faces", 2), ("nodes", 4)]
+    assert rows(updated) == []
     assert rows(extract, "node_id", "hs") == [(1, 1.5)]
     assert rows(highest) == [(6,)]
     assert compared.where("tabular_ms > 0").count() == 5
@@ -87,3 +89,16 @@ def test_a_stream_catches_up_and_ends(spark, run, tmp_path):
 def test_a_query_prints_the_nodes_of_any_box(spark, awkward_dir, capsys):
     assert main(["query", "region_nodes", awkward_dir, "--box", "-61", "89", "-59", "90"]) == 0
     assert "-60.0|89.99" in capsys.readouterr().out
+
+
+def test_a_query_keeps_its_tables_in_a_chosen_folder_and_replaces_them(run, awkward_dir, tmp_path):
+    command = "query", "weld_coincident_nodes", awkward_dir, "--output-dir", tmp_path / "kept"
+
+    assert rows(run(*command)) == rows(run(*command))
+    kept = sorted(folder.name for folder in (tmp_path / "kept").iterdir())
+    assert kept == ["mesh_faces", "nodes", "removed_nodes"]
+
+
+def test_an_option_that_a_query_lacks_is_refused(spark, awkward_dir, tmp_path):
+    with pytest.raises(SystemExit, match="takes no output_dir"):
+        main(["query", "mesh_summary", awkward_dir, "--output-dir", str(tmp_path)])

@@ -4,13 +4,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shoalmesh.jobs import archive, loading, merging
 from shoalmesh.operators.mesh import corners_to_polygon, with_corners
 from shoalmesh.plans.scratch import shared_root
 from shoalmesh.sources.formats import write_csv
 from shoalmesh.sources.inputs import read_inputs, read_mesh
-from shoalmesh.sources.store import Transaction
+from shoalmesh.sources.store import TableStore, Transaction
 from tests.builders import NAN, at, lattice, table
 from tests.compare import local_files, rows
 
@@ -196,6 +197,22 @@ def test_every_superseded_revision_is_counted_once(spark, store):
     assert rows(report) == [("2015-01", "loaded", 2, 2, 2), ("2015-01", "superseded", 5, 2, 3)]
 
 
+def test_an_archive_updated_in_parts_has_the_values_of_one_loaded_at_once(
+    spark, store, awkward_dir
+):
+    raw, nodes, times = read_inputs(spark, awkward_dir, "wave_fields", "mesh_nodes", "time_steps")
+    is_early, at_once = F.xxhash64("node_id", "time_id", "revision") < 0, TableStore(spark)
+    archive.load_fields(at_once, raw, nodes, times)
+    archive.load_fields(store, raw.where(is_early), nodes, times)
+
+    first = archive.update_fields(store, raw.where(~is_early), nodes, times)
+    again = archive.update_fields(store, raw, nodes, times)
+
+    assert rows(first, "outcome") == [("inserted",), ("updated",)]
+    assert rows(again) == []
+    assert rows(store.read("wave_fields").dropna(subset="hs")) == rows(at_once.read("wave_fields"))
+
+
 def test_copies_and_late_old_revisions_leave_the_archive_as_it_is(spark, store):
     batches = [
         [(1, 1, 2, 2.0)], [(1, 1, 1, 1.0), (1, 1, 2, 2.0)], [(1, 1, 3, None), (2, 1, 1, 5.0)]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoalmesh.functions.boxes import BOUNDS, Box
 from shoalmesh.plans.curve import with_hilbert_index
 from shoalmesh.plans.grid import points_in_boxes, touching_boxes, touching_pairs
-from shoalmesh.plans.joins import lookup, narrowed, salted_join, sized_join
+from shoalmesh.plans.joins import key_ranges, lookup, narrowed, salted_join, sized_join
 from shoalmesh.plans.ordering import exact_percentiles, max_before, numbered
 from shoalmesh.plans.scratch import materialize, shared_root, staging
 from shoalmesh.session import session_settings
@@ -100,6 +100,15 @@ def test_narrowing_keeps_every_wanted_row_and_few_others(spark, n_wanted, most_k
     assert n_wanted <= len(kept) <= most_kept
 
 
+def test_key_ranges_leave_out_the_gaps_and_reach_the_scan(spark):
+    stored, wanted = materialize(spark.range(-500, 500)), [(-500,), (-498,), (0,), (499,)]
+
+    kept = stored.where(key_ranges(table(spark, "id long", wanted), "id", -500, 499))
+
+    assert rows(kept) == [(-500,), (-499,), (-498,), (0,), (499,)]
+    assert "LessThanOrEqual(id,-498)" in physical_plan(kept)
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_numbers_run_without_gaps_across_partitions(spark):
     ranked, count = numbered(

@@ -75,6 +75,19 @@ def test_only_unseen_keys_are_appended_and_empty_batches_change_nothing(spark, s
     assert rows(store.read("a")) == [(1, "a"), (2, "b")]
 
 
+@pytest.mark.usefixtures("large_scale_strategies")
+def test_a_merge_at_both_ends_of_a_table_of_many_files_leaves_the_middle_alone(spark, store):
+    with store.transaction() as changes:
+        before = changes.replace("a", spark.range(0, 4000, 1, 40).selectExpr("id", "'old' AS v"))
+    ends = [*range(30), *range(3990, 4010)]
+
+    with store.transaction() as changes:
+        changes.merge("a", table(spark, "id int, v string", [(key, "new") for key in ends]), ["id"])
+
+    assert rows(store.read("a")) == [(key, "new" if key in ends else "old") for key in range(4010)]
+    assert len(set(before.inputFiles()) - set(store.read("a").inputFiles())) == 2
+
+
 def test_compaction_leaves_the_same_rows_in_fewer_files(spark, store):
     for key in (3, 1, 2):
         with store.transaction() as changes:
