@@ -16,7 +16,7 @@ from shoalmesh.jobs.end_to_end import convert_load_query
 from shoalmesh.jobs.range_timing import time_range_counts
 from shoalmesh.operators import timings
 from shoalmesh.operators.mesh import Mesh
-from shoalmesh.operators.ranges import METHODS, scan_costs
+from shoalmesh.operators.ranges import METHODS, nodes_in_box, scan_costs
 from shoalmesh.operators.reports import table_counts
 from shoalmesh.operators.time_axis import HINDCAST_AXIS, TimeAxis
 from shoalmesh.operators.zones import Zones
@@ -100,9 +100,13 @@ def _merge(spark: SparkSession, source: str, store: str) -> DataFrame:
     return merging.merge_delivery(TableStore(spark, store), *staged)
 
 
-def _nodes(spark: SparkSession, store: str, box: list[float] | None, method: str) -> DataFrame:
+def _nodes(
+    spark: SparkSession, store: str, box: list[float] | None, method: str, face_counts: bool
+) -> DataFrame:
     """List the loaded nodes in a box, by default the example region."""
-    return lookups.region_with_face_counts(TableStore(spark, store), _box(box), method)
+    if face_counts:
+        return lookups.region_with_face_counts(TableStore(spark, store), _box(box), method)
+    return nodes_in_box(TableStore(spark, store).read("nodes"), _box(box), method).drop("geom")
 
 
 def _run(
@@ -264,6 +268,7 @@ _OPTIONAL = {
     "output_dir": {"metavar": "FOLDER", "help": "keep the tables that the query writes here"},
     "mesh_id": {"type": int, "help": "load only this mesh, ready for merges and wave values"},
     "method": {"choices": METHODS, "default": "tabular"},
+    "face_counts": {"action": "store_true", "help": "also count the faces at each node"},
     "runs": {"type": int, "default": 50, "help": "timed runs per range and method"},
     "tables": {"default": ".", "help": "the folder of the static input tables"},
     "interval": {"help": "such as '1 minute'; without it, stop when caught up"},

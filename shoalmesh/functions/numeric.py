@@ -51,6 +51,19 @@ def truncate_to_long(value: Column) -> Column:
     return F.when(value < 2.0**63, value.try_cast("long"))
 
 
+def round_nearest(value: Column | str, places: int) -> Column:
+    """A coordinate rounded by its exact binary value to at most ten places, true ties to even.
+
+    Spark's own rounding starts from the shortest decimal form, so it takes 0.15, which is really
+    a little less, for a tie. Here the value is cut in two parts that can be scaled without error.
+    """
+    size, scale = F.abs(value), 10.0**places
+    head, halfway = size.cast("float").cast("double"), F.floor(size * scale) + 0.5
+    side = F.signum((head * scale - halfway) + (size - head) * scale)
+    rounded = F.signum(value) * F.rint(halfway + side / 4) / scale
+    return F.when(size * scale < 2.0**50, rounded).otherwise(as_column(value))
+
+
 def rounded_ratio(dividend: Column, divisor: Column, places: int) -> Column:
     """The quotient of two whole numbers, rounded with halves away from zero; null over zero.
 

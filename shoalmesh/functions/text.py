@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shoalmesh.functions.boxes import Box
-from shoalmesh.functions.numeric import as_column
+from shoalmesh.functions.numeric import as_column, round_nearest
 
 # Units of 1024 times the one before, and the number from which the next unit is used.
 _SIZE_UNITS = ("bytes", "kB", "MB", "GB", "TB")
@@ -30,7 +30,7 @@ def pretty_size(n_bytes: Column | str) -> Column:
 
 def wkt_position(x: Column | str, y: Column | str) -> Column:
     """A position as well-known text, with seven decimals (about 1 cm) and no exponent."""
-    return F.format_string("%.7f %.7f", x, y)
+    return F.format_string("%.7f %.7f", round_nearest(x, 7), round_nearest(y, 7))
 
 
 def wkt_point(position: Column | str) -> Column:

@@ -6,10 +6,11 @@ node's mean. Only the vectors' small table of inner products leaves the executor
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoalmesh.plans.scratch import materialize, materialize_observed
+from shoalmesh.plans.limits import task_count
+from shoalmesh.plans.scratch import materialize, materialize_counted, materialize_observed
 
 # Extra vectors that are carried along because they speed up the convergence of the wanted ones.
 _OVERSAMPLING = 5
@@ -27,26 +28,32 @@ def leading_modes(
     pattern times series, summed over the modes, approximates hs less its node's mean. Iteration
     ends when no mode's explained share grows by more than `tolerance` times itself.
     """
-    values = materialize(values.select("node_id", "time_id", "hs"))
-    means = values.groupBy("node_id").agg(
-        F.avg("hs").alias("mean"), (F.min("hs") < F.max("hs")).alias("varies")
-    )
-    anomalies, figures = materialize_observed(
-        values.join(means.where("varies"), "node_id").selectExpr(
-            "node_id", "time_id", "hs - mean AS anomaly"
-        ),
-        variance=F.expr("sum(anomaly * anomaly)"),
-    )
-
+    of_node = Window.partitionBy("node_id")
+    varies = F.min("hs").over(of_node) < F.max("hs").over(of_node)
+    anomaly = F.when(varies, F.col("hs") - F.avg("hs").over(of_node)).alias("anomaly")
+    values, n_values = materialize_counted(values.select("node_id", "time_id", "hs"))
+    by_node = values.repartition(task_count(values.sparkSession, n_values), "node_id")
+    # A cache stays partitioned by node, so no multiplication has to shuffle the entries again.
+    # Lost parts of it are rebuilt from the written values.
+    anomalies = by_node.select("node_id", "time_id", anomaly).dropna().persist()
+    try:
+        return _iterate(anomalies, n_modes, tolerance)
+    finally:
+        anomalies.unpersist()
+
+
+def _iterate(anomalies: DataFrame, n_modes: int, tolerance: float) -> tuple[DataFrame, DataFrame]:
+    variance = anomalies.agg(F.expr("sum(anomaly * anomaly)")).first()[0] or 1.0
     width = n_modes + _OVERSAMPLING
     start = (F.xxhash64("time_id", F.lit(i)) / 2.0**63 for i in range(width))
-    series = anomalies.select("time_id").distinct().select("time_id", *_vector_columns(start))
+    steps = materialize(anomalies.select("time_id").distinct())
+    series = steps.select("time_id", *_vector_columns(start))
     shares = np.zeros(n_modes)
     while True:
         patterns, lengths, axes = _multiply(anomalies, series, "node_id")
         patterns = _transform(patterns, axes * _inverse_roots(lengths))
         amplitudes, lengths, axes = _multiply(anomalies, patterns, "time_id")
-        previous, shares = shares, lengths[:n_modes] / (figures["variance"] or 1.0)
+        previous, shares = shares, lengths[:n_modes] / variance
         if np.all(shares - previous <= tolerance * shares):
             break
         series = _transform(amplitudes, axes * _inverse_roots(lengths))

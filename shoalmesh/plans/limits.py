@@ -14,6 +14,8 @@ _DEFAULTS = {
     "taskRows": 1_000_000,
     # About the most rows in one file of a table that is stored for lookups.
     "fileRows": 4_000_000,
+    # A new stream's state gets one partition per core, but at least this many. It keeps them.
+    "statePartitions": 8,
 }
 
 # Fewer rows than this are not worth a task of their own.

@@ -2,24 +2,18 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoalmesh.plans.limits import limit
 from shoalmesh.plans.scratch import staging
 from shoalmesh.session import session_settings
 from shoalmesh.sources.store import TableStore, Transaction
 
 _LAST_BATCH = "last_batch"
-
-# No row is dropped for lateness, so deduplication keeps every key. RocksDB holds them off the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_into_store(
@@ -53,7 +47,7 @@ def start_into_store(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply_once).trigger(**trigger)
-    with session_settings(spark, _STATE_SETTINGS):
+    with session_settings(spark, _state_settings(spark) if stateful else {}):
         return writer.option("checkpointLocation", f"{store.root}/_checkpoint").start()
 
 
@@ -68,3 +62,17 @@ def add_heights(changes: Transaction, name: str, rows: DataFrame, keys: list[str
         "max_hs": F.greatest("max_hs", "stored.max_hs"),
     }
     changes.merge(name, totals, keys, lambda matched: matched.withColumns(combined))
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """No row is dropped for lateness, so the state keeps every key, off the heap in RocksDB.
+
+    Adaptive execution cannot combine its partitions, so the session's number would be too high.
+    """
+    n_partitions = max(limit(spark, "statePartitions"), spark.sparkContext.defaultParallelism)
+    return {
+        "spark.sql.shuffle.partitions": str(n_partitions),
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    }

@@ -40,7 +40,8 @@ def test_from_delivered_files_to_wave_values(spark, run, tmp_path):
     loaded = run("load", converted, store, "--mesh-id", 1)
     merged = run("merge", tmp_path, store)
     run("cluster", store)
-    found = run("nodes", store, *box, "--method", "bbox")
+    listed = run("nodes", store, *box)
+    found = run("nodes", store, *box, "--method", "bbox", "--face-counts")
     layers = run("export-layers", store, tmp_path / "layers")
     run("load-fields", tmp_path, store)
     updated = run("update-fields", tmp_path, store)
@@ -50,6 +51,7 @@ def test_from_delivered_files_to_wave_values(spark, run, tmp_path):
 
     assert rows(loaded) == [("mesh_faces", 1, 0), ("nodes", 3, 0), ("times", 2, 0)]
     assert merged.count() == 4
+    assert rows(listed) == [(1, -1, 0), (2, 1, 0)]
     assert rows(found) == [(1, -1, 0, 1), (2, 1, 0, 2)]
     assert rows(layers) == [("faces", 2), ("nodes", 4)]
     assert rows(updated) == []

@@ -122,6 +122,15 @@ def test_well_known_text_has_seven_decimals_and_no_exponent(spark):
     ]
 
 
+def test_positions_that_look_like_ties_are_rounded_by_their_exact_value(spark):
+    ties = [float(f"{whole}.{n:07d}5") for whole in ("0", "114", "-22") for n in range(200)]
+    values = [*ties, 2.0**-8, 3 * 2.0**-8, -1e-9, 0.0, 2.0**40]
+
+    printed = evaluate(spark, "x double", values, text.wkt_position("x", "x"))
+
+    assert printed == [f"{x:.7f} {x:.7f}" for x in values]
+
+
 def test_geometry_keeps_its_coordinates_and_winding(spark):
     a, b, c = (geometry.make_point(x, y) for x, y in ((3.0, 1.0), (0.0, 2.0), (5.0, 7.0)))
     built = spark.range(1).select(
