@@ -9,10 +9,11 @@ from shoalmesh.functions.instants import MICROS_PER_HOUR, epoch_hour, nearest_ep
 from shoalmesh.functions.numeric import is_measured
 from shoalmesh.functions.sphere import WORLD
 from shoalmesh.functions.triangles import Corner
-from shoalmesh.operators.fields import FIELD_KEY, with_values
+from shoalmesh.operators.fields import FIELD_KEY, with_heights
 from shoalmesh.operators.mesh import CORNERS, VERTICES, with_corners
 from shoalmesh.operators.overlay import faces_holding
 from shoalmesh.operators.proximity import nearest
+from shoalmesh.operators.validation import each_fault
 from shoalmesh.plans.joins import lookup
 from shoalmesh.plans.scratch import materialize
 
@@ -25,6 +26,25 @@ def placed_observations(observations: DataFrame, *columns: str) -> DataFrame:
     return placed.select("obs_id", "lon", "lat", *columns).distinct()
 
 
+def observation_problems(observations: DataFrame) -> DataFrame:
+    """One row (obs_id, platform, problem) per report and fault, copies counting once.
+
+    All faults but one make some job skip the report. A 'shared_instant' is only suspicious: the
+    platform has another report with the same observed_at.
+    """
+    moment = ["platform", "observed_at"]
+    shared = observations.groupBy(*moment).agg(F.expr("min(obs_id) < max(obs_id) AS is_shared"))
+    faults = {
+        "bad_position": ~F.coalesce(in_range("lon", "lat", WORLD), F.lit(False)),
+        "no_time": F.isnull("observed_at"),
+        "bad_height": ~is_measured("hs_obs"),
+        "bad_radius": ~is_measured("radius_m"),
+        "shared_instant": F.col("is_shared"),
+    }
+    flagged = lookup(observations, shared.where("is_shared"), moment)
+    return flagged.select("obs_id", "platform", each_fault(faults).alias("problem")).distinct()
+
+
 def interpolate(
     observations: DataFrame, faces: DataFrame, nodes: DataFrame, fields: DataFrame, times: DataFrame
 ) -> DataFrame:
@@ -63,7 +83,7 @@ def interpolate(
         )
     )
     return (
-        with_values(terms, fields)
+        with_heights(terms, fields)
         .groupBy("obs_id", "face_id", "n_terms")
         .agg(F.expr("sum(in_time * in_space * hs) AS model_hs"), F.count("*").alias("n_found"))
         .where("n_found = n_terms")
@@ -86,7 +106,7 @@ def nearest_pairs(
     )
     matched = nearest(points, nodes, 1, within_m="radius_m")
     kept = "obs_id", "platform", "observed_at", "hs_obs", *FIELD_KEY
-    return with_values(matched.select(*kept), fields)
+    return with_heights(matched.select(*kept), fields)
 
 
 def skill(pairs: DataFrame, by: str = "platform") -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from shoalmesh.functions.boxes import Box, in_range
 from shoalmesh.functions.instants import utc_date
 from shoalmesh.functions.numeric import is_measured, measured
-from shoalmesh.plans.joins import narrowed
+from shoalmesh.plans.joins import lookup, narrowed
+from shoalmesh.plans.limits import limit
 from shoalmesh.plans.scratch import materialize_observed
 
 FIELD_KEY = ["node_id", "time_id"]
@@ -73,18 +74,18 @@ def rerun_changes(fields: DataFrame) -> DataFrame:
     )
 
 
-def with_values(wanted: DataFrame, fields: DataFrame) -> DataFrame:
-    """Rows with a node_id, and perhaps a time_id, joined to the valid values there.
+def with_heights(wanted: DataFrame, fields: DataFrame) -> DataFrame:
+    """The rows that have a valid value at their node_id and time_id, with its `hs`.
 
-    The scan skips ids outside their span, and if they are few enough, the archive is narrowed to
-    them before revisions are resolved.
+    Any number of rows may want the same value. If they could overload a task, the values are
+    fetched once each and then handed out.
     """
-    keys = [key for key in FIELD_KEY if key in wanted.columns]
-    spans = {key: F.array(F.min(key), F.max(key)) for key in keys}
-    wanted, figures = materialize_observed(wanted, n_rows=F.count("*"), **spans)
-    for key in keys:
-        fields = fields.where(F.col(key).between(*map(F.lit, figures[key])))
-    return valid_values(narrowed(fields, wanted, figures["n_rows"], keys)).join(wanted, keys)
+    wanted, n_wanted, values = _values_for(wanted, fields, FIELD_KEY)
+    heights = values.select(*FIELD_KEY, "hs")
+    if n_wanted <= limit(wanted.sparkSession, "taskRows"):
+        return wanted.join(heights, FIELD_KEY)
+    found = heights.join(wanted.select(*FIELD_KEY).distinct(), FIELD_KEY, "left_semi")
+    return lookup(wanted, found, FIELD_KEY, "inner")
 
 
 def values_in_region(
@@ -98,9 +99,26 @@ def values_in_region(
     first_id, last_id = steps.agg(F.min("time_id"), F.max("time_id")).first()
     in_period = fields.where(F.col("time_id").between(F.lit(first_id), F.lit(last_id)))
     in_box = nodes.where(in_range("lon", "lat", box)).select("node_id", "lon", "lat")
+    in_box, _, values = _values_for(in_box, in_period, ["node_id"])
     return (
-        with_values(in_box, in_period)
+        values.join(in_box, "node_id")
         .drop("time_utc")
         .join(steps, "time_id")
         .select(*FIELD_KEY, "lon", "lat", "time_utc", "hs", "tp", "dir_deg")
     )
+
+
+def _values_for(
+    wanted: DataFrame, fields: DataFrame, keys: list[str]
+) -> tuple[DataFrame, int, DataFrame]:
+    """The wanted rows as written, their number, and valid values that include all at their keys.
+
+    The scan skips ids outside their span, and if they are few enough, the archive is narrowed to
+    them before revisions are resolved.
+    """
+    spans = {key: F.array(F.min(key), F.max(key)) for key in keys}
+    wanted, figures = materialize_observed(wanted, n_rows=F.count("*"), **spans)
+    for key in keys:
+        fields = fields.where(F.col(key).between(*map(F.lit, figures[key])))
+    n_wanted = figures["n_rows"]
+    return wanted, n_wanted, valid_values(narrowed(fields, wanted, n_wanted, keys))

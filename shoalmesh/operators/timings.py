@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shoalmesh.functions.instants import elapsed_micros, elapsed_ms
 from shoalmesh.functions.numeric import label_rank, rounded_ratio
 from shoalmesh.operators.ranges import METHODS
+from shoalmesh.plans.joins import lookup
 from shoalmesh.plans.ordering import exact_percentiles
 from shoalmesh.plans.scratch import materialize
 from shoalmesh.regions import STANDARD_RANGES
@@ -73,7 +74,7 @@ def fit_costs(runs: DataFrame) -> DataFrame:
     )
     residual = F.expr("ms - (intercept_ms + ms_per_node * n_nodes)")
     return (
-        timed.join(lines, "method")
+        lookup(timed, lines, ["method"], "inner")
         .groupBy("method")
         .agg(
             *(F.first(name).alias(name) for name in lines.columns[1:]),

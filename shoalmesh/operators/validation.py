@@ -64,10 +64,13 @@ def polygon_faults() -> dict[str, Column]:
 
 def polygon_problems(polygons: DataFrame, row_id: str) -> DataFrame:
     """One row (id, problem, n_points) per polygon and failed test."""
-    problems = F.array_compact(F.array(*_named(polygon_faults())))
-    return polygons.select(
-        row_id, F.explode(problems).alias("problem"), _ring_length().alias("n_points")
-    )
+    problem = each_fault(polygon_faults()).alias("problem")
+    return polygons.select(row_id, problem, _ring_length().alias("n_points"))
+
+
+def each_fault(faults: Mapping[str, Column]) -> Column:
+    """A generator of one row for every named fault that applies, with its name."""
+    return F.explode(F.array_compact(F.array(*_named(faults))))
 
 
 def screen_keys(table: DataFrame, row_id: str, **faults: Column) -> DataFrame:

@@ -11,7 +11,7 @@ from shoalmesh.operators.collocation import placed_observations
 from shoalmesh.operators.mesh import with_corners
 from shoalmesh.plans.scratch import destination
 from shoalmesh.queries.shared_sql import PLACED, TRIANGLES, VALUES, WEIGHTS, distance_m, measured
-from shoalmesh.sources.inputs import read_inputs
+from shoalmesh.sources.inputs import read_input, read_inputs
 
 TRAINING_ENDS = datetime(2015, 1, 1, tzinfo=UTC)
 
@@ -39,6 +39,30 @@ _PAIRS = f"""{PLACED}, {_IN_REACH}, {VALUES},
         WHERE {measured("hs_obs")} IS NOT NULL)"""
 
 
+def check_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the reports with an unusable position, time, height or radius, or a shared instant."""
+    return collocation.observation_problems(read_input(spark, data_dir, "observations"))
+
+
+CHECK_OBSERVATIONS_SQL = f"""
+    WITH {PLACED},
+    reports AS (
+        SELECT *, count(observed_at) OVER (PARTITION BY platform, observed_at) AS n_at_instant,
+               obs_id IN (SELECT obs_id FROM placed) AS is_placed
+        FROM (SELECT DISTINCT * FROM observations)),
+    judged AS (
+        SELECT obs_id, platform, unnest([
+            CASE WHEN NOT is_placed THEN 'bad_position' END,
+            CASE WHEN observed_at IS NULL THEN 'no_time' END,
+            CASE WHEN {measured("hs_obs")} IS NULL THEN 'bad_height' END,
+            CASE WHEN {measured("radius_m")} IS NULL THEN 'bad_radius' END,
+            CASE WHEN n_at_instant > 1 THEN 'shared_instant' END
+        ]) AS problem
+        FROM reports)
+    SELECT * FROM judged WHERE problem IS NOT NULL
+"""
+
+
 def nodes_within_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the nodes within each observation's own radius, with their distance."""
     observations, nodes = read_inputs(spark, data_dir, "observations", "mesh_nodes")

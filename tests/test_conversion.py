@@ -201,6 +201,7 @@ def test_matlab_files_go_to_the_library_for_their_version(monkeypatch):
 
 def test_array_chunks_are_bounded_and_damaged_files_are_listed(spark, tmp_path):
     # The cut-off and the empty file are damaged on purpose.
+    # The cut-off and the empty file are made up for this test.
     files = {1: archive(v=[[1, 2, 3], [4, NAN, 6]]), 2: TRIANGLE[:99], 3: b""}
     inbox = deliver(spark, tmp_path / "inbox", files)
 

@@ -123,7 +123,7 @@ def test_a_sound_strict_load_replaces_both_tables(spark, store):
 )
 def test_a_malformed_csv_line_stops_the_load(store, tmp_path, name, load, line):
     (tmp_path / name).mkdir()
-    # The line is corrupted on purpose.
+    # The malformed line is made up for this test.
     (tmp_path / name / "part.csv").write_text(f"a header\n{line}\n")
 
     with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
