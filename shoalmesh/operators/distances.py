@@ -1,8 +1,9 @@
 """Shortest paths along mesh edges to the boundary.
 
-The mesh is cut into compact tiles of equal size. Each task settles all paths within its tile, and
-tiles then compare notes on the nodes they share. So the number of passes follows the number of
-tiles that a path crosses, not its number of edges, and only tiles with news run again.
+The mesh is cut into compact tiles of equal, bounded size. Each task settles all paths within its
+tile, and stores the tile as one row of arrays. Tiles then compare their *views* of the nodes they
+share, and those that learn of a shorter path spread it. So the number of passes follows the number
+of tiles that a path crosses, not its number of edges, and only tiles with news run again.
 """
 
 import math
@@ -19,25 +20,24 @@ from shoalmesh.plans.scratch import materialize, materialize_counted, materializ
 from shoalmesh.plans.tasks import map_arrays
 
 _COSTS = ("distance_m", "hops")
-_ARC = ["tile", "node_id", "neighbour", "length_m", *_COSTS]
+# A tile owns the nodes that its arcs leave. The arcs of its i-th node start at first_arc[i].
+_TILE_SCHEMA = (
+    "tile int, node_id array<long>, owns array<boolean>, distance_m array<double>, "
+    "hops array<double>, first_arc array<int>, head array<int>, length_m array<double>"
+)
 _VIEW_SCHEMA = "tile int, node_id long, owns boolean, distance_m double, hops double, told boolean"
 
 
 def boundary_distances(nodes: DataFrame, faces: DataFrame) -> DataFrame:
     """Every node's least `distance_m` and fewest `hops` to a boundary node; null without a path."""
-    arcs, n_tiles = _tiled_arcs(nodes, faces)
-
-    def settle(rows: DataFrame) -> DataFrame:
-        return materialize(map_arrays(rows.repartitionById(n_tiles, "tile"), _relax, _VIEW_SCHEMA))
-
-    views = [settle(arcs)]
+    tiles = materialize(map_arrays(_tiled_arcs(nodes, faces), _settle_tile, _TILE_SCHEMA))
+    views = [tiles.select("tile", F.inline(F.arrays_zip("node_id", "owns", *_COSTS)))]
     shared, outdated = _compare_views(views[0])
     while outdated:
-        # What a tile is told about a node comes as an arc from that node to itself.
-        news = shared.withColumns({"neighbour": F.col("node_id"), "length_m": F.lit(0.0)})
-        views.append(settle(arcs.union(news.select(_ARC)).where(F.col("tile").isin(outdated))))
-        answers = views[-1].where("told").select(shared.columns)
-        shared, outdated = _compare_views(shared.union(answers))
+        work = _tiles_with_news(tiles, shared, outdated)
+        improved = materialize(map_arrays(work, _spread_news, _VIEW_SCHEMA))
+        views.append(improved.drop("told"))
+        shared, outdated = _compare_views(shared.union(improved.where("told").drop("told")))
 
     best = (
         reduce(DataFrame.union, views)
@@ -48,26 +48,24 @@ def boundary_distances(nodes: DataFrame, faces: DataFrame) -> DataFrame:
     return nodes.select("node_id").join(best, "node_id", "left")
 
 
-def _tiled_arcs(nodes: DataFrame, faces: DataFrame) -> tuple[DataFrame, int]:
-    """Each edge from both ends, in the tile of the end it leaves, with that end's known costs."""
+def _tiled_arcs(nodes: DataFrame, faces: DataFrame) -> DataFrame:
+    """Each edge from both ends, in the partition and `tile` of the end that it leaves."""
     on_curve = with_hilbert_index(nodes.select("node_id", "lon", "lat"), "curve")
-    start = F.when(is_boundary(), 0.0).otherwise(math.inf).alias("start")
-    kept = *EDGE, "length_m", "curve_lo", "curve_hi", start
+    kept = *EDGE, "length_m", "curve_lo", "curve_hi", is_boundary().alias("on_boundary")
     measured, n_edges = materialize_counted(with_lengths(edges(faces), on_curve).select(*kept))
     n_tiles = task_count(nodes.sparkSession, 2 * n_edges)
     curve = F.expr("if(node_id < neighbour, curve_lo, curve_hi)")
-    arcs = (
+    return (
         both_ways(measured)
         .repartitionByRange(n_tiles, curve, "node_id", "neighbour")
-        .withColumns({"tile": F.spark_partition_id(), **dict.fromkeys(_COSTS, F.col("start"))})
+        .select(F.spark_partition_id(), "node_id", "neighbour", "length_m", "on_boundary")
     )
-    return materialize(arcs.select(_ARC)), n_tiles
 
 
 def _compare_views(views: DataFrame) -> tuple[DataFrame, list[int]]:
     """The best costs of each node that tiles share, per tile, and the tiles that must run again.
 
-    A tile must if it knew a worse cost for a node that it owns, which is one that its arcs leave.
+    A tile must if it knew a worse cost for a node that it owns.
     """
     across_tiles = Window.partitionBy("node_id")
     best = {cost: F.min(cost).over(across_tiles) for cost in _COSTS}
@@ -84,46 +82,78 @@ def _compare_views(views: DataFrame) -> tuple[DataFrame, list[int]]:
     return shared.select("tile", "node_id", "owns", *_COSTS), list(figures["outdated"])
 
 
-def _relax(
+def _tiles_with_news(tiles: DataFrame, shared: DataFrame, outdated: list[int]) -> DataFrame:
+    """A partition of two rows per outdated tile: the tile, and its shared nodes' best costs."""
+    told = ("node_id", *_COSTS)
+    news = (
+        shared.groupBy("tile")
+        .agg(F.collect_list(F.struct(*told)).alias("news"))
+        .select("tile", *(f"news.{name}" for name in told))
+    )
+    listed = ", ".join(map(str, outdated))
+    return (
+        tiles.unionByName(news, allowMissingColumns=True)
+        .where(f"tile IN ({listed})")
+        .repartitionById(len(outdated), F.expr(f"int(array_position(array({listed}), tile)) - 1"))
+        .sortWithinPartitions(F.isnull("head"))
+    )
+
+
+def _settle_tile(
     tile: np.ndarray,
     node: np.ndarray,
     neighbour: np.ndarray,
     length: np.ndarray,
-    distance: np.ndarray,
-    hops: np.ndarray,
-) -> list[np.ndarray]:
-    """The best costs of one tile's nodes, from its arcs and the costs known at their starts."""
+    on_boundary: np.ndarray,
+) -> list:
+    """One tile's arcs as a single row, with the costs of the paths that stay within the tile."""
     ids, places = np.unique(np.concatenate([node, neighbour]), return_inverse=True)
-    start, end = places.reshape(2, -1)
+    start, end = places.astype(np.int32).reshape(2, -1)
     owns = np.bincount(start, minlength=len(ids)) > 0
     # Arcs that leave the tile also lead back, or a path along its rim would need a pass per turn.
     leaves = ~owns[end]
-    tails, heads = np.concatenate([start, end[leaves]]), np.concatenate([end, start[leaves]])
-    order = np.argsort(tails, kind="stable")
-    tails, heads = tails[order], heads[order]
-
-    costs = []
+    tails = np.concatenate([start, end[leaves]])
+    order = np.argsort(tails)
+    first_arc = np.searchsorted(tails[order], np.arange(len(ids) + 1)).astype(np.int32)
+    heads = np.concatenate([end, start[leaves]])[order]
     lengths = np.concatenate([length, length[leaves]])[order]
-    for known, weights in ((distance, lengths), (hops, np.ones(len(order)))):
-        cost = np.full(len(ids), np.inf)
-        np.minimum.at(cost, start, known)
-        costs.append(_spread_costs(cost, tails, heads, weights))
-    told = np.bincount(start[start == end], minlength=len(ids)) > 0
-    return [np.full(len(ids), tile[0]), ids, owns, *costs, told]
-
 
-def _spread_costs(
-    cost: np.ndarray, tails: np.ndarray, heads: np.ndarray, weights: np.ndarray
+    unknown, coast = np.full(len(ids), np.inf), start[on_boundary]
+    costs = [
+        _lowered(unknown, coast, np.zeros(len(coast)), first_arc, heads, weights)
+        for weights in (lengths, np.ones(len(heads)))
+    ]
+    return [tile[:1], *([array] for array in (ids, owns, *costs, first_arc, heads, lengths))]
+
+
+def _spread_news(*columns: np.ndarray) -> list[np.ndarray]:
+    """The nodes of a stored tile whose costs its news improve; `told` marks the shared ones."""
+    stored, news = zip(*columns)
+    tile, ids, owns, distance, hops, first_arc, heads, lengths = stored
+    _, told_ids, _, told_distance, told_hops, *_ = news
+    told = np.searchsorted(ids, told_ids)
+    new_distance = _lowered(distance, told, told_distance, first_arc, heads, lengths)
+    new_hops = _lowered(hops, told, told_hops, first_arc, heads, np.ones(len(heads)))
+    is_told = np.bincount(told, minlength=len(ids)) > 0
+    view = np.full(len(ids), tile), ids, owns, new_distance, new_hops, is_told
+    return [column[(new_distance < distance) | (new_hops < hops)] for column in view]
+
+
+def _lowered(
+    cost: np.ndarray,
+    nodes: np.ndarray,
+    offers: np.ndarray,
+    first_arc: np.ndarray,
+    heads: np.ndarray,
+    weights: np.ndarray,
 ) -> np.ndarray:
-    """Follow the arcs, sorted by tail, out of every node that just improved, until none does."""
-    first_arc = np.searchsorted(tails, np.arange(len(cost) + 1))
-    improved = np.flatnonzero(np.isfinite(cost))
-    while improved.size:
+    """The costs after nodes take any better offers and pass them on, until none is better."""
+    cost = cost.copy()
+    while (better := offers < cost[nodes]).any():
+        np.minimum.at(cost, nodes[better], offers[better])
+        improved = np.unique(nodes[better])
         counts = first_arc[improved + 1] - first_arc[improved]
         shifts = first_arc[improved + 1] - counts.cumsum()
         arcs = np.arange(counts.sum()) + np.repeat(shifts, counts)
-        offers = cost[tails[arcs]] + weights[arcs]
-        better = offers < cost[heads[arcs]]
-        np.minimum.at(cost, heads[arcs[better]], offers[better])
-        improved = np.unique(heads[arcs[better]])
+        nodes, offers = heads[arcs], np.repeat(cost[improved], counts) + weights[arcs]
     return cost
