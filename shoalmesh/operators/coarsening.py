@@ -19,6 +19,7 @@ from shoalmesh.operators.overlay import overlapping_pairs
 from shoalmesh.operators.topology import EDGE, face_sides, is_boundary, with_duplicate_of
 from shoalmesh.plans.curve import with_hilbert_index
 from shoalmesh.plans.limits import task_count
+from shoalmesh.plans.ordering import numbered
 from shoalmesh.plans.scratch import materialize, materialize_counted
 from shoalmesh.plans.tasks import map_arrays
 
@@ -73,18 +74,16 @@ def valid_triangles(faces: DataFrame, nodes: DataFrame) -> DataFrame:
 def coarsen(faces: DataFrame, spacing_deg: float) -> DataFrame:
     """Thin a mesh of `valid_triangles` until interior nodes lie about `spacing_deg` apart.
 
-    The remaining faces and nodes keep their ids.
+    The remaining faces and nodes keep their ids. Tiles are cut at exact ranks rather than at
+    sampled bounds, so the same mesh and settings always give the same result.
     """
-    faces, n_faces = materialize_counted(faces.select(_COLUMNS))
     while True:
-        n_tiles, n_before = task_count(faces.sparkSession, n_faces), n_faces
-        tiles = (
-            with_hilbert_index(faces, "curve", *triangles.CENTRE)
-            .repartitionByRange(n_tiles, "curve", "face_id")
-            .select(_COLUMNS)
-            .sortWithinPartitions("face_id")
-        )
-        thinned = map_arrays(tiles, partial(_thin_tile, spacing_deg), _SCHEMA)
+        on_curve = with_hilbert_index(faces.select(_COLUMNS), "curve", *triangles.CENTRE)
+        ranked, n_before = numbered(on_curve, ["curve", "face_id"], "rank")
+        n_tiles = task_count(faces.sparkSession, n_before)
+        tile = F.expr(f"int(rank div {n_before // n_tiles + 1})")
+        tiles = ranked.repartitionById(n_tiles, tile).sortWithinPartitions("face_id")
+        thinned = map_arrays(tiles.select(_COLUMNS), partial(_thin_tile, spacing_deg), _SCHEMA)
         faces, n_faces = materialize_counted(thinned)
         if n_tiles == 1 or n_faces >= _WORTH_ANOTHER_SWEEP * n_before:
             return faces

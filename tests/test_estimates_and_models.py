@@ -9,6 +9,7 @@ import pytest
 from shoalmesh.jobs.correction import train_and_evaluate
 from shoalmesh.operators.coarsening import coarsen, valid_triangles
 from shoalmesh.operators.estimation import estimate_counts, node_histogram
+from shoalmesh.operators.mesh import with_corners
 from shoalmesh.operators.overlay import overlapping_pairs
 from shoalmesh.operators.sea_states import typical_states
 from shoalmesh.operators.tiling import sample_per_cell
@@ -273,3 +274,11 @@ def test_tiles_of_a_coarsened_mesh_fit_together_around_islands(spark):
 
     assert len(coarse) < len(faces) / 3
     assert_same_waters(coarse, rows(fine))
+
+
+@pytest.mark.usefixtures("large_scale_strategies")
+def test_coarsening_does_not_depend_on_row_order(spark):
+    nodes, faces = lattice(20, 20)
+    triangles = with_corners(table(spark, "mesh_faces", faces), table(spark, "mesh_nodes", nodes))
+
+    assert rows(coarsen(triangles, 3.0)) == rows(coarsen(triangles.repartition(3), 3.0))
