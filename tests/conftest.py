@@ -29,8 +29,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs end before the JVM's optimizing compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("local[*]", settings)
