@@ -28,14 +28,25 @@ def connected_components(links: DataFrame, scope: str | None = None) -> DataFram
     return labels.withColumnRenamed("scope", scope) if scope else labels.drop("scope")
 
 
+def least_reachable(n_nodes: int, ends: np.ndarray) -> np.ndarray:
+    """Inside a task: the least node that each of 0..n-1 reaches over links given as two rows."""
+    parent = np.arange(n_nodes)
+    while ends.size:
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+        ends = parent[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return parent
+
+
 def _least_connected(arcs: DataFrame) -> DataFrame:
     """Each node of the arcs (scope, node_id, neighbour) with its component's least id as `root`."""
     arcs, n_arcs = materialize_counted(arcs)
     n_tasks = task_count(arcs.sparkSession, n_arcs)
-    arcs = arcs.repartitionByRange(n_tasks, "scope", "node_id", "neighbour")
-    pieces = materialize(map_arrays(arcs, _local_roots, "scope long, node_id long, root long"))
     if n_tasks == 1:
-        return pieces
+        return _collapse_partitions(arcs.coalesce(1))
+    pieces = _collapse_partitions(arcs.repartitionByRange(n_tasks, *arcs.columns))
 
     # A node has at most one row per task. Where its roots differ, their pieces belong together.
     least = F.min("root").over(Window.partitionBy("scope", "node_id"))
@@ -50,15 +61,11 @@ def _least_connected(arcs: DataFrame) -> DataFrame:
     )
 
 
+def _collapse_partitions(arcs: DataFrame) -> DataFrame:
+    return materialize(map_arrays(arcs, _local_roots, "scope long, node_id long, root long"))
+
+
 def _local_roots(scope: np.ndarray, node: np.ndarray, neighbour: np.ndarray) -> list[np.ndarray]:
     """Each node of one task's arcs with the least node that those arcs connect it to."""
     scopes, ids, places = dense_index(np.tile(scope, 2), np.concatenate([node, neighbour]))
-    ends = places.reshape(2, -1)
-    parent = np.arange(len(ids))
-    while ends.size:
-        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(grandparent := parent[parent], parent):
-            parent = grandparent
-        ends = parent[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    return [scopes, ids, ids[parent]]
+    return [scopes, ids, ids[least_reachable(len(ids), places.reshape(2, -1))]]

@@ -5,16 +5,17 @@ the optimizer a true size instead of an estimate.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shoalmesh.session import session_settings
 from shoalmesh.sources.filesystem import ScratchFolder
 from shoalmesh.sources.formats import write_parquet
 
@@ -23,6 +24,8 @@ _WRITE_OPTIONS = {
     "parquet.enable.dictionary": "false",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
+# Once a table is written, nothing reads the shuffles behind it again.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _staging_path: ContextVar[str | None] = ContextVar("staging_path", default=None)
 
@@ -62,9 +65,22 @@ def staging(spark: SparkSession) -> Iterator[str]:
         folder.remove()
 
 
+def keeps_only_result[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a job of several steps write its result and remove its intermediate tables."""
+
+    @wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        spark = SparkSession.active()
+        folder = work_folder(spark, "result")
+        with staging(spark):
+            return _store(job(*args, **kwargs), folder)
+
+    return run
+
+
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once and continue from the written copy."""
-    return write_parquet(table, work_folder(table.sparkSession, "step"), "rows", **_WRITE_OPTIONS)
+    return _store(table, work_folder(table.sparkSession, "step"))
 
 
 def materialize_observed(table: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -80,6 +96,11 @@ def materialize_counted(table: DataFrame) -> tuple[DataFrame, int]:
     return stored, figures["n_rows"]
 
 
+def _store(table: DataFrame, folder: str) -> DataFrame:
+    with session_settings(table.sparkSession, _RELEASE_SHUFFLES):
+        return write_parquet(table, folder, "rows", **_WRITE_OPTIONS)
+
+
 @cache
 def _application_folder(spark: SparkSession, root: str) -> str:
     folder = ScratchFolder(spark, root, "work")
