@@ -120,9 +120,12 @@ def _anchor_bytes(length: int) -> int:
 
 
 def _anchor_runs(length: int, places: pa.Array, variants: pa.Array, texts: pa.Array) -> Columns:
-    """The runs of consecutive windows with the same anchor, as the columns of `_RUNS`."""
+    """The runs of consecutive windows with the same anchor, as the columns of `_RUNS`.
+
+    A run whose anchor recurs within itself, as in periodic text, is listed twice.
+    """
     data = utf8(texts)
-    changes, anchors = _anchor_changes(data.values, length)
+    changes, anchors, recurs = _anchor_changes(data.values, length)
     n_windows = np.maximum(data.sizes() - length + 1, 0)
     n_forced = -(-n_windows // _MAX_RUN)
     forced = np.repeat(data.offsets[:-1], n_forced) + _MAX_RUN * ranges(0 * n_forced, n_forced)
@@ -132,27 +135,34 @@ def _anchor_runs(length: int, places: pa.Array, variants: pa.Array, texts: pa.Ar
     starts = cuts - data.offsets[owners]
     sizes = np.minimum(np.diff(cuts, append=len(data.values)), n_windows[owners] - starts)
     anchors = mix(anchors[np.searchsorted(changes, cuts, side="right") - 1]).view(np.int64)
+    copies = (sizes > 0) * (1 + np.logical_or.reduceat(recurs, cuts))
     columns = anchors, places.to_numpy()[owners], variants.to_numpy()[owners], starts, sizes
-    return [column[sizes > 0] for column in columns]
+    return [np.repeat(column, copies) for column in columns]
 
 
-def _anchor_changes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows whose anchor differs from that of the window before, and their anchors."""
+def _anchor_changes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The windows whose anchor differs from that of the window before, and their anchors.
+
+    Thirdly, a flag for each window that starts on its anchor although the next one has it too.
+    """
     changes, anchors = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    recurs, anchor_bytes = np.zeros(len(data), dtype=bool), _anchor_bytes(length)
     for first in range(0, len(data) - length + 1, _HASH_BLOCK_BYTES):
-        hashes, covered = eights(data[first : first + _HASH_BLOCK_BYTES + length - 1]).copy(), 8
+        hashes, covered = eights(data[first : first + _HASH_BLOCK_BYTES + length]).copy(), 8
         hashes *= MULTIPLIER
-        while covered < _anchor_bytes(length):
+        while covered < anchor_bytes:
             hashes = (hashes[:-covered] ^ (hashes[:-covered] >> 32)) * MULTIPLIER + hashes[covered:]
             covered *= 2
+        least = hashes
         while covered < length:
-            shift = min(covered - _anchor_bytes(length) + 1, length - covered)
-            hashes, covered = np.minimum(hashes[:-shift], hashes[shift:]), covered + shift
-        heads = np.flatnonzero(run_heads(hashes))
+            shift = min(covered - anchor_bytes + 1, length - covered)
+            least, covered = np.minimum(least[:-shift], least[shift:]), covered + shift
+        recurs[first : first + len(least) - 1] = hashes[: len(least) - 1] == least[1:]
+        heads = np.flatnonzero(run_heads(least))
         changes.append(heads + first)
-        anchors.append(hashes[heads])
+        anchors.append(least[heads])
     real = run_heads(np.concatenate(anchors))
-    return np.concatenate(changes)[real], np.concatenate(anchors)[real]
+    return np.concatenate(changes)[real], np.concatenate(anchors)[real], recurs
 
 
 def _crowded_anchors(runs: DataFrame, length: int, bucket_bytes: float) -> np.ndarray:
