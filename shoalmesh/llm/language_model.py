@@ -13,7 +13,7 @@ travel to the shards:
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import islice
 from typing import Self
 
@@ -45,6 +45,8 @@ _MIN_HOT_COUNT = 16
 # What is added to the count of every word, and of one more that stands for all unknown ones.
 _PSEUDO_COUNT = 0.5
 _LOOKUP_BYTES = 16 << 20
+# Questions weigh more than the texts. Asked in waves, only a part of them is on disk at a time.
+_MIN_WAVE_PARCELS, _MAX_WAVES = 64, 8
 
 
 @dataclass(frozen=True)
@@ -102,7 +104,7 @@ def fit_model(
     n_shards = bucket_count(spark, corpus.n_tokens, shard_tokens)
     shards = Buckets(spark, f"{_ngram_fields(order)}, n int", n_shards)
     hot = _hot_contexts(corpus, order, _HOT_SHARE_OF_SHARD / n_shards)
-    counts = _map_parcels(corpus, partial(_deal_counts, shards, hot, order), BLOCKS)
+    counts = _map_parcels(corpus.parcels, partial(_deal_counts, shards, hot, order), BLOCKS)
     written = shards.reduce(counts, partial(_write_shard, target.uri, hot), "shard int, words long")
     numbers, n_words = (column.to_numpy() for column in collect_columns(materialize(written)))
     header = {
@@ -134,14 +136,19 @@ def score_corpus(corpus: Corpus, model: NgramModel) -> DataFrame:
     shards = Buckets(spark, f"{_ngram_fields(model.order)}, parcel long", len(model.has_shard))
     codes = ", ".join(f"code{n} byte" for n in range(2 * (model.order - 1)))
     replies = Buckets(spark, f"shard int, n long, {codes}", corpus.n_parcels)
-    questions = _map_parcels(corpus, partial(_ask, model, shards), BLOCKS)
-    answers = shards.reduce(questions, partial(_answer, model, replies), BLOCKS, _LOOKUP_BYTES)
-    answers = materialize(replies.addressed(answers))
+    n_waves = min(corpus.n_parcels // _MIN_WAVE_PARCELS + 1, _MAX_WAVES)
+
+    def answered(wave: int) -> DataFrame:
+        parcels = corpus.parcels.where(F.pmod(F.hash("parcel"), F.lit(n_waves)) == wave)
+        questions = _map_parcels(parcels, partial(_ask, model, shards), BLOCKS)
+        answers = shards.reduce(questions, partial(_answer, model, replies), BLOCKS, _LOOKUP_BYTES)
+        return materialize(replies.addressed(answers))
 
     def add_up(parcel: pa.Table, blocks: pa.Table) -> pa.Table:
         (records,) = replies.unpack(blocks["block"].to_pylist())
         return pa.table(record_batch(_add_up(model, shards, _Parcel(parcel), records), schema))
 
+    answers = reduce(DataFrame.union, map(answered, range(n_waves)))
     by_parcel = corpus.parcels.groupBy("parcel").cogroup(answers.groupBy("bucket"))
     return by_parcel.applyInArrow(add_up, _SCORES)
 
@@ -196,7 +203,7 @@ class _Parcel:
         return Ngrams(self._words[first], [short[numbers] for numbers in following])
 
 
-def _map_parcels(corpus: Corpus, step: Callable[[_Parcel], Columns], schema: str) -> DataFrame:
+def _map_parcels(parcels: DataFrame, step: Callable[[_Parcel], Columns], schema: str) -> DataFrame:
     arrow_schema = to_arrow(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,23 +211,24 @@ def _map_parcels(corpus: Corpus, step: Callable[[_Parcel], Columns], schema: str
             for row in range(len(batch)):
                 yield record_batch(step(_Parcel(batch.slice(row, 1))), arrow_schema)
 
-    return corpus.parcels.mapInArrow(run, schema)
+    return parcels.mapInArrow(run, schema)
 
 
 def _hot_contexts(corpus: Corpus, order: int, share: float) -> HotContexts:
     """The contexts that start about `share` of all n-grams or more, with their exact counts."""
+    parcels = corpus.parcels
     hashes, lengths = collect_columns(
-        _map_parcels(corpus, partial(_frequent, order, share), "hash long, length int, n long")
+        _map_parcels(parcels, partial(_frequent, order, share), "hash long, length int, n long")
         .groupBy("hash", "length")
         .agg(F.sum("n").alias("n"))
         .where(F.col("n") >= share * corpus.n_tokens / 2)
         .orderBy(F.desc("n"), "hash")
-        .limit(limit(corpus.parcels.sparkSession, "broadcastRows"))
+        .limit(limit(parcels.sparkSession, "broadcastRows"))
         .select("hash", "length")
     )
     hashes = np.sort(hashes.to_numpy().view(np.uint64))
     places, sums = collect_columns(
-        _map_parcels(corpus, partial(_count_contexts, order, hashes), "place long, n long")
+        _map_parcels(parcels, partial(_count_contexts, order, hashes), "place long, n long")
         .groupBy("place")
         .agg(F.sum("n"))
     )

@@ -153,8 +153,8 @@ class Trie:
 
 
 def _extended(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The hashes of contexts with one more word."""
-    return mix(hashes * MULTIPLIER + words)
+    """The hashes of contexts with one more word. A run of zeros does not stay at zero."""
+    return mix((hashes + 1) * MULTIPLIER + words)
 
 
 def _number_heads(heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
