@@ -43,12 +43,13 @@ _SIGN_RUN = re.compile(f"[{_SIGNS}][{_SIGNS}]*")
 
 # Words that are added to every length, so that one word does not dominate a short text.
 _CUSHION_WORDS = 100
-# The lengths of the stems that are tried as terms.
+# The lengths of the stems that are tried as terms, and how many words a stem must stand for.
 _STEM_LENGTHS = range(3, 9)
+_MIN_STEM_FORMS = 4
 # A term is tried if it is this many times as frequent in toxic texts as in clean ones.
 _MIN_RATE_RATIO = 5
 # The fit pays this much log likelihood for each unit that a weight moves from the seed's.
-_SPARSITY = 0.2
+_SPARSITY = 0.4
 
 
 @dataclass(frozen=True)
@@ -249,12 +250,17 @@ def _typical_terms(sample: DataFrame, max_terms: int) -> list[str]:
         for length in _STEM_LENGTHS
     ]
     ratio = F.col("toxic") / ((F.col("clean") + 1) * (total["toxic"] / total["clean"]))
+    excess, is_word = F.round(F.col("toxic") * F.log(ratio), 6), ~F.col("term").endswith("*")
+    # Of a word and its stems that match just the same, only the narrowest is tried.
+    narrowness = F.struct(is_word, F.length("term"), "term")
     typical = (
         words.withColumn("term", F.explode(F.array_compact(F.array("word", *stems))))
         .groupBy("term")
-        .agg(*sums)
-        .where(ratio >= _MIN_RATE_RATIO)
-        .orderBy(F.round(F.col("toxic") * F.log(ratio), 6).desc(), "term")
+        .agg(*sums, F.count_if(F.col("toxic") > 0).alias("n_forms"))
+        .where((ratio >= _MIN_RATE_RATIO) & (is_word | (F.col("n_forms") >= _MIN_STEM_FORMS)))
+        .groupBy(F.left("term", F.lit(_STEM_LENGTHS[0])), excess.alias("excess"))
+        .agg(F.max_by("term", narrowness).alias("term"))
+        .orderBy(F.desc("excess"), "term")
         .limit(max_terms)
     )
     return [row.term for row in typical.collect()]
