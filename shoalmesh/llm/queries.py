@@ -17,7 +17,7 @@ from shoalmesh.llm.inputs import (
     toxicity_lexicon,
 )
 from shoalmesh.llm.jaccard_join import similarity_groups
-from shoalmesh.llm.language_model import Corpus, NgramModel
+from shoalmesh.llm.language_model import Corpus, fit_model, score_corpus
 from shoalmesh.llm.substring_dedup import remove_repeats
 from shoalmesh.plans.scratch import keeps_only_result, materialize
 
@@ -121,10 +121,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     is_held_out = LANGUAGE_MODEL_HOLD_OUT.holds_document()
     training = Corpus.of(docs.where(~is_held_out))
-    model = NgramModel.fit(training)
+    model = fit_model(training)
 
     def scored(corpus: Corpus, held_out: bool) -> DataFrame:
-        return materialize(model.score(corpus)).select(
+        return materialize(score_corpus(corpus, model)).select(
             "doc_id",
             F.lit(held_out).alias("held_out"),
             "n_tokens",
