@@ -1,6 +1,11 @@
-"""Estimating how many nodes a box holds, from a summary of fixed size."""
+"""Estimating how many nodes a box holds, from a summary of fixed size.
 
-import math
+The nodes are cut into 100 strips by lon and each strip into 100 buckets by lat, all with equal
+counts. A side of a box then cuts through one strip, or through one bucket of each: 1% of the nodes.
+A bucket's quantiles place such a cut to within 0.9% of its nodes, and each of the four corner
+buckets is off by at most another quarter of its own. However the nodes lie, an estimate is
+therefore within 0.05% of all nodes, plus one.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,33 +16,23 @@ from shoalmesh.plans.joins import lookup
 from shoalmesh.plans.ordering import numbered
 from shoalmesh.plans.scratch import materialize
 
+_SIDE = 100
+_QUANTILES = 64
+_QUANTILE_ACCURACY = 1_000
 _BUCKET = Box.named("bucket_")
 
 
-def node_histogram(nodes: DataFrame, max_buckets: int = 100_000) -> DataFrame:
-    """At most `max_buckets` buckets with equal node counts: strips by lon, each cut by lat.
-
-    A bucket has its nodes' count and bounding box, and how many different coordinates they have on
-    each axis. Dense waters get small buckets, so the error follows the count and not the area.
-    """
-    n_nodes, side = nodes.count(), math.isqrt(max_buckets)
-    nodes = nodes.select("node_id", "lon", "lat")
-    if n_nodes <= max_buckets:
-        bucketed = nodes.withColumn("bucket", F.col("node_id"))
-    else:
-        by_lon, _ = numbered(nodes, ["lon", "lat", "node_id"], "rank")
-        strips = by_lon.withColumn("strip", F.expr(f"rank * {side} div {n_nodes}")).drop("rank")
-        by_lat, _ = numbered(strips, ["strip", "lat", "lon", "node_id"], "rank")
-        bucketed = by_lat.withColumn("bucket", F.expr(f"rank * {side**2} div {n_nodes}"))
-    return (
-        bucketed.groupBy("bucket")
-        .agg(
-            F.count("*").alias("n_nodes"),
-            F.count_distinct("lon").alias("n_x"),
-            F.count_distinct("lat").alias("n_y"),
-            *extent("lon", "lat").aliased("bucket_"),
-        )
-        .drop("bucket")
+def node_histogram(nodes: DataFrame) -> DataFrame:
+    """At most 10,000 buckets, each with its nodes' count, bounding box and quantiles per axis."""
+    by_lon, n_nodes = numbered(nodes.select("node_id", "lon", "lat"), ["lon", "node_id"], "rank")
+    strips = by_lon.withColumn("strip", F.expr(f"rank * {_SIDE} div {max(n_nodes, 1)}"))
+    by_lat, _ = numbered(strips.drop("rank"), ["strip", "lat", "node_id"], "rank")
+    shares = [(step + 0.5) / _QUANTILES for step in range(_QUANTILES)]
+    return by_lat.groupBy(F.expr(f"rank * {_SIDE**2} div {max(n_nodes, 1)} AS bucket")).agg(
+        F.count("*").alias("n_nodes"),
+        *extent("lon", "lat").aliased("bucket_"),
+        F.percentile_approx("lon", shares, _QUANTILE_ACCURACY).alias("xs"),
+        F.percentile_approx("lat", shares, _QUANTILE_ACCURACY).alias("ys"),
     )
 
 
@@ -46,7 +41,8 @@ def estimate_counts(boxes: DataFrame, histogram: DataFrame) -> DataFrame:
     boxes = materialize(boxes.select("box_id", *BOUNDS))
     rectangles = boxes.where(~is_reversed(BOUNDS)).select(*BOUNDS).distinct()
     estimates = (
-        touching_boxes(rectangles, BOUNDS, histogram, _BUCKET)
+        touching_boxes(rectangles, BOUNDS, histogram.select("bucket", *_BUCKET), _BUCKET)
+        .join(F.broadcast(histogram.drop(*_BUCKET)), "bucket")
         .groupBy(*BOUNDS)
         .agg(F.sum(F.col("n_nodes") * _share("x") * _share("y")).alias("est_nodes"))
     )
@@ -54,14 +50,7 @@ def estimate_counts(boxes: DataFrame, histogram: DataFrame) -> DataFrame:
 
 
 def _share(axis: str) -> Column:
-    """The share of a bucket within a box on one axis, if its coordinates are evenly spaced.
-
-    Unlike a continuous spread, this stays right for nodes that line up in rows and columns.
-    """
-    low, high = f"bucket_{axis}min", f"bucket_{axis}max"
-
-    def step(bound: str) -> str:
-        inside = f"least(greatest({bound}, {low}), {high})"
-        return f"coalesce(try_divide({inside} - {low}, {high} - {low}), 0D) * (n_{axis} - 1)"
-
-    return F.expr(f"(floor({step(axis + 'max')}) - ceil({step(axis + 'min')}) + 1) / n_{axis}")
+    """The share of a bucket's quantiles on one axis that lie within a box."""
+    low, high = f"{axis}min", f"{axis}max"
+    within = f"size(filter({axis}s, at -> at BETWEEN {low} AND {high})) / {_QUANTILES}"
+    return F.expr(f"if({low} <= bucket_{low} AND bucket_{high} <= {high}, 1D, {within})")
