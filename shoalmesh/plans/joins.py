@@ -4,6 +4,7 @@ Adaptive execution splits a hot key only in a join of two plain shuffles, and on
 These helpers cover the other cases: joins with an aggregate, and many-to-many joins on grid cells.
 """
 
+import math
 import operator
 import sys
 from collections.abc import Iterable, Sequence
@@ -15,8 +16,10 @@ from pyspark.sql import functions as F
 from shoalmesh.plans.limits import limit
 from shoalmesh.plans.scratch import materialize_counted
 
-# A key that would fill one task shows up about this often in the sample.
-_SAMPLED_PER_TASK = 100
+# A task may make this many pairs for each row that it may hold.
+_PAIRS_PER_ROW = 32
+# A key that fills one task with equal sides shows up about this often in each side's sample.
+_SAMPLED_PER_TASK = 25
 # With this many keys to each 64-bit word, a Bloom filter still stops 60% of all other keys.
 _KEYS_PER_WORD = 32
 # A span of keys is cut into about this many ranges; a longer filter would be slow to evaluate.
@@ -51,7 +54,8 @@ def narrowed(table: DataFrame, wanted: DataFrame, n_wanted: int, keys: Sequence[
 
     It goes before an aggregation whose result is joined to `wanted`. A shuffle at this point would
     send all copies of a hot key to one task before they are combined. So the keys are broadcast if
-    they are few, and as a Bloom filter of that many rows if they are more.
+    they are few, and as a Bloom filter of that many rows if they are more. If even that would be
+    too full, it is built on the single key that says most, such as the time step.
     """
     max_rows = limit(table.sparkSession, "broadcastRows")
     # Equal keys have equal hashes only if their types are the same.
@@ -59,7 +63,9 @@ def narrowed(table: DataFrame, wanted: DataFrame, n_wanted: int, keys: Sequence[
     if n_wanted <= max_rows:
         return table.join(F.broadcast(wanted), list(keys), "left_semi")
     if n_wanted > max_rows * _KEYS_PER_WORD:
-        return table
+        keys = _most_telling(wanted, keys, max_rows * _KEYS_PER_WORD)
+        if not keys:
+            return table
     word, code = F.pmod(F.xxhash64(*keys), F.lit(max_rows)), f"hash({', '.join(keys)})"
     bits = F.expr(f"shiftleft(1L, {code} & 63) | shiftleft(1L, shiftright({code}, 6) & 63)")
     bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
@@ -86,8 +92,6 @@ def sized_join(
     if min(n_left, n_right) <= limit(spark, "broadcastRows"):
         small, large = (left, right) if n_left <= n_right else (right, left)
         return large.join(F.broadcast(small), keys)
-    if max(n_left, n_right) <= limit(spark, "taskRows"):
-        return left.join(right.hint("merge"), keys)
     return salted_join(left, right, keys)
 
 
@@ -103,7 +107,7 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
 
     A hot key's rows are dealt into m parts on the left and n on the right, and every pairing of
     parts is joined separately. Each pair of rows still meets exactly once. A sample only decides
-    m and n.
+    m and n, so that neither the rows nor the pairs of a pairing overload a task.
     """
     keys = list(keys)
     hot, n_hot = materialize_counted(_hot_keys(left, right, keys))
@@ -111,10 +115,14 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
         return left.join(right.hint("merge"), keys)
 
     def salted(table: DataFrame, own: str, other: str) -> DataFrame:
+        # Rows are dealt by position, which parts equal rows too. Sorted, a retry deals them alike.
         return (
-            table.join(F.broadcast(hot), keys, "left")
+            table.sortWithinPartitions(F.xxhash64(*table.columns))
+            .withColumn("_deal", F.xxhash64(F.monotonically_increasing_id()))
+            .join(F.broadcast(hot), keys, "left")
             .fillna(1, [own, other])
-            .withColumn(own, F.pmod(F.xxhash64(*table.columns), F.col(own)))
+            .withColumn(own, F.pmod("_deal", own))
+            .drop("_deal")
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         )
 
@@ -123,18 +131,28 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     return dealt_left.join(dealt_right.hint("merge"), keys + salts).drop(*salts)
 
 
+def _most_telling(wanted: DataFrame, keys: Sequence[str], max_values: int) -> Sequence[str]:
+    """All keys together or one of them: whichever has the most different values within a limit."""
+    choices = [list(keys), *([key] for key in keys)]
+    counts = wanted.agg(*(F.approx_count_distinct(F.xxhash64(*names)) for names in choices)).first()
+    fitting = [(n, len(names), names) for n, names in zip(counts, choices) if n <= max_values]
+    return max(fitting)[-1] if fitting else []
+
+
 def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """The hottest keys, few enough to broadcast, with the parts that each side needs."""
     spark = left.sparkSession
     task_rows = limit(spark, "taskRows")
-    share = min(1.0, _SAMPLED_PER_TASK / task_rows)
+    task_pairs = task_rows * _PAIRS_PER_ROW
+    share = min(1.0, _SAMPLED_PER_TASK / math.sqrt(task_pairs))
     left_keys, right_keys = (
         table.select(*keys, F.lit(side).alias("_side")).sample(fraction=share, seed=side)
         for side, table in enumerate((left, right))
     )
-    left_parts, right_parts = (
-        F.floor(F.count_if(F.col("_side") == side) / (share * task_rows)) + 1 for side in (0, 1)
-    )
+    n_left, n_right = ((F.count_if(F.col("_side") == side) + 1) / share for side in (0, 1))
+    by_pairs = F.greatest(task_pairs / F.least(n_left, n_right), F.lit(math.sqrt(task_pairs)))
+    part_rows = F.least(by_pairs, F.lit(task_rows))
+    left_parts, right_parts = F.ceil(n_left / part_rows), F.ceil(n_right / part_rows)
     tasks = F.col("_left_part") * F.col("_right_part")
     return (
         left_keys.unionByName(right_keys)

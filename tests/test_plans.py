@@ -13,8 +13,9 @@ from shoalmesh.plans.curve import with_hilbert_index
 from shoalmesh.plans.grid import points_in_boxes, touching_boxes, touching_pairs
 from shoalmesh.plans.joins import key_ranges, lookup, narrowed, salted_join, sized_join
 from shoalmesh.plans.ordering import exact_percentiles, max_before, numbered
-from shoalmesh.plans.scratch import materialize, shared_root, staging
+from shoalmesh.plans.scratch import keeps_only_result, materialize, shared_root, staging
 from shoalmesh.session import session_settings
+from shoalmesh.sources.filesystem import Folder
 from tests.builders import table
 from tests.compare import assert_rows, physical_plan, rows
 
@@ -78,6 +79,28 @@ def test_salting_spreads_a_hot_key_without_changing_the_result(spark):
     assert max(per_task) < 0.35 * sum(per_task)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_equal_rows_that_make_many_pairs_are_spread_although_each_side_fits_a_task(spark):
+    copies = spark.range(2000).selectExpr("id div 2000 AS key")
+
+    with session_settings(spark, {"spark.shoalmesh.taskRows": "4000"}):
+        joined = salted_join(copies, copies, ["key"])
+
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < 0.35 * sum(per_task) and sum(per_task) == 2000**2
+
+
+def test_a_job_of_several_steps_leaves_only_its_result(spark):
+    @keeps_only_result
+    def doubled(n_rows):
+        return materialize(materialize(spark.range(n_rows)).selectExpr("2 * id AS id"))
+
+    with staging(spark) as folder:
+        assert rows(doubled(2)) == [(0,), (2,)]
+        assert Folder(spark, folder).count("*") == 1
+        assert Folder(spark, shared_root(spark)).count("shoalmesh-staging-*") == 1
+
+
 @pytest.mark.usefixtures("large_scale_strategies")
 @pytest.mark.parametrize("n_rows, is_broadcast", [(20, True), (21, False)])
 def test_only_tables_within_the_limit_are_broadcast(spark, n_rows, is_broadcast):
@@ -100,6 +123,15 @@ def test_narrowing_keeps_every_wanted_row_and_few_others(spark, n_wanted, most_k
     assert n_wanted <= len(kept) <= most_kept
 
 
+@pytest.mark.usefixtures("large_scale_strategies")
+def test_too_many_wanted_rows_still_narrow_by_one_key(spark):
+    facts = spark.range(100_000).selectExpr("id % 1000 AS node_id", "id div 1000 AS time_id")
+
+    kept = narrowed(facts, facts.where("time_id IN (3, 70)"), 2000, ["node_id", "time_id"])
+
+    assert kept.count() == 2000
+
+
 def test_key_ranges_leave_out_the_gaps_and_reach_the_scan(spark):
     stored, wanted = materialize(spark.range(-500, 500)), [(-500,), (-498,), (0,), (499,)]
 
