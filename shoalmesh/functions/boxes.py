@@ -86,6 +86,11 @@ def boxes_touch(one: Box, other: Box) -> Column:
     return (a.xmin <= b.xmax) & (b.xmin <= a.xmax) & (a.ymin <= b.ymax) & (b.ymin <= a.ymax)
 
 
+def box_within(inner: Box, outer: Box) -> Column:
+    """Whether an ordered box lies wholly in another, border included."""
+    return in_range(inner.xmin, inner.ymin, outer) & in_range(inner.xmax, inner.ymax, outer)
+
+
 def bbox_overlaps(bounds: Box, box: Box) -> Column:
     """The bounding-box test: both boxes, widened outward to 32-bit floats, overlap or touch."""
     return enters(bounds, float32_reach(ordered(box)))

@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalmesh.functions import triangles
-from shoalmesh.functions.boxes import BOUNDS, Box, enters, ordered
+from shoalmesh.functions.boxes import BOUNDS, Box, box_within, enters, ordered
 from shoalmesh.functions.triangles import FACE, Corner, Triangle
+from shoalmesh.operators.hubs import HUB, pairs_at_hubs, with_hubs
 from shoalmesh.operators.mesh import FACE_COLUMNS, VERTICES, counter_clockwise
 from shoalmesh.plans.grid import points_in_boxes, touching_boxes, touching_pairs
 from shoalmesh.plans.joins import lookup, not_null
 from shoalmesh.plans.scratch import materialize
+from shoalmesh.plans.tiles import TILE, TileTree
 
 _BOX = Box.named("box_")
 
@@ -50,13 +52,20 @@ def box_faces(boxes: DataFrame, faces: DataFrame) -> DataFrame:
 
 
 def box_coverage(boxes: DataFrame, faces: DataFrame) -> DataFrame:
-    """Per box, its area, the summed area that faces share with it, and the ratio of the two."""
+    """Per box, its area, the summed area that faces share with it, and the ratio of the two.
+
+    Faces are cut only along a box's rim. Its interior is added up from the areas of whole tiles.
+    """
     box_area = F.expr("(box_xmax - box_xmin) * (box_ymax - box_ymin)")
     boxes = materialize(boxes.select("box_id", *ordered(BOUNDS).aliased("box_")))
     rectangles = boxes.where(box_area > 0).select(*_BOX).distinct()
-    solid = faces.select(*FACE.column_names()).where(triangles.turn() != 0)
-    pairs = _near_boxes(rectangles, solid).where(enters(BOUNDS, _BOX) & triangles.enters_box(_BOX))
-    covered = _shared_area_terms(pairs).groupBy(*_BOX).agg(F.sum("term").alias("covered"))
+    solid = faces.select("face_id", *FACE.column_names()).where(triangles.turn() != 0)
+    measured = _with_bounds(counter_clockwise(solid)).withColumn("area", triangles.area())
+    tree = TileTree(measured, BOUNDS, "face_id", summed=["area"])
+    tiles, rim = tree.cover(rectangles, _BOX, box_within(TILE, _BOX))
+    cut = _shared_area_terms(rim.where(enters(BOUNDS, _BOX) & triangles.enters_box(_BOX)))
+    terms = cut.union(tiles.select(*_BOX, "area"))
+    covered = terms.groupBy(*_BOX).agg(F.sum("term").alias("covered"))
     mesh_area = F.greatest("covered", F.lit(0.0))
     return lookup(boxes, covered, _BOX).select(
         "box_id",
@@ -69,6 +78,15 @@ def box_coverage(boxes: DataFrame, faces: DataFrame) -> DataFrame:
 def overlapping_pairs(faces: DataFrame) -> DataFrame:
     """One row (face_lo, face_hi, n_shared) per pair of faces whose interiors share a point."""
     solid = faces.select(*FACE_COLUMNS, *FACE.column_names()).where(triangles.turn() != 0)
+    solid = _with_bounds(counter_clockwise(solid))
+    if (marked := with_hubs(solid)) is None:
+        return _overlapping(touching_pairs(solid, "face_id", "other_"))
+    plain = not_null(marked.where(F.isnull(HUB[0])).drop(*HUB), solid.columns)
+    at_hubs = _overlapping(pairs_at_hubs(marked)).distinct()
+    return _overlapping(touching_pairs(plain, "face_id", "other_")).union(at_hubs)
+
+
+def _overlapping(candidates: DataFrame) -> DataFrame:
     other, other_vertices = Triangle.named("other_"), [f"other_{vertex}" for vertex in VERTICES]
     pair = F.struct(
         F.least("face_id", "other_face_id").alias("face_lo"),
@@ -76,10 +94,8 @@ def overlapping_pairs(faces: DataFrame) -> DataFrame:
         F.size(F.array_intersect(F.array(*VERTICES), F.array(*other_vertices))).alias("n_shared"),
     )
     # As a filter, the second test would share one method with the first, too long to compile.
-    return (
-        touching_pairs(_with_bounds(counter_clockwise(solid)), "face_id", "other_")
-        .where(triangles.reaches_into(other, FACE))
-        .select(F.inline(F.when(triangles.reaches_into(FACE, other), F.array(pair))))
+    return candidates.where(triangles.reaches_into(other, FACE)).select(
+        F.inline(F.when(triangles.reaches_into(FACE, other), F.array(pair)))
     )
 
 

@@ -9,6 +9,7 @@ from shoalmesh.functions.boxes import (
     BOUNDS,
     Box,
     bbox_overlaps,
+    box_within,
     boxes_touch,
     enters,
     extent,
@@ -24,6 +25,7 @@ from shoalmesh.operators.mesh import NODE_COLUMNS
 from shoalmesh.plans.grid import points_in_boxes
 from shoalmesh.plans.joins import join_counted, lookup
 from shoalmesh.plans.scratch import materialize, materialize_counted
+from shoalmesh.plans.tiles import TILE, TileTree
 from shoalmesh.regions import FULL_MESH, STANDARD_RANGES
 
 METHODS = ("tabular", "bbox", "intersects")
@@ -31,6 +33,7 @@ METHODS = ("tabular", "bbox", "intersects")
 FULL_TABLE = "full_table"
 
 _REACH = Box.named("reach_")
+_POSITION = Box("lon", "lat", "lon", "lat")
 
 
 def nodes_in_box(nodes: DataFrame, box: Box, method: str = "tabular") -> DataFrame:
@@ -82,9 +85,10 @@ def range_counts_by_method(
 
 
 def scan_costs(stored_nodes: DataFrame, ranges: Mapping[str, Box] = STANDARD_RANGES) -> DataFrame:
-    """What looking up each range in a stored node table costs, beside the nodes that it finds.
+    """Upper bounds on what looking up each range in a stored node table reads, and what it finds.
 
-    A file counts as read, with all its rows and bytes, unless its bounds miss the range.
+    A file counts as read, with all its rows and bytes, unless its bounds miss the range. A real
+    lookup also skips columns and row groups within files.
     """
     found = F.array(*(F.count_if(in_range("lon", "lat", box)) for box in ranges.values()))
     files = (
@@ -133,23 +137,32 @@ def box_nodes(boxes: DataFrame, nodes: DataFrame, method: str = "tabular") -> Da
     _check_method(method)
     boxes, nodes = boxes.select("box_id", *BOUNDS), nodes.select(*NODE_COLUMNS)
     if method == "bbox":
-        return _bbox_matches(nodes, _envelopes(boxes)).select("box_id", "node_id")
+        near = points_in_boxes(nodes, _envelopes(boxes), box=_REACH)
+        return _bbox_matches(near).select("box_id", "node_id")
     if method == "tabular":
         boxes = boxes.where(~is_reversed(BOUNDS))
     rectangles = materialize(boxes.select("box_id", *ordered(BOUNDS).aliased()))
     return points_in_boxes(nodes, rectangles).select("box_id", "node_id")
 
 
+def node_tiles(nodes: DataFrame) -> TileTree:
+    """The nodes in tiles, so that a large box need not visit each one inside it."""
+    return TileTree(nodes.select(*NODE_COLUMNS), _POSITION, "node_id")
+
+
 def method_counts(boxes: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each box's node count under each range test, 0 included, from a single spatial join.
+    """Each box's node count under each range test, 0 included.
 
-    A rectangle that is requested many times is counted once.
+    A rectangle that is requested many times is counted once, and its interior by whole tiles.
     """
     boxes = _envelopes(boxes.select("box_id", "range_name", *BOUNDS))
+    rectangles = boxes.select(*BOUNDS, *_REACH).distinct()
+    tiles, rim = node_tiles(nodes).cover(rectangles, _REACH, box_within(TILE, BOUNDS))
     counts = (
-        _bbox_matches(nodes.select("lon", "lat"), boxes.select(*BOUNDS, *_REACH).distinct())
+        tiles.selectExpr(*BOUNDS, "n_members AS bbox", "n_members AS intersects")
+        .union(_bbox_matches(rim).selectExpr(*BOUNDS, "1L", "bigint(inside)"))
         .groupBy(*BOUNDS)
-        .agg(F.count("*").alias("bbox"), F.count_if("inside").alias("intersects"))
+        .agg(F.sum("bbox").alias("bbox"), F.sum("intersects").alias("intersects"))
     )
     return (
         lookup(boxes, counts, BOUNDS)
@@ -163,12 +176,15 @@ def method_counts(boxes: DataFrame, nodes: DataFrame) -> DataFrame:
 def method_disagreements(boxes: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each box and node that some range tests match and others do not, with the cause.
 
-    A rectangle that is requested many times is compared with its nodes once.
+    A rectangle that is requested many times is compared with its nodes once. Unless its bounds are
+    reversed, the tests agree on its interior, which is then not visited.
     """
     boxes, rectangle = _envelopes(boxes.select("box_id", *BOUNDS)), [*BOUNDS, "reversed"]
     cause = F.when(F.col("inside"), "reversed_bounds").otherwise("float_margin")
+    is_agreed = box_within(TILE, BOUNDS) & ~F.col("reversed")
+    _, doubtful = node_tiles(nodes).cover(boxes.drop("box_id").distinct(), _REACH, is_agreed)
     disputed, n_disputed = materialize_counted(
-        _bbox_matches(nodes.select(*NODE_COLUMNS), boxes.drop("box_id").distinct())
+        _bbox_matches(doubtful)
         .where(F.col("reversed") | ~F.col("inside"))
         .select(*rectangle, *NODE_COLUMNS, cause.alias("cause"))
     )
@@ -193,10 +209,7 @@ def _envelopes(boxes: DataFrame) -> DataFrame:
     return materialize(in_order.select("*", *float32_reach(BOUNDS).aliased("reach_")))
 
 
-def _bbox_matches(nodes: DataFrame, envelopes: DataFrame) -> DataFrame:
+def _bbox_matches(pairs: DataFrame) -> DataFrame:
     """The pairs that pass the bounding-box test, the widest one; `inside` marks exact matches."""
-    return (
-        points_in_boxes(nodes, envelopes, box=_REACH)
-        .where(enters(Box("lon", "lat", "lon", "lat"), _REACH))
-        .withColumn("inside", in_range("lon", "lat", BOUNDS))
-    )
+    is_inside = in_range("lon", "lat", BOUNDS)
+    return pairs.where(enters(_POSITION, _REACH)).withColumn("inside", is_inside)

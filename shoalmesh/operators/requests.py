@@ -1,10 +1,11 @@
 """Wave statistics for a whole table of requests, each with a box and a period of its own.
 
 Joining every request to every one of its values would repeat a long series for each box over it,
-and a popular box for each period. Two summaries avoid that:
+and a popular box for each period. Three summaries avoid that:
 
 - Time is cut into blocks. A request reads single values only in the first and last block of its
   period, and block totals in between. Each of those three parts is a *slot*.
+- Nodes are grouped into tiles. A rectangle reads single nodes only along its rim.
 - A rectangle's nodes are summed up once per slot, however many requests share that slot.
 
 Distinct nodes can then still be counted by adding: every value carries the instant of its node's
@@ -14,11 +15,11 @@ previous value, and a node counts at the one value whose predecessor lies before
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoalmesh.functions.boxes import BOUNDS, is_reversed
-from shoalmesh.operators.mesh import NODE_COLUMNS
-from shoalmesh.plans.grid import points_in_boxes
+from shoalmesh.functions.boxes import BOUNDS, box_within, is_reversed
+from shoalmesh.operators.ranges import node_tiles
 from shoalmesh.plans.joins import lookup, sized_join
 from shoalmesh.plans.scratch import materialize, materialize_counted
+from shoalmesh.plans.tiles import TILE
 
 # Blocks of 2**40 microseconds last about 305 hours. That is near the square root of a multi-year
 # hourly series, which balances the number of blocks against their length.
@@ -76,16 +77,21 @@ def _slots_per_request(boxes: DataFrame) -> DataFrame:
 
 def _part_totals(parts: DataFrame, nodes: DataFrame, values: DataFrame) -> DataFrame:
     """The slotted values of each rectangle and slot, summed over the nodes in the rectangle."""
+    tree, group = node_tiles(nodes), ["level", "tile"]
+    tiles, rim = tree.cover(materialize(parts.distinct()), BOUNDS, box_within(TILE, BOUNDS))
+    needed = materialize(tiles.select(*_PART, *group).union(rim.selectExpr(*_PART, "0", "place")))
+    sums = [F.sum(name).alias(name) for name in ("n_nodes", "n", "total")]
+    group_totals = materialize(
+        _slotted(values)
+        .join(tree.members.select("node_id", "place"), "node_id")
+        .select("*", F.lit(1).alias("n_nodes"), tree.memberships())
+        .groupBy(*group, "slot", "at_us", "previous_us")
+        .agg(*sums, F.max("peak").alias("peak"))
+    )
     return (
-        points_in_boxes(nodes.select(*NODE_COLUMNS), materialize(parts.distinct()))
-        .join(_slotted(values).hint("merge"), ["node_id", "slot"])
+        needed.join(group_totals.hint("merge"), [*group, "slot"])
         .groupBy(*_PART, "at_us", "previous_us")
-        .agg(
-            F.count("*").alias("n_nodes"),
-            F.sum("n").alias("n"),
-            F.sum("total").alias("total"),
-            F.max("peak").alias("peak"),
-        )
+        .agg(*sums, F.max("peak").alias("peak"))
     )
 
 

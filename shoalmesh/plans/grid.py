@@ -13,7 +13,7 @@ stored tables, with rows of fixed width and distinct column names.
 """
 
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
@@ -64,13 +64,16 @@ def points_in_boxes(
     return met.where(in_range(x, y, box)).select(*points.columns, *boxes.columns)
 
 
-def touching_boxes(left: DataFrame, left_box: Box, right: DataFrame, right_box: Box) -> DataFrame:
-    """Every left row joined to every right row whose box overlaps or touches its own."""
+def touching_boxes(
+    left: DataFrame, left_box: Box, right: DataFrame, right_box: Box, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Every left row joined to every right row with equal `keys` whose box touches its own."""
     lefts, rights = _with_size_histograms((left, left_box), (right, right_box))
     ladder = _Ladder(lefts.sizes + rights.sizes, _CELLS_PER_BOX_AMONG_BOXES)
-    left_hosting = ladder.pairs(lefts, rights, same_grid=True)
-    right_hosting = ladder.pairs(rights, lefts, same_grid=False)
-    return left_hosting.unionByName(right_hosting).select(*left.columns, *right.columns)
+    left_hosting = ladder.pairs(lefts, rights, same_grid=True, keys=keys)
+    right_hosting = ladder.pairs(rights, lefts, same_grid=False, keys=keys)
+    columns = dict.fromkeys(left.columns + right.columns)
+    return left_hosting.unionByName(right_hosting).select(*columns)
 
 
 def touching_pairs(table: DataFrame, row_id: str, other: str) -> DataFrame:
@@ -128,7 +131,9 @@ class _Ladder:
             bounds[self._homes[size]] += count * _max_cells(size, self._homes[size])
         return _Listing(on, bounds)
 
-    def pairs(self, hosting: _Boxes, visiting: _Boxes, same_grid: bool) -> DataFrame:
+    def pairs(
+        self, hosting: _Boxes, visiting: _Boxes, same_grid: bool, keys: Sequence[str] = ()
+    ) -> DataFrame:
         """Touching pairs whose guest is at home on a finer grid than its host, or the same one."""
 
         def is_visited(home: int, grid: int) -> bool:
@@ -144,7 +149,7 @@ class _Ladder:
                 bounds[grid] += is_visited(self._homes[size], grid) * count * _max_cells(size, grid)
         # Only in the first cell that two boxes share does one of them begin on each axis.
         first_shared = F.expr("_host_past & _guest_past = 0")
-        met = _meet(hosting.table.sparkSession, hosts, _Listing(on, bounds))
+        met = _meet(hosting.table.sparkSession, hosts, _Listing(on, bounds), keys)
         return met.where(first_shared & boxes_touch(hosting.box, visiting.box))
 
     def _on_grids(
@@ -163,12 +168,14 @@ class _Ladder:
         )
 
 
-def _meet(spark: SparkSession, hosts: _Listing, guests: _Listing) -> DataFrame:
+def _meet(
+    spark: SparkSession, hosts: _Listing, guests: _Listing, keys: Sequence[str] = ()
+) -> DataFrame:
     """Hosts and guests joined on their cell, with the sparsest grids broadcast if that pays."""
 
     def join(grids: list[int]) -> DataFrame:
         n_hosts, n_guests = (sum(side.bounds[grid] for grid in grids) for side in (hosts, guests))
-        return sized_join(guests.on(grids), n_guests, hosts.on(grids), n_hosts, ["_cell"])
+        return sized_join(guests.on(grids), n_guests, hosts.on(grids), n_hosts, ["_cell", *keys])
 
     grids = sorted(hosts.bounds, key=hosts.bounds.get)
     running_totals = accumulate(hosts.bounds[grid] for grid in grids)

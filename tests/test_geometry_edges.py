@@ -3,12 +3,13 @@
 import math
 from itertools import pairwise
 
+import numpy as np
 import pytest
 
 from shoalmesh.functions.boxes import Box
 from shoalmesh.jobs import exports
-from shoalmesh.operators import overlay, proximity
-from shoalmesh.operators.mesh import Mesh
+from shoalmesh.operators import hubs, overlay, proximity
+from shoalmesh.operators.mesh import Mesh, with_corners
 from shoalmesh.operators.zones import Zones
 from tests.builders import lattice, table
 from tests.compare import assert_rows, rows
@@ -157,3 +158,19 @@ def test_layers_carry_attributes_geometry_and_coordinate_system(seamed, tmp_path
     ring = "0.0000000 0.0000000,1.0000000 0.0000000,0.0000000 1.0000000,0.0000000 0.0000000"
     assert {"node_id,lon,lat,wkt,srid", "50,9.0,9.0,POINT(9.0000000 9.0000000),4326"} < lines
     assert {"face_id,node_a,node_b,node_c,wkt,srid", f'5,10,20,30,"POLYGON(({ring}))",4326'} < lines
+
+
+def test_hubs_change_the_plan_of_the_overlap_search_but_not_its_result(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    positions = [(0, 0), (1, 0), (0, 0), *random.integers(-6, 7, (40, 2)).tolist()]
+    vertices = random.integers(0, len(positions), (360, 3))
+    vertices[:270, 0] %= 3
+    nodes = table(spark, "mesh_nodes", [(n, *at) for n, at in enumerate(positions)])
+    faces = table(spark, "mesh_faces", [(n, *ids) for n, ids in enumerate(vertices.tolist())])
+    triangles = with_corners(faces, nodes)
+
+    assert rows(hubs.with_hubs(triangles).select(hubs.HUB).dropna().distinct()) == [(0, 0), (1, 0)]
+    by_sectors = rows(overlay.overlapping_pairs(triangles))
+    monkeypatch.setattr(overlay, "with_hubs", lambda faces: None)
+
+    assert by_sectors == rows(overlay.overlapping_pairs(triangles))

@@ -3,11 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shoalmesh.functions.boxes import BOUNDS, box_within
 from shoalmesh.operators.gap_filling import fill_holes
+from shoalmesh.operators.mesh import with_corners
+from shoalmesh.operators.overlay import overlapping_pairs
+from shoalmesh.operators.ranges import method_counts, node_tiles
 from shoalmesh.operators.requests import request_statistics
 from shoalmesh.operators.storm_areas import footprints
 from shoalmesh.operators.wave_areas import zone_days
 from shoalmesh.operators.wave_surface import surface_means
+from shoalmesh.plans.tiles import TILE
+from tests.builders import table
 from tests.compare import assert_rows, rows
 
 # Work that grew with the square of this number would not end.
@@ -83,3 +89,28 @@ def test_one_rectangle_is_answered_for_many_periods(spark, nodes):
     answers = request_statistics(boxes, nodes, hourly_values(spark))
 
     assert answers.where("n_nodes = box_id + 1 AND n_values = n_nodes").count() == MANY
+
+
+def test_overlaps_are_found_around_a_hub(spark, fan, nodes):
+    # A wider face at the hub, and a small one across the side between faces 1 and 2.
+    strays = table(spark, "mesh_faces", [(-1, 0, 7, 9), (-2, -1, -2, -3)])
+    corners = table(spark, "mesh_nodes", [(-1, 0.9, 1.0), (-2, 1.1, 1.0), (-3, 1.0, 1.1)])
+
+    pairs = overlapping_pairs(with_corners(fan.union(strays), nodes.union(corners)))
+
+    assert rows(pairs) == [(-2, 1, 0), (-2, 2, 0), (-1, 7, 2), (-1, 8, 2)]
+
+
+def test_large_boxes_count_a_lattice_and_a_crowd_without_visiting_them(spark):
+    # A lattice of 400 by 400 nodes, and very many more at its centre.
+    lon, lat = (f"double(if(id < 160000, {at}, 200))" for at in ("id % 400", "id div 400"))
+    nodes = spark.range(160_000 + MANY).selectExpr("id AS node_id", f"{lon} lon", f"{lat} lat")
+    bounds = "id % 50 - 0.5D AS xmin", "id div 50 - 0.5D AS ymin", "350D AS xmax", "350D AS ymax"
+    boxes = spark.range(2000).selectExpr("id AS box_id", "'' AS range_name", *bounds)
+
+    counts = method_counts(boxes, nodes)
+    tiles, rim = node_tiles(nodes).cover(boxes, BOUNDS, box_within(TILE, BOUNDS))
+
+    expected = f"(351 - box_id % 50) * (351 - box_id div 50) + {MANY}"
+    assert counts.where(f"n_nodes = {expected}").count() == 3 * 2000
+    assert tiles.count() + rim.count() < 0.02 * 2000 * 200_000
