@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from shoalmesh.functions.boxes import Box
 from shoalmesh.functions.geometry import SRID
 from shoalmesh.functions.text import wkt_point, wkt_polygon, wkt_position
-from shoalmesh.operators.coarsening import coarsen, valid_triangles
+from shoalmesh.operators.coarsening import coarsen
 from shoalmesh.operators.editing import renumber_by_location, submesh, weld
 from shoalmesh.operators.mesh import Mesh, at_vertices
+from shoalmesh.operators.repair import valid_triangles
 from shoalmesh.plans.scratch import materialize, staging
 from shoalmesh.sources.formats import read_csv, write_csv, write_parquet
 
@@ -56,9 +57,14 @@ def export_welded(mesh: Mesh, output_folder: str) -> Mesh:
 
 
 def export_overview(mesh: Mesh, spacing_deg: float, output_folder: str) -> Mesh:
-    """Write and return a coarse, valid mesh of the same waters. Faces keep their corner columns."""
+    """Write and return a coarse, valid mesh of the same waters. Faces keep their corner columns.
+
+    removed_faces lists the flat, doubled and overlapping faces that went first, with the reason.
+    """
     with staging(mesh.nodes.sparkSession):
-        faces = coarsen(valid_triangles(mesh.faces, mesh.nodes), spacing_deg)
+        valid, removed = valid_triangles(mesh.faces, mesh.nodes)
+        write_parquet(removed, output_folder, "removed_faces")
+        faces = coarsen(valid, spacing_deg)
         corners = "stack(3, node_a, xa, ya, node_b, xb, yb, node_c, xc, yc) AS (node_id, lon, lat)"
         return _write_mesh(Mesh(faces.selectExpr(corners).distinct(), faces), output_folder)
 

@@ -6,25 +6,22 @@ and the covered area stay exactly as they were. Each task works on a compact til
 treats as a coast. The smaller mesh is then cut into new tiles, which frees the old rims.
 """
 
-from functools import partial
-
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalmesh.functions import triangles
-from shoalmesh.functions.triangles import FACE
-from shoalmesh.operators.mesh import FACE_COLUMNS, counter_clockwise, with_corners
-from shoalmesh.operators.overlay import overlapping_pairs
-from shoalmesh.operators.topology import EDGE, face_sides, is_boundary, with_duplicate_of
+from shoalmesh.operators.mesh import FACE_COLUMNS
+from shoalmesh.operators.repair import TRIANGLE_COLUMNS
 from shoalmesh.plans.curve import with_hilbert_index
 from shoalmesh.plans.limits import task_count
 from shoalmesh.plans.ordering import numbered
-from shoalmesh.plans.scratch import materialize, materialize_counted
-from shoalmesh.plans.tasks import map_arrays
+from shoalmesh.plans.scratch import materialize_counted
 
-_COLUMNS = [*FACE_COLUMNS, *FACE.column_names()]
-_SCHEMA = ", ".join(f"{name} {'long' if name in FACE_COLUMNS else 'double'}" for name in _COLUMNS)
+_SCHEMA = ", ".join(
+    f"{name} {'long' if name in FACE_COLUMNS else 'double'}" for name in TRIANGLE_COLUMNS
+)
 # The worst shape that a merge may create, where 1 is equilateral and 0 is flat.
 _MIN_QUALITY = 0.2
 # A tile is done after this many tries in a row without a merge.
@@ -33,58 +30,25 @@ _PATIENCE = 4
 _WORTH_ANOTHER_SWEEP = 0.7
 
 
-def valid_triangles(faces: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Counter-clockwise faces with their corners, without flat, doubled or overlapping ones.
+def coarsen(faces: DataFrame, spacing_deg: float, tile_faces: int = 16_000) -> DataFrame:
+    """Thin a mesh of `repair.valid_triangles` until interior nodes lie about `spacing_deg` apart.
 
-    Of two overlapping faces, the one with more unshared sides is taken for the stray; then the
-    smaller one; then the one with the higher id.
-    """
-    single = with_duplicate_of(faces).where(F.isnull("duplicate_of"))
-    solid = with_corners(single, nodes).where(triangles.turn() != 0).select(_COLUMNS)
-    solid = materialize(counter_clockwise(solid))
-    # Overlaps are rare. Once they are written Spark knows that, and joins them without a shuffle.
-    overlaps = materialize(
-        materialize(overlapping_pairs(solid))
-        .withColumn("face_id", F.explode(F.array("face_lo", "face_hi")))
-        .join(solid, "face_id")
-    )
-    contested = face_sides(overlaps).select(*EDGE)
-    unshared = (
-        face_sides(solid)
-        .join(contested, EDGE, "left_semi")
-        .groupBy(*EDGE)
-        .agg(F.count("*").alias("n_faces"), F.min("face_id").alias("face_id"))
-        .where(is_boundary())
-        .groupBy("face_id")
-        .count()
-    )
-    strayness = F.struct(
-        F.coalesce("count", F.lit(0)).alias("unshared"),
-        (-triangles.area()).alias("smallness"),
-        "face_id",
-    )
-    strays = (
-        overlaps.join(unshared, "face_id", "left")
-        .groupBy("face_lo", "face_hi")
-        .agg(F.max(strayness)["face_id"].alias("face_id"))
-    )
-    return solid.join(materialize(strays), "face_id", "left_anti")
-
-
-def coarsen(faces: DataFrame, spacing_deg: float) -> DataFrame:
-    """Thin a mesh of `valid_triangles` until interior nodes lie about `spacing_deg` apart.
-
-    The remaining faces and nodes keep their ids. Tiles are cut at exact ranks rather than at
-    sampled bounds, so the same mesh and settings always give the same result.
+    The remaining faces and nodes keep their ids. Tiles of at most `tile_faces` faces are cut at
+    exact ranks, so the result depends on the mesh and these two numbers, and on nothing else.
     """
+
+    def thin(tile: pa.Table) -> pa.Table:
+        columns = tile.sort_by("face_id").select(TRIANGLE_COLUMNS).columns
+        thinned = _thin_tile(spacing_deg, *(column.to_numpy() for column in columns))
+        return pa.table(thinned, TRIANGLE_COLUMNS)
+
     while True:
-        on_curve = with_hilbert_index(faces.select(_COLUMNS), "curve", *triangles.CENTRE)
+        on_curve = with_hilbert_index(faces.select(TRIANGLE_COLUMNS), "curve", *triangles.CENTRE)
         ranked, n_before = numbered(on_curve, ["curve", "face_id"], "rank")
-        n_tiles = task_count(faces.sparkSession, n_before)
-        tile = F.expr(f"int(rank div {n_before // n_tiles + 1})")
-        tiles = ranked.repartitionById(n_tiles, tile).sortWithinPartitions("face_id")
-        thinned = map_arrays(tiles.select(_COLUMNS), partial(_thin_tile, spacing_deg), _SCHEMA)
-        faces, n_faces = materialize_counted(thinned)
+        n_tiles = n_before // tile_faces + 1
+        tiles = ranked.withColumn("tile", F.expr(f"int(rank div {n_before // n_tiles + 1})"))
+        spread = tiles.repartitionById(task_count(faces.sparkSession, n_before), "tile")
+        faces, n_faces = materialize_counted(spread.groupBy("tile").applyInArrow(thin, _SCHEMA))
         if n_tiles == 1 or n_faces >= _WORTH_ANOTHER_SWEEP * n_before:
             return faces
 

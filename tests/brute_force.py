@@ -49,6 +49,22 @@ def boundary_edges(faces) -> set:
     return {edge for edge, count in edge_counts(faces).items() if count == 1}
 
 
+def coasts_on_meridian(faces, lon: float) -> list[float]:
+    """The latitudes at which a meridian enters and leaves the union of faces with corners."""
+    stretches, coasts = [], []
+    for xs, ys in ((face[4::2], face[5::2]) for face in faces):
+        if min(xs) < lon < max(xs):
+            sides = [(i, i - 1) for i in range(3) if (xs[i] < lon) != (xs[i - 1] < lon)]
+            cuts = [ys[i] + (ys[j] - ys[i]) * (lon - xs[i]) / (xs[j] - xs[i]) for i, j in sides]
+            stretches.append(sorted(cuts))
+    for south, north in sorted(stretches):
+        if coasts and south <= coasts[-1] + 1e-7:
+            coasts[-1] = max(coasts[-1], north)
+        elif north > south + 1e-7:
+            coasts += [south, north]
+    return coasts
+
+
 def neighbours(edges) -> dict[int, set]:
     adjacent = defaultdict(set)
     for p, q in edges:

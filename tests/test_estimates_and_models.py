@@ -4,19 +4,22 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shoalmesh.jobs.correction import train_and_evaluate
-from shoalmesh.operators.coarsening import coarsen, valid_triangles
+from shoalmesh.operators.coarsening import coarsen
 from shoalmesh.operators.estimation import estimate_counts, node_histogram
 from shoalmesh.operators.mesh import with_corners
 from shoalmesh.operators.overlay import overlapping_pairs
+from shoalmesh.operators.repair import valid_triangles
 from shoalmesh.operators.sea_states import typical_states
 from shoalmesh.operators.tiling import sample_per_cell
 from shoalmesh.operators.variability import leading_modes
 from shoalmesh.plans.scratch import materialize
 from shoalmesh.queries import maps, ranges, wave_series
 from shoalmesh.queries.shared_sql import VALUES
+from shoalmesh.session import session_settings
 from shoalmesh.sources.inputs import read_mesh
 from tests import brute_force
 from tests.builders import NEW_YEAR, at, lattice, read_records, table
@@ -70,6 +73,23 @@ def test_a_mesh_larger_than_its_histogram_is_estimated_within_bounds(spark):
     assert estimates[len(bounds) - 1] == estimates[len(bounds) - 2] == 0
 
 
+def test_thin_boxes_along_lines_of_nodes_are_estimated_within_bounds(spark):
+    random, lines = np.random.default_rng(4), np.arange(1.0, 9.0)
+    lon, lat = random.uniform(0, 10, (2, 400_000))
+    lon[:8000], lat[8000:16_000] = np.repeat(lines, 1000), np.repeat(lines, 1000)
+    lat[16_000:100_000] = lon[16_000:100_000]
+    nodes = spark.createDataFrame(pa.table({"node_id": range(len(lon)), "lon": lon, "lat": lat}))
+    bounds = [(at - 1e-4, 0, at + 1e-4, 10) for at in lines]
+    bounds += [(0, at, 10, at) for at in lines] + [(at, 0, 10, at) for at in lines]
+    boxes = table(spark, BOX_SCHEMA, [(index, *box) for index, box in enumerate(bounds)])
+
+    estimates = dict(estimate_counts(boxes, materialize(node_histogram(nodes))).collect())
+
+    for index, (xmin, ymin, xmax, ymax) in enumerate(bounds):
+        count = ((lon >= xmin) & (lon <= xmax) & (lat >= ymin) & (lat <= ymax)).sum()
+        assert abs(estimates[index] - count) <= 0.0005 * len(lon) + 1
+
+
 def test_monthly_sketches_are_within_their_error_bounds(spark, data_dir):
     month = {step: f"{instant:%Y-%m}" for step, instant in read_records(data_dir, "time_steps")}
     groups = defaultdict(list)
@@ -253,32 +273,43 @@ def assert_same_waters(coarse, fine):
     assert brute_force.boundary_edges(coarse) == brute_force.boundary_edges(fine)
 
 
-def test_the_overview_mesh_is_smaller_and_valid_with_the_same_coasts(spark, data_dir):
+def test_the_overview_mesh_is_smaller_and_covers_the_same_waters(spark, data_dir, tmp_path):
     nodes, faces = read_mesh(spark, data_dir)
-    fine = rows(valid_triangles(faces, nodes))
+    raw = rows(with_corners(faces, nodes))
 
-    overview = maps.simplify_mesh_for_map(spark, data_dir)
+    overview = maps.simplify_mesh_for_map(spark, data_dir, output_dir=str(tmp_path))
 
-    assert len(fine) > 0.97 * faces.count()
-    assert overview.count() < 0.8 * len(fine)
-    assert_same_waters(rows(overview), fine)
+    coarse, removed = rows(overview), dict(rows(spark.read.parquet(f"{tmp_path}/removed_faces")))
+    assert len(coarse) < 0.8 * len(raw) and doubled_areas(coarse).min() > 0
     assert overlapping_pairs(overview).isEmpty()
+    assert removed and removed.keys().isdisjoint(face[0] for face in coarse)
+    probed = raw[:: len(raw) // 300 + 1] + [face for face in raw if face[0] in removed]
+    for lon in (sum(face[4::2]) / 3 + 1e-9 for face in probed):
+        coasts = brute_force.coasts_on_meridian(raw, lon)
+        assert brute_force.coasts_on_meridian(coarse, lon) == pytest.approx(coasts, abs=1e-7)
 
 
-@pytest.mark.usefixtures("large_scale_strategies")
-def test_tiles_of_a_coarsened_mesh_fit_together_around_islands(spark):
-    nodes, faces = lattice(30, 30, land={(10, 10), (11, 10), (20, 5)})
-    fine = valid_triangles(table(spark, "mesh_faces", faces), table(spark, "mesh_nodes", nodes))
+def test_a_face_loses_only_what_others_cover(spark):
+    # Face 2 pokes a tip of area 1/4 into face 1. Face 3 lies inside it, 4 doubles it, 5 is flat.
+    corners = [(0, 0), (4, 0), (0, 4), (1, 0.5), (-1, -1.5), (3, -1.5), (1, 1), (2, 1), (1, 2)]
+    nodes = table(spark, "mesh_nodes", [(n, *at) for n, at in enumerate(corners)])
+    faces = [(1, 0, 1, 2), (2, 3, 5, 4), (3, 6, 7, 8), (4, 2, 1, 0), (5, 0, 0, 1)]
 
-    coarse = rows(coarsen(fine, spacing_deg=5))
+    valid, removed = valid_triangles(table(spark, "mesh_faces", faces), nodes)
 
-    assert len(coarse) < len(faces) / 3
-    assert_same_waters(coarse, rows(fine))
+    assert doubled_areas(rows(valid)).sum() / 2 == pytest.approx(8 + 4 - 0.25)
+    assert overlapping_pairs(valid).isEmpty()
+    assert rows(removed) == [(2, "trimmed"), (3, "covered"), (4, "duplicate"), (5, "flat")]
 
 
-@pytest.mark.usefixtures("large_scale_strategies")
-def test_coarsening_does_not_depend_on_row_order(spark):
-    nodes, faces = lattice(20, 20)
-    triangles = with_corners(table(spark, "mesh_faces", faces), table(spark, "mesh_nodes", nodes))
+def test_tiles_fit_together_around_islands_whatever_the_session_or_row_order(spark):
+    nodes, faces = lattice(30, 30, land={(10, 10), (11, 10), (20, 5)})
+    fine = with_corners(table(spark, "mesh_faces", faces), table(spark, "mesh_nodes", nodes))
+    many_tasks = {"spark.shoalmesh.taskRows": "150", "spark.sql.shuffle.partitions": "3"}
 
-    assert rows(coarsen(triangles, 3.0)) == rows(coarsen(triangles.repartition(3), 3.0))
+    coarse = rows(coarsen(fine, spacing_deg=5, tile_faces=150))
+    with session_settings(spark, many_tasks):
+        again = rows(coarsen(fine.repartition(3), spacing_deg=5, tile_faces=150))
+
+    assert len(coarse) < len(faces) / 3 and again == coarse
+    assert_same_waters(coarse, rows(fine))
