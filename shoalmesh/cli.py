@@ -11,10 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoalmesh import sql
 from shoalmesh.functions.boxes import Box
-from shoalmesh.jobs import archive, conversion, exports, loading, lookups, merging
+from shoalmesh.jobs import archive, conversion, exports, loading, lookups, merging, publishing
 from shoalmesh.jobs.end_to_end import convert_load_query
-from shoalmesh.jobs.range_timing import time_range_counts
-from shoalmesh.operators import timings
 from shoalmesh.operators.mesh import Mesh
 from shoalmesh.operators.ranges import METHODS, nodes_in_box, scan_costs
 from shoalmesh.operators.reports import table_counts
@@ -41,7 +39,7 @@ _STREAM_INPUTS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command, and return the exit code: 1 if a strict load refused its delivery."""
+    """Run a command, and return the exit code: 1 if a load refused its delivery."""
     options = vars(_parser().parse_args(argv))
     command, save_to, n_rows = (options.pop(name) for name in ("command", "save", "rows"))
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -123,7 +121,7 @@ def _cluster(spark: SparkSession, store: str) -> DataFrame:
 
 
 def _scan_costs(spark: SparkSession, store: str, box: list[float] | None) -> DataFrame:
-    """Show how much of the loaded node table a box reads, or else each standard range."""
+    """Show how much of the node table a box reads at most, or else each standard range."""
     ranges = {"box": Box(*box)} if box else STANDARD_RANGES
     return scan_costs(TableStore(spark, store).read("nodes"), ranges)
 
@@ -134,6 +132,11 @@ def _compact(spark: SparkSession, store: str, table: str, keys: list[str]) -> Da
     return TableStore(spark, store).snapshot().unused_files()
 
 
+def _unused_files(spark: SparkSession, store: str) -> DataFrame:
+    """List the data files that the store no longer uses."""
+    return TableStore(spark, store).snapshot().unused_files()
+
+
 def _export_layers(spark: SparkSession, store: str, output: str) -> DataFrame:
     """Export the loaded mesh as CSV layers with well-known text."""
     tables = TableStore(spark, store).snapshot()
@@ -161,17 +164,26 @@ def _extract_fields(
     return archive.extract_fields(*tables, _box(box), start, end, output)
 
 
-def _time_ranges(spark: SparkSession, store: str, runs: int) -> DataFrame:
-    """Time the three range tests on the loaded nodes, and compare them."""
-    measured = time_range_counts(TableStore(spark, store).read("nodes"), runs)
-    timings.summarize_runs(measured).show(truncate=False)
-    return timings.compare_methods(measured)
+def _convert_fields(
+    spark: SparkSession, source: str, store: str, output: str, variable: str, file_format: str
+) -> DataFrame:
+    """Convert a folder of wave field matrices to a long table, on the loaded time axis."""
+    times = TableStore(spark, store).read("times")
+    return archive.convert_field_folder(source, variable, output, times, DECODERS[file_format])
+
+
+def _publish(spark: SparkSession, store: str, output: str) -> DataFrame:
+    """Write the loaded mesh as plain Parquet folders that any tool can open."""
+    return table_counts(publishing.publish_mesh(TableStore(spark, store), output))
 
 
 def _sql(spark: SparkSession, store: str, statement: str) -> DataFrame:
-    """Run Spark SQL on a store's tables."""
+    """Run Spark SQL on the tables of a store, or on the output of publish."""
     sql.register_functions(spark)
-    sql.register_views(TableStore(spark, store))
+    if TableStore(spark, store).snapshot().version:
+        sql.register_views(TableStore(spark, store))
+    else:
+        sql.register_tables(publishing.published_tables(spark, store))
     return spark.sql(statement)
 
 
@@ -235,11 +247,13 @@ _COMMANDS = {
     "cluster": _cluster,
     "scan-costs": _scan_costs,
     "compact": _compact,
+    "unused-files": _unused_files,
     "export-layers": _export_layers,
     "load-fields": _load_fields,
     "update-fields": _update_fields,
     "extract-fields": _extract_fields,
-    "time-ranges": _time_ranges,
+    "convert-fields": _convert_fields,
+    "publish": _publish,
     "sql": _sql,
     "stream": _stream,
     "query": _query,
@@ -269,7 +283,7 @@ _OPTIONAL = {
     "mesh_id": {"type": int, "help": "load only this mesh, ready for merges and wave values"},
     "method": {"choices": METHODS, "default": "tabular"},
     "face_counts": {"action": "store_true", "help": "also count the faces at each node"},
-    "runs": {"type": int, "default": 50, "help": "timed runs per range and method"},
+    "variable": {"default": "HS", "help": "the name of the matrix in the files"},
     "tables": {"default": ".", "help": "the folder of the static input tables"},
     "interval": {"help": "such as '1 minute'; without it, stop when caught up"},
 }

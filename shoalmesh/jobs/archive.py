@@ -1,4 +1,4 @@
-"""The stored wave archive: loading, merging and extracting.
+"""The stored wave archive: converting, loading, merging, extracting and remapping.
 
 The table wave_fields is kept in order of time and then node. A period lies in few files, and a
 time step that covers the whole mesh is still spread over many.
@@ -10,24 +10,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalmesh.functions.boxes import Box
-from shoalmesh.functions.instants import month_label, utc_month_start
+from shoalmesh.functions.instants import month_label, utc_date, utc_month_start
 from shoalmesh.functions.numeric import is_measured
 from shoalmesh.operators.fields import (
     FIELD_KEY,
     latest_revisions,
+    valid_values,
     values_in_region,
     without_fill_values,
 )
-from shoalmesh.operators.mesh import require_single_mesh
+from shoalmesh.operators.mesh import Mesh, require_single_mesh
+from shoalmesh.operators.remapping import remap_heights
+from shoalmesh.operators.validation import accepted, screen_keys, screen_nodes
 from shoalmesh.plans.joins import narrowed
 from shoalmesh.plans.layout import for_lookups
 from shoalmesh.plans.scratch import materialize, materialize_counted, staging
+from shoalmesh.sources.decoders import Decoder, decode_npz
+from shoalmesh.sources.field_files import read_field_files
 from shoalmesh.sources.formats import write_parquet
 from shoalmesh.sources.store import TableStore, Transaction
 
 _ARCHIVE_KEY = ["time_id", "node_id"]
 
 
+def convert_field_folder(
+    input_folder: str,
+    variable: str,
+    output_folder: str,
+    times: DataFrame,
+    decoder: Decoder = decode_npz,
+) -> DataFrame:
+    """Convert a folder of matrix files into the long table `fields`, replacing earlier output.
+
+    Each cell of `variable` that is not NaN becomes a row (node_id, time_id, time_utc, hs). Files
+    that cannot be used go to `bad_files` with their problem. Writes and returns `completeness`: per
+    node and UTC day, the numbers of values and of NaN cells, and the values' mean and peak.
+    """
+    spark, day = times.sparkSession, utc_date("time_utc").alias("day_utc")
+    with staging(spark):
+        rows, n_rows = materialize_counted(read_field_files(spark, input_folder, variable, decoder))
+        write_parquet(rows.select("path", "problem").dropna(), output_folder, "bad_files")
+        cells = rows.where(F.isnull("problem")).join(times, "time_id", "left")
+        cells = cells.selectExpr(*FIELD_KEY, "time_utc", "value AS hs")
+        values = for_lookups(cells.where(F.isnotnull("hs")), n_rows, "time_utc", "node_id")
+        days = (
+            write_parquet(values, output_folder, "fields")
+            .union(cells.where(F.isnull("hs")))
+            .groupBy("node_id", day)
+            .agg(
+                F.count("hs").alias("n_values"),
+                F.count_if(F.isnull("hs")).alias("n_missing"),
+                F.avg("hs").alias("mean_hs"),
+                F.max("hs").alias("max_hs"),
+                F.expr("min_by(time_utc, if(hs IS NULL, NULL, (-hs, time_utc))) AS peak_utc"),
+            )
+        )
+        return write_parquet(days, output_folder, "completeness")
+
+
 def load_fields(store: TableStore, raw: DataFrame, nodes: DataFrame, times: DataFrame) -> DataFrame:
     """Replace the archive by the valid latest revisions, with their time_utc.
 
@@ -98,6 +138,15 @@ def extract_fields(
     return write_parquet(extract, output_folder, "field_extract")
 
 
+def remap_fields(fields: DataFrame, old: Mesh, staged: Mesh, output_folder: str) -> DataFrame:
+    """Write and return remapped_fields: the archive's heights on the sound faces of a resurvey."""
+    with staging(fields.sparkSession):
+        nodes = materialize(accepted(screen_nodes(staged.nodes)))
+        new = Mesh(nodes, accepted(screen_keys(staged.faces, "face_id")))
+        remapped = remap_heights(valid_values(fields), old, new)
+        return write_parquet(remapped, output_folder, "remapped_fields")
+
+
 def _with_status(latest: DataFrame, nodes: DataFrame, times: DataFrame) -> DataFrame:
     """Latest revisions with their time_utc, and as `status` their first fault or 'loaded'."""
     require_single_mesh(nodes)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoalmesh.functions.boxes import Box
 from shoalmesh.jobs.conversion import convert_folder
 from shoalmesh.jobs.loading import load_converted
-from shoalmesh.jobs.lookups import region_with_face_counts
+from shoalmesh.jobs.lookups import cluster_store, region_with_face_counts
 from shoalmesh.regions import EXAMPLE_REGION
 from shoalmesh.sources.decoders import Decoder, decode_npz
 from shoalmesh.sources.store import TableStore
@@ -20,10 +20,13 @@ def convert_load_query(
 ) -> DataFrame:
     """Convert into `<output_folder>/converted`, load into `<output_folder>/loaded`, and query.
 
+    The loaded mesh is laid out by location, for this lookup and for later ones.
+
     Each stage reads only what the one before has stored, and replaces its own output. So each can
     run alone, and the whole can be started again after a stop at any point.
     """
     converted, store = f"{output_folder}/converted", TableStore(spark, f"{output_folder}/loaded")
     convert_folder(spark, input_folder, converted, decoder)
     load_converted(store, converted)
+    cluster_store(store)
     return region_with_face_counts(store, box)

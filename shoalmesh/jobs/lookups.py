@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from shoalmesh.functions.boxes import Box, bbox_overlaps
 from shoalmesh.functions.geometry import polygon_bounds
-from shoalmesh.functions.triangles import CENTRE
 from shoalmesh.operators.estimation import node_histogram
 from shoalmesh.operators.mesh import (
     VERTICES,
@@ -15,7 +14,7 @@ from shoalmesh.operators.mesh import (
     with_corners,
 )
 from shoalmesh.operators.ranges import nodes_in_box, per_range, range_counts
-from shoalmesh.plans.layout import by_location
+from shoalmesh.plans.layout import FACE_LAYOUT, NODE_LAYOUT
 from shoalmesh.plans.scratch import materialize_counted, staging
 from shoalmesh.sources.formats import write_parquet
 from shoalmesh.sources.store import TableStore, Transaction
@@ -23,16 +22,14 @@ from shoalmesh.sources.store import TableStore, Transaction
 
 def cluster_nodes(changes: Transaction, nodes: DataFrame) -> DataFrame:
     """Replace the table nodes, with geometry, laid out so that a small box touches few files."""
-    clustered = by_location(nodes, nodes.count(), "lon", "lat", "node_id")
-    return changes.replace("nodes", node_points(clustered))
+    return changes.cluster("nodes", node_points(nodes), nodes.count(), NODE_LAYOUT)
 
 
 def cluster_faces(changes: Transaction, faces: DataFrame, nodes: DataFrame) -> DataFrame:
     """Replace the table mesh_faces, with polygons, laid out by the location of their centres."""
     with staging(changes.spark):
         triangles, n_faces = materialize_counted(with_corners(faces, nodes))
-        clustered = by_location(triangles, n_faces, *CENTRE, "face_id")
-        return changes.replace("mesh_faces", corners_to_polygon(clustered))
+        return changes.cluster("mesh_faces", corners_to_polygon(triangles), n_faces, FACE_LAYOUT)
 
 
 def cluster_store(store: TableStore) -> None:
@@ -50,7 +47,8 @@ def faces_in_window(polygons: DataFrame, window: Box) -> DataFrame:
 
 def store_histogram(nodes: DataFrame, output_folder: str) -> DataFrame:
     """Write and return node_histogram, the summary that box counts are estimated from."""
-    return write_parquet(node_histogram(nodes), output_folder, "node_histogram")
+    with staging(nodes.sparkSession):
+        return write_parquet(node_histogram(nodes), output_folder, "node_histogram")
 
 
 def report_standard_ranges(nodes: DataFrame, output_folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ def join_spells(spells: DataFrame, max_gap_seconds: int) -> DataFrame:
     Spells that start within one gap-long slot always belong together, so they are combined before
     the shuffle. The window then sees one row per slot at most, however busy the platform is.
     """
-    slot = F.floor(F.unix_seconds("start_utc") / max_gap_seconds)
+    slot = _slot("start_utc", max_gap_seconds)
     in_order = Window.partitionBy("platform").orderBy("start_utc")
     reached = F.max("end_utc").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     after_gap = elapsed_micros(reached, "start_utc") > max_gap_seconds * 1_000_000
@@ -38,6 +38,30 @@ def join_spells(spells: DataFrame, max_gap_seconds: int) -> DataFrame:
     )
 
 
+def spells_near(stored: DataFrame, incoming: DataFrame, max_gap_seconds: int) -> DataFrame:
+    """The stored spells that incoming ones may join: those in the same or an adjacent slot.
+
+    The incoming spells' period reaches the scan, which skips the files of other times.
+    """
+    first, last = incoming.agg(
+        F.min(F.unix_seconds("start_utc")) - max_gap_seconds,
+        F.max(F.unix_seconds("end_utc")) + max_gap_seconds + 1,
+    ).first()
+    first, last = (F.timestamp_seconds(F.lit(seconds).cast("long")) for seconds in (first, last))
+
+    def by_slot(spells: DataFrame, reach: int) -> DataFrame:
+        start, end = (_slot(name, max_gap_seconds) for name in ("start_utc", "end_utc"))
+        return spells.withColumn("slot", F.explode(F.sequence(start - reach, end + reach)))
+
+    reached = by_slot(incoming, 1).select("platform", "slot").distinct()
+    in_period = stored.where((F.col("end_utc") >= first) & (F.col("start_utc") <= last))
+    return by_slot(in_period, 0).join(reached, reached.columns, "left_semi").drop("slot").distinct()
+
+
+def _slot(instant: str, seconds: int) -> Column:
+    return F.floor(F.unix_seconds(instant) / seconds)
+
+
 def _combined() -> list[Column]:
     return [
         F.min("start_utc").alias("start_utc"),

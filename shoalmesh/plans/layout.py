@@ -5,6 +5,7 @@ layout has kept apart. Files are cut by row count, which evens out dense and spa
 """
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,20 @@ _MIN_FILES_BY_KEY = 16
 _MIN_FILES_BY_LOCATION = 64
 
 
+class Layout(NamedTuple):
+    """Where a table's rows lie, as SQL for x and y. The id splits a crowd at one position."""
+
+    x: str
+    y: str
+    row_id: str
+
+
+NODE_LAYOUT = Layout("lon", "lat", "node_id")
+FACE_LAYOUT = Layout(
+    "(geom.bbox.xmin + geom.bbox.xmax) / 2", "(geom.bbox.ymin + geom.bbox.ymax) / 2", "face_id"
+)
+
+
 def in_key_order(table: DataFrame, *keys: str) -> DataFrame:
     """Rows in ascending key order within and across files."""
     return table.repartitionByRange(*keys).sortWithinPartitions(*keys)
@@ -27,10 +42,12 @@ def for_lookups(table: DataFrame, n_rows: int, *keys: str) -> DataFrame:
     return _cut_into_files(table, n_rows, _MIN_FILES_BY_KEY, *keys)
 
 
-def by_location(table: DataFrame, n_rows: int, x: str, y: str, row_id: str) -> DataFrame:
-    """About `n_rows` rows with neighbours together. The id splits a crowd at one position."""
-    located = with_hilbert_index(table, "_curve", x, y)
-    return _cut_into_files(located, n_rows, _MIN_FILES_BY_LOCATION, "_curve", row_id).drop("_curve")
+def by_location(
+    table: DataFrame, n_rows: int, layout: Layout, min_files: int = _MIN_FILES_BY_LOCATION
+) -> DataFrame:
+    """About `n_rows` rows with neighbours together."""
+    located = with_hilbert_index(table, "_curve", layout.x, layout.y)
+    return _cut_into_files(located, n_rows, min_files, "_curve", layout.row_id).drop("_curve")
 
 
 def _cut_into_files(table: DataFrame, n_rows: int, min_files: int, *keys: str) -> DataFrame:

@@ -33,6 +33,17 @@ def decode_mat(content: bytes) -> dict[str, np.ndarray]:
     return {name: _matrix(item) for name, item in variables.items() if not name.startswith("__")}
 
 
+def try_decode(decoder: Decoder, content: bytes) -> Mapping[str, np.ndarray] | None:
+    """A file's variables, or None if it is damaged."""
+    try:
+        return decoder(content)
+    except (ImportError, MemoryError):
+        # These say nothing about the file, so they fail the task instead of condemning it.
+        raise
+    except Exception:
+        return None
+
+
 def _matrix(variable) -> np.ndarray:
     """A variable as a matrix. One that is not numeric, such as a date object, has no entries."""
     array = np.atleast_2d(variable)

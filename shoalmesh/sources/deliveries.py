@@ -1,8 +1,8 @@
 """Delivered mesh files, and the arrays in them as a table of bounded chunks.
 
 A delivery folder holds `<mesh_id>/node_file.<ext>` and `<mesh_id>/time_file.<ext>`. It may also
-hold a Parquet table `manifest`, which names the files. With a manifest, nothing has to list the
-folder, and deliveries whose files are empty or never came are known too.
+hold a Parquet table `manifest`, which names the files. With a manifest, deliveries whose files are
+empty or never came are known too. Files that were added without an entry in it are still found.
 
 A *file table* has the columns mesh_id, file_kind and source. The source is the file's bytes or
 its address, and null for a file that was not delivered.
@@ -13,13 +13,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoalmesh.plans.limits import task_count
-from shoalmesh.sources.decoders import Decoder, decode_npz
-from shoalmesh.sources.filesystem import Folder, full_address
+from shoalmesh.sources.decoders import Decoder, decode_npz, try_decode
+from shoalmesh.sources.filesystem import Folder, full_address, read_in_task, write_in_task
 
 FILE_KINDS = ("node_file", "time_file")
 
@@ -61,6 +60,9 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     location = Folder(spark, folder)
     if location.holds(_MANIFEST):
         named = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{folder}/{_MANIFEST}")
+        n_named = named.agg(F.count_distinct("file_name")).first()[0]
+        if location.count(f"*/{{{','.join(FILE_KINDS)}}}.*") != n_named:
+            named = named.unionByName(_listed_files(spark, folder))
     else:
         named = _listed_files(spark, folder)
     address = F.concat(F.lit(f"{location.uri}/"), "file_name")
@@ -101,20 +103,11 @@ def _listed_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _locate(address: str) -> tuple[FileSystem, str]:
-    if address.startswith("file:"):
-        return LocalFileSystem(), address.removeprefix("file:")
-    return FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
-
-
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for name, content in zip(batch["file_name"], batch["source"]):
             if content.is_valid:
-                fs, path = _locate(f"{folder}/{name.as_py()}")
-                fs.create_dir(path.rpartition("/")[0])
-                with fs.open_output_stream(path, compression=None) as stream:
-                    stream.write(content.as_buffer())
+                write_in_task(f"{folder}/{name.as_py()}", content.as_py())
         yield batch.drop_columns("source")
 
 
@@ -140,16 +133,8 @@ def _file_chunks(
     if source is None:
         yield {"state": "no_file"}
         return
-    if isinstance(source, str):
-        fs, path = _locate(source)
-        with fs.open_input_stream(path, compression=None) as stream:
-            source = stream.read()
-    try:
-        variables = decoder(source)
-    except (ImportError, MemoryError):
-        # These say nothing about the file, so they fail the task instead of condemning it.
-        raise
-    except Exception:
+    variables = try_decode(decoder, read_in_task(source) if isinstance(source, str) else source)
+    if variables is None:
         yield {"state": "unreadable"}
         return
 

@@ -2,6 +2,7 @@
 
 import uuid
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 
@@ -10,6 +11,28 @@ def full_address(spark: SparkSession, path: str) -> str:
     return Folder(spark, path).uri
 
 
+def locate_in_task(address: str) -> tuple[FileSystem, str]:
+    """The file system and the path behind a full address, for Python code on an executor."""
+    if address.startswith("file:"):
+        return LocalFileSystem(use_mmap=True), "/" + address.removeprefix("file:").lstrip("/")
+    return FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
+
+
+def read_in_task(address: str) -> bytes:
+    """The content of a file."""
+    system, path = locate_in_task(address)
+    with system.open_input_file(path) as file:
+        return file.read()
+
+
+def write_in_task(address: str, content: bytes) -> None:
+    """Write a file, creating its folder if need be."""
+    system, path = locate_in_task(address)
+    system.create_dir(path.rpartition("/")[0])
+    with system.open_output_stream(path, compression=None) as stream:
+        stream.write(content)
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system: local, HDFS or an object store."""
 
@@ -33,6 +56,15 @@ class Folder:
         matches = self._fs.globStatus(self._child(pattern)) or []
         return sorted(status.getPath().getName() for status in matches)
 
+    def count(self, pattern: str) -> int:
+        """How many paths under the folder match a glob pattern."""
+        return len(self._fs.globStatus(self._child(pattern)) or [])
+
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name in the folder that matches a glob pattern, if any does."""
+        matches = self._fs.globStatus(self._child(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def total_bytes(self) -> int:
         """The size of all files under the folder, checksum and marker files included."""
         fs = self._fs.getRawFileSystem() if self._fs.getScheme() == "file" else self._fs
@@ -46,7 +78,7 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish_text(self, name: str, text: str) -> "OwnFile":
         """Make a new small text file appear all at once. Fails if the name is taken."""
         draft = self._child(f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
@@ -57,19 +89,44 @@ class Folder:
         if self.holds(name) or not self._fs.rename(draft, self._child(name)):
             self._fs.delete(draft, False)
             raise FileExistsError(f"{self.uri}/{name}")
+        return OwnFile(self._fs, self._child(name))
 
     def _child(self, name: str):
         return self._path_class(self._path, name)
 
 
+class OwnFile:
+    """A file that this run has made, and may therefore remove."""
+
+    def __init__(self, system, path):
+        self._fs, self._path = system, path
+
+    def remove(self) -> int:
+        """Remove the file if it is still there, and return the bytes that this freed."""
+        if not self._fs.exists(self._path):
+            return 0
+        length = self._fs.getFileStatus(self._path).getLen()
+        return length if self._fs.delete(self._path, False) else 0
+
+
 class ScratchFolder(Folder):
     """A new folder with a unique name under `parent`. It is the only kind that can be removed."""
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
-        self.path = f"{parent}/shoalmesh-{purpose}-{uuid.uuid4().hex}"
+        self.name = f"shoalmesh-{purpose}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
         super().__init__(spark, self.path)
         self._fs.mkdirs(self._path)
 
+    def file(self, name: str) -> OwnFile:
+        """A file that this run has written into the folder."""
+        return OwnFile(self._fs, self._child(name))
+
+    def remove_if_empty(self) -> None:
+        """Remove the folder unless something lies in it."""
+        if not self.count("*"):
+            self._fs.delete(self._path, False)
+
     def remove(self) -> None:
         """Remove the folder now."""
         self._fs.delete(self._path, True)

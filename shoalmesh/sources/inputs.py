@@ -33,6 +33,7 @@ INPUT_SCHEMAS = {
         "node_id bigint, time_id bigint, revision int, "
         "hs double, tp double, dir_deg double, wind_speed double, written_at timestamp"
     ),
+    "wave_block": "node_id bigint, time_id bigint, revision int, hs double",
     "observations": (
         "obs_id bigint, platform string, observed_at timestamp, lon double, lat double, "
         "radius_m double, hs_obs double, received_at timestamp"

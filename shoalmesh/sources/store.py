@@ -3,12 +3,18 @@
 Data files are never altered. A job writes new ones and then publishes a numbered manifest that
 lists each table's current files. Readers follow the newest manifest, so the output of a job that
 stopped midway never shows, and running it again is always safe. There is one writer at a time.
+
+Replaced files stay for readers of earlier snapshots. A run can reclaim those that it wrote itself;
+what earlier runs wrote is only ever listed.
 """
 
 import json
+import time
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from uuid import uuid4
+from dataclasses import dataclass, field
+from datetime import timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +22,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoalmesh.plans.joins import key_ranges, narrowed
-from shoalmesh.plans.layout import in_key_order
+from shoalmesh.plans.layout import Layout, by_location, in_key_order
 from shoalmesh.plans.scratch import destination, materialize_observed
-from shoalmesh.sources.filesystem import Folder
+from shoalmesh.sources.filesystem import Folder, OwnFile, ScratchFolder
 from shoalmesh.sources.formats import write_parquet
 
 _MANIFESTS = "_manifests"
 # Scanning this many files is quicker than working out which of them a batch needs.
 _FEW_FILES = 32
+# The rows that a merge changes in a table laid out by location go to at least this many files.
+_FILES_FOR_CHANGES = 4
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+
+@dataclass
+class _Made:
+    """A data file or manifest that this run wrote, and when it was last written or current."""
+
+    file: OwnFile
+    folder: ScratchFolder | None = None
+    needed_at: float = field(default_factory=time.monotonic)
+
+
+# What this run has written, by the address of the store's manifests, then by table and file.
+_made_by_store: dict[str, dict[tuple[str, str], _Made]] = defaultdict(dict)
 
 
 class Snapshot:
@@ -32,11 +54,13 @@ class Snapshot:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
         self._manifests = Folder(spark, f"{root}/{_MANIFESTS}")
-        published = self._manifests.names("[0-9]*.json")
-        manifest = json.loads(self._manifests.read_text(published[-1])) if published else {}
+        self._made = _made_by_store[self._manifests.uri]
+        newest = self._manifests.last_name("[0-9]*.json")
+        manifest = json.loads(self._manifests.read_text(newest)) if newest else {}
         self.version: int = manifest.get("version", 0)
         self.marks: dict[str, int] = manifest.get("marks", {})
         self._tables: dict[str, dict] = manifest.get("tables", {})
+        self._published = self._in_use()
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -51,10 +75,7 @@ class Snapshot:
         return self._read_files(name, self._tables[name]["files"])
 
     def unused_files(self) -> DataFrame:
-        """The path and length of data files that are replaced, or left by a stopped job.
-
-        The store never removes files, since a reader of an earlier snapshot may still need them.
-        """
+        """The path and length of data files that are replaced, or left by a stopped job."""
         options = {"recursiveFileLookup": True, "pathGlobFilter": "part-*"}
         on_disk = self.spark.read.format("binaryFile").options(**options).load(self.root)
         names = [_file_name(file) for table in self._tables.values() for file in table["files"]]
@@ -62,6 +83,26 @@ class Snapshot:
         named = on_disk.withColumn("name", F.substring_index("path", "/", -1))
         return named.join(in_use, "name", "left_anti").select("path", "length")
 
+    def rows_on_disk(self, name: str) -> DataFrame:
+        """The rows of all of a table's data files, current or not."""
+        options = {"recursiveFileLookup": True, "pathGlobFilter": "part-*"}
+        reader = self.spark.read.schema(self.read(name).schema).options(**options)
+        return reader.parquet(f"{self.root}/{name}")
+
+    def _reclaim(self, retention: timedelta) -> Counter:
+        freed, cutoff = Counter(), time.monotonic() - retention.total_seconds()
+        for (name, file), made in list(self._made.items()):
+            if made.needed_at <= cutoff and (name, file) not in self._published:
+                freed[name] += made.file.remove()
+                del self._made[name, file]
+                if made.folder:
+                    made.folder.remove_if_empty()
+        return freed
+
+    def _in_use(self) -> set[tuple[str, str]]:
+        files = {(name, file) for name, table in self._tables.items() for file in table["files"]}
+        return files | {(_MANIFESTS, _manifest_name(self.version))}
+
     def _read_files(self, name: str, files: Iterable[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(self._tables[name]["schema"]))
         return reader.parquet(*(f"{self.root}/{name}/{file}" for file in files))
@@ -72,7 +113,15 @@ class Transaction(Snapshot):
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's whole content, creating it if absent. Returns the stored rows."""
-        return self._write(name, rows, keep=[])
+        stored = self._write(name, rows, keep=[])
+        self._tables[name].pop("layout", None)
+        return stored
+
+    def cluster(self, name: str, rows: DataFrame, n_rows: int, layout: Layout) -> DataFrame:
+        """Like `replace`, with the rows laid out by location. Later merges keep that layout."""
+        stored = self.replace(name, by_location(rows, n_rows, layout))
+        self._tables[name]["layout"] = layout
+        return stored
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to a table, creating it if absent. Returns the added rows as stored."""
@@ -117,32 +166,39 @@ class Transaction(Snapshot):
         outcome = F.when(F.isnull("_file"), "inserted").otherwise("updated")
         return changes.select(*columns, outcome.alias("outcome"))
 
-    def merge_groups(
+    def absorb(
         self,
         name: str,
         incoming: DataFrame,
         keys: Sequence[str],
+        reached: Callable[[DataFrame, DataFrame], DataFrame],
         combine: Callable[[DataFrame], DataFrame],
     ) -> None:
-        """Replace every group that has incoming rows by `combine` of its stored and new rows."""
+        """Replace the stored rows that incoming ones reach by `combine` of both together.
+
+        `reached` gets the stored and the incoming rows, and selects among the stored. `keys`
+        identify a row. Only files that hold a selected row are rewritten.
+        """
         keys = list(keys)
         if name not in self:
             self.replace(name, in_key_order(combine(incoming), *keys))
             return
-        incoming, candidates = self._candidates(name, incoming, keys)
-        group_keys = incoming.select(*keys).distinct()
         matches, figures = materialize_observed(
-            candidates.join(group_keys, keys, "left_semi"), files=F.collect_set("_file")
+            reached(_with_file(self.read(name)), incoming), files=F.collect_set("_file")
         )
-        groups = combine(matches.drop("_file").unionByName(incoming))
-        self._rewrite(name, figures["files"], keys, groups, replaced=group_keys)
+        combined = combine(matches.drop("_file").unionByName(incoming))
+        self._rewrite(name, figures["files"], keys, combined, replaced=matches)
 
     def commit(self) -> None:
         """Publish all changes. Raises FileExistsError if another writer has published meanwhile."""
         version = self.version + 1
         manifest = {"version": version, "marks": self.marks, "tables": self._tables}
-        self._manifests.publish_text(f"{version:012d}.json", json.dumps(manifest))
+        record = self._manifests.publish_text(_manifest_name(version), json.dumps(manifest))
+        self._made[_MANIFESTS, _manifest_name(version)] = _Made(record)
+        for key in self._published & self._made.keys():
+            self._made[key].needed_at = time.monotonic()
         self.version = version
+        self._published = self._in_use()
 
     def _candidates(
         self, name: str, incoming: DataFrame, keys: list[str]
@@ -162,7 +218,7 @@ class Transaction(Snapshot):
             in_reach = key_ranges(incoming, lead, low, high)
         else:
             in_reach = F.col(lead).between(F.lit(low), F.lit(high))
-        stored = self.read(name).withColumn("_file", F.col("_metadata.file_name")).where(in_reach)
+        stored = _with_file(self.read(name)).where(in_reach)
         return incoming, narrowed(stored, incoming, figures["n_rows"], keys)
 
     def _rewrite(
@@ -176,20 +232,33 @@ class Transaction(Snapshot):
         """Swap the named files for new ones that hold `rows` in place of those with equal keys."""
         file_names, files = set(file_names), self._tables[name]["files"]
         touched = {file for file in files if _file_name(file) in file_names}
-        if touched:
-            gone = (rows if replaced is None else replaced).select(*keys)
-            rows = rows.unionByName(self._read_files(name, touched).join(gone, keys, "left_anti"))
         untouched = [file for file in files if file not in touched]
+        gone = (rows if replaced is None else replaced).select(*keys)
+        old = _with_file(self._read_files(name, touched)) if touched else None
+        if layout := self._tables[name].get("layout"):
+            # Changed rows may have moved anywhere, so they get files of their own. The others stay
+            # together as they were, and the bounds of their files can only shrink.
+            moved = by_location(rows, rows.count(), Layout(*layout), _FILES_FOR_CHANGES)
+            self._write(name, moved, keep=untouched)
+            if old:
+                staying = old.withColumn("_row", F.col("_metadata.row_index"))
+                staying = staying.join(gone, keys, "left_anti")
+                by_file = staying.repartitionByRange(2 * len(touched), "_file")
+                self.append(name, by_file.sortWithinPartitions("_file", "_row"))
+            return
+        if old:
+            rows = rows.unionByName(old.join(gone, keys, "left_anti").drop("_file"))
         self._write(name, in_key_order(rows, *keys), keep=untouched)
 
     def _write(self, name: str, rows: DataFrame, keep: list[str]) -> DataFrame:
-        folder, part = f"{self.root}/{name}", f"v{self.version + 1}-{uuid4().hex[:12]}"
+        part = ScratchFolder(self.spark, f"{self.root}/{name}", f"v{self.version + 1}")
         if keep:
             rows = rows.to(StructType.fromJson(self._tables[name]["schema"]))
-        stored = write_parquet(rows, folder, part)
-        written = Folder(self.spark, f"{folder}/{part}").names("part-*")
-        files = keep + [f"{part}/{file}" for file in written]
-        self._tables[name] = {"schema": stored.schema.jsonValue(), "files": files}
+        stored = write_parquet(rows, f"{self.root}/{name}", part.name, **_NO_MARKER)
+        written = {f"{part.name}/{file}": part.file(file) for file in part.names("part-*")}
+        self._made.update({(name, path): _Made(file, part) for path, file in written.items()})
+        entry = {"schema": stored.schema.jsonValue(), "files": [*keep, *written]}
+        self._tables[name] = self._tables.get(name, {}) | entry
         return stored
 
 
@@ -215,6 +284,14 @@ class TableStore:
         with self.transaction() as changes:
             changes.replace(name, in_key_order(changes.read(name), *keys))
 
+    def reclaim(self, retention: timedelta) -> Counter:
+        """Remove the files that this run wrote and that have been out of use for `retention`.
+
+        Returns the bytes freed per table. Current files are never touched, so a stop midway loses
+        nothing. The retention must outlast readers of earlier snapshots, and open transactions.
+        """
+        return self.snapshot()._reclaim(retention)
+
     def begin(self) -> Transaction:
         """Start a set of changes, to be published by its `commit`."""
         return Transaction(self.spark, self.root)
@@ -227,6 +304,14 @@ class TableStore:
         changes.commit()
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
+def _with_file(stored: DataFrame) -> DataFrame:
+    return stored.withColumn("_file", F.col("_metadata.file_name"))
+
+
 def _file_name(file: str) -> str:
     """A data file's own name, which Spark makes unique across all writes."""
     return file.rpartition("/")[2]

@@ -1,38 +1,56 @@
 """Using stored tables and the range tests from Spark SQL."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoalmesh.functions.boxes import Box
 from shoalmesh.functions.geometry import SRID
+from shoalmesh.jobs.publishing import MESH_TABLES
+from shoalmesh.regions import FULL_MESH, STANDARD_RANGES
 from shoalmesh.sources.store import TableStore
 
-_POINT = "struct<x: double, y: double, srid: int>"
-_ENVELOPE = "struct<xmin: double, ymin: double, xmax: double, ymax: double, srid: int>"
+_RING = "array<struct<x: double, y: double>>"
+_BOUNDS = "xmin: double, ymin: double, xmax: double, ymax: double"
+_ENVELOPE = f"struct<{_BOUNDS}, srid: int>"
+# A SQL function takes one type, so points and polygons share this one. A point has no ring and
+# bbox, and a polygon no x and y. Those nulls are folded away, and the tests reach the scan.
+_GEOMETRY = f"struct<x: double, y: double, ring: {_RING}, bbox: struct<{_BOUNDS}>, srid: int>"
+_FROM_POINT = f"""named_struct(
+    'x', {{x}}, 'y', {{y}}, 'ring', cast(NULL AS {_RING}), 'bbox', cast(NULL AS struct<{_BOUNDS}>),
+    'srid', {{srid}})"""
+_FROM_POLYGON = "struct(double(NULL) AS x, double(NULL) AS y, geom.ring, geom.bbox, geom.srid)"
 
 # The SQL counterparts of the expressions in `functions.boxes` and `functions.geometry`.
 _FUNCTIONS = {
     f"make_point(x double, y double, srid int DEFAULT {SRID})": (
-        "if(x IS NULL OR y IS NULL, NULL, named_struct('x', x, 'y', y, 'srid', srid))"
+        f"if(x IS NULL OR y IS NULL, NULL, {_FROM_POINT.format(x='x', y='y', srid='srid')})"
     ),
     f"make_envelope(x1 double, y1 double, x2 double, y2 double, srid int DEFAULT {SRID})": """
         named_struct('xmin', least(x1, x2), 'ymin', least(y1, y2),
                      'xmax', greatest(x1, x2), 'ymax', greatest(y1, y2), 'srid', srid)""",
-    f"intersects_box(point {_POINT}, box {_ENVELOPE})": """
+    f"intersects_box(point {_GEOMETRY}, box {_ENVELOPE})": """
         point.x >= box.xmin AND point.x <= box.xmax AND
         point.y >= box.ymin AND point.y <= box.ymax""",
     "next_float32(x double)": (
         "double(float(x + greatest(abs(x) * 1.25 / pow(2, 24), pow(2, -149))))"
     ),
     "float32_reach(x double)": "next_float32(if(float(x) >= x, float(x), next_float32(float(x))))",
-    f"bbox_overlaps(point {_POINT}, box {_ENVELOPE})": """
-        point.x > -float32_reach(-box.xmin) AND point.x < float32_reach(box.xmax) AND
-        point.y > -float32_reach(-box.ymin) AND point.y < float32_reach(box.ymax)""",
+    f"bbox_overlaps(shape {_GEOMETRY}, box {_ENVELOPE})": """
+        coalesce(shape.x, shape.bbox.xmax) > -float32_reach(-box.xmin) AND
+        coalesce(shape.y, shape.bbox.ymax) > -float32_reach(-box.ymin) AND
+        coalesce(shape.x, shape.bbox.xmin) < float32_reach(box.xmax) AND
+        coalesce(shape.y, shape.bbox.ymin) < float32_reach(box.ymax)""",
 }
 
 
 def register_functions(spark: SparkSession) -> None:
-    """Define make_point, make_envelope, intersects_box and bbox_overlaps for the session."""
+    """Define make_point, make_envelope, intersects_box and bbox_overlaps for the session.
+
+    They work on the `geom` of the views registered here. Only bbox_overlaps takes polygons too.
+    """
     for signature, body in _FUNCTIONS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
 
@@ -40,13 +58,36 @@ def register_functions(spark: SparkSession) -> None:
 def register_views(store: TableStore) -> None:
     """Make each table of a store, as published now, a temporary view under its own name."""
     tables = store.snapshot()
-    for name in tables:
-        tables.read(name).createOrReplaceTempView(name)
+    register_tables({name: tables.read(name) for name in tables})
+
+
+def register_tables(tables: Mapping[str, DataFrame]) -> None:
+    """Make tables temporary views, with their `geom` in the form that the SQL functions take."""
+    from_point = _FROM_POINT.format(x="geom.x", y="geom.y", srid="geom.srid")
+    for name, rows in tables.items():
+        if "geom" in rows.columns:
+            is_polygon = "ring" in rows.schema["geom"].dataType.names
+            rows = rows.withColumn("geom", F.expr(_FROM_POLYGON if is_polygon else from_point))
+        rows.createOrReplaceTempView(name)
+
+
+def count_in_ranges(spark: SparkSession, ranges: Mapping[str, Box] = STANDARD_RANGES) -> DataFrame:
+    """(tbl, range_name, n): the registered nodes and faces whose bounding box meets each range.
+
+    The range of the full mesh counts all rows, those of times too.
+    """
+    count = "SELECT :tbl AS tbl, :name AS range_name, count(*) AS n FROM IDENTIFIER(:tbl)"
+    in_range = f"{count} WHERE bbox_overlaps(geom, make_envelope(:xmin, :ymin, :xmax, :ymax))"
+    counts = [
+        spark.sql(in_range, {"tbl": table, "name": name, **box._asdict()})
+        for table in ("nodes", "mesh_faces")
+        for name, box in ranges.items()
+    ]
+    counts += [spark.sql(count, {"tbl": table, "name": FULL_MESH}) for table in MESH_TABLES]
+    return reduce(DataFrame.union, counts)
 
 
-def copy_to_catalog(
-    store: TableStore, database: str, names: Iterable[str] = ("nodes", "mesh_faces", "times")
-) -> None:
+def copy_to_catalog(store: TableStore, database: str, names: Iterable[str] = MESH_TABLES) -> None:
     """Copy tables into an existing database for other tools, creating them there if absent."""
     tables = store.snapshot()
     for name in names:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoalmesh.functions.instants import utc_date
 from shoalmesh.functions.numeric import is_finite, is_measured
 from shoalmesh.operators.fields import HIGH_WAVES_M
-from shoalmesh.operators.spells import as_spells, join_spells
+from shoalmesh.operators.spells import as_spells, join_spells, spells_near
 from shoalmesh.operators.zones import Zones
 from shoalmesh.sources.store import TableStore, Transaction
 from shoalmesh.streaming.sink import add_heights, start_into_store
@@ -54,17 +54,19 @@ def track_spells(
     """Keep the table spells: each platform's chains of high-wave reports, open ones included.
 
     Session windows would need a watermark and so drop late reports. Instead each batch is joined
-    with the stored spells of its platforms, and the joined spells replace their pieces.
+    with the stored spells next to its reports, and the joined spells replace their pieces.
     """
     join = partial(join_spells, max_gap_seconds=max_gap_seconds)
+    near = partial(spells_near, max_gap_seconds=max_gap_seconds)
 
     def apply_batch(changes: Transaction, batch: DataFrame) -> None:
-        changes.merge_groups("spells", as_spells(batch), ["platform"], join)
+        changes.absorb("spells", as_spells(batch), ["start_utc", "platform"], near, join)
 
     high = _new_readings(observations.where(F.col("hs_obs") >= high_m), "platform")
     return start_into_store(high, store, apply_batch, interval, stateful=True)
 
 
 def _new_readings(observations: DataFrame, *columns: str) -> DataFrame:
+    """A copy may come any time later, so the stream's state keeps every obs_id for good."""
     usable = observations.where(F.isnotnull("observed_at") & is_measured("hs_obs"))
     return usable.select("obs_id", "observed_at", "hs_obs", *columns).dropDuplicates(["obs_id"])

@@ -1,6 +1,7 @@
 """Applying each batch of a stream to a table store exactly once."""
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ def start_into_store(
     apply_batch: Callable[[Transaction, DataFrame], None],
     interval: str | None = None,
     stateful: bool = False,
+    retention: timedelta = timedelta(hours=1),
 ) -> StreamingQuery:
     """Run a stream every `interval`, such as '1 minute', or without one until it has caught up.
 
@@ -31,6 +33,8 @@ def start_into_store(
 
     Each batch of a `stateful` stream is first computed in full, exactly once, even if it is then
     skipped. Otherwise the stream's state would lack it.
+
+    Files and manifests that this run has written and replaced are removed after `retention`.
     """
     spark = store.spark
 
@@ -44,6 +48,7 @@ def start_into_store(
                 apply_batch(changes, batch)
                 changes.marks[_LAST_BATCH] = number
                 changes.commit()
+        store.reclaim(retention)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply_once).trigger(**trigger)

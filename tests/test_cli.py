@@ -47,7 +47,8 @@ def test_from_delivered_files_to_wave_values(spark, run, tmp_path):
     updated = run("update-fields", tmp_path, store)
     extract = run("extract-fields", store, tmp_path, "2015-01-01", "2015-01-01T01:00", *box)
     highest = run("sql", store, "SELECT max(geom.bbox.ymax) AS top FROM mesh_faces")
-    compared = run("time-ranges", store, "--runs", 1)
+    run("publish", store, tmp_path / "public")
+    published = run("sql", tmp_path / "public", "SELECT count(*) AS n FROM nodes")
 
     assert rows(loaded) == [("mesh_faces", 1, 0), ("nodes", 3, 0), ("times", 2, 0)]
     assert merged.count() == 4
@@ -57,7 +58,7 @@ def test_from_delivered_files_to_wave_values(spark, run, tmp_path):
     assert rows(updated) == []
     assert rows(extract, "node_id", "hs") == [(1, 1.5)]
     assert rows(highest) == [(6,)]
-    assert compared.where("tabular_ms > 0").count() == 5
+    assert rows(published) == [(4,)]
 
 
 def test_one_delivery_converts_from_files_of_any_name(run, tmp_path):
@@ -71,7 +72,7 @@ def test_one_delivery_converts_from_files_of_any_name(run, tmp_path):
     costs = run("scan-costs", store, "--box", -2, -1, 2, 1)
 
     assert rows(loaded) == [("mesh_faces", 1, 0), ("nodes", 3, 0), ("times", 4, 0)]
-    assert replaced.count() == 1
+    assert replaced.count() == run("unused-files", store).count() == 1
     assert rows(costs, "files_read", "rows_read", "n_nodes") == [(1, 3, 2)]
 
 

@@ -69,7 +69,7 @@ def test_only_unseen_keys_are_appended_and_empty_batches_change_nothing(spark, s
         added = changes.append_new("a", pairs(spark, (1, "again"), (2, "b")), ["id"])
         changes.append_new("a", pairs(spark), ["id"])
         changes.merge("a", pairs(spark), ["id"])
-        changes.merge_groups("a", pairs(spark), ["id"], lambda group: group)
+        changes.absorb("a", pairs(spark), ["id"], lambda old, _: old.limit(0), lambda both: both)
 
     assert rows(added) == [(2, "b")]
     assert rows(store.read("a")) == [(1, "a"), (2, "b")]
