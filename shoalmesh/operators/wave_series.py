@@ -6,7 +6,7 @@ length of the time axis bounds it however many raw rows the node has.
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoalmesh.functions.instants import epoch_hour, month_label, utc_date, utc_month_start
@@ -23,6 +23,8 @@ _EULER_GAMMA = 0.5772156649
 _POWER_FACTOR = 1025 * 9.81**2 / (64 * math.pi) * 0.9 / 1000
 # Directions whose mean unit vector is shorter than this cancel out.
 _MIN_RESULTANT = 1e-6
+# Smaller trends, in metres per year, are rounding noise.
+_MIN_TREND = 1e-9
 # A distinct count from 2**14 registers has a standard error of 0.8%.
 _HLL_BITS = 14
 _PERCENTILE_ACCURACY = 2_000
@@ -149,6 +151,39 @@ def return_levels(
     )
 
 
+def height_trends(values: DataFrame) -> DataFrame:
+    """Per node, seasonal Sen slopes of monthly mean and peak heights, in metres per year.
+
+    Each month is compared with the same month of every earlier year, so the seasonal cycle drops
+    out; the length of the time axis bounds those pairs. `kendall_s` counts the pairs whose peak
+    rose less those whose peak fell. Nodes without a pair are left out.
+    """
+    day = utc_date("time_utc")
+    earlier_years = Window.partitionBy("node_id", "month").orderBy("year")
+    earlier = F.collect_list(F.struct("year", "mean", "peak")).over(
+        earlier_years.rowsBetween(Window.unboundedPreceding, -1)
+    )
+
+    def trend(figure: str) -> Column:
+        slope = F.median(F.expr(f"({figure} - earlier.{figure}) / (year - earlier.year)"))
+        return F.when(F.abs(slope) < _MIN_TREND, 0.0).otherwise(slope).alias(f"{figure}_trend")
+
+    return (
+        values.groupBy("node_id", F.year(day).alias("year"), F.month(day).alias("month"))
+        .agg(F.avg("hs").alias("mean"), F.max("hs").alias("peak"))
+        .withColumn("n_months", F.count("*").over(Window.partitionBy("node_id")))
+        .withColumn("earlier", earlier)
+        .withColumn("earlier", F.explode("earlier"))
+        .groupBy("node_id", "n_months")
+        .agg(
+            F.count("*").alias("n_pairs"),
+            trend("mean"),
+            trend("peak"),
+            F.expr("sum(bigint(signum(peak - earlier.peak))) AS kendall_s"),
+        )
+    )
+
+
 def approximate_profile(fields: DataFrame, times: DataFrame) -> DataFrame:
     """Row counts, and sketched node counts and percentiles, of raw rows per month and in 'all'.
 

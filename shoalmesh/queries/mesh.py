@@ -9,7 +9,7 @@ from shoalmesh.operators.distances import boundary_distances
 from shoalmesh.operators.mesh import with_corners
 from shoalmesh.operators.outlines import trace_outlines
 from shoalmesh.operators.overlay import overlapping_pairs
-from shoalmesh.plans.scratch import destination
+from shoalmesh.plans.scratch import destination, keeps_only_result
 from shoalmesh.queries.shared_sql import EDGES, IN_REGION, TRIANGLES, distance_m
 from shoalmesh.regions import EXAMPLE_REGION
 from shoalmesh.sources.inputs import read_input, read_mesh
@@ -109,21 +109,25 @@ OVERLAPPING_FACES_SQL = f"""
 """
 
 
+@keeps_only_result
 def mesh_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every node its connected body of water, which exposes cut-off lagoons."""
     return water_bodies.label_nodes(*read_mesh(spark, data_dir))
 
 
+@keeps_only_result
 def water_body_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each connected body of water: its size, area, coastlines and extent."""
     return water_bodies.summarize(*read_mesh(spark, data_dir))
 
 
+@keeps_only_result
 def boundary_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain the boundary edges into coastlines, and number the nodes along each closed ring."""
     return trace_outlines(read_input(spark, data_dir, "mesh_faces"))
 
 
+@keeps_only_result
 def distance_to_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every node's shortest way along mesh edges to the boundary, in metres and in edges."""
     return boundary_distances(*read_mesh(spark, data_dir))

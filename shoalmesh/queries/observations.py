@@ -9,7 +9,7 @@ from shoalmesh.jobs.correction import train_and_evaluate
 from shoalmesh.operators import collocation, overlay, proximity
 from shoalmesh.operators.collocation import placed_observations
 from shoalmesh.operators.mesh import with_corners
-from shoalmesh.plans.scratch import destination
+from shoalmesh.plans.scratch import destination, keeps_only_result
 from shoalmesh.queries.shared_sql import PLACED, TRIANGLES, VALUES, WEIGHTS, distance_m, measured
 from shoalmesh.sources.inputs import read_input, read_inputs
 
@@ -73,6 +73,7 @@ def nodes_within_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 NODES_WITHIN_DISTANCE_SQL = f"WITH {PLACED}, {_IN_REACH} SELECT * FROM in_reach"
 
 
+@keeps_only_result
 def nearest_nodes(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """List each observation's nearest nodes, however far away they are."""
     observations, nodes = read_inputs(spark, data_dir, "observations", "mesh_nodes")

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shoalmesh.functions.boxes import Box
-from shoalmesh.jobs.archive import extract_fields
+from shoalmesh.jobs.archive import extract_fields, remap_fields
 from shoalmesh.operators import storm_areas, wave_areas, wave_surface
 from shoalmesh.operators.fields import (
     latest_revisions,
@@ -14,12 +14,13 @@ from shoalmesh.operators.fields import (
     without_fill_values,
 )
 from shoalmesh.operators.gap_filling import fill_holes
+from shoalmesh.operators.mesh import Mesh
 from shoalmesh.operators.ranges import usable_boxes
 from shoalmesh.operators.requests import request_statistics
-from shoalmesh.plans.scratch import destination
+from shoalmesh.plans.scratch import destination, keeps_only_result
 from shoalmesh.queries.shared_sql import BOXES, IN_BOX, IN_REGION, TRIANGLES, VALUES, WEIGHTS, utc
 from shoalmesh.regions import EXAMPLE_REGION
-from shoalmesh.sources.inputs import read_input, read_inputs
+from shoalmesh.sources.inputs import read_input, read_inputs, read_mesh
 
 EXAMPLE_START, EXAMPLE_END = datetime(2014, 1, 1, tzinfo=UTC), datetime(2015, 1, 1, tzinfo=UTC)
 
@@ -52,6 +53,7 @@ REGION_PERIOD_FIELDS_SQL = f"""
 """
 
 
+@keeps_only_result
 def box_period_wave_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give wave height statistics for every requested box over its own period."""
     requests, nodes = read_inputs(spark, data_dir, "range_boxes", "mesh_nodes")
@@ -103,6 +105,7 @@ HOURLY_HIGHEST_NODES_SQL = f"""
 """
 
 
+@keeps_only_result
 def area_weighted_wave_height(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the wave height over the sea surface per time step, so fine cells do not dominate."""
     return wave_surface.surface_means(*_surface(spark, data_dir))
@@ -117,6 +120,7 @@ AREA_WEIGHTED_WAVE_HEIGHT_SQL = f"""
 """
 
 
+@keeps_only_result
 def wave_height_contours(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the segments of the 1, 2, 3, 4 and 6 metre contours at every time step."""
     return wave_surface.contour_segments(*_surface(spark, data_dir))
@@ -167,22 +171,34 @@ PEAK_WAVE_RASTER_SQL = f"""
 """
 
 
+@keeps_only_result
 def storm_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the connected patches of waves of three metres or more at every time step."""
     return storm_areas.footprints(*_surface(spark, data_dir))
 
 
+@keeps_only_result
 def storm_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow those patches from hour to hour, and give each storm's duration, size and peak."""
     return storm_areas.tracks(*_surface(spark, data_dir), read_input(spark, data_dir, "time_steps"))
 
 
+@keeps_only_result
 def fill_missing_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each unusable wave height from its neighbours, working inward from the rim."""
     fields, faces = read_inputs(spark, data_dir, "wave_fields", "mesh_faces")
     return fill_holes(without_fill_values(latest_revisions(fields), ["hs"]), faces)
 
 
+def remap_waves_to_resurvey(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store each resurveyed face's area-weighted height of the old faces under it, per step."""
+    fields, *staged = read_inputs(spark, data_dir, "wave_fields", "nodes_staging", "faces_staging")
+    old, output = read_mesh(spark, data_dir), destination(spark, output_dir)
+    return remap_fields(fields, old, Mesh(*staged), output)
+
+
 def _values(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_values(read_input(spark, data_dir, "wave_fields"))
 

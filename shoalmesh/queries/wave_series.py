@@ -6,6 +6,7 @@ from shoalmesh.operators import wave_series
 from shoalmesh.operators.fields import rerun_changes, timed_values, valid_values
 from shoalmesh.operators.sea_states import typical_states
 from shoalmesh.operators.variability import leading_modes
+from shoalmesh.plans.scratch import keeps_only_result
 from shoalmesh.queries.shared_sql import VALUES, measured, utc
 from shoalmesh.sources.inputs import read_input, read_inputs
 
@@ -30,6 +31,7 @@ MONTHLY_WAVE_CLIMATE_SQL = f"""
 """
 
 
+@keeps_only_result
 def node_wave_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each node's exact median and upper height percentiles, and its share of high waves."""
     return wave_series.height_percentiles(valid_values(read_input(spark, data_dir, "wave_fields")))
@@ -162,17 +164,41 @@ WAVE_RETURN_LEVELS_SQL = f"""
 """
 
 
+def wave_height_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each node's long-term trend in monthly mean and peak height, free of the seasons."""
+    return wave_series.height_trends(_timed_values(spark, data_dir))
+
+
+WAVE_HEIGHT_TRENDS_SQL = f"""
+    WITH {VALUES},
+    months AS (
+        SELECT node_id, year({utc("time_utc")}) AS y, month({utc("time_utc")}) AS m,
+               avg(hs) AS mean, max(hs) AS peak
+        FROM timed GROUP BY ALL),
+    slopes AS (
+        SELECT node_id, count(*) AS n_pairs, median((b.mean - a.mean) / (b.y - a.y)) AS of_mean,
+               median((b.peak - a.peak) / (b.y - a.y)) AS of_peak,
+               sum(sign(b.peak - a.peak))::BIGINT AS kendall_s
+        FROM months a JOIN months b USING (node_id, m) WHERE a.y < b.y GROUP BY ALL)
+    SELECT node_id, n_months, n_pairs, if(abs(of_mean) < 1e-9, 0, of_mean) AS mean_trend,
+           if(abs(of_peak) < 1e-9, 0, of_peak) AS peak_trend, kendall_s
+    FROM slopes JOIN (SELECT node_id, count(*) AS n_months FROM months GROUP BY ALL) USING (node_id)
+"""
+
+
 def approx_monthly_wave_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch the raw archive per month: its rows, and roughly its nodes and height percentiles."""
     tables = read_inputs(spark, data_dir, "wave_fields", "time_steps")
     return wave_series.approximate_profile(*tables)
 
 
+@keeps_only_result
 def cluster_sea_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the archive to six typical pairs of height and period, with how often each occurs."""
     return typical_states(valid_values(read_input(spark, data_dir, "wave_fields")))
 
 
+@keeps_only_result
 def wave_variability_modes(spark: SparkSession, data_dir: str, n_modes: int = 3) -> DataFrame:
     """Give the leading modes in which wave height varies, as maps and as time series.
 
