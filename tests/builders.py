@@ -22,11 +22,15 @@ def at(hours: float) -> datetime:
     return NEW_YEAR + timedelta(hours=hours)
 
 
+def arrow_table(schema: str, records) -> pa.Table:
+    """Records in Arrow. `schema` is DDL or an input table's name; short rows end in nulls."""
+    fields = to_arrow_schema(StructType.fromDDL(INPUT_SCHEMAS.get(schema, schema)))
+    return pa.Table.from_pylist([dict(zip(fields.names, record)) for record in records], fields)
+
+
 def table(spark: SparkSession, schema: str, records) -> DataFrame:
-    """Records as a DataFrame. `schema` is DDL or an input table's name; short rows end in nulls."""
-    fields = StructType.fromDDL(INPUT_SCHEMAS.get(schema, schema))
-    named = [dict(zip(fields.names, record)) for record in records]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
+    """Like `arrow_table`, as a DataFrame."""
+    return spark.createDataFrame(arrow_table(schema, records), INPUT_SCHEMAS.get(schema, schema))
 
 
 def read_records(data_dir: str, name: str) -> list[tuple]:

@@ -11,17 +11,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shoalmesh.sources.inputs import INPUT_SCHEMAS
-
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in INPUT_SCHEMAS:
-            if (path := Path(data_dir, f"{name}.parquet")).exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return pa.table(connection.sql(sql))
 
 
@@ -46,10 +44,10 @@ def assert_rows(actual: DataFrame, expected) -> None:
     assert_same_table(found, pa.Table.from_pylist(named, found.schema))
 
 
-def physical_plan(table: DataFrame) -> str:
-    """The text of `explain('formatted')`."""
+def physical_plan(table: DataFrame, mode: str = "formatted") -> str:
+    """The text of `explain`."""
     with redirect_stdout(io.StringIO()) as text:
-        table.explain("formatted")
+        table.explain(mode)
     return text.getvalue()
 
 

@@ -2,10 +2,14 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from shoalmesh.session import build_session, session_settings
 from shoalmesh.sources.store import TableStore
 from tests.awkward_tables import write_awkward_tables
+from tests.compare import physical_plan
+
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def pytest_addoption(parser):
@@ -39,6 +43,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def given_tables() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -65,3 +71,20 @@ def large_scale_strategies(spark):
     limits = {"spark.shoalmesh.broadcastRows": "20", "spark.shoalmesh.taskRows": "150"}
     with session_settings(spark, limits):
         yield
+
+
+@pytest.fixture
+def only_scalable_plans(monkeypatch):
+    """Fail on a cross join or a row-wise Python function in any plan that is written or fetched."""
+
+    def checked(action):
+        def run(table: DataFrame):
+            plan = physical_plan(table, "simple")
+            assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan], plan
+            return action(table)
+
+        return run
+
+    for name in ("collect", "count", "toArrow"):
+        monkeypatch.setattr(DataFrame, name, checked(getattr(DataFrame, name)))
+    monkeypatch.setattr(DataFrame, "write", property(checked(DataFrame.write.fget)))

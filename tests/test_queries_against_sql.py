@@ -3,17 +3,15 @@
 import pytest
 
 from shoalmesh.queries.catalog import QUERIES, equivalent_sql
-from tests.compare import assert_same_table, physical_plan, run_sql
+from tests.compare import assert_same_table, run_sql
 
-UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+pytestmark = pytest.mark.usefixtures("only_scalable_plans")
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if equivalent_sql(name)])
 def test_query_matches_its_sql(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)
-    plan = physical_plan(result)
 
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
     assert_same_table(result.toArrow(), run_sql(data_dir, equivalent_sql(name)))
 
 
@@ -24,6 +22,7 @@ def test_query_matches_its_sql(spark, data_dir, name):
         "box_method_counts",
         "box_method_disagreements",
         "box_face_join",
+        "box_mesh_area",
         "interpolate_at_observations",
         "wave_height_contours",
         "load_wave_fields",
