@@ -10,6 +10,7 @@ word). Both terms are stored as one byte each.
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +71,15 @@ class HotContexts:
         places = self.places(hashes)
         return np.where(places >= 0, np.append(self.counts, 0)[places], otherwise)
 
+    def codes(self, ngrams: Ngrams) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each following word, the codes of backoff and share as far as hot counts tell."""
+        backoffs = np.append(_backoff_codes(self.counts), np.uint8(_ONE))
+        for context, extended in pairwise(map(self.places, ngrams.prefix_hashes())):
+            both = np.flatnonzero((context >= 0) & (extended >= 0))
+            shares = np.full(len(context), _ZERO, dtype=np.uint8)
+            shares[both] = _share_codes(self.counts[extended[both]], self.counts[context[both]])
+            yield backoffs[context], shares
+
 
 def build_levels(ngrams: Ngrams, counts: np.ndarray, hot: HotContexts) -> dict[str, np.ndarray]:
     """The named arrays of the trie of counted n-grams, which may come in any order and repeat."""
@@ -94,7 +104,7 @@ def build_levels(ngrams: Ngrams, counts: np.ndarray, hot: HotContexts) -> dict[s
             f"pointers{depth}": elias_fano.encode(pointers),
             f"symbols{depth}": elias_fano.encode(np.append(0, bases[parents] + symbol)),
             f"backoffs{depth}": _backoff_codes(totals),
-            f"shares{depth}": _quantize(seen / (totals + _reserve(totals))[parents]),
+            f"shares{depth}": _share_codes(seen, totals[parents]),
         }
         nodes, totals = children, seen
     return levels
@@ -113,7 +123,6 @@ class Trie:
 
     def look_up(self, ngrams: Ngrams) -> list[np.ndarray]:
         """The count of each first word, then codes of backoff and share for each following word."""
-        n_ngrams = len(ngrams.heads)
         heads, numbers = _number_heads(ngrams.heads)
         places = find(self._levels["heads"], heads)
         counts, running = np.zeros(len(heads), dtype=np.int64), self._sequences["counts"]
@@ -122,14 +131,11 @@ class Trie:
 
         rows = np.flatnonzero(places[numbers] >= 0)
         nodes = places[numbers[rows]]
-        for depth, (words, contexts) in enumerate(zip(ngrams.tails, ngrams.prefix_hashes()), 1):
-            # A hot context applies even where none of its n-grams fell into this shard.
-            hot_codes = np.append(_backoff_codes(self._hot.counts), np.uint8(_ONE))
-            backoffs = hot_codes[self._hot.places(contexts)]
+        # What is hot applies even where none of its n-grams fell into this shard.
+        for depth, (backoffs, shares) in enumerate(self._hot.codes(ngrams), 1):
             backoffs[rows] = self._levels[f"backoffs{depth}"][nodes]
-            nodes = self._children(depth, nodes, words[rows])
+            nodes = self._children(depth, nodes, ngrams.tails[depth - 1][rows])
             rows, nodes = rows[nodes >= 0], nodes[nodes >= 0]
-            shares = np.full(n_ngrams, _ZERO, dtype=np.uint8)
             shares[rows] = self._levels[f"shares{depth}"][nodes]
             columns += [backoffs, shares]
         return columns
@@ -173,6 +179,10 @@ def _backoff_codes(totals: np.ndarray) -> np.ndarray:
     return _quantize(reserve / (totals + reserve))
 
 
+def _share_codes(seen: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    return _quantize(seen / (totals + _reserve(totals)))
+
+
 def _quantize(probabilities: np.ndarray) -> np.ndarray:
     steps = _STEPS * np.sqrt(-np.log10(probabilities) / _DECADES)
     return np.minimum(steps.round(), _STEPS).astype(np.uint8)
