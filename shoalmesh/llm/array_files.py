@@ -9,7 +9,8 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
+
+from shoalmesh.sources.filesystem import locate_in_task
 
 
 def write_arrays(folder: str, name: str, arrays: Mapping[str, np.ndarray]) -> None:
@@ -17,7 +18,7 @@ def write_arrays(folder: str, name: str, arrays: Mapping[str, np.ndarray]) -> No
     columns = {
         key: pa.LargeListArray.from_arrays([0, len(array)], array) for key, array in arrays.items()
     }
-    batch, (system, path) = pa.record_batch(columns), _locate(folder)
+    batch, (system, path) = pa.record_batch(columns), locate_in_task(folder)
     system.create_dir(path)
     draft = f"{path}/.{name}.{uuid4().hex}"
     with system.open_output_stream(draft) as sink, pa.ipc.new_file(sink, batch.schema) as writer:
@@ -27,12 +28,6 @@ def write_arrays(folder: str, name: str, arrays: Mapping[str, np.ndarray]) -> No
 
 def open_arrays(folder: str, name: str) -> dict[str, np.ndarray]:
     """Read-only views of a file's arrays. A file that is not on a mounted folder is fetched."""
-    system, path = _locate(folder)
+    system, path = locate_in_task(folder)
     batch = pa.ipc.open_file(system.open_input_file(f"{path}/{name}")).get_batch(0)
     return {key: batch[key].values.to_numpy() for key in batch.schema.names}
-
-
-def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    if folder.startswith("file:"):
-        return fs.LocalFileSystem(use_mmap=True), "/" + folder.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))

@@ -62,7 +62,8 @@ class EliasFano:
             if not size.all():
                 begin[searching] = low
                 going = np.flatnonzero(size)
-                searching, low, size, tails = searching[going], low[going], size[going], tails[going]
+                searching, tails = searching[going], tails[going]
+                low, size = low[going], size[going]
         return begin
 
     def _count_below(self, heads: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ import re
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-ODD_TEXTS = [None, "", " \t\n", "one", "Ünï cödé 漢字 🙂\u00a0x", "nul\x00byte \x00", "a\r\nb\x0bc\x0cd"]
+ODD_TEXTS = [None, "", " \t\n", "one", "Ünï 漢字 🙂\u00a0x", "nul\x00 \x00", "a\r\nb\x0bc\x0cd"]
 
 
 def prose(rng: random.Random, n_words: int, n_syllables: int = 30) -> str:
@@ -58,5 +58,5 @@ def shingle_set(text: str | None, width: int = 5) -> set[tuple[str, ...]]:
     return {tuple(parts[i : i + width]) for i in range(max(len(parts) - width + 1, bool(parts)))}
 
 
-def sha256(text: str) -> str:
-    return hashlib.sha256(text.encode()).hexdigest()
+def sha256(text: str | bytes) -> str:
+    return hashlib.sha256(text.encode() if isinstance(text, str) else text).hexdigest()

@@ -7,7 +7,7 @@ from tests.llm.corpora import rows_of, sha256, table
 
 # All turns in this file are made up for the tests.
 SCHEMA = "conv_id long, turn long, role string, text string"
-HOSTILE_PIECES = ["<|im_end|>", "<|im_start|>", "<", "|", "\\", "\n", "<\\|", "$1", "🙂", "assistant"]
+HOSTILE_PIECES = ["<|im_end|>", "<|im_start|>", "<", "|", "\\", "\n", "<\\|", "$1", "🙂", "user"]
 
 
 def test_each_reply_is_an_example_with_all_turns_before_it(spark):

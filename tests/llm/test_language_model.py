@@ -1,6 +1,4 @@
-import math
 import random
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,53 +8,12 @@ from pyspark.sql import functions as F
 
 from shoalmesh.llm import elias_fano
 from shoalmesh.llm.language_model import Corpus, fit_model, load_model, score_corpus
-from tests.llm.corpora import ODD_TEXTS, documents, prose, rows_of, words
+from tests.llm.corpora import ODD_TEXTS, documents, prose, rows_of
+from tests.llm.plain import LanguageModel
 
 VALUES = st.lists(st.integers(0, 300) | st.integers(0, 2**50), min_size=1, max_size=200).map(sorted)
 
 
-def quantized(probability):
-    if not probability:
-        return 0
-    return 10 ** (-16 * (round(254 * math.sqrt(-math.log10(probability) / 16)) / 254) ** 2)
-
-
-class PlainModel:
-    """The same smoothing, with counts in dictionaries."""
-
-    def __init__(self, texts, order, stored=quantized):
-        self.order, self.stored = order, stored
-        self.seen = Counter(
-            (history[start:], word)
-            for text in texts
-            for history, word in self.steps(text)
-            for start in range(len(history) + 1)
-        )
-        self.totals = Counter(history for history, _ in self.seen.elements())
-        self.words = [word for history, word in self.seen if not history]
-
-    def steps(self, text):
-        tokens = ("", *words(text), "")
-        return [(tokens[max(n + 1 - self.order, 0) : n], tokens[n]) for n in range(1, len(tokens))]
-
-    def chance(self, history, word):
-        total, seen = self.totals[history], self.seen[history, word]
-        if not history:
-            return (seen + 0.5) / (total + 0.5 * (len(self.words) + 1))
-        reserve = 5 * total**0.8 or 1
-        share, backoff = (self.stored(count / (total + reserve)) for count in (seen, reserve))
-        return share + backoff * self.chance(history[1:], word)
-
-    def figures(self, text):
-        steps = self.steps(text)
-        return (
-            len(steps),
-            sum(self.seen[(), word] > 0 for _, word in steps),
-            sum(math.log10(self.chance((), word)) for _, word in steps),
-            sum(math.log10(self.chance(*step)) for step in steps),
-        )
-
-
 def corpus(spark, texts):
     return Corpus.of(documents(spark, enumerate(texts)))
 
@@ -66,7 +23,7 @@ def assert_scores_as_plain_model(spark, order, **options):
     training = [f"{prose(rng, 40, 6)} OF the {prose(rng, 3)} of the" for _ in range(150)]
     training += [*ODD_TEXTS, "of the " * 2000, prose(rng, 20_000, 8)]
     texts = training[-20:] + [f"of the {prose(rng, 60, 8)} of unknown" for _ in range(30)]
-    plain, unrounded = PlainModel(training, order), PlainModel(training, order, stored=float)
+    plain, unrounded = LanguageModel(training, order), LanguageModel(training, order, stored=float)
 
     model = fit_model(corpus(spark, training), order, **options)
     scored = sorted(score_corpus(corpus(spark, texts), model).collect())
@@ -98,7 +55,7 @@ def test_elias_fano_is_compact():
 
 
 def test_the_smoothing_gives_a_distribution():
-    plain = PlainModel([prose(random.Random(0), 500, 3)], 3, stored=float)
+    plain = LanguageModel([prose(random.Random(0), 500, 3)], 3, stored=float)
 
     for history in [("",), ("ba", "be"), ("never", "seen")]:
         chances = (plain.chance(history, word) for word in [*plain.words, "unknown"])

@@ -1,10 +1,10 @@
 import random
-import re
 
 from pyspark.sql import functions as F
 
 from shoalmesh.llm.pii import SHAPE_KINDS, find_personal_data, mask_personal_data
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, rows_of
+from tests.llm.plain import shape_spans
 
 # Every address, number and secret in this file is made up for the tests.
 MASKED = {
@@ -26,32 +26,6 @@ HARMLESS = [
     "the secret: patience, on account of 3 tokens, 5 miles down the road",
     "IBAN GB83 WEST 1234 5698 7654 32 at https://example.com:8080/a",
 ]
-SHAPES = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
-    "ip": r"[0-9]+(\.[0-9]+){3}",
-    "card": r"[0-9]([ -]?[0-9])+",
-    "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-}
-
-
-def is_valid(kind, value):
-    number = [int(digit) for digit in re.findall("[0-9]", value)][::-1]
-    luhn = sum(number[::2]) + sum(2 * digit - 9 * (digit > 4) for digit in number[1::2])
-    if kind == "ip":
-        return all(int(part) <= 255 for part in value.split("."))
-    if kind == "card":
-        return 14 <= len(number) <= 19 and luhn % 10 == 0
-    return kind == "email" or 10 <= len(number) <= 15
-
-
-def spans_by_regex(text):
-    found = (
-        (kind, *match.span())
-        for kind, shape in SHAPES.items()
-        for match in re.finditer(shape, text or "")
-        if is_valid(kind, match[0])
-    )
-    return sorted(found, key=lambda span: span[1])
 
 
 def test_parsers_agree_with_regular_expressions(spark):
@@ -63,7 +37,7 @@ def test_parsers_agree_with_regular_expressions(spark):
 
     assert {span.kind for row in found for span in row.spans} == set(SHAPE_KINDS)
     for row in found:
-        assert row.spans == spans_by_regex(row.text), row.text
+        assert row.spans == shape_spans(row.text), row.text
 
 
 def test_values_are_masked_and_look_alikes_are_not(spark):

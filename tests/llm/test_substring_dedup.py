@@ -1,6 +1,5 @@
 import os
 import random
-from itertools import groupby
 
 import numpy as np
 import pytest
@@ -11,28 +10,12 @@ from pyspark.sql import functions as F
 from shoalmesh.llm.substring_dedup import remove_repeats
 from shoalmesh.llm.suffix_array import MergedSuffixes, common_prefixes, suffix_array
 from tests.llm.corpora import ODD_TEXTS, documents, edited, in_order, prose
+from tests.llm.plain import without_repeats
 
 FEW_BYTES = st.lists(st.sampled_from([0, 1, 255]), min_size=1, max_size=40).map(bytes)
 REPETITIVE = st.tuples(FEW_BYTES, st.integers(1, 6), FEW_BYTES).map(lambda p: p[0] * p[1] + p[2])
 
 
-def brute_force(rows, length):
-    """Rows in corpus order, with their removed spans and kept bytes."""
-    seen, results = set(), {}
-    for row in dict.fromkeys(rows):
-        data = (row[1] or "").encode()
-        covered = [False] * len(data)
-        for start in range(len(data) - length + 1):
-            if data[start : start + length] in seen:
-                covered[start : start + length] = [True] * length
-            seen.add(data[start : start + length])
-        runs = [list(run) for gone, run in groupby(range(len(data)), covered.__getitem__) if gone]
-        kept = bytes(byte for byte, gone in zip(data, covered) if not gone)
-        spans = [(run[0], run[-1] + 1) for run in runs]
-        results[row] = (row[0], len(data), sum(covered), spans, kept)
-    return in_order(results[row] for row in rows)
-
-
 def removed(docs, **options):
     return in_order(
         (*row[:3], list(map(tuple, row.removed)), bytes(row.kept))
@@ -86,7 +69,7 @@ def test_copies_passages_and_periodic_text(spark):
     rng.shuffle(texts)
     rows = [(7 * place - 50, text) for place, text in enumerate(texts)]
 
-    assert removed(documents(spark, reversed(rows))) == brute_force(rows, 100)
+    assert removed(documents(spark, reversed(rows))) == without_repeats(rows, 100)
 
 
 def test_boilerplate_in_most_documents_across_many_shards(spark, as_if_huge):
@@ -94,7 +77,9 @@ def test_boilerplate_in_most_documents_across_many_shards(spark, as_if_huge):
     texts = (f"{prose(rng, 6, 3)} all rights reserved {prose(rng, 6, 3)}" for _ in range(400))
     rows = list(enumerate(texts))
 
-    assert removed(documents(spark, rows), min_bytes=24, shard_bytes=500) == brute_force(rows, 24)
+    result = removed(documents(spark, rows), min_bytes=24, shard_bytes=500)
+
+    assert result == without_repeats(rows, 24)
 
 
 def test_a_string_across_two_documents_is_no_occurrence(spark):
@@ -110,7 +95,7 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     docs = documents(spark, [*rows, (3, other + "a"), (3, other + "b")])
     result = removed(docs.withColumns(dict.fromkeys(("place", "count", "bounds"), F.lit("x"))))
 
-    assert [row for row in result if row[0] != 3] == brute_force(rows, 100)
+    assert [row for row in result if row[0] != 3] == without_repeats(rows, 100)
     assert sorted(row[2] for row in result if row[0] == 3) == [0, len(other.encode())]
 
 
