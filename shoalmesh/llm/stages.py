@@ -17,7 +17,7 @@ from shoalmesh.llm.jaccard_join import drop_near_duplicates
 from shoalmesh.llm.pii import mask_personal_data
 from shoalmesh.llm.toxicity import drop_toxic
 from shoalmesh.plans.scratch import destination, staging
-from shoalmesh.sources.filesystem import ScratchFolder
+from shoalmesh.sources.filesystem import Folder, ScratchFolder
 from shoalmesh.sources.formats import write_parquet
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -68,11 +68,13 @@ def run_stages(
 ) -> DataFrame:
     """Apply named stages to the folder's documents, each to the Parquet output of the one before.
 
-    The last one's output is `<output_dir>/<its name>`. The others are written to the shared
-    checkpoint folder, and removed once they have been read.
+    The last one's output is `<output_dir>/<its name>`, which must not exist yet. The others are
+    written to the shared checkpoint folder, and removed once they have been read.
     """
     *inner, (last_name, last_stage) = stages
     docs, output_dir = read_table(spark, data_dir, "documents"), destination(spark, output_dir)
+    if Folder(spark, output_dir).holds(last_name):
+        raise FileExistsError(f"{output_dir}/{last_name}")
     with staging(spark) as parent:
         previous = None
         for name, stage in inner:

@@ -138,3 +138,5 @@ def test_the_pipeline_runs_on_empty_tables(spark, folder, tmp_path):
 
     assert result.count() == 0 and result.columns[-3:] == ["ids", "n_tokens", "round_trips"]
     assert [child.name for child in (tmp_path / "out").iterdir()] == ["bpe"]
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
