@@ -3,9 +3,10 @@
 One tree cannot hold a corpus, so the join runs in blocks that lose no pair:
 
 1. Copies of a text are joined as one, with their number.
-2. With shingles ordered from rare to common, two similar sets share one of their first few. Each
-   such shingle elects the least text that has it as its leader. A block is all texts with a common
-   leader, so a family of near copies needs only a few blocks.
+2. With shingles ordered from rare to common, two similar sets share a known quota of those in their
+   prefixes. Each prefix shingle elects the least text that has it as its leader. A block is all
+   texts with a common leader. A text can skip its last leaders as long as they stand for less than
+   the quota, so one that shares only a passage joins no block, and a near copy about one.
 3. Large blocks are cut into tiles. In each, an R-tree of count vectors bounds the overlaps, and the
    surviving pairs are verified on their shingles. A pair counts under its least common leader.
 
@@ -19,7 +20,7 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalmesh.llm.arrays import Ragged, mix, ranges, run_heads
@@ -41,6 +42,8 @@ _TILE = ["leader", "low_part", "high_part"]
 # A text weighs at least this many shingles, which bounds the number of texts in a tile.
 _MIN_WEIGHT = 400
 _MIN_GROUPS, _MAX_GROUPS = 16, 1024
+# A set's quota is one shingle, plus one for every so many of its least overlap.
+_OVERLAP_PER_QUOTA = 6
 # Shingles look up how common they are by this many leading bits.
 _SLOT_BITS = 22
 
@@ -65,6 +68,11 @@ class JaccardJoin:
         """The threshold as an exact fraction."""
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
+    def least_overlap(self, sizes: np.ndarray | Column) -> np.ndarray | Column:
+        """How many shingles a set shares at least with any similar one, before rounding down."""
+        numerator, denominator = self.ratio.as_integer_ratio()
+        return (sizes * numerator + denominator - 1) / denominator
+
     def shingles_of(self, texts: pa.Array) -> Ragged:
         """The shingles of each text, with repeats."""
         return shingles(lowercase_words(texts), self.shingle_words)
@@ -116,7 +124,7 @@ def _grouped(docs: DataFrame, join: JaccardJoin) -> DataFrame:
         .agg(F.min("doc_id").alias("least_id"), F.count("*").alias("n_copies"))
     )
     texts = keyed.drop("doc_id")
-    members = _leaders(texts, join, totals["n_shingles"] or 0).join(classes, "text_key")
+    members = _with_leaders(classes, texts, join, totals["n_shingles"] or 0)
     links = materialize(
         _tiles(texts, members, join)
         .groupBy(*_TILE)
@@ -143,10 +151,12 @@ def _sizes(join: JaccardJoin, ids: pa.Array, keys: pa.Array, texts: pa.Array) ->
     return [ids, keys, join.shingles_of(texts).distinct().sizes()]
 
 
-def _leaders(texts: DataFrame, join: JaccardJoin, n_shingles: int) -> DataFrame:
-    """The `leaders` of each text that shares one of its rarest shingles with another text."""
+def _with_leaders(
+    classes: DataFrame, texts: DataFrame, join: JaccardJoin, n_shingles: int
+) -> DataFrame:
+    """The texts that may be similar to another, with the `leaders` of their blocks."""
     prefixes = _Prefixes(join, *_common_shingles(texts, join))
-    n_records = n_shingles * (1 - join.threshold)
+    n_records = n_shingles * (1 - join.threshold + join.threshold / _OVERLAP_PER_QUOTA)
     shared = materialize(
         with_repeated_keys(texts, prefixes, "shingle long, text_key long", n_records)
     )
@@ -156,8 +166,17 @@ def _leaders(texts: DataFrame, join: JaccardJoin, n_shingles: int) -> DataFrame:
         .where("leader != last")
         .drop("last")
     )
-    followers = lookup(shared, elected, ["shingle"], "inner")
-    return followers.groupBy("text_key").agg(F.collect_set("leader").alias("leaders"))
+    quota = F.floor(join.least_overlap(F.col("n_shingles")) / _OVERLAP_PER_QUOTA) + 1
+    n_needed = (F.size("votes") - quota + 1).cast("int")
+    return (
+        lookup(shared, elected, ["shingle"], "inner")
+        .groupBy("text_key")
+        .agg(F.collect_set(F.struct("leader", "shingle"))["leader"].alias("votes"))
+        .join(classes, "text_key")
+        .where(n_needed > 0)
+        .withColumn("leaders", F.array_distinct(F.slice(F.sort_array("votes"), 1, n_needed)))
+        .drop("votes")
+    )
 
 
 def _common_shingles(texts: DataFrame, join: JaccardJoin) -> list[pa.Array]:
@@ -180,7 +199,7 @@ def _recurring(join: JaccardJoin, keys: pa.Array, texts: pa.Array) -> Columns:
 
 
 class _Prefixes:
-    """Lists each text's rarest shingles: so many that any similar text lists one of them too.
+    """Lists each text's rarest shingles: so many that any similar text lists its quota too.
 
     That holds for any order that all texts agree on. The counts only keep blocks small.
     """
@@ -195,10 +214,10 @@ class _Prefixes:
         hashes = self._join.shingles_of(texts.take(originals))
         levels = self._level_of_slot.take((hashes.values >> 64 - _SLOT_BITS).view(np.int64))
         ranked = levels.astype(np.uint64) << 58 | hashes.values >> 6
-        ordered, ratio = Ragged(ranked, hashes.offsets).distinct(), self._join.ratio
+        ordered = Ragged(ranked, hashes.offsets).distinct()
         sizes = ordered.sizes()
-        may_differ = sizes * (ratio.denominator - ratio.numerator) // ratio.denominator
-        lengths = np.minimum(may_differ + 1, sizes)
+        overlap = self._join.least_overlap(sizes).astype(np.int64)
+        lengths = np.minimum(sizes - overlap + overlap // _OVERLAP_PER_QUOTA + 1, sizes)
         listed = ordered.values[ranges(ordered.offsets[:-1], lengths)]
         return [mix(listed).view(np.int64), np.repeat(keys, lengths)]
 
