@@ -79,9 +79,9 @@ def _part_totals(parts: DataFrame, nodes: DataFrame, values: DataFrame) -> DataF
     """The slotted values of each rectangle and slot, summed over the nodes in the rectangle."""
     tree, group = node_tiles(nodes), ["level", "tile"]
     tiles, rim = tree.cover(materialize(parts.distinct()), BOUNDS, box_within(TILE, BOUNDS))
-    needed = materialize(tiles.select(*_PART, *group).union(rim.selectExpr(*_PART, "0", "place")))
+    needed = tiles.select(*_PART, *group).union(rim.selectExpr(*_PART, "0", "place"))
     sums = [F.sum(name).alias(name) for name in ("n_nodes", "n", "total")]
-    group_totals = materialize(
+    group_totals = (
         _slotted(values)
         .join(tree.members.select("node_id", "place"), "node_id")
         .select("*", F.lit(1).alias("n_nodes"), tree.memberships())

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from shoalmesh.plans.joins import key_ranges, narrowed
 from shoalmesh.plans.layout import Layout, by_location, in_key_order
+from shoalmesh.plans.limits import limit
 from shoalmesh.plans.scratch import destination, materialize_observed
 from shoalmesh.sources.filesystem import Folder, OwnFile, ScratchFolder
 from shoalmesh.sources.formats import write_parquet
@@ -234,27 +235,33 @@ class Transaction(Snapshot):
         touched = {file for file in files if _file_name(file) in file_names}
         untouched = [file for file in files if file not in touched]
         gone = (rows if replaced is None else replaced).select(*keys)
-        old = _with_file(self._read_files(name, touched)) if touched else None
         if layout := self._tables[name].get("layout"):
-            # Changed rows may have moved anywhere, so they get files of their own. The others stay
-            # together as they were, and the bounds of their files can only shrink.
+            # Changed rows may have moved anywhere, so they get files of their own.
             moved = by_location(rows, rows.count(), Layout(*layout), _FILES_FOR_CHANGES)
             self._write(name, moved, keep=untouched)
-            if old:
-                staying = old.withColumn("_row", F.col("_metadata.row_index"))
-                staying = staying.join(gone, keys, "left_anti")
-                by_file = staying.repartitionByRange(2 * len(touched), "_file")
-                self.append(name, by_file.sortWithinPartitions("_file", "_row"))
+            if touched:
+                self.append(name, self._in_place(name, touched, gone))
             return
-        if old:
-            rows = rows.unionByName(old.join(gone, keys, "left_anti").drop("_file"))
+        if touched:
+            rows = rows.unionByName(self._read_files(name, touched).join(gone, keys, "left_anti"))
         self._write(name, in_key_order(rows, *keys), keep=untouched)
 
+    def _in_place(self, name: str, files: set[str], gone: DataFrame) -> DataFrame:
+        """The files' rows without some keys, together as they were, so that bounds only shrink."""
+        rows = _with_file(self._read_files(name, files))
+        return (
+            rows.withColumn("_row", F.col("_metadata.row_index"))
+            .join(gone, gone.columns, "left_anti")
+            .repartitionByRange(2 * len(files), "_file")
+            .sortWithinPartitions("_file", "_row")
+        )
+
     def _write(self, name: str, rows: DataFrame, keep: list[str]) -> DataFrame:
         part = ScratchFolder(self.spark, f"{self.root}/{name}", f"v{self.version + 1}")
         if keep:
             rows = rows.to(StructType.fromJson(self._tables[name]["schema"]))
-        stored = write_parquet(rows, f"{self.root}/{name}", part.name, **_NO_MARKER)
+        options = {**_NO_MARKER, "maxRecordsPerFile": str(limit(self.spark, "fileRows"))}
+        stored = write_parquet(rows, f"{self.root}/{name}", part.name, **options)
         written = {f"{part.name}/{file}": part.file(file) for file in part.names("part-*")}
         self._made.update({(name, path): _Made(file, part) for path, file in written.items()})
         entry = {"schema": stored.schema.jsonValue(), "files": [*keep, *written]}

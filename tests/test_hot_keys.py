@@ -102,10 +102,11 @@ def test_overlaps_are_found_around_a_hub(spark, fan, nodes):
 
 
 def test_large_boxes_count_a_lattice_and_a_crowd_without_visiting_them(spark):
-    # A lattice of 400 by 400 nodes, and very many more at its centre.
-    lon, lat = (f"double(if(id < 160000, {at}, 200))" for at in ("id % 400", "id div 400"))
+    # A lattice of 400 by 400 nodes an eighth of a degree apart, and very many more at its centre.
+    lon, lat = (f"if(id < 160000, {at}, 200) / 8" for at in ("id % 400", "id div 400"))
     nodes = spark.range(160_000 + MANY).selectExpr("id AS node_id", f"{lon} lon", f"{lat} lat")
-    bounds = "id % 50 - 0.5D AS xmin", "id div 50 - 0.5D AS ymin", "350D AS xmax", "350D AS ymax"
+    steps = "id % 50 - 0.5D", "id div 50 - 0.5D", "350D", "350D"
+    bounds = (f"({step}) / 8 AS {name}" for step, name in zip(steps, BOUNDS))
     boxes = spark.range(2000).selectExpr("id AS box_id", "'' AS range_name", *bounds)
 
     counts = method_counts(boxes, nodes)
@@ -113,4 +114,5 @@ def test_large_boxes_count_a_lattice_and_a_crowd_without_visiting_them(spark):
 
     expected = f"(351 - box_id % 50) * (351 - box_id div 50) + {MANY}"
     assert counts.where(f"n_nodes = {expected}").count() == 3 * 2000
-    assert tiles.count() + rim.count() < 0.02 * 2000 * 200_000
+    # A box holds about 200,000 nodes. Its rim is 1,300 nodes long and one tile, 8 nodes, deep.
+    assert tiles.count() + rim.count() < 2000 * 1300 * 8
