@@ -29,6 +29,8 @@ from shoalmesh.sources.filesystem import Folder, OwnFile, ScratchFolder
 from shoalmesh.sources.formats import write_parquet
 
 _MANIFESTS = "_manifests"
+_ANY_MANIFEST = "[0-9]*.json"
+_ALL_DATA_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "part-*"}
 # Scanning this many files is quicker than working out which of them a batch needs.
 _FEW_FILES = 32
 # The rows that a merge changes in a table laid out by location go to at least this many files.
@@ -56,7 +58,7 @@ class Snapshot:
         self.spark, self.root = spark, root
         self._manifests = Folder(spark, f"{root}/{_MANIFESTS}")
         self._made = _made_by_store[self._manifests.uri]
-        newest = self._manifests.last_name("[0-9]*.json")
+        newest = self._manifests.last_name(_ANY_MANIFEST)
         manifest = json.loads(self._manifests.read_text(newest)) if newest else {}
         self.version: int = manifest.get("version", 0)
         self.marks: dict[str, int] = manifest.get("marks", {})
@@ -77,8 +79,7 @@ class Snapshot:
 
     def unused_files(self) -> DataFrame:
         """The path and length of data files that are replaced, or left by a stopped job."""
-        options = {"recursiveFileLookup": True, "pathGlobFilter": "part-*"}
-        on_disk = self.spark.read.format("binaryFile").options(**options).load(self.root)
+        on_disk = self.spark.read.format("binaryFile").options(**_ALL_DATA_FILES).load(self.root)
         names = [_file_name(file) for table in self._tables.values() for file in table["files"]]
         in_use = self.spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
         named = on_disk.withColumn("name", F.substring_index("path", "/", -1))
@@ -86,8 +87,7 @@ class Snapshot:
 
     def rows_on_disk(self, name: str) -> DataFrame:
         """The rows of all of a table's data files, current or not."""
-        options = {"recursiveFileLookup": True, "pathGlobFilter": "part-*"}
-        reader = self.spark.read.schema(self.read(name).schema).options(**options)
+        reader = self.spark.read.schema(self.read(name).schema).options(**_ALL_DATA_FILES)
         return reader.parquet(f"{self.root}/{name}")
 
     def _reclaim(self, retention: timedelta) -> Counter:
@@ -193,6 +193,8 @@ class Transaction(Snapshot):
     def commit(self) -> None:
         """Publish all changes. Raises FileExistsError if another writer has published meanwhile."""
         version = self.version + 1
+        if (self._manifests.last_name(_ANY_MANIFEST) or "") > _manifest_name(self.version):
+            raise FileExistsError(f"Another writer has published in {self.root}.")
         manifest = {"version": version, "marks": self.marks, "tables": self._tables}
         record = self._manifests.publish_text(_manifest_name(version), json.dumps(manifest))
         self._made[_MANIFESTS, _manifest_name(version)] = _Made(record)

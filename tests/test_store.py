@@ -1,5 +1,7 @@
 """Publishing tables together or not at all."""
 
+from datetime import timedelta
+
 import pytest
 
 from tests.builders import table
@@ -41,6 +43,10 @@ def test_the_second_of_two_writers_is_turned_away(spark, store):
     second.replace("a", pairs(spark, (1, "second")))
 
     first.commit()
+    with pytest.raises(FileExistsError):
+        second.commit()
+    first.commit()
+    store.reclaim(timedelta(0))
     with pytest.raises(FileExistsError):
         second.commit()
 
