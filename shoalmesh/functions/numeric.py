@@ -31,11 +31,6 @@ def measured(value: Column | str) -> Column:
     return F.when(is_measured(value), as_column(value))
 
 
-def nan_to_null(value: Column | str) -> Column:
-    """Null in place of NaN, which Spark would otherwise rank above every number."""
-    return F.nanvl(value, F.lit(None).cast("double"))
-
-
 def parse_decimal(text: Column | str) -> Column:
     """The double nearest to a plain decimal number, or null for any other text.
 

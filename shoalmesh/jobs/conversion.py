@@ -5,8 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoalmesh.functions.boxes import BOUNDS, extent
-from shoalmesh.functions.numeric import nan_to_null
+from shoalmesh.functions.boxes import BOUNDS
 from shoalmesh.functions.text import extent_text
 from shoalmesh.operators import arrays
 from shoalmesh.operators.time_axis import HINDCAST_AXIS, TimeAxis, time_span, time_steps
@@ -49,9 +48,9 @@ def convert_files(
         decoded = materialize(decode_arrays(files, decoder))
         status = materialize(arrays.delivery_status(decoded))
         sound = decoded.join(status.where(F.col("status") == "ok"), "mesh_id", "left_semi")
-        faces = write_parquet(arrays.faces_from_arrays(sound, strict), output_folder, "mesh_faces")
-        nodes = write_parquet(arrays.nodes_from_arrays(sound), output_folder, "nodes")
-        outcomes = write_parquet(_outcomes(status, nodes, faces), output_folder, "deliveries")
+        write_parquet(arrays.faces_from_arrays(sound, strict), output_folder, "mesh_faces")
+        write_parquet(arrays.nodes_from_arrays(sound), output_folder, "nodes")
+        outcomes = write_parquet(_outcomes(status, sound), output_folder, "deliveries")
         if axis:
             export_times(decoded, output_folder, axis)
     write_report(_report_lines(outcomes), output_folder, "report")
@@ -145,20 +144,8 @@ def convert_face_chunks(chunks: DataFrame, output_folder: str, strict: bool = Fa
     return write_parquet(faces, output_folder, "mesh_faces")
 
 
-def _outcomes(status: DataFrame, nodes: DataFrame, faces: DataFrame) -> DataFrame:
-    node_figures = nodes.groupBy("mesh_id").agg(
-        F.count("*").alias("n_nodes"), *extent(nan_to_null("lon"), nan_to_null("lat")).aliased()
-    )
-    face_figures = faces.groupBy("mesh_id").agg(F.count("*").alias("n_faces"))
-    counts = (
-        F.when(F.col("status") == "ok", F.coalesce(name, F.lit(0))).alias(name)
-        for name in ("n_nodes", "n_faces")
-    )
-    return (
-        status.join(node_figures, "mesh_id", "left")
-        .join(face_figures, "mesh_id", "left")
-        .select("mesh_id", "status", *counts, *BOUNDS)
-    )
+def _outcomes(status: DataFrame, sound: DataFrame) -> DataFrame:
+    return status.select("mesh_id", "status").join(arrays.mesh_figures(sound), "mesh_id", "left")
 
 
 def _report_lines(outcomes: DataFrame) -> DataFrame:

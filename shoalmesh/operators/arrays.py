@@ -7,6 +7,7 @@ chunk carries the position of its first element, so ids never depend on row orde
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoalmesh.functions.boxes import Box, enclosing
 from shoalmesh.functions.numeric import is_finite, truncate_to_long
 from shoalmesh.operators.mesh import VERTICES
 from shoalmesh.plans.ordering import max_before
@@ -112,6 +113,20 @@ def faces_from_arrays(arrays: DataFrame, strict: bool = False) -> DataFrame:
     return _face_rows(chunks, strict).drop("start_pos", "had_fourth")
 
 
+def mesh_figures(arrays: DataFrame) -> DataFrame:
+    """The numbers of node and face rows that sound arrays give, and their extent without NaN."""
+    lon, lat = (
+        F.array_remove(F.when(is_variable(name), F.col("entries")), float("nan"))
+        for name in (LON, LAT)
+    )
+    chunk = Box(F.array_min(lon), F.array_min(lat), F.array_max(lon), F.array_max(lat))
+    return arrays.groupBy("mesh_id").agg(
+        F.sum(F.when(is_variable(LON), F.size("entries"))).alias("n_nodes"),
+        F.max(F.when(is_variable(FACES), F.col("n_rows"))).alias("n_faces"),
+        *enclosing(chunk).aliased(),
+    )
+
+
 def chunk_fault() -> Column:
     """Why a chunk of `mesh_chunks` cannot be used, or null if it can."""
     nodes, faces = F.col("chunk_kind") == "nodes", F.col("chunk_kind") == "faces"
