@@ -47,24 +47,26 @@ class EliasFano:
 
     def successor(self, targets: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         """The first place from `begin` on whose value is at least the target, or else `end`."""
+        found, searching = begin.copy(), np.flatnonzero(begin < end)
         # The zeros of the bit vector enclose the values that have the target's high bits.
-        heads = np.minimum(targets >> self._width, self._zeros.count)
-        first, last = self._count_below(heads), self._count_below(heads + 1)
-        begin, end = np.clip(first, begin, end), np.clip(last, begin, end)
-        tails = targets & (1 << self._width) - 1
-        searching = np.flatnonzero(begin < end)
-        low, size, tails = begin[searching], (end - begin)[searching], tails[searching]
+        heads = np.minimum(targets[searching] >> self._width, self._zeros.count)
+        bounds = begin[searching], end[searching]
+        low, high = (self._count_below(heads + step).clip(*bounds) for step in (0, 1))
+        found[searching] = low
+        going = np.flatnonzero(low < high)
+        searching, low, size = searching[going], low[going], (high - low)[going]
+        tails = targets[searching] & (1 << self._width) - 1
         while searching.size:
             half = size >> 1
             is_before = self._low_bits(low + half) < tails
             low += is_before * (size - half)
             size = half
             if not size.all():
-                begin[searching] = low
+                found[searching] = low
                 going = np.flatnonzero(size)
                 searching, tails = searching[going], tails[going]
                 low, size = low[going], size[going]
-        return begin
+        return found
 
     def _count_below(self, heads: np.ndarray) -> np.ndarray:
         """How many values have high bits below each of the given ones."""

@@ -30,7 +30,12 @@ from shoalmesh.llm.buckets import BLOCKS, Buckets, bucket_count
 from shoalmesh.llm.ngram_trie import PROBABILITIES, HotContexts, Ngrams, Trie, build_levels
 from shoalmesh.llm.text import lowercase_words
 from shoalmesh.plans.limits import limit
-from shoalmesh.plans.scratch import destination, materialize, materialize_observed
+from shoalmesh.plans.scratch import (
+    destination,
+    keeps_only_result,
+    materialize,
+    materialize_observed,
+)
 from shoalmesh.sources.filesystem import Folder
 
 _PARCEL_BYTES = 6 << 20
@@ -132,24 +137,27 @@ def score_corpus(corpus: Corpus, model: NgramModel) -> DataFrame:
     Also returned are doc_id, `n_tokens`, how many of them were seen in training as `n_known`, and
     as `base_score` the log10 probability by word frequencies alone.
     """
-    spark, schema = corpus.parcels.sparkSession, to_arrow(_SCORES)
-    shards = Buckets(spark, f"{_ngram_fields(model.order)}, parcel long", len(model.has_shard))
-    codes = ", ".join(f"code{n} byte" for n in range(2 * (model.order - 1)))
-    replies = Buckets(spark, f"shard int, n long, {codes}", corpus.n_parcels)
     n_waves = min(corpus.n_parcels // _MIN_WAVE_PARCELS + 1, _MAX_WAVES)
+    wave_of_parcel = F.pmod(F.hash("parcel"), F.lit(n_waves))
+    waves = (corpus.parcels.where(wave_of_parcel == wave) for wave in range(n_waves))
+    scored = (_score_parcels(parcels, corpus.n_parcels // n_waves, model) for parcels in waves)
+    return reduce(DataFrame.union, scored)
+
 
-    def answered(wave: int) -> DataFrame:
-        parcels = corpus.parcels.where(F.pmod(F.hash("parcel"), F.lit(n_waves)) == wave)
-        questions = _map_parcels(parcels, partial(_ask, model, shards), BLOCKS)
-        answers = shards.reduce(questions, partial(_answer, model, replies), BLOCKS, _LOOKUP_BYTES)
-        return materialize(replies.addressed(answers))
+@keeps_only_result
+def _score_parcels(parcels: DataFrame, n_parcels: int, model: NgramModel) -> DataFrame:
+    spark, schema = parcels.sparkSession, to_arrow(_SCORES)
+    shards = Buckets(spark, f"{_ngram_fields(model.order)}, parcel long", len(model.has_shard))
+    codes = ", ".join(f"code{n} byte" for n in range(2 * (model.order - 1)))
+    replies = Buckets(spark, f"shard int, n long, {codes}", n_parcels)
+    questions = _map_parcels(parcels, partial(_ask, model, shards), BLOCKS)
+    answers = shards.reduce(questions, partial(_answer, model, replies), BLOCKS, _LOOKUP_BYTES)
 
     def add_up(parcel: pa.Table, blocks: pa.Table) -> pa.Table:
         (records,) = replies.unpack(blocks["block"].to_pylist())
         return pa.table(record_batch(_add_up(model, shards, _Parcel(parcel), records), schema))
 
-    answers = reduce(DataFrame.union, map(answered, range(n_waves)))
-    by_parcel = corpus.parcels.groupBy("parcel").cogroup(answers.groupBy("bucket"))
+    by_parcel = parcels.groupBy("parcel").cogroup(replies.addressed(answers).groupBy("bucket"))
     return by_parcel.applyInArrow(add_up, _SCORES)
 
 

@@ -98,8 +98,10 @@ def build_levels(ngrams: Ngrams, counts: np.ndarray, hot: HotContexts) -> dict[s
         parents, symbol = nodes[members], symbol[members]
         pointers = np.append(np.flatnonzero(run_heads(parents)), len(parents))
         bases = np.append(0, np.cumsum(symbol[pointers[1:] - 1]))
-        hashes = _extended(hashes[parents], ngrams.tails[depth - 1][members])
-        seen = hot.totals(hashes, np.bincount(children, counts))
+        seen = np.bincount(children, counts)
+        if depth < len(ngrams.tails):
+            hashes = _extended(hashes[parents], ngrams.tails[depth - 1][members])
+            seen = hot.totals(hashes, seen)
         levels |= {
             f"pointers{depth}": elias_fano.encode(pointers),
             f"symbols{depth}": elias_fano.encode(np.append(0, bases[parents] + symbol)),
@@ -171,7 +173,10 @@ def _number_heads(heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _reserve(totals: np.ndarray) -> np.ndarray:
-    return _RESERVE_FACTOR * totals**_HEAPS_EXPONENT
+    # The n-grams of a context are adjacent, and most contexts have the count of their neighbour.
+    heads = np.flatnonzero(run_heads(totals))
+    reserves = _RESERVE_FACTOR * totals[heads] ** _HEAPS_EXPONENT
+    return np.repeat(reserves, np.diff(heads, append=len(totals)))
 
 
 def _backoff_codes(totals: np.ndarray) -> np.ndarray:
