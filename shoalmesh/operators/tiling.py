@@ -144,6 +144,9 @@ def _median_cuts(nodes: DataFrame, halves: dict[int, int]) -> dict[int, _Cut]:
 
 
 def _tile_sql(cuts: dict[int, _Cut], tile: int = 1) -> str:
+    if not cuts:
+        # A join on a constant key would be planned as a nested loop.
+        return f"if(node_id IS NULL, NULL, {tile}L)"
     if tile not in cuts:
         return f"{tile}L"
     axis, coordinate, node_id = cuts[tile]
