@@ -1,33 +1,31 @@
 """The exact Jaccard self-join of shingle sets, with R-trees of count vectors.
 
-One tree cannot hold a corpus, so the join runs in blocks that lose no pair:
+One tree cannot hold a corpus, so the join runs in pieces:
 
 1. Copies of a text are joined as one, with their number.
-2. With shingles ordered from rare to common, two similar sets share a known quota of those in their
-   prefixes. Each prefix shingle elects the least text that has it as its leader. A block is all
-   texts with a common leader. A text can skip its last leaders as long as they stand for less than
-   the quota, so one that shares only a passage joins no block, and a near copy about one.
-3. Large blocks are cut into tiles. In each, an R-tree of count vectors bounds the overlaps, and the
-   surviving pairs are verified on their shingles. A pair counts under its least common leader.
-
-Pairs never leave a task. A tile returns one row per linked text, with its number of links and a
-representative, and the representatives are united by distributed connected components.
+2. Texts that may be similar are gathered in blocks; see `jaccard_blocks`.
+3. Large blocks are cut into parts, and a tile pairs two parts. In each tile an R-tree of count
+   vectors bounds the overlaps, and the surviving pairs are verified on their shingles.
+4. Pairs never leave a task. A tile returns a representative for each linked text, and those are
+   united by distributed connected components.
+
+Groups do not need every link. A first pass pairs each part only with its neighbours, which takes
+linear work and already connects a family of near copies. The second compares just the texts that
+lie outside their block's largest family with all others.
 """
 
-from dataclasses import dataclass
-from fractions import Fraction
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoalmesh.llm.arrays import Ragged, mix, ranges, run_heads
-from shoalmesh.llm.batches import Columns, collect_columns, map_slices
-from shoalmesh.llm.buckets import shuffle_partitions, with_repeated_keys
+from shoalmesh.llm.arrays import Ragged
+from shoalmesh.llm.batches import Columns, map_slices
+from shoalmesh.llm.buckets import shuffle_partitions
 from shoalmesh.llm.count_tree import CountTree, count_vectors, is_similar, row_pair_sums
-from shoalmesh.llm.text import lowercase_words, shingles
+from shoalmesh.llm.jaccard_blocks import JaccardJoin, with_leaders
 from shoalmesh.operators.components import connected_components, least_reachable
 from shoalmesh.plans.joins import lookup, narrowed
 from shoalmesh.plans.limits import limit
@@ -39,47 +37,18 @@ from shoalmesh.plans.scratch import (
 )
 
 _TILE = ["leader", "low_part", "high_part"]
+_LINKS = "text_key long, root long, n_links long"
 # A text weighs at least this many shingles, which bounds the number of texts in a tile.
 _MIN_WEIGHT = 400
 _MIN_GROUPS, _MAX_GROUPS = 16, 1024
-# A set's quota is one shingle, plus one for every so many of its least overlap.
-_OVERLAP_PER_QUOTA = 6
-# Shingles look up how common they are by this many leading bits.
-_SLOT_BITS = 22
 
 
-@dataclass(frozen=True)
-class JaccardJoin:
-    """Texts link if their sets of `shingle_words`-word shingles are at least `threshold` similar.
-
-    A tile joins two parts of about `part_shingles` shingles each; that has no bearing on results.
-    """
-
-    threshold: float = 0.75
-    shingle_words: int = 5
-    part_shingles: int = 300_000
-
-    def __post_init__(self):
-        if not 0 < self.threshold <= 1:
-            raise ValueError("threshold must be above 0 and at most 1.")
-
-    @property
-    def ratio(self) -> Fraction:
-        """The threshold as an exact fraction."""
-        return Fraction(self.threshold).limit_denominator(1_000_000)
-
-    def least_overlap(self, sizes: np.ndarray | Column) -> np.ndarray | Column:
-        """How many shingles a set shares at least with any similar one, before rounding down."""
-        numerator, denominator = self.ratio.as_integer_ratio()
-        return (sizes * numerator + denominator - 1) / denominator
-
-    def shingles_of(self, texts: pa.Array) -> Ragged:
-        """The shingles of each text, with repeats."""
-        return shingles(lowercase_words(texts), self.shingle_words)
-
+def similarity_groups(
+    docs: DataFrame, join: JaccardJoin = JaccardJoin(), count_links: bool = False
+) -> DataFrame:
+    """Each document's set size `n_shingles`, its `component_id` and that component's `group_size`.
 
-def similarity_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
-    """Each document's set size `n_shingles`, its `component_id` and its `n_links`.
+    `count_links` adds its `n_links`. For that, all pairs within a family have to be verified.
 
     The component is named by the least doc_id that links lead to, the document's own included.
     A-Z equal a-z. A text with too few words for a shingle is one shingle. Null and blank texts link
@@ -88,7 +57,7 @@ def similarity_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Dat
     There is a row for every input row, and repeated rows link with each other. Null ids take part
     but name no component, so one without any other id is null. Other columns are ignored.
     """
-    return _grouped(docs, join).select("doc_id", "n_shingles", "component_id", "n_links")
+    return _grouped(docs, join, count_links).drop("text_key", "family")
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -96,7 +65,7 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
 
     It is the one with the least id. Of rows that tie in id, or are equal, one stays.
     """
-    linked = _grouped(docs, join).where("n_links > 0")
+    linked = _grouped(docs, join, count_links=False).where("group_size > 1")
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")
     keepers = linked.groupBy("family").agg(F.min(rank).alias("keeper")).select("keeper.*")
     fates, n_texts = materialize_counted(
@@ -113,7 +82,7 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
 
 
 @keeps_only_result
-def _grouped(docs: DataFrame, join: JaccardJoin) -> DataFrame:
+def _grouped(docs: DataFrame, join: JaccardJoin, count_links: bool) -> DataFrame:
     """The result of `similarity_groups`, with each text's key and its component's as `family`."""
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     sized = map_slices(keyed, partial(_sizes, join), "doc_id long, text_key long, n_shingles long")
@@ -124,26 +93,23 @@ def _grouped(docs: DataFrame, join: JaccardJoin) -> DataFrame:
         .agg(F.min("doc_id").alias("least_id"), F.count("*").alias("n_copies"))
     )
     texts = keyed.drop("doc_id")
-    members = _with_leaders(classes, texts, join, totals["n_shingles"] or 0)
-    links = materialize(
-        _tiles(texts, members, join)
-        .groupBy(*_TILE)
-        .applyInArrow(lambda tile: _join_tile(join, tile), "text_key long, root long, n_links long")
-    )
-    arcs = links.where("root != text_key").select("root", "text_key").distinct()
-    families = connected_components(arcs.toDF("node_lo", "node_hi")).toDF("text_key", "family")
-    link_counts = links.groupBy("text_key").agg(F.sum("n_links").alias("n_links"))
+    blocks = _Blocks(with_leaders(classes, texts, join, totals["n_shingles"] or 0), texts, join)
+    families = blocks.families_with_links() if count_links else blocks.families()
     linked = materialize(
-        classes.join(link_counts.join(families, "text_key"), "text_key", "left")
-        .withColumn("n_links", F.expr("coalesce(n_links, 0) + n_copies - 1"))
-        .where("n_links > 0")
-        .select("text_key", "least_id", "n_links", F.coalesce("family", "text_key").alias("family"))
+        classes.join(families, "text_key", "left")
+        .where("family IS NOT NULL OR n_copies > 1")
+        .withColumn("family", F.coalesce("family", "text_key"))
+        .drop("n_shingles")
+    )
+    groups = linked.groupBy("family").agg(
+        F.min("least_id").alias("component_id"), F.sum("n_copies").alias("group_size")
     )
-    names = linked.groupBy("family").agg(F.min("least_id").alias("component_id"))
-    return (
-        lookup(sized, lookup(linked.drop("least_id"), names, ["family"]), ["text_key"])
-        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-        .fillna(0, ["n_links"])
+    return lookup(sized, lookup(linked, groups, ["family"]), ["text_key"]).selectExpr(
+        *sized.columns,
+        "family",
+        "coalesce(component_id, doc_id) AS component_id",
+        "coalesce(group_size, 1) AS group_size",
+        *["coalesce(n_links, 0) + coalesce(n_copies - 1, 0) AS n_links"] * count_links,
     )
 
 
@@ -151,108 +117,86 @@ def _sizes(join: JaccardJoin, ids: pa.Array, keys: pa.Array, texts: pa.Array) ->
     return [ids, keys, join.shingles_of(texts).distinct().sizes()]
 
 
-def _with_leaders(
-    classes: DataFrame, texts: DataFrame, join: JaccardJoin, n_shingles: int
-) -> DataFrame:
-    """The texts that may be similar to another, with the `leaders` of their blocks."""
-    prefixes = _Prefixes(join, *_common_shingles(texts, join))
-    n_records = n_shingles * (1 - join.threshold + join.threshold / _OVERLAP_PER_QUOTA)
-    shared = materialize(
-        with_repeated_keys(texts, prefixes, "shingle long, text_key long", n_records)
-    )
-    elected = (
-        shared.groupBy("shingle")
-        .agg(F.min("text_key").alias("leader"), F.max("text_key").alias("last"))
-        .where("leader != last")
-        .drop("last")
-    )
-    quota = F.floor(join.least_overlap(F.col("n_shingles")) / _OVERLAP_PER_QUOTA) + 1
-    n_needed = (F.size("votes") - quota + 1).cast("int")
-    return (
-        lookup(shared, elected, ["shingle"], "inner")
-        .groupBy("text_key")
-        .agg(F.collect_set(F.struct("leader", "shingle"))["leader"].alias("votes"))
-        .join(classes, "text_key")
-        .where(n_needed > 0)
-        .withColumn("leaders", F.array_distinct(F.slice(F.sort_array("votes"), 1, n_needed)))
-        .drop("votes")
-    )
-
-
-def _common_shingles(texts: DataFrame, join: JaccardJoin) -> list[pa.Array]:
-    """The shingles that most often recur within a slice of the corpus, and how often they do."""
-    return collect_columns(
-        map_slices(texts, partial(_recurring, join), "shingle long, n long", slice_bytes=4 << 20)
-        .groupBy("shingle")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "shingle")
-        .limit(limit(texts.sparkSession, "broadcastRows"))
-    )
+class _Blocks:
+    """The texts in their blocks. A *seat* is one text in one block."""
 
+    def __init__(self, members: DataFrame, texts: DataFrame, join: JaccardJoin):
+        members, n_members = materialize_counted(members)
+        bodies = narrowed(texts, members, n_members, ["text_key"]).distinct()
+        self._members, self._join = materialize(members.join(bodies, "text_key")), join
 
-def _recurring(join: JaccardJoin, keys: pa.Array, texts: pa.Array) -> Columns:
-    _, originals = np.unique(keys, return_index=True)
-    ordered = np.sort(join.shingles_of(texts.take(originals)).distinct().values)
-    heads = np.flatnonzero(run_heads(ordered))
-    counts = np.diff(heads, append=len(ordered))
-    return [ordered[heads[counts > 1]].view(np.int64), counts[counts > 1]]
+        weight = F.greatest("n_shingles", F.lit(_MIN_WEIGHT))
+        parts = F.least(weight / join.part_shingles, F.lit(1)).cast("decimal(9, 8)").alias("parts")
+        seats = members.select("text_key", F.explode("leaders").alias("leader"), parts)
+        blocks = seats.groupBy("leader").agg(_rounded_up(F.sum("parts")).alias("n_parts"))
+        self._seats, figures = materialize_observed(
+            lookup(seats, blocks, ["leader"]), most_parts=F.max("n_parts")
+        )
+        self._most_parts = figures["most_parts"] or 0
+
+    def families_with_links(self) -> DataFrame:
+        """The `family` of each linked text, and the documents with other texts that it links to."""
+        all_parts = F.sequence(F.lit(0), F.col("n_parts") - 1)
+        links = self._link(self._seats, F.pmod("text_key", "n_parts"), all_parts)
+        counts = links.groupBy("text_key").agg(F.sum("n_links").alias("n_links"))
+        return counts.join(_united(links), "text_key")
+
+    def families(self) -> DataFrame:
+        """The `family` of each linked text: the least text_key that it is connected to."""
+        neighbours = F.expr("sequence(greatest(part - 1, 0), least(part + 1, n_parts - 1))")
+        families = _united(self._link(self._seats, F.pmod("text_key", "n_parts"), neighbours))
+        if self._most_parts <= 2:
+            return families
+        families = materialize(families)
+        further = self._link_outsiders(self._seats.where("n_parts > 2"), families)
+        return _united(further.select("text_key", "root").union(families))
+
+    def _link_outsiders(self, seats: DataFrame, families: DataFrame) -> DataFrame:
+        """Join all pairs of each block but those within its largest family."""
+        seats = seats.join(families, "text_key", "left")
+        seats = materialize(seats.withColumn("family", F.coalesce("family", "text_key")))
+        blocks = (
+            seats.groupBy("leader", "family")
+            .agg(F.sum("parts").alias("parts"))
+            .groupBy("leader")
+            .agg(
+                F.max_by("family", "parts").alias("largest"),
+                _rounded_up(F.max("parts")).alias("n_inner"),
+                _rounded_up(F.sum("parts") - F.max("parts")).alias("n_outer"),
+            )
+            .where("n_outer > 0")
+        )
+        part = "if(family = largest, n_outer + pmod(text_key, n_inner), pmod(text_key, n_outer))"
+        partners = "sequence(0, n_outer + if(family = largest, 0, n_inner) - 1)"
+        seats = lookup(seats, blocks, ["leader"], "inner")
+        return self._link(seats, F.expr(part), F.expr(partners))
+
+    def _link(self, seats: DataFrame, part: Column, partners: Column) -> DataFrame:
+        """Put each seat in a part, and join that part with each of an array of partner parts."""
+        join = self._join
+        return materialize(
+            seats.withColumn("part", part)
+            .select("text_key", "leader", "part", partners.alias("partners"))
+            .join(self._members, "text_key")
+            .withColumn("partner", F.explode("partners"))
+            .withColumn("low_part", F.least("part", "partner"))
+            .withColumn("high_part", F.greatest("part", "partner"))
+            .select(*_TILE, "part", "leaders", "text_key", "n_copies", "text")
+            # Tiles are much more work than their bytes suggest, so partitions must not be combined.
+            .repartition(shuffle_partitions(seats.sparkSession), *_TILE)
+            .groupBy(*_TILE)
+            .applyInArrow(lambda tile: _join_tile(join, tile), _LINKS)
+        )
 
 
-class _Prefixes:
-    """Lists each text's rarest shingles: so many that any similar text lists its quota too.
+def _rounded_up(parts: Column) -> Column:
+    return F.ceil(parts).cast("long")
 
-    That holds for any order that all texts agree on. The counts only keep blocks small.
-    """
 
-    def __init__(self, join: JaccardJoin, common: pa.Array, counts: pa.Array):
-        self._join = join
-        self._slots = common.to_numpy().view(np.uint64) >> 64 - _SLOT_BITS
-        self._levels = np.log2(counts.to_numpy()).astype(np.uint8)
-
-    def __call__(self, keys: pa.Array, texts: pa.Array) -> Columns:
-        keys, originals = np.unique(keys, return_index=True)
-        hashes = self._join.shingles_of(texts.take(originals))
-        levels = self._level_of_slot.take((hashes.values >> 64 - _SLOT_BITS).view(np.int64))
-        ranked = levels.astype(np.uint64) << 58 | hashes.values >> 6
-        ordered = Ragged(ranked, hashes.offsets).distinct()
-        sizes = ordered.sizes()
-        overlap = self._join.least_overlap(sizes).astype(np.int64)
-        lengths = np.minimum(sizes - overlap + overlap // _OVERLAP_PER_QUOTA + 1, sizes)
-        listed = ordered.values[ranges(ordered.offsets[:-1], lengths)]
-        return [mix(listed).view(np.int64), np.repeat(keys, lengths)]
-
-    @cached_property
-    def _level_of_slot(self) -> np.ndarray:
-        table = np.zeros(1 << _SLOT_BITS, dtype=np.uint8)
-        np.maximum.at(table, self._slots, self._levels)
-        return table
-
-
-def _tiles(texts: DataFrame, members: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The members with their text, once for each tile: a pairing of two parts of a block."""
-    members, n_members = materialize_counted(members)
-    bodies = narrowed(texts, members, n_members, ["text_key"]).distinct()
-    weight = F.sum(F.greatest("n_shingles", F.lit(_MIN_WEIGHT)))
-    n_parts = F.least(F.ceil(weight / join.part_shingles), F.count("*")).alias("n_parts")
-    blocks = members.withColumn("leader", F.explode("leaders")).groupBy("leader").agg(n_parts)
-    placed = members.join(bodies, "text_key").withColumn("leader", F.explode("leaders"))
-    return (
-        lookup(placed, blocks, ["leader"])
-        .withColumn("part", F.pmod("text_key", "n_parts"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-        .select(
-            "leader",
-            F.least("part", "other").alias("low_part"),
-            F.greatest("part", "other").alias("high_part"),
-            "part",
-            "leaders",
-            "text_key",
-            "n_copies",
-            "text",
-        )
-        # Tiles are much more work than their bytes suggest, so partitions must not be combined.
-        .repartition(shuffle_partitions(texts.sparkSession), *_TILE)
-    )
+def _united(links: DataFrame) -> DataFrame:
+    """The connected components of (text_key, root), as text_key and family."""
+    arcs = links.where("root != text_key").select("root", "text_key").distinct()
+    return connected_components(arcs.toDF("node_lo", "node_hi")).toDF("text_key", "family")
 
 
 def _join_tile(join: JaccardJoin, tile: pa.Table) -> pa.Table:
@@ -270,6 +214,7 @@ def _join_tile(join: JaccardJoin, tile: pa.Table) -> pa.Table:
     if low_part == high_part:
         pairs = pairs[:, left < right]
 
+    # A pair that meets in several blocks is verified under its least common leader.
     leaders = Ragged.from_arrow(tile["leaders"].combine_chunks())
     pairs = pairs[:, _overlaps(leaders.where(leaders.values < leader), pairs) == 0]
     pairs = pairs[:, is_similar(_overlaps(sets, pairs), sizes[pairs].sum(axis=0), join.ratio)]

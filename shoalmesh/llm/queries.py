@@ -19,7 +19,7 @@ from shoalmesh.llm.inputs import (
 from shoalmesh.llm.jaccard_join import similarity_groups
 from shoalmesh.llm.language_model import Corpus, fit_model, score_corpus
 from shoalmesh.llm.substring_dedup import remove_repeats
-from shoalmesh.plans.scratch import keeps_only_result, materialize
+from shoalmesh.plans.scratch import keeps_only_result
 
 SITE_RULES = (
     urls.SiteRule("net", "/"),
@@ -47,7 +47,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and number of links, at a Jaccard similarity of 0.75."""
+    """Each document's group of copies and near copies, at a Jaccard similarity of 0.75."""
     return similarity_groups(read_table(spark, data_dir, "documents"))
 
 
@@ -124,7 +124,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_model(training)
 
     def scored(corpus: Corpus, held_out: bool) -> DataFrame:
-        return materialize(score_corpus(corpus, model)).select(
+        return score_corpus(corpus, model).select(
             "doc_id",
             F.lit(held_out).alias("held_out"),
             "n_tokens",
@@ -183,6 +183,6 @@ WITH RECURSIVE sets AS (
 SELECT doc_id,
     (SELECT count(*) FROM sets WHERE sets.doc_id = documents.doc_id) AS n_shingles,
     (SELECT min(other) FROM reached WHERE reached.doc_id = documents.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = documents.doc_id) AS n_links
+    (SELECT count(*) FROM reached WHERE reached.doc_id = documents.doc_id) AS group_size
 FROM documents
 """

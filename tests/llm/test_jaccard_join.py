@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shoalmesh.llm.count_tree import CountTree
-from shoalmesh.llm.jaccard_join import JaccardJoin, drop_near_duplicates, similarity_groups
+from shoalmesh.llm.jaccard_blocks import JaccardJoin
+from shoalmesh.llm.jaccard_join import drop_near_duplicates, similarity_groups
 from tests.llm.corpora import ODD_TEXTS, documents, edited, in_order, prose, rows_of, shingle_set
 
 
@@ -19,7 +20,16 @@ def brute_force(rows, percent=75, width=5):
             for row in (united := groups[a] | groups[b]):
                 groups[row] = united
     names = [min({rows[row][0] for row in group} - {None}, default=None) for group in groups]
-    return in_order(zip((doc_id for doc_id, _ in rows), map(len, sets), names, n_links))
+    ids = (doc_id for doc_id, _ in rows)
+    return in_order(zip(ids, map(len, sets), names, map(len, groups), n_links))
+
+
+def assert_exact(spark, rows, join=JaccardJoin()):
+    docs = documents(spark, rows)
+    expected = brute_force(rows, round(100 * join.threshold), join.shingle_words)
+
+    assert rows_of(similarity_groups(docs, join, count_links=True)) == expected
+    assert rows_of(similarity_groups(docs, join)) == in_order(row[:-1] for row in expected)
 
 
 def numbered(first, last):
@@ -58,7 +68,7 @@ def test_copies_chains_ties_and_odd_rows(spark):
     rng.shuffle(texts)
     rows = [*enumerate(texts), (500, footer), (500, footer), (None, long), (None, "alone here")]
 
-    assert rows_of(similarity_groups(documents(spark, rows))) == brute_force(rows)
+    assert_exact(spark, rows)
 
 
 def test_a_huge_family_is_cut_into_tiles_without_losing_a_link(spark, as_if_huge):
@@ -66,9 +76,19 @@ def test_a_huge_family_is_cut_into_tiles_without_losing_a_link(spark, as_if_huge
     original = prose(rng, 60)
     texts = [edited(rng, original, rng.randint(0, 9)) for _ in range(150)] + [original] * 80
     rows = list(enumerate(texts + [prose(rng, 30) for _ in range(20)]))
-    join = JaccardJoin(threshold=0.6, shingle_words=3, part_shingles=12_000)
+    join = JaccardJoin(threshold=0.6, shingle_words=3, part_shingles=5_000)
+
+    assert_exact(spark, rows, join)
+
+
+def test_a_family_of_different_near_copies_is_grouped_without_pairing_them_all(spark):
+    # In parts of 100 texts, all pairs would take 45,000 tiles.
+    text = F.concat_ws(" ", F.lit(numbered(0, 40)), "id")
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+
+    groups = similarity_groups(docs, JaccardJoin(part_shingles=40_000))
 
-    assert rows_of(similarity_groups(documents(spark, rows), join)) == brute_force(rows, 60, 3)
+    assert rows_of(groups.drop("doc_id").distinct()) == [(37, 0, 30_000)]
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
