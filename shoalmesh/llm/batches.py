@@ -1,7 +1,8 @@
 """Running a Python step over texts in slices of bounded size.
 
 A step gets Arrow arrays and returns one array or list per output column. Its memory follows the
-slice, or a single text if that is longer, and never the partition.
+slice, or a single text if that is longer, and never the partition. For the same reason, a session
+that has no setting of its own for the size of Arrow batches is given a small one.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -11,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +24,8 @@ Step = Callable[..., Columns]
 _SLICE_BYTES = 1 << 20
 # What a row weighs besides its text.
 _ROW_BYTES = 32
+# A batch is just under a multiple of the larger slices, of 4 and 6 MB, that some steps ask for.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 11 << 20
 
 
 def annotate(table: DataFrame, step: Step, schema: str, source: str = "text") -> DataFrame:
@@ -30,13 +33,13 @@ def annotate(table: DataFrame, step: Step, schema: str, source: str = "text") ->
 
     Only that column goes to Python. Existing columns with the new names are replaced.
     """
-    result = _row_for_row(step, schema, source)
+    result = _row_for_row(table, step, schema, source)
     return table.withColumns({name: result[name] for name in to_arrow(schema).names})
 
 
 def filter_texts(table: DataFrame, accepts: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """The rows whose text is accepted, with exactly the columns that they had."""
-    verdict = _row_for_row(lambda texts: [accepts(texts)], "accepted boolean", "text")
+    verdict = _row_for_row(table, lambda texts: [accepts(texts)], "accepted boolean", "text")
     return table.where(verdict["accepted"])
 
 
@@ -44,6 +47,7 @@ def map_slices(
     table: DataFrame, step: Step, schema: str, slice_bytes: int = _SLICE_BYTES
 ) -> DataFrame:
     """The rows that `step` makes from all columns of each slice. The last column sizes slices."""
+    _bound_batches(table.sparkSession)
     return table.mapInArrow(partial(_run_slices, step, to_arrow(schema), slice_bytes), schema)
 
 
@@ -66,8 +70,15 @@ def collect_columns(bounded: DataFrame) -> list[pa.Array]:
     return [column.combine_chunks() for column in bounded.toArrow().columns]
 
 
-def _row_for_row(step: Step, schema: str, source: str) -> Column:
+def _bound_batches(spark: SparkSession) -> None:
+    """Each batch exists several times outside the heap. Spark reads its size when a plan is run."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
+
+def _row_for_row(table: DataFrame, step: Step, schema: str, source: str) -> Column:
     """The result of `step` as a column of structs."""
+    _bound_batches(table.sparkSession)
     arrow_schema = to_arrow(schema)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
