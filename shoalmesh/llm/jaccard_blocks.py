@@ -3,7 +3,8 @@
 With shingles ordered from rare to common, two similar sets share a known quota of those in their
 prefixes. Each prefix shingle elects the least text that has it as its leader, and a block is all
 texts with a common leader. A text can skip its last leaders as long as they stand for less than its
-quota. So one that shares only a passage joins no block, and a near copy about one.
+quota, so one that shares only a passage joins no block. Last, each leader hands its block to its
+own first leader, which leaves a family of near copies with about one.
 """
 
 from dataclasses import dataclass
@@ -80,7 +81,7 @@ def with_leaders(
     )
     quota = F.floor(join.least_overlap(F.col("n_shingles")) / _OVERLAP_PER_QUOTA) + 1
     n_needed = (F.size("votes") - quota + 1).cast("int")
-    return (
+    followers = materialize(
         lookup(shared, elected, ["shingle"], "inner")
         .groupBy("text_key")
         .agg(F.collect_set(F.struct("leader", "shingle"))["leader"].alias("votes"))
@@ -89,6 +90,13 @@ def with_leaders(
         .withColumn("leaders", F.array_distinct(F.slice(F.sort_array("votes"), 1, n_needed)))
         .drop("votes")
     )
+    superiors = followers.selectExpr("text_key AS leader", "leaders[0] AS superior")
+    return (
+        followers.withColumn("leader", F.explode("leaders"))
+        .join(superiors, "leader", "left")
+        .groupBy(*classes.columns)
+        .agg(F.collect_set(F.coalesce("superior", "leader")).alias("leaders"))
+    )
 
 
 def _common_shingles(texts: DataFrame, join: JaccardJoin) -> list[pa.Array]:
