@@ -57,6 +57,7 @@ class TileTree:
         top = len(self._levels)
         met, wholes = touching_boxes(boxes, reach, self._levels[top], TILE), []
         for level in range(top, 0, -1):
+            met = materialize(met)
             wholes.append(met.where(is_whole).withColumn("level", F.lit(level)))
             cut = met.where(~is_whole).select(*boxes.columns, F.col("tile").alias("_parent"))
             if level > 1:
