@@ -27,7 +27,7 @@ from shoalmesh.llm.buckets import shuffle_partitions
 from shoalmesh.llm.count_tree import CountTree, count_vectors, is_similar, row_pair_sums
 from shoalmesh.llm.jaccard_blocks import JaccardJoin, with_leaders
 from shoalmesh.operators.components import connected_components, least_reachable
-from shoalmesh.plans.joins import lookup, narrowed
+from shoalmesh.plans.joins import join_counted, lookup, narrowed
 from shoalmesh.plans.limits import limit
 from shoalmesh.plans.scratch import (
     keeps_only_result,
@@ -122,7 +122,7 @@ class _Blocks:
 
     def __init__(self, members: DataFrame, texts: DataFrame, join: JaccardJoin):
         members, n_members = materialize_counted(members)
-        bodies = narrowed(texts, members, n_members, ["text_key"]).distinct()
+        bodies = narrowed(texts, members, n_members, ["text_key"]).dropDuplicates(["text_key"])
         self._members, self._join = materialize(members.join(bodies, "text_key")), join
 
         weight = F.greatest("n_shingles", F.lit(_MIN_WEIGHT))
@@ -130,9 +130,9 @@ class _Blocks:
         seats = members.select("text_key", F.explode("leaders").alias("leader"), parts)
         blocks = seats.groupBy("leader").agg(_rounded_up(F.sum("parts")).alias("n_parts"))
         self._seats, figures = materialize_observed(
-            lookup(seats, blocks, ["leader"]), most_parts=F.max("n_parts")
+            lookup(seats, blocks, ["leader"]), n_seats=F.count("*"), most_parts=F.max("n_parts")
         )
-        self._most_parts = figures["most_parts"] or 0
+        self._n_seats, self._most_parts = figures["n_seats"], figures["most_parts"] or 0
 
     def families_with_links(self) -> DataFrame:
         """The `family` of each linked text, and the documents with other texts that it links to."""
@@ -175,10 +175,9 @@ class _Blocks:
         """Put each seat in a part, and join that part with each of an array of partner parts."""
         join = self._join
         return materialize(
-            seats.withColumn("part", part)
-            .select("text_key", "leader", "part", partners.alias("partners"))
-            .join(self._members, "text_key")
-            .withColumn("partner", F.explode("partners"))
+            join_counted(self._members, seats, self._n_seats, ["text_key"])
+            .withColumn("part", part)
+            .withColumn("partner", F.explode(partners))
             .withColumn("low_part", F.least("part", "partner"))
             .withColumn("high_part", F.greatest("part", "partner"))
             .select(*_TILE, "part", "leaders", "text_key", "n_copies", "text")
