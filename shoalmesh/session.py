@@ -17,6 +17,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": str(128 * 1024),
     # Recording a Python call site per expression triples the time to build geometric plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs of many steps generate more than the default of 100 classes, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # No job adds classes of its own, so compiling need not search a class loader per session.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
