@@ -40,6 +40,8 @@ _TILE = ["leader", "low_part", "high_part"]
 _LINKS = "text_key long, root long, n_links long"
 # A text weighs at least this many shingles, which bounds the number of texts in a tile.
 _MIN_WEIGHT = 400
+# With fewer texts to a part, a chain would often fail to connect a family.
+_MIN_CHAIN_TEXTS = 24
 _MIN_GROUPS, _MAX_GROUPS = 16, 1024
 
 
@@ -128,7 +130,9 @@ class _Blocks:
         weight = F.greatest("n_shingles", F.lit(_MIN_WEIGHT))
         parts = F.least(weight / join.part_shingles, F.lit(1)).cast("decimal(9, 8)").alias("parts")
         seats = members.select("text_key", F.explode("leaders").alias("leader"), parts)
-        blocks = seats.groupBy("leader").agg(_rounded_up(F.sum("parts")).alias("n_parts"))
+        blocks = seats.groupBy("leader").agg(
+            _rounded_up(F.sum("parts")).alias("n_parts"), F.count("*").alias("n_texts")
+        )
         self._seats, figures = materialize_observed(
             lookup(seats, blocks, ["leader"]), n_seats=F.count("*"), most_parts=F.max("n_parts")
         )
@@ -143,14 +147,25 @@ class _Blocks:
 
     def families(self) -> DataFrame:
         """The `family` of each linked text: the least text_key that it is connected to."""
-        neighbours = F.expr("sequence(greatest(part - 1, 0), least(part + 1, n_parts - 1))")
-        families = _united(self._link(self._seats, F.pmod("text_key", "n_parts"), neighbours))
+        families = _united(self._link_neighbours())
         if self._most_parts <= 2:
             return families
         families = materialize(families)
         further = self._link_outsiders(self._seats.where("n_parts > 2"), families)
         return _united(further.select("text_key", "root").union(families))
 
+    def _link_neighbours(self) -> DataFrame:
+        """Join all pairs of the blocks of one or two parts, and a chain of parts in the others.
+
+        Where full parts would leave tasks idle, a chain is cut finer. That shuffles no more rows.
+        """
+        per_task = self._n_seats // shuffle_partitions(self._seats.sparkSession)
+        n_chained = f"greatest(n_parts, n_texts div {max(per_task, _MIN_CHAIN_TEXTS)})"
+        part = f"pmod(text_key, if(n_parts > 2, {n_chained}, n_parts))"
+        neighbours = f"array(pmod(part - 1, {n_chained}), pmod(part + 1, {n_chained}))"
+        partners = f"if(n_parts > 2, {neighbours}, sequence(0, n_parts - 1))"
+        return self._link(self._seats, F.expr(part), F.expr(partners))
+
     def _link_outsiders(self, seats: DataFrame, families: DataFrame) -> DataFrame:
         """Join all pairs of each block but those within its largest family."""
         seats = seats.join(families, "text_key", "left")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoalmesh.llm.count_tree import CountTree
 from shoalmesh.llm.jaccard_blocks import JaccardJoin
 from shoalmesh.llm.jaccard_join import drop_near_duplicates, similarity_groups
+from shoalmesh.session import session_settings
 from tests.llm.corpora import ODD_TEXTS, documents, edited, in_order, prose, rows_of, shingle_set
 
 
@@ -81,6 +82,18 @@ def test_a_huge_family_is_cut_into_tiles_without_losing_a_link(spark, as_if_huge
     assert_exact(spark, rows, join)
 
 
+def test_a_finely_cut_chain_loses_no_text_on_the_fringe_of_a_family(spark):
+    # Each text on the fringe is similar to a single member, which the chain will mostly miss.
+    members = [f"{numbered(0, 60)} {numbered(100 * n, 100 * n + 4)}" for n in range(1, 401)]
+    fringe = [f"{numbered(0, 60)} {numbered(100 * n, 100 * n + 20)}" for n in range(1, 41)]
+    rows = list(enumerate(members + fringe))
+
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "24"}):
+        groups = similarity_groups(documents(spark, rows), JaccardJoin(part_shingles=40_000))
+
+    assert rows_of(groups) == in_order(row[:-1] for row in brute_force(rows))
+
+
 def test_a_family_of_different_near_copies_is_grouped_without_pairing_them_all(spark):
     # In parts of 100 texts, all pairs would take 45,000 tiles.
     text = F.concat_ws(" ", F.lit(numbered(0, 40)), "id")
