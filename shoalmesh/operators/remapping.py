@@ -2,37 +2,53 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoalmesh.functions import triangles
-from shoalmesh.functions.boxes import BOUNDS, Box, enters
+from shoalmesh.functions.boxes import enters
 from shoalmesh.functions.clipping import common_areas
 from shoalmesh.functions.triangles import FACE, Triangle
 from shoalmesh.operators.mesh import VERTICES, Mesh, counter_clockwise, with_corners
 from shoalmesh.operators.wave_surface import face_heights
-from shoalmesh.plans.grid import touching_boxes
-from shoalmesh.plans.joins import sized_join
+from shoalmesh.plans.joins import narrowed, not_null, sized_join
 from shoalmesh.plans.scratch import materialize, materialize_counted
+from shoalmesh.plans.tiles import TILE, TileTree
 
-_NEW, _NEW_BOUNDS = Triangle.named("new_"), Box.named("new_")
+_NEW = Triangle.named("new_")
 # Weights on a smaller face would be mostly rounding error.
 _MIN_NEW_AREA = 1e-12
+# A time step is widespread if it has at least one in this many of all heights.
+_MAX_WIDESPREAD_STEPS = 256
+# Sums of the same weights in another order differ by far less than this share.
+_ROUNDING = 1e-9
 
 
 def overlap_weights(old: Mesh, new: Mesh) -> DataFrame:
     """(face_id, new_face_id, weight): the share of a new face's area that an old face covers."""
-    olds = _solid_faces(old).where(triangles.turn() != 0)
-    news = _solid_faces(new).where(triangles.area() >= _MIN_NEW_AREA)
-    news = news.toDF(*(f"new_{name}" for name in news.columns))
     shared = F.arrow_udf(_common_area, "double")(*FACE.column_names(), *_NEW.column_names())
+    bounds_overlap = enters(triangles.bounds(), triangles.bounds(_NEW))
     return (
-        touching_boxes(olds, BOUNDS, news, _NEW_BOUNDS)
-        .where(enters(BOUNDS, _NEW_BOUNDS) & triangles.reaches_into(FACE, _NEW))
+        nearby_faces(old, new)
+        .where(bounds_overlap & triangles.reaches_into(FACE, _NEW))
         .select("face_id", "new_face_id", (shared / triangles.area(_NEW)).alias("weight"))
     )
 
 
+def nearby_faces(old: Mesh, new: Mesh) -> DataFrame:
+    """Pairs of an old and a new face, with their corners, that include all which share an area.
+
+    One misplaced node draws its faces out into slivers whose bounds hold much of the mesh. So a new
+    face meets only the old faces of the tiles that the triangle itself enters.
+    """
+    olds = _solid_faces(old).where(triangles.turn() != 0)
+    news = _solid_faces(new).where(triangles.area() >= _MIN_NEW_AREA)
+    news = news.toDF(*(f"new_{name}" for name in news.columns))
+    tree = TileTree(olds, triangles.bounds(), "face_id")
+    pairs = tree.touching(news, triangles.bounds(_NEW), triangles.enters_box(TILE, _NEW))
+    return not_null(pairs, [*FACE.column_names(), *_NEW.column_names()])
+
+
 def remap_heights(values: DataFrame, old: Mesh, new: Mesh, min_share: float = 0.1) -> DataFrame:
     """Per new face and time_id, the area-weighted mean `hs` of the old faces under it.
 
@@ -49,16 +65,39 @@ def remap_heights(values: DataFrame, old: Mesh, new: Mesh, min_share: float = 0.
         )
     )
     return (
-        sized_join(heights, n_heights, weights, n_weights, ["face_id"])
+        _weighted_heights(heights, n_heights, weights, n_weights, min_share)
         .groupBy(F.col("new_face_id").alias("face_id"), "time_id")
         .agg(F.sum("weight").alias("covered_share"), F.expr("sum(weight * hs) / sum(weight) AS hs"))
         .where(F.col("covered_share") > min_share)
     )
 
 
+def _weighted_heights(
+    heights: DataFrame, n_heights: int, weights: DataFrame, n_weights: int, min_share: float
+) -> DataFrame:
+    """Heights joined to their weights, except where those cannot add up to `min_share`.
+
+    Most time steps have heights at few faces. If all such faces together cover too little of a new
+    face, no single one of those steps can cover enough, and their series are not repeated for it.
+    """
+    steps = heights.groupBy("time_id").count()
+    widespread = steps.where(F.col("count") * _MAX_WIDESPREAD_STEPS >= n_heights).collect()
+    is_widespread = F.col("time_id").isin([step.time_id for step in widespread])
+    local = heights.where(~is_widespread)
+    faces, n_faces = materialize_counted(local.select("face_id").distinct())
+    sufficient, n_sufficient = materialize_counted(
+        narrowed(weights, faces, n_faces, ["face_id"])
+        .join(faces, "face_id", "left_semi")
+        .withColumn("at_most", F.sum("weight").over(Window.partitionBy("new_face_id")))
+        .where(F.col("at_most") > min_share * (1 - _ROUNDING))
+        .drop("at_most")
+    )
+    wide = sized_join(heights.where(is_widespread), n_heights, weights, n_weights, ["face_id"])
+    return wide.unionByName(sized_join(local, n_heights, sufficient, n_sufficient, ["face_id"]))
+
+
 def _solid_faces(mesh: Mesh) -> DataFrame:
-    located = counter_clockwise(with_corners(mesh.faces, mesh.nodes).drop(*VERTICES))
-    return materialize(located).select("*", *triangles.bounds().aliased())
+    return materialize(counter_clockwise(with_corners(mesh.faces, mesh.nodes).drop(*VERTICES)))
 
 
 def _common_area(*coordinates: pa.Array) -> pa.Array:

@@ -20,6 +20,7 @@ from shoalmesh.plans.ordering import numbered
 from shoalmesh.plans.scratch import materialize
 
 TILE = Box.named("tile_")
+_REACH = Box.named("_reach_")
 
 # A tile has 2**6 members or smaller tiles. Levels are added until one has few enough tiles.
 _BITS_PER_LEVEL = 6
@@ -27,15 +28,16 @@ _MAX_TOP_TILES = 2048
 
 
 class TileTree:
-    """The tiles over a table of points or boxes, whose bounds are given by column names.
+    """The tiles over a table of points or boxes, whose bounds are columns or their names.
 
     `members` is that table with a number `place`. A tile has its `level` from 1 on, its number
     `tile`, the bounds `TILE`, its `n_members` and their sums of the columns named in `summed`.
     """
 
     def __init__(self, table: DataFrame, bounds: Box, row_id: str, summed: Sequence[str] = ()):
-        centre = f"({bounds.xmin} + {bounds.xmax}) / 2", f"({bounds.ymin} + {bounds.ymax}) / 2"
-        on_curve = with_hilbert_index(table, "_curve", *centre)
+        xmin, ymin, xmax, ymax = bounds.columns()
+        centred = table.withColumns({"_x": (xmin + xmax) / 2, "_y": (ymin + ymax) / 2})
+        on_curve = with_hilbert_index(centred, "_curve", "_x", "_y").drop("_x", "_y")
         ranked, self._n_members = numbered(on_curve, ["_curve", row_id], "place")
         self.members, self._bounds = ranked.drop("_curve"), bounds
 
@@ -59,21 +61,38 @@ class TileTree:
         for level in range(top, 0, -1):
             met = materialize(met)
             wholes.append(met.where(is_whole).withColumn("level", F.lit(level)))
-            cut = met.where(~is_whole).select(*boxes.columns, F.col("tile").alias("_parent"))
-            if level > 1:
-                parts, bounds = self._levels[level - 1].withColumn("_parent", _parent("tile")), TILE
-            else:
-                parts, bounds = self.members.withColumn("_parent", _parent("place")), self._bounds
-            joined = join_counted(cut, parts, self._n_tiles(level - 1), ["_parent"])
-            met = joined.where(boxes_touch(bounds, reach)).drop("_parent")
+            met = self._descend(met.where(~is_whole).select(*boxes.columns, "tile"), reach, level)
         return reduce(DataFrame.unionByName, wholes), met
 
+    def touching(self, shapes: DataFrame, reach: Box, meets: Column | None = None) -> DataFrame:
+        """Shapes joined to the members whose bounds touch theirs. Each member is shuffled once.
+
+        `meets` is a test on a shape's columns and `TILE`. Tiles that fail it are not opened, so a
+        long, thin shape visits the members along it and not all within its bounds.
+        """
+        top, bounded = len(self._levels), shapes.withColumns(dict(zip(_REACH, reach.columns())))
+        met = touching_boxes(bounded, _REACH, self._levels[top], TILE)
+        for level in range(top, 0, -1):
+            opened = (met if meets is None else met.where(meets)).select(*shapes.columns, "tile")
+            met = self._descend(materialize(opened), reach, level)
+        return met
+
     def memberships(self) -> Column:
         """A generator of (level, tile) for a member: its place at level 0, and its tiles above."""
         shifts = (level * _BITS_PER_LEVEL for level in range(len(self._levels) + 1))
         tiles = F.array(*(F.shiftright("place", shift) for shift in shifts))
         return F.posexplode(tiles).alias("level", "tile")
 
+    def _descend(self, opened: DataFrame, reach: Box, level: int) -> DataFrame:
+        """Rows with a `tile` of that level, joined to those of its parts that they touch."""
+        if level > 1:
+            parts, bounds = self._levels[level - 1].withColumn("_parent", _parent("tile")), TILE
+        else:
+            parts, bounds = self.members.withColumn("_parent", _parent("place")), self._bounds
+        opened = opened.withColumnRenamed("tile", "_parent")
+        joined = join_counted(opened, parts, self._n_tiles(level - 1), ["_parent"])
+        return joined.where(boxes_touch(bounds, reach)).drop("_parent")
+
     def _n_tiles(self, level: int) -> int:
         return (self._n_members >> level * _BITS_PER_LEVEL) + 1
 
