@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from shoalmesh.functions.boxes import BOUNDS, box_within, is_reversed
 from shoalmesh.operators.ranges import node_tiles
-from shoalmesh.plans.joins import lookup, sized_join
+from shoalmesh.plans.joins import lookup, narrowed, sized_join
+from shoalmesh.plans.limits import spread
 from shoalmesh.plans.scratch import materialize, materialize_counted
 from shoalmesh.plans.tiles import TILE
 
@@ -76,23 +77,27 @@ def _slots_per_request(boxes: DataFrame) -> DataFrame:
 
 
 def _part_totals(parts: DataFrame, nodes: DataFrame, values: DataFrame) -> DataFrame:
-    """The slotted values of each rectangle and slot, summed over the nodes in the rectangle."""
-    tree, group = node_tiles(nodes), ["level", "tile"]
+    """The slotted values of each rectangle and slot, summed over the nodes in the rectangle.
+
+    A tile is summed up only for the slots in which some rectangle takes it whole.
+    """
+    tree, group, instants = node_tiles(nodes), ["level", "tile", "slot"], ["at_us", "previous_us"]
     tiles, rim = tree.cover(materialize(parts.distinct()), BOUNDS, box_within(TILE, BOUNDS))
-    needed = tiles.select(*_PART, *group).union(rim.selectExpr(*_PART, "0", "place"))
-    sums = [F.sum(name).alias(name) for name in ("n_nodes", "n", "total")]
-    group_totals = (
-        _slotted(values)
-        .join(tree.members.select("node_id", "place"), "node_id")
-        .select("*", F.lit(1).alias("n_nodes"), tree.memberships())
-        .groupBy(*group, "slot", "at_us", "previous_us")
-        .agg(*sums, F.max("peak").alias("peak"))
-    )
-    return (
-        needed.join(group_totals.hint("merge"), [*group, "slot"])
-        .groupBy(*_PART, "at_us", "previous_us")
-        .agg(*sums, F.max("peak").alias("peak"))
+    tiles, n_tiles = materialize_counted(tiles.select(*BOUNDS, *group))
+    slotted, n_slotted = materialize_counted(
+        _slotted(values).join(tree.members.select("node_id", "place"), "node_id").drop("node_id")
     )
+    slotted = slotted.withColumn("n_nodes", F.lit(1))
+    figures = {name: F.sum(name) for name in ("n_nodes", "n", "total")} | {"peak": F.max("peak")}
+    totals = [figure.alias(name) for name, figure in figures.items()]
+
+    in_tiles = slotted.select("*", tree.memberships()).where("level > 0")
+    wanted = spread(narrowed(in_tiles, tiles, n_tiles, group), n_slotted, *group, *instants)
+    inside = tiles.join(wanted.groupBy(*group, *instants).agg(*totals).hint("merge"), group)
+    on_rim = rim.join(spread(slotted, n_slotted, "place", "slot").hint("merge"), ["place", "slot"])
+    columns = [*_PART, *instants, *figures]
+    found = inside.select(columns).union(on_rim.select(columns))
+    return found.groupBy(*_PART, *instants).agg(*totals)
 
 
 def _slotted(values: DataFrame) -> DataFrame:
