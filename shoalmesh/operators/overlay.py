@@ -1,7 +1,7 @@
 """Triangles against points, boxes and each other, in planar degrees.
 
 Each operator takes faces with their corner columns (see `mesh.with_corners`), finds candidates
-by a grid join on bounding boxes, and applies the exact test inside that join.
+by a grid or tile join on bounding boxes, and applies the exact test inside that join.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from shoalmesh.functions.boxes import BOUNDS, Box, box_within, enters, ordered
 from shoalmesh.functions.triangles import FACE, Corner, Triangle
 from shoalmesh.operators.hubs import HUB, pairs_at_hubs, with_hubs
 from shoalmesh.operators.mesh import FACE_COLUMNS, VERTICES, counter_clockwise
-from shoalmesh.plans.grid import points_in_boxes, touching_boxes, touching_pairs
+from shoalmesh.plans.grid import points_in_boxes, touching_pairs
 from shoalmesh.plans.joins import lookup, not_null
 from shoalmesh.plans.scratch import materialize
 from shoalmesh.plans.tiles import TILE, TileTree
@@ -42,10 +42,15 @@ def locate(points: DataFrame, faces: DataFrame) -> DataFrame:
 
 
 def box_faces(boxes: DataFrame, faces: DataFrame) -> DataFrame:
-    """One row (box_id, face_id, wholly_inside) per box and face that share a point."""
+    """One row (box_id, face_id, wholly_inside) per box and face that share a point.
+
+    Boxes find their way to the faces through tiles, so faces are not copied for each size of box.
+    """
     rectangles = materialize(boxes.select("box_id", *ordered(BOUNDS).aliased("box_")))
+    located = materialize(counter_clockwise(faces.select("face_id", *FACE.column_names())))
+    near = TileTree(located, triangles.bounds(), "face_id").touching(rectangles, _BOX)
     return (
-        _near_boxes(rectangles, faces.select("face_id", *FACE.column_names()))
+        not_null(near, FACE.column_names())
         .where(triangles.meets_box(_BOX))
         .select("box_id", "face_id", triangles.within_box(_BOX).alias("wholly_inside"))
     )
@@ -104,10 +109,6 @@ def _with_bounds(faces: DataFrame) -> DataFrame:
     return stored.select("*", *triangles.bounds().aliased())
 
 
-def _near_boxes(rectangles: DataFrame, faces: DataFrame) -> DataFrame:
-    return touching_boxes(rectangles, _BOX, _with_bounds(counter_clockwise(faces)), BOUNDS)
-
-
 def _shared_area_terms(pairs: DataFrame) -> DataFrame:
     """Three rows per box and face, whose `term`s add up to the area that the two share.
 

@@ -7,6 +7,7 @@ hosts' grids. A pair meets in exactly one cell, so nothing has to be deduplicate
 
 The histogram also bounds the rows on every grid. Grids with few hosts, like those of the handful
 of huge boxes, are broadcast. Only the others shuffle their guests, with hot cells salted.
+Guests that would be copied to several grids are first narrowed to the cells that have a host.
 
 Boxes must be ordered and are given by column names. Inputs are read more than once, so pass
 stored tables, with rows of fixed width and distinct column names.
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoalmesh.functions.boxes import BOUNDS, Box, boxes_touch, in_range
-from shoalmesh.plans.joins import sized_join
+from shoalmesh.plans.joins import narrowed, sized_join
 from shoalmesh.plans.limits import limit
 
 # A box of size class k is at most 2**k degrees wide and high; grid k has cells of that size.
@@ -175,7 +176,10 @@ def _meet(
 
     def join(grids: list[int]) -> DataFrame:
         n_hosts, n_guests = (sum(side.bounds[grid] for grid in grids) for side in (hosts, guests))
-        return sized_join(guests.on(grids), n_guests, hosts.on(grids), n_hosts, ["_cell", *keys])
+        hosting, visiting = hosts.on(grids), guests.on(grids)
+        if len(grids) > 1 and limit(spark, "broadcastRows") < n_hosts < n_guests:
+            visiting = narrowed(visiting, hosting, n_hosts, ["_cell"])
+        return sized_join(visiting, n_guests, hosting, n_hosts, ["_cell", *keys])
 
     grids = sorted(hosts.bounds, key=hosts.bounds.get)
     running_totals = accumulate(hosts.bounds[grid] for grid in grids)
