@@ -22,7 +22,7 @@ from shoalmesh.operators.fields import (
 from shoalmesh.operators.mesh import Mesh, require_single_mesh
 from shoalmesh.operators.remapping import remap_heights
 from shoalmesh.operators.validation import accepted, screen_keys, screen_nodes
-from shoalmesh.plans.joins import narrowed
+from shoalmesh.plans.joins import broadcast_if_small, narrowed
 from shoalmesh.plans.layout import for_lookups
 from shoalmesh.plans.scratch import materialize, materialize_counted, staging
 from shoalmesh.sources.decoders import Decoder, decode_npz
@@ -158,7 +158,7 @@ def _with_status(latest: DataFrame, nodes: DataFrame, times: DataFrame) -> DataF
     )
     return (
         latest.join(nodes.select("node_id", F.lit(True).alias("known_node")), "node_id", "left")
-        .join(times, "time_id", "left")
+        .join(broadcast_if_small(times), "time_id", "left")
         .select(*latest.columns, "time_utc", status.alias("status"))
     )
 
