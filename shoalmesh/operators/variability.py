@@ -2,14 +2,15 @@
 
 The matrix of anomalies, nodes by time steps, is never formed. It stays a table of its known
 entries, and multiplying it with a few vectors is a join and a sum. A missing value counts as its
-node's mean. Only the vectors' small table of inner products leaves the executors.
+node's mean. Entries and patterns stay in the tasks of their nodes from one iteration to the next.
+Only the series, which the time axis bounds, and a small table of inner products leave them.
 """
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoalmesh.plans.limits import task_count
+from shoalmesh.plans.limits import limit, spread
 from shoalmesh.plans.scratch import materialize, materialize_counted, materialize_observed
 
 # Extra vectors that are carried along because they speed up the convergence of the wanted ones.
@@ -32,7 +33,7 @@ def leading_modes(
     varies = F.min("hs").over(of_node) < F.max("hs").over(of_node)
     anomaly = F.when(varies, F.col("hs") - F.avg("hs").over(of_node)).alias("anomaly")
     values, n_values = materialize_counted(values.select("node_id", "time_id", "hs"))
-    by_node = values.repartition(task_count(values.sparkSession, n_values), "node_id")
+    by_node = spread(values, n_values, "node_id")
     # A cache stays partitioned by node, so no multiplication has to shuffle the entries again.
     # Lost parts of it are rebuilt from the written values.
     anomalies = by_node.select("node_id", "time_id", anomaly).dropna().persist()
@@ -46,38 +47,55 @@ def _iterate(anomalies: DataFrame, n_modes: int, tolerance: float) -> tuple[Data
     variance = anomalies.agg(F.expr("sum(anomaly * anomaly)")).first()[0] or 1.0
     width = n_modes + _OVERSAMPLING
     start = (F.xxhash64("time_id", F.lit(i)) / 2.0**63 for i in range(width))
-    steps = materialize(anomalies.select("time_id").distinct())
+    steps, n_steps = materialize_counted(anomalies.select("time_id").distinct())
+    is_short = n_steps <= limit(anomalies.sparkSession, "broadcastRows")
     series = steps.select("time_id", *_vector_columns(start))
-    shares = np.zeros(n_modes)
-    while True:
-        patterns, lengths, axes = _multiply(anomalies, series, "node_id")
-        patterns = _transform(patterns, axes * _inverse_roots(lengths))
-        amplitudes, lengths, axes = _multiply(anomalies, patterns, "time_id")
-        previous, shares = shares, lengths[:n_modes] / variance
-        if np.all(shares - previous <= tolerance * shares):
-            break
+    shares, is_settled = np.zeros(n_modes), False
+    while not is_settled:
+        maps = _multiply(anomalies, F.broadcast(series) if is_short else series, "node_id")
+        maps.persist()
+        try:
+            lengths, axes = _main_axes(maps.agg(_inner_products(maps)).first()[0], width)
+            to_patterns = axes * _inverse_roots(lengths)
+            patterns = _transform(maps, to_patterns).hint("shuffle_hash")
+            amplitudes, figures = materialize_observed(
+                _multiply(anomalies, patterns, "time_id"), inner=_inner_products(patterns)
+            )
+            lengths, axes = _main_axes(figures["inner"], width)
+            previous, shares = shares, lengths[:n_modes] / variance
+            if is_settled := np.all(shares - previous <= tolerance * shares):
+                patterns = materialize(_transform(maps, to_patterns @ axes[:, :n_modes]))
+        finally:
+            maps.unpersist()
         series = _transform(amplitudes, axes * _inverse_roots(lengths))
 
     sums = np.array(patterns.agg(*map(F.sum, patterns.columns[1:])).first(), dtype=float)
-    rotation = axes[:, :n_modes] * np.where(sums @ axes[:, :n_modes] < 0, -1, 1)
-    return tuple(_per_mode(_transform(side, rotation), shares) for side in (patterns, amplitudes))
+    signs = np.diag(np.where(sums < 0, -1.0, 1.0))
+    sides = _transform(patterns, signs), _transform(amplitudes, axes[:, :n_modes] @ signs)
+    return tuple(_per_mode(side, shares) for side in sides)
 
 
-def _multiply(
-    anomalies: DataFrame, vectors: DataFrame, onto: str
-) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """The anomalies times the vectors, with the squared lengths and directions of its main axes."""
+def _multiply(anomalies: DataFrame, vectors: DataFrame, onto: str) -> DataFrame:
+    """The anomalies times the vectors."""
     key, *names = vectors.columns
     sums = (F.expr(f"sum(anomaly * {name}) AS {name}") for name in names)
-    pairs = list(zip(*np.tril_indices(len(names))))
+    return anomalies.join(vectors, key).groupBy(onto).agg(*sums)
+
+
+def _inner_products(vectors: DataFrame) -> Column:
+    """An aggregate for the lower triangle of the vectors' table of inner products."""
+    names = vectors.columns[1:]
+    pairs = zip(*np.tril_indices(len(names)))
     products = ", ".join(f"coalesce(sum({names[i]} * {names[j]}), 0D)" for i, j in pairs)
-    result, figures = materialize_observed(
-        anomalies.join(vectors, key).groupBy(onto).agg(*sums), inner=F.expr(f"array({products})")
-    )
-    inner = np.zeros((len(names), len(names)))
-    inner[np.tril_indices(len(names))] = figures["inner"]
+    return F.expr(f"array({products})")
+
+
+def _main_axes(products: list[float], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The squared lengths and directions of the main axes of vectors with these inner products."""
+    inner = np.zeros((width, width))
+    inner[np.tril_indices(width)] = products
     lengths, axes = np.linalg.eigh(inner)
-    return result, np.where(lengths > _NOISE * lengths.max(), lengths, 0.0)[::-1], axes[:, ::-1]
+    return np.where(lengths > _NOISE * lengths.max(), lengths, 0.0)[::-1], axes[:, ::-1]
 
 
 def _inverse_roots(lengths: np.ndarray) -> np.ndarray:
