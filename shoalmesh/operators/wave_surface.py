@@ -10,41 +10,60 @@ from shoalmesh.functions.boxes import BOUNDS, in_range
 from shoalmesh.functions.triangles import FACE, Corner
 from shoalmesh.operators.fields import HIGH_WAVES_M
 from shoalmesh.operators.mesh import CORNERS, POSITION, VERTICES, at_vertices, has_distinct_vertices
-from shoalmesh.plans.joins import sized_join
-from shoalmesh.plans.scratch import materialize, materialize_counted
+from shoalmesh.plans.limits import spread
+from shoalmesh.plans.scratch import materialize, materialize_observed
 
 CONTOUR_LEVELS_M = (1, 2, 3, 4, 6)
 
+# A node's values travel together in blocks of 2**8 consecutive time ids.
+_BLOCK_BITS = 8
+
 
 def face_heights(values: DataFrame, faces: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each face at each time_id where all its vertices have a value, as hs_a, hs_b and hs_c.
 
-    Faces come with their corner columns and `area`. A face takes its candidate times from the
-    vertex with the shortest series, so a long series is not repeated for every face around it.
+    Faces come with their corner columns and `area`. They are joined to blocks of values, and only
+    unfolded into time steps after the last shuffle. A face visits its vertices from the shortest
+    series to the longest, so a long series is not repeated for every face around it.
     """
-
-    def turned(names: Sequence[str], by: str) -> Column:
-        first, second, third = names
-        return F.expr(
-            f"CASE pmod({by}, 3) WHEN 0 THEN {first} WHEN 1 THEN {second} ELSE {third} END"
-        )
-
-    values, n_values = materialize_counted(values.select("node_id", "time_id", "hs"))
-    with_lengths = materialize(nodes.join(values.groupBy("node_id").count(), "node_id"))
-    anchored, n_faces = materialize_counted(
-        at_vertices(faces, with_lengths, {**POSITION, "count": "n_"})
-        .withColumn("area", triangles.area())
-        .withColumn("anchor", F.expr("if(n_a <= least(n_b, n_c), 0, if(n_b <= n_c, 1, 2))"))
-        .withColumns({f"node_{i}": turned(VERTICES, f"anchor + {i}") for i in range(3)})
+    blocks, n_values = _series_blocks(values, nodes)
+    lengths = materialize(blocks.groupBy("node_id").agg(F.sum("n").alias("n")))
+    by_length = F.sort_array(
+        F.array(*(F.expr(f"struct(n_{at} AS n, node_{at} AS id)") for at in CORNERS))
+    )
+    turns, n_rows = range(3), n_values + faces.count()
+    joined = (
+        at_vertices(faces, lengths, {"n": "n_"})
+        .withColumns({f"node_{i}": by_length[i]["id"] for i in turns})
+        .withColumns({f"turn_{at}": _turn_of(vertex) for at, vertex in zip(CORNERS, VERTICES)})
     )
-    in_turn = [f"hs_{i}" for i in range(3)]
-    at_0, at_1, at_2 = (values.toDF(f"node_{i}", "time_id", hs) for i, hs in enumerate(in_turn))
-    heights = (turned(in_turn, f"{i} - anchor").alias(f"hs_{at}") for i, at in enumerate(CORNERS))
+    for i in turns:
+        keys = [f"node_{i}", "block"] if i else ["node_0"]
+        own = (f"{name} AS {name}_{i}" for name in ("x", "y", "steps", "heights"))
+        at_node = blocks.selectExpr(f"node_id AS node_{i}", "block", *own)
+        joined = joined.join(spread(at_node, n_rows, *keys).hint("merge"), keys)
+
+    places = {f"at_{i}": F.expr(f"int(array_position(steps_{i}, step)) - 1") for i in (1, 2)}
+    at_corners = {
+        f"{name}{at}": F.expr(
+            f"CASE turn_{at} WHEN 0 THEN {own}_0 WHEN 1 THEN {own}_1 ELSE {own}_2 END"
+        )
+        for name, own in (("x", "x"), ("y", "y"), ("hs_", "hs"))
+        for at in CORNERS
+    }
     return (
-        sized_join(anchored, n_faces, at_0, n_values, ["node_0"])
-        .join(at_1.hint("merge"), ["node_1", "time_id"])
-        .join(at_2.hint("merge"), ["node_2", "time_id"])
-        .select(*faces.columns, *FACE.column_names(), "area", "time_id", *heights)
+        joined.select("*", F.posexplode("steps_0").alias("at_0", "step"))
+        .withColumns(places)
+        .where("at_1 >= 0 AND at_2 >= 0")
+        .withColumns({f"hs_{i}": F.get(f"heights_{i}", f"at_{i}") for i in turns})
+        .withColumns(at_corners)
+        .select(
+            *faces.columns,
+            *FACE.column_names(),
+            triangles.area().alias("area"),
+            (F.shiftleft("block", _BLOCK_BITS) + F.col("step")).alias("time_id"),
+            *(f"hs_{at}" for at in CORNERS),
+        )
     )
 
 
@@ -128,3 +147,21 @@ def peak_raster(
         .groupBy("grid_x", "grid_y")
         .agg(F.min("face_id").alias("face_id"), F.min_by(height, "face_id").alias("peak_hs"))
     )
+
+
+def _series_blocks(values: DataFrame, nodes: DataFrame) -> tuple[DataFrame, int]:
+    """Per node and block: its position and its `n` `steps` and `heights`. Also the sum of `n`."""
+    step = F.col("time_id").bitwiseAND(2**_BLOCK_BITS - 1).cast("short").alias("step")
+    blocks, figures = materialize_observed(
+        values.groupBy("node_id", F.shiftright("time_id", _BLOCK_BITS).alias("block"))
+        .agg(F.collect_list(F.struct(step, "hs")).alias("series"))
+        .join(nodes.selectExpr("node_id", "lon AS x", "lat AS y"), "node_id")
+        .selectExpr("*", "size(series) AS n", "series.step AS steps", "series.hs AS heights")
+        .drop("series"),
+        n_values=F.sum("n"),
+    )
+    return blocks, figures["n_values"] or 0
+
+
+def _turn_of(vertex: str) -> Column:
+    return F.expr(f"CASE {vertex} WHEN node_0 THEN 0 WHEN node_1 THEN 1 ELSE 2 END")
