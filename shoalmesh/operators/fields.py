@@ -14,7 +14,7 @@ from shoalmesh.functions.boxes import Box, in_range
 from shoalmesh.functions.instants import utc_date
 from shoalmesh.functions.numeric import is_measured, measured
 from shoalmesh.plans.joins import lookup, narrowed
-from shoalmesh.plans.limits import limit
+from shoalmesh.plans.limits import limit, spread
 from shoalmesh.plans.scratch import materialize_observed
 
 FIELD_KEY = ["node_id", "time_id"]
@@ -23,13 +23,25 @@ MEASURES = ("hs", "tp", "dir_deg", "wind_speed")
 # Waves of at least this significant height, in metres, count as high.
 HIGH_WAVES_M = 2.5
 
+# A task that groups rows holds each of them in a partial and in a final hash table.
+_HELD_TIMES = 2
+
 
 def latest_revisions(fields: DataFrame, *also: Column) -> DataFrame:
     """One row per node and time step, with all other columns from its highest revision.
 
+    Few rows share a key, so combining them before the shuffle would hold a whole file in memory
+    and save next to nothing. They are counted and dealt by node into tasks of bounded size instead,
+    where later steps on a node's series find them. `also` adds aggregates over all revisions.
+    """
+    return resolve_revisions(spread(fields, _HELD_TIMES * fields.count(), "node_id"), *also)
+
+
+def resolve_revisions(fields: DataFrame, *also: Column) -> DataFrame:
+    """Like `latest_revisions`, for rows that the caller has already dealt by their key.
+
     Rows of one revision are copies, so each column can be picked on its own. That keeps the
-    aggregation in generated code, combines copies before the shuffle, and lets unused columns be
-    pruned from the scan. `also` adds aggregates over all revisions.
+    aggregation in generated code, and lets unused columns be pruned from the scan.
     """
     others = (name for name in fields.columns if name not in FIELD_KEY)
     newest = (F.max_by(name, "revision").alias(name) for name in others)
