@@ -15,6 +15,7 @@ from shoalmesh.functions.numeric import is_measured
 from shoalmesh.operators.fields import (
     FIELD_KEY,
     latest_revisions,
+    resolve_revisions,
     valid_values,
     values_in_region,
     without_fill_values,
@@ -23,7 +24,7 @@ from shoalmesh.operators.mesh import Mesh, require_single_mesh
 from shoalmesh.operators.remapping import remap_heights
 from shoalmesh.operators.validation import accepted, screen_keys, screen_nodes
 from shoalmesh.plans.joins import broadcast_if_small, narrowed
-from shoalmesh.plans.layout import for_lookups
+from shoalmesh.plans.layout import by_key_ranges, for_lookups
 from shoalmesh.plans.scratch import materialize, materialize_counted, staging
 from shoalmesh.sources.decoders import Decoder, decode_npz
 from shoalmesh.sources.field_files import read_field_files
@@ -115,12 +116,20 @@ def update_fields(
 
 
 def merge_fields(changes: Transaction, raw: DataFrame) -> DataFrame:
-    """Merge raw rows as they are, the highest revision winning. Returns the changed rows."""
+    """Merge raw rows as they are, the highest revision winning. Returns the changed rows.
+
+    A new archive resolves its revisions in the same shuffle that puts it in order. Later batches
+    compare only keys and revisions, so the stored measures are not read for that.
+    """
+    if "wave_fields" not in changes:
+        latest = resolve_revisions(by_key_ranges(raw, raw.count(), *_ARCHIVE_KEY))
+        stored = changes.replace("wave_fields", latest.sortWithinPartitions(*_ARCHIVE_KEY))
+        return stored.withColumn("outcome", F.lit("inserted"))
     return changes.merge(
         "wave_fields",
         latest_revisions(raw),
         _ARCHIVE_KEY,
-        lambda matched: matched.where("stored IS NULL OR revision > stored.revision"),
+        lambda matched: matched.where("stored.node_id IS NULL OR revision > stored.revision"),
     )
 
 
