@@ -60,7 +60,10 @@ def valid_values(fields: DataFrame) -> DataFrame:
 
 def timed_values(fields: DataFrame, times: DataFrame) -> DataFrame:
     """The valid values at known time steps, with their `time_utc`."""
-    return valid_values(fields).join(times.select("time_id", "time_utc"), "time_id")
+    values, steps = valid_values(fields), times.select("time_id", "time_utc")
+    if steps.count() <= limit(fields.sparkSession, "broadcastRows"):
+        return values.join(F.broadcast(steps), "time_id")
+    return values.join(steps, "time_id")
 
 
 def rerun_changes(fields: DataFrame) -> DataFrame:
