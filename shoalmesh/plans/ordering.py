@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoalmesh.plans.limits import limit
+from shoalmesh.plans.limits import limit, spread
 from shoalmesh.plans.scratch import materialize
 
 # Spark's increasing ids hold the partition above these bits and the row's place in it below.
@@ -46,9 +46,11 @@ def exact_percentiles(
     used only after a count has shown that every group is small enough for that.
     """
     also = also or {}
-    largest = table.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if largest > limit(table.sparkSession, "taskRows"):
+    largest, n_rows = table.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
+    if (largest or 0) > limit(table.sparkSession, "taskRows"):
         return _percentiles_by_rank(table, keys, value, shares, also)
+    if keys:
+        table = spread(table, n_rows or 0, *keys)
     percentiles = F.percentile(value, list(shares.values()))
     return table.groupBy(*keys).agg(
         *(percentiles[index].alias(name) for index, name in enumerate(shares)),
