@@ -59,11 +59,11 @@ def valid_values(fields: DataFrame) -> DataFrame:
 
 
 def timed_values(fields: DataFrame, times: DataFrame) -> DataFrame:
-    """The valid values at known time steps, with their `time_utc`."""
+    """The valid values at known time steps, with their `time_utc`, dealt into tasks by node."""
     values, steps = valid_values(fields), times.select("time_id", "time_utc")
     if steps.count() <= limit(fields.sparkSession, "broadcastRows"):
         return values.join(F.broadcast(steps), "time_id")
-    return values.join(steps, "time_id")
+    return spread(values.join(steps, "time_id"), fields.count(), "node_id")
 
 
 def rerun_changes(fields: DataFrame) -> DataFrame:
